@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coachyard.operators.graphs import BROKEN, follow_chains
+from coachyard.operators.graphs import broken_chains
+from coachyard.operators.joins import splittable
 from coachyard.schema.model import Table
 from coachyard.schema.tables import TABLES
 from coachyard.sources.scratch import materialize
@@ -42,8 +43,10 @@ def admit(station: Station, rows: DataFrame, tables: Sequence[Table]) -> DataFra
     passes on to children at any depth.
     """
     sound = rows.filter(f"outcome = '{SOUND}'")
-    pointers = sound.selectExpr("row_id", "table_name AS child_table", "inline(parents)").selectExpr(
-        "row_id", "child_table", "parent_key AS row_key", "parent_table AS table_name"
+    pointers = (
+        sound.selectExpr("row_id", "table_name AS child_table", "inline(parents)")
+        .withColumnsRenamed({"parent_key": "row_key", "parent_table": "table_name"})
+        .filter("row_key IS NOT NULL")
     )
     involved = [table.name for table in tables]
     involved += [field.parent for table in tables for field in table.foreign_keys]
@@ -88,11 +91,11 @@ def _orphans(needs: DataFrame, tables: Sequence[Table]) -> DataFrame:
         links = needs.filter("is_chained AND NOT is_missing").selectExpr(
             "row_id AS node", "coalesce(parent_row, row_id) AS parent"
         )
-        orphans = orphans.union(follow_chains(links).filter(f"state = '{BROKEN}'").select("node"))
+        orphans = orphans.union(broken_chains(links))
     for _ in range(generations):
         lost = orphans.distinct().selectExpr("row_id AS parent_row", "true AS is_lost")
-        orphans = needs.join(lost, "parent_row", "left").filter("is_missing OR is_lost")
-        orphans = orphans.select("row_id")
+        children = needs.join(splittable(lost, "parent_row"), "parent_row", "left")
+        orphans = children.filter("is_missing OR is_lost").select("row_id")
     return orphans.distinct()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coachyard.functions.times import Moment, moment, time_of_day
-from coachyard.operators.ordering import assign_ids
+from coachyard.operators.numbering import assign_ids
 from coachyard.schema.tables import TRIPS, TRIPS_AUDIT
 from coachyard.sources.releases import Release
 

@@ -32,14 +32,10 @@ class Edit(NamedTuple):
 
 def apply_defaults(rows: DataFrame, table: Table, run_time: Moment) -> DataFrame:
     """Add the columns that ``rows`` lacks, with their defaults or as null. Given nulls stay."""
-
-    def filler(field: Field) -> str:
-        text = field.default_text(to_datetime(run_time))
-        literal = "string(NULL)" if text is None else f"'{text}'"
-        return f"{field.type.convert(literal)} AS {field.name}"
-
-    given = set(rows.columns)
-    return rows.selectExpr("*", *(filler(f) for f in table.fields if f.name not in given))
+    given, now = set(rows.columns), to_datetime(run_time)
+    omitted = [field for field in table.fields if field.name not in given]
+    filled = (f"{field.type.convert(field.default_literal(now))} AS {field.name}" for field in omitted)
+    return rows.selectExpr("*", *filled)
 
 
 def row_outcome(table: Table, columns: Sequence[str]) -> str:
@@ -47,12 +43,12 @@ def row_outcome(table: Table, columns: Sequence[str]) -> str:
     fields = [table[name] for name in columns]
     misfits = [f"({f.name} IS NOT NULL AND NOT {f.type.fits(f.name)})" for f in fields]
     nulls = [f"nullif(string({f.name}), '') IS NULL" for f in fields if f.required]
-    checks = [f"try_cast({f.name} AS {f.type.spark_type}) < 0" for f in fields if f.non_negative]
-    if table.check and set(table.check.columns) & set(columns):
-        checks.append(f"NOT ({table.check.condition()})")
-    faults = {"MISFIT": misfits, "NULL_VALUE": nulls, "CHECK_FAILED": checks}
-    branches = (f"WHEN {' OR '.join(tests)} THEN '{n}'" for n, tests in faults.items() if tests)
-    return f"CASE {' '.join(branches)} ELSE '{SOUND}' END"
+    values = {f.name: f"try_cast({f.name} AS {f.type.spark_type})" for f in fields}
+    return f"""
+        CASE WHEN {" OR ".join(misfits)} THEN 'MISFIT'
+             WHEN {" OR ".join(nulls) or "false"} THEN 'NULL_VALUE'
+             WHEN {table.breaks_check(values)} THEN 'CHECK_FAILED'
+             ELSE '{SOUND}' END"""
 
 
 def insert_rows(station: Station, table: Table, rows: DataFrame, run_time: Moment) -> Edit:
@@ -61,19 +57,15 @@ def insert_rows(station: Station, table: Table, rows: DataFrame, run_time: Momen
     ``rows`` has a unique ``row_id`` and any of the table's columns. The resulting table says which
     rows were ``inserted``.
     """
-    pointers = ", ".join(
-        f"struct('{field.parent}' AS parent_table, string({field.name}) AS parent_key)"
-        for field in table.foreign_keys
-    )
-    parents = f"cast(array({pointers}) AS array<struct<parent_table string, parent_key string>>)"
+    keys = table.keys_as_text()
     keyed = (
         apply_defaults(rows, table, run_time)
         .selectExpr("row_id", *_conformed(table), f"{row_outcome(table, table.columns)} AS outcome")
         .selectExpr(
             "*",
             f"'{table.name}' AS table_name",
-            f"{table.key_text} AS row_key",
-            f"filter({parents}, p -> p.parent_key IS NOT NULL) AS parents",
+            f"{keys.own} AS row_key",
+            f"{keys.parents} AS parents",
         )
     )
     verdicts = materialize(admit(station, materialize(keyed), [table]).drop("row_key", "parents"))

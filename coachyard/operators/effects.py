@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from coachyard.functions.money import as_total, total
 from coachyard.functions.times import Moment, moment
 from coachyard.operators.audit import audit_rows
-from coachyard.operators.ordering import assign_ids
+from coachyard.operators.numbering import assign_ids
 from coachyard.operators.rules import CANCEL, STATUS, TICKETS
 from coachyard.operators.sales import net_revenue_by_trip, only_trips
 from coachyard.schema.tables import TRIPS, TRIPS_AUDIT
@@ -47,13 +47,11 @@ def lines_after_refunds(lines: DataFrame, refunds: DataFrame) -> DataFrame:
 def new_tickets(verdicts: DataFrame, first_id: int) -> DataFrame:
     """One ticket per seat of each accepted ticket request, labelled on from the trip's seats."""
     granted = verdicts.filter(f"accepted AND request_kind = '{TICKETS}'")
-    blocks = assign_ids(granted, "first_ticket_id", ["request_id"], first_id, F.col("quantity"))
-    return blocks.selectExpr("*", "explode(sequence(1, quantity)) AS seat").selectExpr(
-        "first_ticket_id + seat - 1 AS ticket_id",
-        "concat('S', seats_before + seat) AS seat_no",
-        "price",
-        "trip_id",
-        "request_id",
+    seats = granted.selectExpr(
+        "price", "trip_id", "request_id", "explode(sequence(seats_before + 1, seats_after)) AS seat"
+    )
+    return assign_ids(seats, "ticket_id", ["request_id", "seat"], first_id).selectExpr(
+        "ticket_id", "concat('S', seat) AS seat_no", "price", "trip_id", "request_id"
     )
 
 

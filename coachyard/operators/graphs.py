@@ -55,14 +55,33 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return edges.filter("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def follow_chains(links: DataFrame, count_descendants: bool = False) -> DataFrame:
+def follow_chains(links: DataFrame) -> DataFrame:
     """Follow ``(node, parent)`` links upward, one row per node. A root is its own parent.
 
     ``state`` says whether the chain is ROOTED, BROKEN by a missing parent, or CIRCULAR. Rooted
-    nodes also get ``root``, ``depth`` and, on request, the number of their ``descendants``.
+    nodes also get ``root``, ``depth`` and the number of their ``descendants``.
+    """
+    rooted = f"state = '{ROOTED}'"
+    return _settled(links, is_root="node = parent", count_descendants=True).selectExpr(
+        "node",
+        "parent",
+        f"coalesce(state, '{CIRCULAR}') AS state",
+        f"if({rooted}, ancestor, NULL) AS root",
+        f"if({rooted}, depth, NULL) AS depth",
+        f"if({rooted}, below - 1, NULL) AS descendants",
+    )
+
+
+def broken_chains(links: DataFrame) -> DataFrame:
+    """Only the nodes whose chain is broken, in no more passes than the longest of those needs."""
+    chains = _settled(links, is_root="false", count_descendants=False)
+    return chains.filter(f"state = '{BROKEN}'").select("node")
 
-    Every pass doubles the distance of each open node's ``ancestor``. ``below`` counts the nodes
-    closer than that distance underneath it, and doubles its reach in the same pass.
+
+def _settled(links: DataFrame, is_root: str, count_descendants: bool) -> DataFrame:
+    """Pointer doubling: every pass doubles the distance to each open node's ``ancestor``.
+
+    ``below`` counts the nodes underneath that are closer than that distance.
     """
     chains = materialize(
         links.selectExpr(
@@ -70,7 +89,7 @@ def follow_chains(links: DataFrame, count_descendants: bool = False) -> DataFram
             "parent",
             "parent AS ancestor",
             "bigint(node != parent) AS depth",
-            f"if(node = parent, '{ROOTED}', NULL) AS state",
+            f"if({is_root}, '{ROOTED}', NULL) AS state",
             "bigint(1) AS below",
         )
     )
@@ -79,16 +98,7 @@ def follow_chains(links: DataFrame, count_descendants: bool = False) -> DataFram
     while still_open not in (0, open_before):
         chains = materialize(_doubled(chains, count_descendants))
         still_open, open_before = chains.filter("state IS NULL").count(), still_open
-
-    rooted = f"state = '{ROOTED}'"
-    return chains.selectExpr(
-        "node",
-        "parent",
-        f"coalesce(state, '{CIRCULAR}') AS state",
-        f"if({rooted}, ancestor, NULL) AS root",
-        f"if({rooted}, depth, NULL) AS depth",
-        *([f"if({rooted}, below - 1, NULL) AS descendants"] if count_descendants else []),
-    )
+    return chains
 
 
 def _doubled(chains: DataFrame, count_descendants: bool) -> DataFrame:

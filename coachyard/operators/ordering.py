@@ -10,14 +10,14 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coachyard.sources.scratch import materialize
 
 # Session setting for the fewest rows that are worth a slice of their own.
 MIN_SLICE_ROWS_SETTING = "spark.coachyard.minSliceRows"
-MIN_SLICE_ROWS = 10_000
+MIN_SLICE_ROWS = 25_000
 
 # MAX_SLICES bounds the sample, the list of cuts and the broadcast summaries at any data size.
 MAX_SLICES = 16_384
@@ -63,11 +63,16 @@ class GroupOrder:
     def __init__(self, like: DataFrame, keys: Sequence[str], by: Sequence[str]) -> None:
         self._keys = list(keys)
         self._by = list(by)
-        self._group = f"struct({', '.join(keys) or '0'})"
+        self._group = f"struct({', '.join(keys)})"
         self._point = f"struct({self._group} AS grp, struct({', '.join(by)}) AS place)"
         self._slice = f"_slice_{uuid.uuid4().hex[:8]}"
         self._cuts = _choose_cuts(like.selectExpr(f"{self._point} AS point"))
 
+    @property
+    def cuts_groups(self) -> bool:
+        """Whether a group is cut. If so each call reads its rows twice, so they should be cheap."""
+        return self._cuts is not None
+
     def earlier(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add each measure over the rows of the same group that come strictly before."""
         return self._accumulate(rows, measures, forward=True)
@@ -76,34 +81,34 @@ class GroupOrder:
         """Add each measure over the rows of the same group that come strictly after."""
         return self._accumulate(rows, measures, forward=False)
 
-    def numbered(
-        self, rows: DataFrame, name: str, first: int = 1, step: Column | None = None
-    ) -> DataFrame:
-        """Number the rows of each group from ``first``. A row uses up ``step`` numbers, or one."""
-        counted = self.earlier(rows, **{name: running_sum(F.lit(1) if step is None else step)})
-        return self.finish(counted.withColumn(name, F.col(name) + first))
+    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        """Number the rows of each group from 1."""
+        counted = self.earlier(rows, **{name: running_sum(F.lit(1))})
+        return self.finish(counted.withColumn(name, F.col(name) + 1))
 
     def finish(self, rows: DataFrame) -> DataFrame:
         """Drop the helper column that lets successive calls share one shuffle."""
         return rows.drop(self._slice)
 
-    def _accumulate(self, rows: DataFrame, measures: dict[str, Measure], forward: bool) -> DataFrame:
-        direction = F.asc if forward else F.desc
-        partition = self._keys
-        if self._cuts.count or not self._keys:
-            partition = [*self._keys, self._slice]
+    def _accumulate(
+        self, rows: DataFrame, measures: dict[str, Measure], forward: bool
+    ) -> DataFrame:
+        order = [F.asc(name) if forward else F.desc(name) for name in self._by]
 
-        sliced = spread = rows
-        if self._slice in partition and self._slice not in rows.columns:
-            sliced = rows.withColumn(self._slice, self._cuts.slice_of(F.expr(self._point)))
-            # Spark would take a partitioning by the keys alone as good enough for the window.
-            spread = sliced.repartition(*partition)
+        def windowed(*partition: str) -> dict[str, Column]:
+            window = _preceding(partition, order)
+            return {name: m.running(m.value).over(window) for name, m in measures.items()}
 
-        window = _preceding(partition, [direction(name) for name in self._by])
-        near = spread.withColumns({n: m.running(m.value).over(window) for n, m in measures.items()})
-        if not self._cuts.count:
-            return near.withColumns({n: m.merge(F.col(n), F.lit(None)) for n, m in measures.items()})
+        if self._cuts is None:
+            whole = windowed(*self._keys)
+            return rows.withColumns({n: m.merge(whole[n], F.lit(None)) for n, m in measures.items()})
 
+        sliced = spread = rows
+        if self._slice not in rows.columns:
+            sliced = self._cuts.with_slice(rows, self._point, self._slice)
+            # Spark would take a partitioning by the keys alone as good enough for the window.
+            spread = sliced.repartition(*self._keys, self._slice)
+        near = spread.withColumns(windowed(*self._keys, self._slice))
         piece = F.expr(f"struct({self._group} AS grp, {self._slice} AS slice)")
         carried = self._carried(sliced, piece, measures, forward)
         return (
@@ -123,10 +128,11 @@ class GroupOrder:
                 return pick(measure.value, F.when(measure.value.isNotNull(), F.struct(*self._by)))
             return measure.running(measure.value)
 
-        if self._keys:
-            leading = F.col(self._keys[0])
-            sliced = sliced.filter(leading.isin(self._cuts.leading_keys) | leading.isNull())
-            sliced = sliced.filter(self._cuts.divide(F.expr(self._group), F.col(self._slice)))
+        leading = F.col(self._keys[0])
+        sliced = sliced.filter(leading.isin(self._cuts.leading_keys) | leading.isNull())
+        if len(self._keys) > 1:
+            cut_groups = F.array_distinct(self._cuts.points["grp"])
+            sliced = sliced.filter(F.array_contains(cut_groups, F.expr(self._group)))
         summaries = sliced.groupBy(piece.alias("_piece")).agg(
             *(summary(measure).alias(name) for name, measure in measures.items())
         )
@@ -135,14 +141,7 @@ class GroupOrder:
         return materialize(summaries.select("_piece", far.alias("_far")))
 
 
-def assign_ids(
-    rows: DataFrame, name: str, order_by: Sequence[str], first_id: int, step: Column | None = None
-) -> DataFrame:
-    """Give rows consecutive keys in the order of unique columns, whatever their partitioning."""
-    return GroupOrder(rows, [], order_by).numbered(rows, name, first_id, step)
-
-
-def _preceding(partition: list[str], order: list[Column]):
+def _preceding(partition: Sequence[str], order: Sequence[Column]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -153,23 +152,20 @@ class _Cuts(NamedTuple):
     count: int
     leading_keys: list
 
-    def slice_of(self, point: Column) -> Column:
-        """The number of cuts at or before a point, by binary search."""
-        strides = [2**power for power in range(self.count.bit_length(), -1, -1)]
+    def with_slice(self, rows: DataFrame, point: str, name: str) -> DataFrame:
+        """Add the number of cuts at or before each row's point.
 
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(self.points, passed + stride - 1) <= point
-            return F.when(reached, passed + stride).otherwise(passed)
+        The binary search is unrolled, because Spark compiles projections but not lambdas.
+        """
+        passed = F.col(name)
+        rows = rows.withColumn(name, F.lit(0))
+        for power in reversed(range(self.count.bit_length())):
+            reached = F.get(self.points, passed + (2**power - 1)) <= F.expr(point)
+            rows = rows.withColumn(name, passed + F.when(reached, 2**power).otherwise(0))
+        return rows
 
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
 
-    def divide(self, group: Column, slice_no: Column) -> Column:
-        """Whether a cut at either end of the slice lies inside the group."""
-        opening, closing = F.get(self.points, slice_no - 1), F.get(self.points, slice_no)
-        return (opening["grp"] == group) | (closing["grp"] == group)
-
-
-def _choose_cuts(points: DataFrame) -> _Cuts:
+def _choose_cuts(points: DataFrame) -> _Cuts | None:
     """Cut a sorted sample at even steps, wherever one group fills the whole step."""
     settings = points.sparkSession.conf
     point_type = points.schema["point"].dataType
@@ -179,22 +175,21 @@ def _choose_cuts(points: DataFrame) -> _Cuts:
         SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")),
         MAX_SLICES,
     )
-    text, count, leading_keys = "[]", 0, []
-    if slices > 1:
-        step = SAMPLES_PER_SLICE
-        text, count, leading_keys = (
-            points.sample(min(1.0, slices * step / row_count), seed=0)
-            .agg(F.sort_array(F.collect_list("point")).alias("sample"))
-            .selectExpr(
-                f"filter(sample, (p, i) -> i % {step} = 0 AND p.grp = get(sample, i - {step}).grp)"
-                " AS cuts"
-            )
-            .selectExpr(
-                "to_json(cuts, map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'))",
-                "size(cuts)",
-                f"array_distinct(cuts.grp.{point_type['grp'].dataType.names[0]})",
-            )
-            .first()
+    if slices < 2:
+        return None
+    step = SAMPLES_PER_SLICE
+    is_cut = f"i % {step} = 0 AND p.grp = get(sample, i - {step}).grp"
+    text, count, leading_keys = (
+        points.sample(min(1.0, slices * step / row_count), seed=0)
+        .agg(F.sort_array(F.collect_list("point")).alias("sample"))
+        .selectExpr(f"filter(sample, (p, i) -> {is_cut}) AS cuts")
+        .selectExpr(
+            "to_json(cuts)",
+            "size(cuts)",
+            f"array_distinct(cuts.grp.{point_type['grp'].dataType.names[0]})",
         )
+        .first()
+    )
+    # JSON carries the cuts back as one typed literal. It may shorten a time, hence the second sort.
     literal = F.from_json(F.lit(text), f"array<{point_type.simpleString()}>")
-    return _Cuts(F.sort_array(literal), count, leading_keys)
+    return _Cuts(F.sort_array(literal), count, leading_keys) if count else None

@@ -4,6 +4,7 @@ Conditions read the request's own columns, the trip's ``found`` and ``bus_capaci
 a bus), and the trip's state just before the request: its status, ``seats`` and ``passengers``.
 """
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -59,24 +60,35 @@ RULES = {
     ),
 }
 ALL_KINDS = tuple(RULES)
-UNKNOWN_KIND = Rule("UNKNOWN_KIND", None, "true")
 
 
-def rejection(status: str = "status", minimum: int = MINIMUM_PASSENGERS) -> Column:
-    """``(reason, code)`` of the first rule broken by a request that meets ``status``, or null."""
+class Rulebook(NamedTuple):
+    """The rules for a batch of requests of some ``kinds``. Any other kind is unknown."""
 
-    def first_match(rules: tuple[Rule, ...]) -> str:
-        branches = " ".join(
-            f"WHEN {rule.rejects_when} "
-            f"THEN struct('{rule.reason}' AS reason, int({rule.code or 'NULL'}) AS code)"
-            for rule in rules
-        )
-        return f"CASE {branches} END"
+    kinds: Collection[str] = ALL_KINDS
+    minimum: int = MINIMUM_PASSENGERS
+
+    def reason(self, status: str = "status") -> Column:
+        """The first rule broken by a request that meets ``status``, or null."""
 
-    by_kind = " ".join(f"WHEN '{kind}' THEN {first_match(rules)}" for kind, rules in RULES.items())
-    verdict = f"CASE request_kind {by_kind} ELSE {first_match((UNKNOWN_KIND,))} END"
-    return F.expr(verdict.format(old=f"upper({status})", new="upper(new_status)", minimum=minimum))
+        def first_match(kind: str) -> str:
+            branches = (f"WHEN {rule.rejects_when} THEN '{rule.reason}'" for rule in RULES[kind])
+            return f"WHEN '{kind}' THEN CASE {' '.join(branches)} END"
 
+        sql = f"CASE request_kind {' '.join(map(first_match, self.kinds))} ELSE 'UNKNOWN_KIND' END"
+        return F.expr(
+            sql.format(old=f"upper({status})", new="upper(new_status)", minimum=self.minimum)
+        )
 
-def is_accepted(status: str = "status", minimum: int = MINIMUM_PASSENGERS) -> Column:
-    return rejection(status, minimum).isNull()
+    def accepts(self, status: str = "status") -> Column:
+        return self.reason(status).isNull()
+
+    def code(self) -> Column:
+        """The error code that goes with a request's kind and ``reason``."""
+        codes = (
+            f"'{kind} {rule.reason}', {rule.code}"
+            for kind in self.kinds
+            for rule in RULES[kind]
+            if rule.code is not None
+        )
+        return F.expr(f"map({', '.join(codes)})[concat(request_kind, ' ', reason)]")

@@ -9,20 +9,26 @@ from pyspark.sql import functions as F
 
 from coachyard.functions.money import as_total, total
 from coachyard.functions.statuses import line_is_active
+from coachyard.operators.joins import never_broadcast, splittable
+from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
 
 LINE_NET = "price + zeroifnull(extension_fees) - zeroifnull(refund_amount)"
 
 
 def only_trips(station: Station, trips: DataFrame) -> Station:
-    """Narrow the tickets to some trips, so that a small batch doesn't shuffle every line."""
-    tickets = station["tickets"].join(trips.select("trip_id"), "trip_id", "left_semi")
-    return station.with_tables(tickets=tickets)
+    """Narrow the tickets to some distinct trips, whose other columns come along.
+
+    The tickets are written out so that their size is known. If they are few, Spark broadcasts them
+    and the booking lines are not shuffled.
+    """
+    tickets = station["tickets"].drop("seat_no").join(splittable(trips, "trip_id"), "trip_id")
+    return station.with_tables(tickets=materialize(tickets))
 
 
 def sold_lines(station: Station) -> DataFrame:
     """Booking lines of any status, with the seat, price and trip of their ticket."""
-    return station["booking_details"].join(station["tickets"], "ticket_id")
+    return station["booking_details"].join(never_broadcast(station, "tickets"), "ticket_id")
 
 
 def active_lines(station: Station) -> DataFrame:
@@ -43,6 +49,13 @@ def with_sales(trips: DataFrame, station: Station) -> DataFrame:
     )
 
 
+def ticket_uptake(station: Station) -> DataFrame:
+    """All tickets, each saying whether it ``is_taken`` by at least one active line."""
+    taken = station["booking_details"].filter(line_is_active()).groupBy("ticket_id").count()
+    tickets = never_broadcast(station, "tickets").join(taken, "ticket_id", "left")
+    return tickets.selectExpr("* EXCEPT (count)", "count IS NOT NULL AS is_taken")
+
+
 def trip_offers(station: Station) -> DataFrame:
     """``ticket_count`` and ``fare_total`` of the tickets of each trip, sold or not."""
     tickets = station["tickets"].groupBy("trip_id")
@@ -76,7 +89,7 @@ def line_amounts(station: Station, all_lines: bool = True) -> DataFrame:
         amended = _join_optional(lines.filter(~is_plain), fees, "extension_id")
         amended = _join_optional(amended, refunds, "refund_id")
         priced = amended.unionByName(lines.filter(is_plain), allowMissingColumns=True)
-    return priced.join(station["tickets"], "ticket_id")
+    return priced.join(never_broadcast(station, "tickets"), "ticket_id")
 
 
 def _join_optional(lines: DataFrame, amounts: DataFrame, key: str) -> DataFrame:
@@ -87,24 +100,22 @@ def _join_optional(lines: DataFrame, amounts: DataFrame, key: str) -> DataFrame:
 
 def net_revenue_by_trip(station: Station) -> DataFrame:
     """Fares plus fees minus refunds per trip, over lines of any status whose booking exists."""
-    lines = line_amounts(station).join(station["bookings"].select("booking_id"), "booking_id")
+    lines = line_amounts(station).join(never_broadcast(station, "bookings"), "booking_id")
     return lines.groupBy("trip_id").agg(total(LINE_NET).alias("net_revenue"))
 
 
-def refundable_lines(station: Station) -> DataFrame:
-    """What cancelling a trip pays back: the full fare of its paid, unextended, active lines."""
-    return (
-        active_lines(station)
-        .filter("extension_id IS NULL")
-        .join(station["bookings"], "booking_id")
-        .join(station["payments"], "payment_id")
-        .selectExpr(
-            "trip_id",
-            "booking_id",
-            "ticket_id",
-            "cast(price AS decimal(10,2)) AS refund_amount",
-            "payment_method AS refund_method",
-        )
+def refundable_lines(station: Station, trips: DataFrame) -> DataFrame:
+    """What cancelling some trips pays back: the full fare of their paid, unextended, active lines.
+
+    Each step is written out before it meets the next large table, so that for a batch of ordinary
+    size all four are scanned and none is shuffled.
+    """
+    line = [*trips.columns, "booking_id", "ticket_id"]
+    lines = active_lines(only_trips(station, trips)).filter("extension_id IS NULL")
+    booked = materialize(lines.select(*line, "price")).join(station["bookings"], "booking_id")
+    paid = materialize(booked.select(*line, "price", "payment_id"))
+    return paid.join(station["payments"], "payment_id").selectExpr(
+        *line, "cast(price AS decimal(10,2)) AS refund_amount", "payment_method AS refund_method"
     )
 
 

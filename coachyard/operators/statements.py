@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coachyard.operators.ordering import assign_ids
+from coachyard.operators.numbering import assign_ids
 from coachyard.sources.releases import Output
 
 # The page width and closing line of the station's printed reports.
@@ -48,8 +48,8 @@ def lay_out(
 ) -> DataFrame:
     """``(section_no, line_no, line_text)`` for one statement per section, and a footer.
 
-    ``sections`` has the ``details`` from ``detail_lines``, and is read several times.
-    ``closing`` is a section's total line; ``totals`` aggregate all sections.
+    ``sections`` has the ``details`` from ``detail_lines``. ``closing`` is a section's total line,
+    and ``totals`` are the footer's lines, as aggregates over all sections.
     """
     blank = F.lit("")
     colons, double, single = (F.lit(character * WIDTH) for character in ":=-")
@@ -61,7 +61,8 @@ def lay_out(
         F.when(F.size("details") > 0, F.col("details")).otherwise(F.array(nothing)),
         F.array(double, blank, closing, blank, single, single),
     )
-    body = assign_ids(sections, "section_no", order_by, 1).select("section_no", lines.alias("lines"))
+    sections = assign_ids(sections, "section_no", order_by, 1)
+    body = sections.select("section_no", lines.alias("lines"))
     footer = sections.agg(F.count("*") + 1, F.array(blank, *totals, blank, F.lit(CLOSING_LINE)))
     return (
         body.union(footer)

@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from coachyard.functions.money import TOTAL_TYPE, total
 from coachyard.functions.statuses import ENDED, MINIMUM_PASSENGERS, trip_is
+from coachyard.operators.joins import splittable
 from coachyard.operators.ordering import GroupOrder, nearest, running_max, running_min, running_sum
-from coachyard.operators.rules import ALL_KINDS, CANCEL, STATUS, TICKETS, is_accepted, rejection
+from coachyard.operators.rules import ALL_KINDS, CANCEL, STATUS, TICKETS, Rulebook
 from coachyard.operators.sales import only_trips, refundable_lines, trip_sales
+from coachyard.sources.parallel import concurrently
 from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
 
@@ -59,21 +61,30 @@ def judge_feed(
 
     With ``ALL_KINDS`` nothing is left out, so that requests of an unknown kind get a verdict too.
     """
-    if set(kinds) != set(ALL_KINDS):
+    is_whole_feed = set(kinds) == set(ALL_KINDS)
+    if not is_whole_feed:
         feed = feed.filter(F.col("request_kind").isin(*kinds))
+    open_trips = station["trips"].filter(~trip_is(ENDED).eqNullSafe(True))
 
-    def trips_named(requests: DataFrame) -> DataFrame:
-        return station["trips"].join(requests.select("trip_id").distinct(), "trip_id")
+    def named(requests: DataFrame, trips: DataFrame) -> DataFrame:
+        return requests.select("trip_id").distinct().join(trips, "trip_id", "left_semi")
 
-    passengers = refundable = None
-    if STATUS in kinds:
-        passengers = trip_sales(only_trips(station, feed.select("trip_id").distinct()))
-    if CANCEL in kinds:
-        at_risk = trips_named(feed.filter(f"request_kind = '{CANCEL}'"))
-        at_risk = at_risk.filter(~trip_is(ENDED).eqNullSafe(True))
-        refundable = materialize(refundable_lines(only_trips(station, at_risk)))
-    standing = trip_standing(station.with_tables(trips=trips_named(feed)), passengers, refundable)
-    return Judgement(judge_requests(feed, materialize(standing), kinds, minimum), refundable)
+    def count_passengers() -> DataFrame | None:
+        if STATUS not in kinds:
+            return None
+        # No verdict depends on the passengers of an ended trip, but the whole feed reports them.
+        trips = named(feed, station["trips"] if is_whole_feed else open_trips)
+        return trip_sales(only_trips(station, trips))
+
+    def find_refundable() -> DataFrame | None:
+        if CANCEL not in kinds:
+            return None
+        trips = named(feed.filter(f"request_kind = '{CANCEL}'"), open_trips)
+        return materialize(refundable_lines(station, trips))
+
+    passengers, refundable = concurrently(station.spark, count_passengers, find_refundable)
+    standing = trip_standing(station, passengers, refundable)
+    return Judgement(judge_requests(feed, standing, Rulebook(kinds, minimum)), refundable)
 
 
 def trip_standing(
@@ -108,43 +119,39 @@ def trip_standing(
     )
 
 
-def judge_requests(
-    requests: DataFrame,
-    standing: DataFrame,
-    kinds: Collection[str] = ALL_KINDS,
-    minimum: int = MINIMUM_PASSENGERS,
-) -> DataFrame:
+def judge_requests(requests: DataFrame, standing: DataFrame, rules: Rulebook) -> DataFrame:
     """One verdict per distinct request, applied per trip in ``request_id`` order.
 
-    ``kinds`` lists the kinds that occur among the requests; the passes that only other kinds need
-    are skipped. ``standing`` comes from ``trip_standing`` and is read several times.
+    ``standing`` comes from ``trip_standing``. Passes that no kind in the rulebook needs are skipped.
     """
     order = GroupOrder(requests, ["trip_id"], ["request_id"])
-    rows = _meeting_first_state(requests.selectExpr(*REQUEST_COLUMNS).distinct(), standing)
-
-    if TICKETS in kinds:
+    if order.cuts_groups:
+        standing = materialize(standing)
+    rows = requests.selectExpr(*REQUEST_COLUMNS).distinct()
+    if TICKETS in rules.kinds:
         rows = rows.join(_granted_while_planning(requests, standing), "request_id", "left")
+    rows = _meeting_first_state(rows, standing)
+    if order.cuts_groups:
+        rows = materialize(rows)
+
+    if TICKETS in rules.kinds:
         rows = order.earlier(rows, issued=running_sum(F.col("granted")))
         rows = rows.withColumn("seats", F.expr("first_seats + issued"))
-    if CANCEL in kinds or STATUS in kinds:
-        moves = F.expr(f"request_kind != '{TICKETS}'") & is_accepted(minimum=minimum)
-        rows = order.earlier(rows, moved=running_max(moves))
-        rows = _traced(rows, order, minimum)
-    if CANCEL in kinds and STATUS in kinds:
+    moves = rules._replace(kinds=[kind for kind in rules.kinds if kind != TICKETS])
+    if moves.kinds:
+        rows = _traced(order.earlier(rows, moved=running_max(moves.accepts())), order, rules)
+    if CANCEL in rules.kinds and STATUS in rules.kinds:
         # So far everything is right up to the first accepted cancellation. After it fewer
         # passengers remain, which may turn the verdict on later status requests.
-        cancels = F.expr(f"request_kind = '{CANCEL}'") & is_accepted(minimum=minimum)
-        rows = order.earlier(rows, refunded=running_max(cancels))
+        rows = order.earlier(rows, refunded=running_max(Rulebook([CANCEL]).accepts()))
         rows = rows.withColumn("passengers", F.expr("passengers - if(refunded, owed_count, 0)"))
-        rows = _traced(rows, order, minimum)
-    return _verdicts(rows, minimum)
+        rows = _traced(rows, order, rules)
+    return _verdicts(rows, rules)
 
 
-def judge_single_requests(
-    requests: DataFrame, standing: DataFrame, minimum: int = MINIMUM_PASSENGERS
-) -> DataFrame:
+def judge_single_requests(requests: DataFrame, standing: DataFrame, rules: Rulebook) -> DataFrame:
     """The same verdicts, for a batch that holds at most one request per trip."""
-    return _verdicts(_meeting_first_state(requests, standing), minimum)
+    return _verdicts(_meeting_first_state(requests, standing), rules)
 
 
 def first_cancellations(feed: DataFrame) -> DataFrame:
@@ -156,9 +163,9 @@ def first_cancellations(feed: DataFrame) -> DataFrame:
 
 def lines_owed(station: Station, cancellations: DataFrame) -> DataFrame:
     """The lines refunded by one cancellation per trip, each with its ``request_id``."""
-    verdicts = judge_single_requests(cancellations, trip_standing(station))
+    verdicts = judge_single_requests(cancellations, trip_standing(station), Rulebook([CANCEL]))
     cancelled = materialize(verdicts.filter("accepted").select("request_id", "trip_id"))
-    return materialize(refundable_lines(only_trips(station, cancelled)).join(cancelled, "trip_id"))
+    return refundable_lines(station, cancelled)
 
 
 def _meeting_first_state(requests: DataFrame, standing: DataFrame) -> DataFrame:
@@ -180,8 +187,8 @@ def _granted_while_planning(requests: DataFrame, standing: DataFrame) -> DataFra
     """
     asked = requests.filter(f"request_kind = '{TICKETS}'").selectExpr(*REQUEST_COLUMNS)
     fitting = (
-        _meeting_first_state(asked, standing)
-        .filter(is_accepted())
+        _meeting_first_state(asked, splittable(standing, "trip_id"))
+        .filter(Rulebook([TICKETS]).accepts())
         .selectExpr("trip_id", "quantity", "request_id", "bus_capacity - seats AS room")
         .distinct()
     )
@@ -204,13 +211,13 @@ def _granted_while_planning(requests: DataFrame, standing: DataFrame) -> DataFra
     )
 
 
-def _traced(rows: DataFrame, order: GroupOrder, minimum: int) -> DataFrame:
+def _traced(rows: DataFrame, order: GroupOrder, rules: Rulebook) -> DataFrame:
     """Set the ``status`` and ``seats`` that each request meets, given the ``passengers`` it meets.
 
     Once a trip has moved it is scheduled, cancelled or ended. Until it ends, what a request leaves
     behind is the same in the first two cases, so one of them can stand in for both.
     """
-    rows = rows.withColumn("works", is_accepted("if(moved, 'SCHEDULED', first_status)", minimum))
+    rows = rows.withColumn("works", rules.accepts("if(moved, 'SCHEDULED', first_status)"))
     sets_status = f"works AND request_kind = '{STATUS}'"
     setting = "struct(request_id, new_status)"
     rows = order.earlier(
@@ -231,17 +238,18 @@ def _traced(rows: DataFrame, order: GroupOrder, minimum: int) -> DataFrame:
     return rows.withColumns({"status": F.expr(status), "seats": F.expr("first_seats + issued")})
 
 
-def _verdicts(rows: DataFrame, minimum: int) -> DataFrame:
+def _verdicts(rows: DataFrame, rules: Rulebook) -> DataFrame:
     judged = (
-        rows.withColumn("rejection", rejection(minimum=minimum))
-        .selectExpr("*", "if(rejection IS NULL, request_kind, '') AS applied")
+        rows.withColumn("reason", rules.reason())
+        .withColumn("code", rules.code())
+        .selectExpr("*", "if(reason IS NULL, request_kind, '') AS applied")
         .selectExpr("*", f"applied = '{CANCEL}' AND refunded IS NOT TRUE AS refunding")
     )
     return judged.selectExpr(
         *REQUEST_COLUMNS,
-        "rejection IS NULL AS accepted",
-        "rejection.reason AS reason",
-        "rejection.code AS code",
+        "reason IS NULL AS accepted",
+        "reason",
+        "code",
         "status AS status_before",
         f"""CASE applied WHEN '{CANCEL}' THEN 'CANCELLED' WHEN '{STATUS}' THEN new_status
             ELSE status END AS status_after""",

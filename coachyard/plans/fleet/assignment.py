@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from coachyard.functions.statuses import ENDED, SCHEDULED, is_low_load, trip_is
 from coachyard.operators.as_of import lowest_so_far
+from coachyard.operators.joins import splittable
 from coachyard.operators.ordering import GroupOrder
 from coachyard.operators.sales import trip_sales, with_sales
 from coachyard.sources.releases import Output, Release
@@ -37,7 +38,7 @@ def bus_downsizing(spark: SparkSession, source: str) -> DataFrame:
         .join(trip_sales(station), "trip_id")
         .filter(is_low_load())
         .join(station["buses"], "bus_id")
-        .join(materialize(classes), "company_id")
+        .join(splittable(classes, "company_id"), "company_id")
         .selectExpr(
             "trip_id",
             "departure",
@@ -103,7 +104,7 @@ def _best_plan(station: Station) -> DataFrame:
     queue = GroupOrder(trips, DAY, ["passenger_count", "trip_id"]).numbered(trips, "place")
     fleet = GroupOrder(buses, BUS_CLASS, ["bus_id"]).numbered(buses, "bus_no")
     return (
-        queue.join(materialize(_shares_of_queue(trips, buses)), DAY, "left")
+        queue.join(splittable(_shares_of_queue(trips, buses), *DAY), DAY, "left")
         .selectExpr("*", "get(filter(shares, s -> place BETWEEN s.head AND s.tail), 0) AS share")
         .selectExpr("*", "share.capacity AS capacity", "place - share.head + 1 AS bus_no")
         .join(fleet, [*BUS_CLASS, "bus_no"], "left")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from coachyard.functions.statuses import CANCELLED, SCHEDULED, trip_is
 from coachyard.functions.times import seconds_between
 from coachyard.operators.as_of import latest_event, next_event
-from coachyard.operators.sales import active_lines
+from coachyard.operators.joins import never_broadcast
+from coachyard.operators.sales import active_lines, only_trips
 from coachyard.schema.tables import ROUTE
 from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
@@ -21,8 +22,7 @@ def stranded_passengers(spark: SparkSession, source: str) -> DataFrame:
     suggestions = next_event(
         cancelled, "trip_date_time", bookable.select(*columns), ROUTE, ["trip_date_time", "trip_id"]
     )
-    tickets = station["tickets"].join(suggestions, "trip_id")
-    return active_lines(station.with_tables(tickets=tickets)).selectExpr(
+    return active_lines(only_trips(station, suggestions.select("trip_id", "event"))).selectExpr(
         "booking_id",
         "ticket_id",
         "trip_id",
@@ -48,17 +48,17 @@ def retimed_passengers(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.min("departure").alias("earliest"), F.max("departure").alias("latest"))
         .join(trips, "trip_id")
         .filter("earliest != current_departure OR latest != current_departure")
+        .select(*trips.columns)
     )
-    tickets = station["tickets"].join(retimed, "trip_id")
     lines = materialize(
-        active_lines(station.with_tables(tickets=tickets))
-        .join(station["bookings"], "booking_id")
+        active_lines(only_trips(station, retimed))
+        .join(never_broadcast(station, "bookings"), "booking_id")
         .select("booking_id", "ticket_id", "trip_id", "booking_date_time", "current_departure")
     )
     booked = latest_event(
         lines,
         "booking_date_time",
-        announced.join(retimed, "trip_id", "left_semi").distinct(),
+        materialize(announced.distinct().join(retimed, "trip_id")),
         keys=["trip_id"],
         order=["changed_at", "change_seq", "departure"],
     )

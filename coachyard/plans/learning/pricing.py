@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachyard.functions.statuses import ENDED, PLANNING, line_is_active, trip_is
+from coachyard.functions.statuses import ENDED, PLANNING, trip_is
 from coachyard.operators.models import LOGISTIC, Feature, Model
 from coachyard.operators.quantiles import price_percentiles
+from coachyard.operators.sales import ticket_uptake
 from coachyard.plans.learning.demand import CALENDAR
 from coachyard.schema.tables import ROUTE
 from coachyard.sources.releases import Output, Release
@@ -146,12 +147,10 @@ def score_fares(saved: Station, trips: DataFrame) -> DataFrame:
 
 def _offers(station: Station) -> DataFrame:
     """Per trip and positive price, the tickets offered and how many of them are ``sold``."""
-    taken = station["booking_details"].filter(line_is_active()).groupBy("ticket_id").count()
     return (
-        station["tickets"]
+        ticket_uptake(station)
         .filter("price > 0")
-        .join(taken, "ticket_id", "left")
         .groupBy("trip_id", "price")
-        .agg(F.count("*").alias("ticket_count"), F.count("count").alias("sold"))
+        .agg(F.count("*").alias("ticket_count"), F.count_if("is_taken").alias("sold"))
         .join(station["trips"], "trip_id")
     )

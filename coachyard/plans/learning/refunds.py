@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coachyard.defaults import TRAINING_END
 from coachyard.functions.statuses import ENDED, trip_is
 from coachyard.functions.times import Moment
+from coachyard.operators.joins import never_broadcast
 from coachyard.operators.models import LOGISTIC, Feature, Model
 from coachyard.operators.sales import sold_lines
 from coachyard.plans.learning.demand import WEEKDAY, split_by_departure
@@ -40,7 +41,7 @@ def predict_refunds(
     examples = materialize(
         sold_lines(station)
         .join(station["trips"].filter(trip_is(ENDED)), "trip_id")
-        .join(station["bookings"], "booking_id")
+        .join(never_broadcast(station, "bookings"), "booking_id")
         .selectExpr(
             "booking_id",
             "ticket_id",

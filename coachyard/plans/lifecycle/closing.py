@@ -9,7 +9,7 @@ from coachyard.functions.statuses import MINIMUM_PASSENGERS, SCHEDULED, trip_is
 from coachyard.functions.times import Moment, moment
 from coachyard.operators import sales
 from coachyard.operators.effects import write_effects
-from coachyard.operators.rules import CANCEL, STATUS
+from coachyard.operators.rules import CANCEL, STATUS, Rulebook
 from coachyard.operators.verdicts import judge_single_requests, trip_standing
 from coachyard.sources.releases import Output, Release
 from coachyard.sources.scratch import materialize
@@ -33,17 +33,18 @@ def close_departed_trips(
 
     def write(release: Release) -> None:
         due = materialize(_departed(station, run_time))
-        ending = sales.only_trips(station, due.filter("ends"))
-        cancelling = sales.only_trips(station, due.filter("NOT ends"))
+        ending, cancelling = (due.filter(side).select("trip_id") for side in ("ends", "NOT ends"))
         revenue, refundable = release.concurrently(
-            lambda: materialize(sales.net_revenue_by_trip(ending)),
-            lambda: materialize(sales.refundable_lines(cancelling)),
+            lambda: materialize(sales.net_revenue_by_trip(sales.only_trips(station, ending))),
+            lambda: materialize(sales.refundable_lines(station, cancelling)),
         )
+        kinds = [CANCEL, STATUS]
         standing = trip_standing(station, due.select("trip_id", "passenger_count"), refundable)
-        verdicts = materialize(judge_single_requests(_requests(due, user), standing))
+        verdicts = judge_single_requests(_requests(due, user), standing, Rulebook(kinds))
+        verdicts = materialize(verdicts)
         release.concurrently(
             lambda: release.replace("closed_trips", _summary(due, verdicts, revenue)),
-            lambda: write_effects(release, verdicts, refundable, [CANCEL, STATUS], run_time, revenue),
+            lambda: write_effects(release, verdicts, refundable, kinds, run_time, revenue),
         )
 
     run = Output(station, output, "close_departed_trips", run_time=run_time, user=user)
@@ -56,7 +57,7 @@ def _departed(station: Station, run_time: Moment) -> DataFrame:
         .filter(trip_is(SCHEDULED) & (F.col("trip_date_time") < moment(run_time)))
         .join(station["buses"], "bus_id", "left_semi")
     )
-    return sales.with_sales(trips, sales.only_trips(station, trips)).selectExpr(
+    return sales.with_sales(trips, sales.only_trips(station, trips.select("trip_id"))).selectExpr(
         "trip_id", "distance", "passenger_count", f"passenger_count >= {MINIMUM_PASSENGERS} AS ends"
     )
 

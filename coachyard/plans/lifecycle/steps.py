@@ -61,8 +61,7 @@ def mark_refunded(spark: SparkSession, source: str, output: str | None = None) -
 def expand_tickets(spark: SparkSession, source: str) -> DataFrame:
     """One labelled ticket per seat of every accepted ticket request, with new consecutive ids."""
     station = Station.open(spark, source)
-    granted = materialize(_verdicts(station, TICKETS).filter("accepted"))
-    return effects.new_tickets(granted, station.next_id("tickets"))
+    return effects.new_tickets(_verdicts(station, TICKETS), station.next_id("tickets"))
 
 
 def accrue_bus_distance(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

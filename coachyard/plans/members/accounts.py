@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from coachyard.functions.money import total
 from coachyard.functions.statuses import line_has_card
 from coachyard.operators.graphs import connected_components
+from coachyard.operators.joins import never_broadcast, splittable
 from coachyard.operators.sales import LINE_NET, line_amounts
 from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station, load_table
@@ -57,7 +58,7 @@ def linked_members(spark: SparkSession, source: str) -> DataFrame:
     uses = materialize(
         station["booking_details"]
         .filter(line_has_card())
-        .join(station["bookings"], "booking_id")
+        .join(never_broadcast(station, "bookings"), "booking_id")
         .selectExpr("upper(passenger_ic) AS card", "member_id")
         .distinct()
     )
@@ -66,13 +67,13 @@ def linked_members(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.min("member_id").alias("a"), F.count("*").alias("users"))
         .filter("users > 1")
     )
-    links = uses.join(materialize(shared), "card").selectExpr("a", "member_id AS b")
+    links = uses.join(splittable(shared, "card"), "card").selectExpr("a", "member_id AS b")
     linked = materialize(connected_components(links).withColumnRenamed("node", "member_id"))
     groups = linked.groupBy("component").agg(
         F.min("member_id").alias("group_id"), F.count("*").alias("group_size")
     )
     members = station["bookings"].select("member_id").distinct()
-    grouped = linked.join(materialize(groups), "component")
+    grouped = linked.join(splittable(groups, "component"), "component")
     return members.join(grouped, "member_id", "left").selectExpr(
         "member_id",
         "coalesce(group_id, member_id) AS group_id",

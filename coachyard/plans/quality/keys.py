@@ -11,19 +11,22 @@ from coachyard.plans.quality.values import STAGED_ORIGIN, stored_origin
 from coachyard.schema.model import Field, Table
 from coachyard.schema.tables import DECLARED_TABLES, TABLES
 from coachyard.sources.scratch import materialize
-from coachyard.sources.staged import ROW_KEY, staged_fields, with_fields
+from coachyard.sources.staged import classify, staged_fields
 from coachyard.sources.station import Station
 
 FOREIGN_KEYS = [(table, field) for table in DECLARED_TABLES for field in table.foreign_keys]
 
+# These grow with sales, and their keys compress so well that their size on disk misleads Spark.
+NEVER_BROADCAST = ("tickets", "bookings", "payments")
+
 
 def check_primary_keys(spark: SparkSession, source: str) -> DataFrame:
     """Primary keys that a staged row shares with a stored row or with another staged row."""
     station = Station.open(spark, source)
     claims = materialize(
-        with_fields(station["staged_rows"], RUN_TIME, wanted=lambda field: field.key)
-        .filter("forall(fields, f -> f.text IS NOT NULL AND f.problem IS NULL)")
-        .groupBy("table_name", F.expr(ROW_KEY).alias("row_key"))
+        classify(station["staged_rows"], RUN_TIME)
+        .filter("row_key IS NOT NULL")
+        .groupBy(*KEY)
         .agg(F.count_distinct("row_id").alias("staged_count"), F.min("row_id").alias("first_row_id"))
     )
     stored = stored_keys(station, (table.name for table in DECLARED_TABLES), claims)
@@ -76,6 +79,8 @@ def _stored_orphans(
     parents = staged_keys.filter(f"parent_table = '{field.parent}'").select("id")
     if field.parent in station:
         parents = parents.union(station[field.parent].select(*TABLES[field.parent].key))
+    if field.parent in NEVER_BROADCAST:
+        parents = parents.hint("merge")
     return (
         station[table.name]
         .filter(f"{field.name} IS NOT NULL")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from coachyard.functions.money import as_total, total
 from coachyard.functions.statuses import ENDED, trip_is
+from coachyard.operators.joins import never_broadcast
 from coachyard.operators.sales import LINE_NET, booking_fares, line_amounts
 from coachyard.sources.station import Station
 
@@ -13,9 +14,10 @@ def company_revenue_reconciliation(spark: SparkSession, source: str) -> DataFram
     """Each company's stored revenue against what its ended trips earned and what is reported."""
     station = Station.open(spark, source)
     is_reported = "extension_fees IS NOT NULL AND refund_amount IS NOT NULL"
+    bookings = never_broadcast(station, "bookings").selectExpr("booking_id", "true AS booked")
     per_trip = (
         line_amounts(station)
-        .join(station["bookings"].selectExpr("booking_id", "true AS booked"), "booking_id", "left")
+        .join(bookings, "booking_id", "left")
         .groupBy("trip_id")
         .agg(
             total(f"if(booked, {LINE_NET}, 0)").alias("earned"),
@@ -79,9 +81,9 @@ def refund_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     claimed = (
         station["booking_details"]
         .filter("refund_id IS NOT NULL")
-        .join(station["tickets"], "ticket_id", "left")
-        .join(station["bookings"], "booking_id", "left")
-        .join(station["payments"], "payment_id", "left")
+        .join(never_broadcast(station, "tickets"), "ticket_id", "left")
+        .join(never_broadcast(station, "bookings"), "booking_id", "left")
+        .join(never_broadcast(station, "payments"), "payment_id", "left")
         .groupBy("refund_id")
         .agg(
             F.count("*").alias("line_count"),

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachyard.functions.statuses import line_is_active
-from coachyard.operators.sales import active_lines
+from coachyard.operators.sales import active_lines, ticket_uptake
 from coachyard.sources.station import Station
 
 # The label of open-date tickets, which hold no particular seat.
@@ -14,12 +13,10 @@ OPEN_SEAT = "OPEN"
 def seat_inventory_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Trips whose seat counter disagrees with their free tickets, or that outsize their bus."""
     station = Station.open(spark, source)
-    taken = station["booking_details"].filter(line_is_active()).groupBy("ticket_id").count()
     stock = (
-        station["tickets"]
-        .join(taken, "ticket_id", "left")
+        ticket_uptake(station)
         .groupBy("trip_id")
-        .agg(F.count("*").alias("ticket_count"), F.expr("count_if(count IS NULL) AS free_tickets"))
+        .agg(F.count("*").alias("ticket_count"), F.expr("count_if(NOT is_taken) AS free_tickets"))
     )
     return (
         station["trips"]

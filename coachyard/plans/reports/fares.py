@@ -11,7 +11,6 @@ from coachyard.operators import statements
 from coachyard.operators.sales import trip_offers
 from coachyard.schema.tables import ROUTE
 from coachyard.sources.releases import Output
-from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
 
 
@@ -64,7 +63,7 @@ def route_fare_statements(
     details = statements.detail_lines(cells, calendar_order, where="ticket_count > 0")
     routes = _monthly(station, start, end).groupBy(*ROUTE).agg(*_sums(), details.alias("details"))
     lines = statements.lay_out(
-        materialize(routes),
+        routes,
         order_by=ROUTE,
         cells=cells,
         subject="Route",

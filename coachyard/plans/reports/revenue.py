@@ -85,7 +85,7 @@ def company_revenue_statements(
     ]
     details = statements.detail_lines(cells, calendar_order).alias("details")
     lines = statements.lay_out(
-        materialize(_per_company(station, start, end, all_lines, details)),
+        _per_company(station, start, end, all_lines, details),
         order_by=["company_name", "company_id"],
         cells=cells,
         subject="Company",

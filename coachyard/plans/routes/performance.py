@@ -13,6 +13,7 @@ from coachyard.functions.times import (
     enclosing_periods,
     month_key,
 )
+from coachyard.operators.joins import never_broadcast
 from coachyard.operators.sales import active_lines, with_operator, with_sales
 from coachyard.schema.tables import ROUTE
 from coachyard.sources.releases import Output
@@ -46,7 +47,7 @@ def booking_curve(spark: SparkSession, source: str) -> DataFrame:
     days_ahead = F.expr("greatest(datediff(trip_date_time, booking_day), 0) AS days_ahead")
     curve = (
         active_lines(station)
-        .join(station["bookings"], "booking_id")
+        .join(never_broadcast(station, "bookings"), "booking_id")
         .groupBy("trip_id", F.to_date("booking_date_time").alias("booking_day"))
         .agg(F.count("*").alias("line_count"), F.sum("price").alias("fares"))
         .join(station["trips"].filter(trip_is(ENDED)), "trip_id")

@@ -7,6 +7,7 @@ from coachyard.defaults import PERIOD_END, REPORTS_START
 from coachyard.functions.money import ratio
 from coachyard.functions.statuses import trip_is_on_timetable
 from coachyard.functions.times import Moment, departs_between, departure_month
+from coachyard.operators.joins import splittable
 from coachyard.operators.quantiles import price_percentiles
 from coachyard.operators.sales import trip_offers, trip_price_counts
 from coachyard.schema.tables import ROUTE
@@ -58,7 +59,7 @@ def fare_outliers(spark: SparkSession, source: str, *, factor: int = 5) -> DataF
     direction = F.when(price > median * factor, "HIGH").when(price * factor < median, "LOW")
     return (
         station["tickets"]
-        .join(trips.join(medians, ROUTE), "trip_id")
+        .join(trips.join(splittable(medians, *ROUTE), ROUTE), "trip_id")
         .select("ticket_id", "trip_id", price, median, direction.alias("direction"))
         .filter("direction IS NOT NULL")
     )

@@ -37,7 +37,7 @@ def staff_reporting_lines(spark: SparkSession, source: str) -> DataFrame:
     """Each person's head, depth and team size, or that their chain is broken or circular."""
     staff = first_sound_rows(load_table(spark, source, "staged_rows"), STAFFS, RUN_TIME)
     links = staff.selectExpr("staff_id AS node", "manager_id AS parent")
-    return follow_chains(links, count_descendants=True).selectExpr(
+    return follow_chains(links).selectExpr(
         "node AS staff_id",
         "parent AS manager_id",
         "state AS chain_state",

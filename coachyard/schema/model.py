@@ -1,7 +1,9 @@
 """What a table declaration consists of."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from coachyard.schema.column_types import ColumnType
 
@@ -21,8 +23,10 @@ class Field:
     default: str | None = None
     parent: str | None = None
 
-    def default_text(self, run_time: datetime) -> str | None:
-        return f"{run_time:%d/%m/%Y}" if self.default == TODAY else self.default
+    def default_literal(self, run_time: datetime) -> str:
+        """The default as a SQL string, which is null if there is none."""
+        text = f"{run_time:%d/%m/%Y}" if self.default == TODAY else self.default
+        return "string(NULL)" if text is None else f"'{text}'"
 
 
 @dataclass(frozen=True)
@@ -37,6 +41,17 @@ class Check:
         return self.template.format(**{name: values.get(name, name) for name in self.columns})
 
 
+class KeyTexts(NamedTuple):
+    """SQL for a row's keys, in a form that rows of different tables share.
+
+    ``own`` is the primary key, its parts joined by ``|``, and null if a part is. ``parents`` is an
+    array with one ``(parent_table, parent_key)`` per foreign key.
+    """
+
+    own: str
+    parents: str
+
+
 class Table:
     """A declared table. ``first_id`` is the lowest key that jobs may generate for it."""
 
@@ -73,8 +88,23 @@ class Table:
 
     @property
     def key_text(self) -> str:
-        """SQL for the primary key as text, its parts joined by ``|``."""
-        return f"concat_ws('|', {', '.join(f'string({name})' for name in self.key)})"
+        """SQL for the primary key of a typed row as text."""
+        return self.keys_as_text().own
+
+    def keys_as_text(self, values: Mapping[str, str] | None = None) -> KeyTexts:
+        """The keys of a typed row, or of one whose columns are given as SQL in ``values``."""
+        text = {name: f"string({(values or {}).get(name, name)})" for name in self.columns}
+        own = " || '|' || ".join(text[name] for name in self.key)
+        parents = ", ".join(f"struct('{f.parent}', {text[f.name]})" for f in self.foreign_keys)
+        parents_type = "array<struct<parent_table string, parent_key string>>"
+        return KeyTexts(own, f"cast(array({parents}) AS {parents_type})")
+
+    def breaks_check(self, values: Mapping[str, str]) -> str:
+        """SQL that is true if a check on one of the columns given in ``values`` fails."""
+        tests = [f"{value} < 0" for name, value in values.items() if self[name].non_negative]
+        if self.check and values.keys() & self.check.columns:
+            tests.append(f"NOT ({self.check.condition(**values)})")
+        return " OR ".join(tests) or "false"
 
     def ddl(self, columns: list[str] | None = None) -> str:
         return ", ".join(f"{name} {self[name].type.spark_type}" for name in columns or self.columns)

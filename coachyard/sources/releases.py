@@ -9,20 +9,16 @@ alone, and the old rows of those it appends to, are listed where they lie instea
 import json
 import uuid
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
 from dataclasses import asdict, replace
 from typing import Any
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from coachyard.sources.files import Folder
+from coachyard.sources.parallel import concurrently
 from coachyard.sources.scratch import scratch_scope, shared_folder
 from coachyard.sources.station import MANIFESTS, Station, TableFiles
 
-CONCURRENT_WRITES = 8
-
 
 class Release:
     """The next state of a station while it is being written."""
@@ -61,11 +57,8 @@ class Release:
         return written
 
     def concurrently(self, *steps: Callable[[], Any]) -> list[Any]:
-        """Run independent steps side by side, so that small writes don't leave the cluster idle."""
-        inherit = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-            running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
-            return [step.result() for step in running]
+        """Write several tables side by side."""
+        return concurrently(self.spark, *steps)
 
     def commit(self, made_by: Mapping[str, str]) -> Station:
         """Make everything written visible at once."""

@@ -1,12 +1,12 @@
 """Reading raw staged rows into the declared tables.
 
 A staged row names its table and carries a JSON object that maps column names to text. Rows of all
-tables are typed and validated in one pass without a shuffle: each looks up its table's column
-declarations in a small literal, and one set of expressions judges every column.
+tables are typed and validated in one pass, without a shuffle, by expressions that are generated
+from the declarations.
 """
 
-import json
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,143 +18,118 @@ from coachyard.schema.tables import DECLARED_TABLES
 SOUND = "SOUND"
 QUARANTINE = ["row_id", "table_name", "payload", "outcome"]
 
-# The primary key of a row with ``fields``, spelled like that of a stored row.
-ROW_KEY = """concat_ws('|', transform(
-    filter(fields, f -> f.is_key), f -> string(try_cast(f.text AS bigint))))"""
-
-# Spark's JSON reader stops at the end of the first value. This pattern holds only if the first
-# closing brace outside a string is also the end of the text.
+# Spark's JSON reader ignores whatever follows the first value, so the object's closing brace must
+# end the text. That is plain if there is only one; the pattern skips braces inside strings.
 _SINGLE_OBJECT = r'(?s)\A[ \t\r\n]*+\{(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")*+\}[ \t\r\n]*+\z'
 _PARSED_PAYLOAD = f"""
-    CASE WHEN payload RLIKE r'{_SINGLE_OBJECT}' THEN from_json(
+    CASE WHEN instr(payload, '}}') = length(payload) OR payload RLIKE r'{_SINGLE_OBJECT}'
+    THEN from_json(
         payload, 'map<string,string>',
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')
     ) END"""
-_DECLARATION = (
-    "struct<column_name string, type_no int, required boolean, is_key boolean, "
-    "non_negative boolean, parent_table string, default_text string>"
-)
-
-
-def _computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
-    """Add a costly column. A plain alias would be copied into every later filter that uses it."""
-    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
 
 
-def with_fields(
-    staged: DataFrame,
-    run_time: Moment,
-    tables: Sequence[Table] = DECLARED_TABLES,
-    wanted: Callable[[Field], object] = lambda field: True,
+def staged_fields(
+    staged: DataFrame, run_time: Moment, wanted: Callable[[Field], object] = lambda field: True
 ) -> DataFrame:
-    """Add ``fields``, one struct per wanted column of the row's table; null for an unreadable row.
+    """One row per wanted column of each readable row. Repeated deliveries stay.
 
-    Beside its declaration, a field has ``given`` (the payload names it), ``raw`` (the payload's
-    value), ``text`` (after defaults, with null for the empty string) and ``problem`` (why that
-    text is a misfit, if it is one).
+    A row has ``column_name``, ``is_key`` and ``parent_table`` as declared, ``given`` (the payload
+    names the column), ``raw`` (the payload's value), ``text`` (after defaults, with null for the
+    empty string) and ``problem`` (why that text is a misfit, if it is one).
     """
-    fields = {table.name: [field for field in table.fields if wanted(field)] for table in tables}
-    types = list(dict.fromkeys(field.type for group in fields.values() for field in group))
-    declarations = {
-        name: [
-            {
-                "column_name": field.name,
-                "type_no": types.index(field.type),
-                "required": field.required,
-                "is_key": field.key,
-                "non_negative": field.non_negative,
-                "parent_table": field.parent,
-                "default_text": field.default_text(to_datetime(run_time)),
-            }
-            for field in group
-        ]
-        for name, group in fields.items()
-    }
-    lookup = f"from_json(r'{json.dumps(declarations)}', 'map<string,array<{_DECLARATION}>>')"
-    problems = " ".join(f"WHEN {n} THEN {kind.problem('c.text')}" for n, kind in enumerate(types))
-    cells = f"""
-        transform(try_element_at({lookup}, table_name), d -> struct(
-            d AS declared,
-            if(map_contains_key(parsed, d.column_name),
-               nullif(parsed[d.column_name], ''), d.default_text) AS text))"""
-    judged = f"""
-        CASE WHEN parsed IS NOT NULL THEN transform({cells}, c -> struct(
-            c.declared.column_name AS column_name,
-            c.declared.required AS required,
-            c.declared.is_key AS is_key,
-            c.declared.non_negative AS non_negative,
-            c.declared.parent_table AS parent_table,
-            map_contains_key(parsed, c.declared.column_name) AS given,
-            parsed[c.declared.column_name] AS raw,
-            c.text AS text,
-            CASE WHEN c.text IS NOT NULL THEN CASE c.declared.type_no {problems} END END AS problem
-        )) END"""
-    parsed = _computed_once(staged, "parsed", _PARSED_PAYLOAD)
-    return _computed_once(parsed, "fields", judged).drop("parsed")
+    tables = [table for table in DECLARED_TABLES if any(map(wanted, table.fields))]
+    types = list(dict.fromkeys(f.type for table in tables for f in filter(wanted, table.fields)))
 
+    def declaration(field: Field) -> str:
+        return (
+            f"struct('{field.name}' AS column_name, {types.index(field.type)} AS type_no, "
+            f"{field.key} AS is_key, nullif('{field.parent or ''}', '') AS parent_table, "
+            f"{field.default_literal(to_datetime(run_time))} AS default_text)"
+        )
 
-def staged_fields(
-    staged: DataFrame, run_time: Moment, wanted: Callable[[Field], object] = lambda field: True
-) -> DataFrame:
-    """One row per wanted column of each readable row, as described by ``with_fields``."""
-    tables = [table for table in DECLARED_TABLES if any(map(wanted, table.fields))]
+    listed = {t: f"array({', '.join(map(declaration, filter(wanted, t.fields)))})" for t in tables}
+    problems = " ".join(f"WHEN {n} THEN {kind.problem('text')}" for n, kind in enumerate(types))
     relevant = staged.filter(F.col("table_name").isin([table.name for table in tables]))
-    return with_fields(relevant, run_time, tables, wanted).selectExpr(
-        "row_id", "table_name", "inline(fields)"
+    fields = (
+        _parsed(relevant)
+        .filter("parsed IS NOT NULL")
+        .selectExpr("row_id", "table_name", "parsed", f"inline({_by_table(listed)})")
+    )
+    return _computed_once(fields, {"text": _text("column_name", "default_text")}).selectExpr(
+        "* EXCEPT (parsed, type_no, default_text)",
+        "map_contains_key(parsed, column_name) AS given",
+        "parsed[column_name] AS raw",
+        f"CASE WHEN text IS NOT NULL THEN CASE type_no {problems} END END AS problem",
     )
-
-
-def typed_values(table: Table) -> dict[str, str]:
-    """SQL for each typed column of a classified row of the table. Misfits come out as null."""
-    return {field.name: field.type.convert(f"texts[{n}]") for n, field in enumerate(table.fields)}
-
-
-def typed_columns(table: Table) -> list[str]:
-    return [f"{value} AS {name}" for name, value in typed_values(table).items()]
 
 
 def classify(
     staged: DataFrame, run_time: Moment, tables: Sequence[Table] = DECLARED_TABLES
 ) -> DataFrame:
-    """Judge each row by itself, and add what is needed to judge it against other rows.
+    """Judge each row of the tables by itself, and add what is needed to judge it against others.
 
     ``outcome`` is the first of UNREADABLE, MISFIT, NULL_VALUE and CHECK_FAILED that applies, else
-    SOUND. ``texts`` holds the usable text of each column. ``row_key`` and ``parents`` are the
-    primary key and the non-null foreign keys of a sound row.
+    SOUND. ``texts`` holds the usable text of each column, and ``row_key`` and ``parents`` the keys
+    as described by ``Table.keys_as_text``.
+
+    Columns are handled by position, so tables with the same type in a place share one expression.
     """
-    broken = ["exists(fields, f -> f.non_negative AND try_cast(f.text AS decimal(20,2)) < 0)"]
-    broken += [
-        f"if(table_name = '{table.name}', NOT ({table.check.condition(**typed_values(table))}), false)"
+    places = range(max(len(table.fields) for table in tables))
+
+    def at(place: int, sql: Callable[[Field], str]) -> str:
+        return _by_table({t: sql(t.fields[place]) for t in tables if place < len(t.fields)})
+
+    def text_at(place: int) -> str:
+        fields = [table.fields[min(place, len(table.fields) - 1)] for table in DECLARED_TABLES]
+        names = ", ".join(f"'{field.name}'" for field in fields)
+        defaults = ", ".join(field.default_literal(to_datetime(run_time)) for field in fields)
+        return _text(f"get(array({names}), table_no)", f"get(array({defaults}), table_no)")
+
+    def is_misfit_at(place: int) -> str:
+        problem = at(place, lambda field: field.type.problem(f"text_{place}"))
+        return f"text_{place} IS NOT NULL AND {problem} IS NOT NULL"
+
+    rows = _computed_once(_parsed(staged), {f"text_{n}": text_at(n) for n in places})
+    rows = _computed_once(rows, {f"misfit_{n}": is_misfit_at(n) for n in places})
+    usable = [f"if(misfit_{n}, NULL, text_{n})" for n in places]
+    values = {table: _typed_values(table, usable) for table in tables}
+    keys = {table: table.keys_as_text(values[table]) for table in tables}
+    lacking = {
+        table: " OR ".join(f"text_{n} IS NULL" for n, f in enumerate(table.fields) if f.required)
         for table in tables
-        if table.check
-    ]
-    return (
-        with_fields(staged, run_time, tables)
-        .selectExpr("*", "transform(fields, f -> if(f.problem IS NULL, f.text, NULL)) AS texts")
-        .selectExpr(
-            "*",
-            f"""CASE WHEN fields IS NULL THEN 'UNREADABLE'
-                WHEN exists(fields, f -> f.problem IS NOT NULL) THEN 'MISFIT'
-                WHEN exists(fields, f -> f.required AND f.text IS NULL) THEN 'NULL_VALUE'
-                WHEN {" OR ".join(broken)} THEN 'CHECK_FAILED'
-                ELSE '{SOUND}' END AS outcome""",
-            f"{ROW_KEY} AS row_key",
-            """transform(
-                filter(fields, f -> f.parent_table IS NOT NULL AND f.text IS NOT NULL),
-                f -> struct(f.parent_table, string(try_cast(f.text AS bigint)) AS parent_key)
-            ) AS parents""",
-        )
-    )
+    }
+    outcome = f"""
+        CASE WHEN parsed IS NULL OR table_no IS NULL THEN 'UNREADABLE'
+             WHEN {" OR ".join(f"misfit_{n}" for n in places)} THEN 'MISFIT'
+             WHEN {_by_table(lacking)} THEN 'NULL_VALUE'
+             WHEN {_by_table({t: t.breaks_check(values[t]) for t in tables})} THEN 'CHECK_FAILED'
+             ELSE '{SOUND}' END"""
+    judgement = {
+        "outcome": outcome,
+        "misfit_columns": " + ".join(f"int(misfit_{n})" for n in places),
+        "texts": f"array({', '.join(usable)})",
+        "row_key": _by_table({table: keys[table].own for table in tables}),
+        "parents": _by_table({table: keys[table].parents for table in tables}),
+    }
+    return _computed_once(rows, judgement).selectExpr(*staged.columns, "parsed", *judgement)
+
+
+def typed_columns(table: Table) -> list[str]:
+    """SQL for the declared columns of a classified row of the table. Misfits come out as null."""
+    values = _typed_values(table, [f"texts[{n}]" for n in range(len(table.fields))])
+    return [f"{value} AS {name}" for name, value in values.items()]
 
 
 def read_staged(staged: DataFrame, table: Table, run_time: Moment) -> DataFrame:
     """The staged rows of one table, typed, each with its outcome. Repeated deliveries stay."""
     rows = classify(staged.filter(f"table_name = '{table.name}'"), run_time, [table])
+    defaulted = [f"int(NOT map_contains_key(parsed, '{f.name}'))" for f in table.fields if f.default]
     return rows.selectExpr(
         "row_id",
         *typed_columns(table),
-        "size(filter(fields, f -> NOT f.given AND f.text IS NOT NULL)) AS defaulted_columns",
-        "size(filter(fields, f -> f.problem IS NOT NULL)) AS misfit_columns",
+        f"{' + '.join(defaulted) or 0} AS defaulted_columns",
+        "misfit_columns",
         "table_name",
         "payload",
         "outcome",
@@ -172,3 +147,41 @@ def first_sound_rows(staged: DataFrame, table: Table, run_time: Moment) -> DataF
     first = F.min_by(F.struct(*table.attributes), "row_id").alias("first")
     rows = sound_rows(staged, table, run_time).groupBy(*table.key).agg(first)
     return rows.select(*table.key, "first.*")
+
+
+def _parsed(staged: DataFrame) -> DataFrame:
+    """Add the payload as a map, and the number of the table; each is null if there is none."""
+    numbers = ", ".join(f"'{table.name}', {n}" for n, table in enumerate(DECLARED_TABLES))
+    return _computed_once(staged, {"parsed": _PARSED_PAYLOAD, "table_no": f"map({numbers})[table_name]"})
+
+
+def _text(column_name: str, default: str) -> str:
+    value = f"parsed[{column_name}]"
+    return (
+        f"CASE WHEN {value} != '' THEN {value} "
+        f"WHEN NOT map_contains_key(parsed, {column_name}) THEN {default} END"
+    )
+
+
+def _typed_values(table: Table, texts: Sequence[str]) -> dict[str, str]:
+    return {field.name: field.type.convert(text) for field, text in zip(table.fields, texts)}
+
+
+def _by_table(choices: Mapping[Table, str]) -> str:
+    """SQL that picks the expression of the row's table, or null if that has none."""
+    numbers = defaultdict(list)
+    for table, sql in choices.items():
+        numbers[sql].append(str(DECLARED_TABLES.index(table)))
+    branches = (f"WHEN table_no IN ({', '.join(ns)}) THEN {sql}" for sql, ns in numbers.items())
+    return f"CASE {' '.join(branches)} END"
+
+
+def _computed_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add columns with large expressions, in the form that Spark runs fastest.
+
+    The generator keeps them from being copied into each filter that uses them. The lambda keeps
+    them out of whole-stage code, whose single method would grow too long for the JVM to compile.
+    """
+    values = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    packed = rows.selectExpr("*", f"struct({values}, exists(array(1), x -> x > 0) AS _) AS packed")
+    return packed.selectExpr("*", "inline(array(packed))").drop("packed", "_")

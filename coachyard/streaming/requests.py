@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coachyard.defaults import RUN_TIME
 from coachyard.functions.times import Moment
 from coachyard.operators.effects import final_states, write_refunds, write_tickets
-from coachyard.operators.rules import CANCEL, STATUS, TICKETS
+from coachyard.operators.rules import STATUS, TICKETS, Rulebook
 from coachyard.operators.sales import trip_sales
 from coachyard.operators.verdicts import (
     STATUS_VERDICT,
@@ -100,7 +100,7 @@ def _judge_batch(release: Release, batch: DataFrame, standing: DataFrame, kind:
         named = standing.join(requests.select("trip_id").distinct(), "trip_id")
         resumed = named.join(states, "trip_id", "left").withColumns(remembered)
         standing = materialize(resumed.select(*standing.columns))
-    return release.append("request_verdicts", judge_requests(requests, standing, [kind]))
+    return release.append("request_verdicts", judge_requests(requests, standing, Rulebook([kind])))
 
 
 def _remember_states(release: Release, verdicts: DataFrame) -> None:

@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from coachyard.schema.column_types import Amount, Text, Timestamp
 from coachyard.schema.tables import STORED_TABLES, TABLES, TRIPS
@@ -112,6 +112,11 @@ def staged(row_id: int, table_name: str, omit: tuple[str, ...] = (), **values) -
     return {"row_id": row_id, "table_name": table_name, "payload": json.dumps(payload)}
 
 
+def frame(spark: SparkSession, names: str, rows: list[tuple]) -> DataFrame:
+    """A DataFrame of a few rows, with its column names separated by spaces."""
+    return spark.createDataFrame(pa.table(dict(zip(names.split(), map(list, zip(*rows))))))
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in ARROW_SCHEMAS:
@@ -132,7 +137,9 @@ def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(values, key=place)
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9
+) -> None:
     """Equal column names, types and rows in any order. Floats may differ in the last digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     layouts = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
@@ -141,7 +148,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
     def same(a, b) -> bool:
         if isinstance(a, float) and isinstance(b, float):
-            return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+            return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
         return a == b
 
     for found, wanted in zip(tuples(actual), tuples(expected)):
