@@ -33,7 +33,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         elif isinstance(default, bool):
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         else:
-            command.add_argument(flag, type=str if default is None else type(default), default=default)
+            kind = str if default is None else type(default)
+            command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -45,9 +45,9 @@ def month_key() -> Column:
     return F.expr("format_string('%04d-%02d', year(trip_date_time), month(trip_date_time))")
 
 
-def enclosing_periods(month: str) -> Column:
+def enclosing_periods(month: Column) -> Column:
     """The periods that a month key falls in, like ``2025-03``, ``2025`` and ``all``."""
-    return F.expr(f"array({month}, substring_index({month}, '-', 1), 'all')")
+    return F.array(month, F.substring_index(month, "-", 1), F.lit("all"))
 
 
 def month_name(month: str) -> Column:

@@ -57,7 +57,7 @@ def admit(station: Station, rows: DataFrame, tables: Sequence[Table]) -> DataFra
     claims = sound.select(*KEY, "row_id").unionByName(stored, allowMissingColumns=True)
     holder = F.expr("if(any(is_stored), NULL, min(row_id)) AS holder")
     holders = materialize(claims.groupBy(*KEY).agg(holder).selectExpr("*", "true AS is_held"))
-    winners = holders.filter("holder IS NOT NULL").selectExpr("holder AS row_id")
+    duplicates = sound.join(holders, KEY).filter("holder IS DISTINCT FROM row_id")
 
     needs = pointers.join(holders, KEY, "left").selectExpr(
         "row_id",
@@ -65,16 +65,14 @@ def admit(station: Station, rows: DataFrame, tables: Sequence[Table]) -> DataFra
         "is_held IS NULL AS is_missing",
         "child_table = table_name AS is_chained",
     )
-    orphans = _orphans(needs, tables)
-    outcome = f"""
-        CASE WHEN outcome != '{SOUND}' THEN outcome WHEN has_key IS NULL THEN 'DUPLICATE_KEY'
-             WHEN is_orphan THEN 'NO_PARENT' ELSE '{LOADED}' END"""
-    return (
-        rows.join(winners.selectExpr("row_id", "true AS has_key"), "row_id", "left")
-        .join(orphans.selectExpr("row_id", "true AS is_orphan"), "row_id", "left")
-        .withColumn("outcome", F.expr(outcome))
-        .drop("has_key", "is_orphan")
+    refusals = materialize(
+        duplicates.selectExpr("row_id", "true AS is_duplicate")
+        .union(_orphans(needs, tables).selectExpr("row_id", "false"))
+        .groupBy("row_id")
+        .agg(F.expr("if(any(is_duplicate), 'DUPLICATE_KEY', 'NO_PARENT') AS refusal"))
     )
+    outcome = F.expr(f"coalesce(nullif(outcome, '{SOUND}'), refusal, '{LOADED}')")
+    return rows.join(refusals, "row_id", "left").withColumn("outcome", outcome).drop("refusal")
 
 
 def _orphans(needs: DataFrame, tables: Sequence[Table]) -> DataFrame:
@@ -96,7 +94,7 @@ def _orphans(needs: DataFrame, tables: Sequence[Table]) -> DataFrame:
         lost = orphans.distinct().selectExpr("row_id AS parent_row", "true AS is_lost")
         children = needs.join(splittable(lost, "parent_row"), "parent_row", "left")
         orphans = children.filter("is_missing OR is_lost").select("row_id")
-    return orphans.distinct()
+    return orphans
 
 
 def _generation(table: Table, names: set[str]) -> int:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from coachyard.functions.times import Moment, to_datetime
 from coachyard.operators.admission import LOADED, admit
 from coachyard.operators.changes import as_changes, row_images
+from coachyard.operators.integrity import is_misfit, is_missing
 from coachyard.schema.model import Field, Table
 from coachyard.schema.tables import TABLES
 from coachyard.sources.scratch import materialize
@@ -34,15 +35,15 @@ def apply_defaults(rows: DataFrame, table: Table, run_time: Moment) -> DataFrame
     """Add the columns that ``rows`` lacks, with their defaults or as null. Given nulls stay."""
     given, now = set(rows.columns), to_datetime(run_time)
     omitted = [field for field in table.fields if field.name not in given]
-    filled = (f"{field.type.convert(field.default_literal(now))} AS {field.name}" for field in omitted)
+    filled = (f"{f.type.convert(f.default_literal(now))} AS {f.name}" for f in omitted)
     return rows.selectExpr("*", *filled)
 
 
 def row_outcome(table: Table, columns: Sequence[str]) -> str:
     """SQL for the first rule on the given typed columns that a row breaks, or else SOUND."""
     fields = [table[name] for name in columns]
-    misfits = [f"({f.name} IS NOT NULL AND NOT {f.type.fits(f.name)})" for f in fields]
-    nulls = [f"nullif(string({f.name}), '') IS NULL" for f in fields if f.required]
+    misfits = [is_misfit(field) for field in fields]
+    nulls = [is_missing(field) for field in fields if field.required]
     values = {f.name: f"try_cast({f.name} AS {f.type.spark_type})" for f in fields}
     return f"""
         CASE WHEN {" OR ".join(misfits)} THEN 'MISFIT'
@@ -68,7 +69,7 @@ def insert_rows(station: Station, table: Table, rows: DataFrame, run_time: Momen
             f"{keys.parents} AS parents",
         )
     )
-    verdicts = materialize(admit(station, materialize(keyed), [table]).drop("row_key", "parents"))
+    verdicts = admit(station, materialize(keyed), [table]).drop("row_key", "parents")
     inserted = verdicts.filter(f"outcome = '{LOADED}'")
     result = inserted.selectExpr(*table.columns, "true AS inserted")
     if table.name in station:
@@ -190,9 +191,9 @@ def _stored_images(station: Station, table: Table, keys: DataFrame) -> DataFrame
 
 def _rejecting_orphans(rows: DataFrame, field: Field, station: Station) -> DataFrame:
     parents = station[field.parent].selectExpr(f"{TABLES[field.parent].key[0]} AS _parent")
-    reason = f"coalesce(reason, if({field.name} IS NOT NULL AND _parent IS NULL, 'NO_PARENT', NULL))"
+    orphaned = F.expr(f"if({field.name} IS NOT NULL AND _parent IS NULL, 'NO_PARENT', NULL)")
     linked = rows.join(parents, F.col(field.name) == F.col("_parent"), "left")
-    return linked.withColumn("reason", F.expr(reason)).drop("_parent")
+    return linked.withColumn("reason", F.coalesce("reason", orphaned)).drop("_parent")
 
 
 def _child_counts(station: Station, child: Table, field: Field, keys: DataFrame) -> DataFrame:

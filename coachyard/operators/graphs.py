@@ -4,8 +4,11 @@ Each needs a number of passes that grows with the logarithm of the longest path,
 itself. Every pass is written to shared storage, so a lost executor costs one pass at most.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,22 +20,19 @@ BROKEN = "BROKEN"
 CIRCULAR = "CIRCULAR"
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_at_once: int = 1_000_000) -> DataFrame:
     """Label the ends of undirected edges ``(a, b)``: one ``(node, component)`` row per node.
 
-    The label is one of the component's nodes. In each pass every node merges into whichever of
-    itself and its neighbours draws the lowest hash, so the graph shrinks by a constant factor
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    The label is one of the component's nodes. In each pass every node draws a hash and merges into
+    the lowest one it is known to be connected to, so the graph shrinks by at least a constant
+    factor (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     edges = materialize(_simple_edges(edges))
     merges = []
     while not edges.isEmpty():
         draw = len(merges)
         merged = materialize(
-            edges.selectExpr(
-                "explode(array(a, b)) AS node",
-                f"if(xxhash64({draw}, a) < xxhash64({draw}, b), a, b) AS winner",
-            )
+            _merged_within_tasks(edges, draw, edges_at_once)
             .groupBy("node")
             .agg(F.expr(f"min_by(winner, xxhash64({draw}, winner)) AS component"))
         )
@@ -51,6 +51,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _merged_within_tasks(edges: DataFrame, draw: int, edges_at_once: int) -> DataFrame:
+    """``(node, winner)``: the lowest draw that a node reaches within one bounded chunk of edges.
+
+    Like a map-side combine, this needs no shuffle and spares many passes.
+    """
+
+    def winners(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        a, b, *draws = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+        _, first, ranks = np.unique(np.concatenate(draws), return_index=True, return_inverse=True)
+        nodes, ends = np.concatenate([a, b])[first], ranks.reshape(2, -1)
+        lowest = np.arange(len(nodes))
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+            while (lowest[lowest] != lowest).any():
+                lowest = lowest[lowest]
+            ends = lowest[ends]
+        return pa.record_batch({"node": nodes, "winner": nodes[lowest]})
+
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= edges_at_once:
+                yield winners(chunk)
+                chunk = []
+        if chunk:
+            yield winners(chunk)
+
+    drawn = edges.selectExpr("a", "b", f"xxhash64({draw}, a)", f"xxhash64({draw}, b)")
+    return drawn.mapInArrow(in_chunks, "node bigint, winner bigint")
+
+
 def _simple_edges(edges: DataFrame) -> DataFrame:
     return edges.filter("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 

@@ -100,8 +100,8 @@ class GroupOrder:
             return {name: m.running(m.value).over(window) for name, m in measures.items()}
 
         if self._cuts is None:
-            whole = windowed(*self._keys)
-            return rows.withColumns({n: m.merge(whole[n], F.lit(None)) for n, m in measures.items()})
+            whole, nothing = windowed(*self._keys), F.lit(None)
+            return rows.withColumns({n: m.merge(whole[n], nothing) for n, m in measures.items()})
 
         sliced = spread = rows
         if self._slice not in rows.columns:

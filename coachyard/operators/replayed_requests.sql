@@ -2,7 +2,8 @@
 -- together (batch 'ALL') and once for each kind alone (batch = the kind).
 WITH RECURSIVE queue AS (
     SELECT *, row_number() OVER (PARTITION BY batch, trip_id ORDER BY request_id) AS turn
-    FROM (SELECT DISTINCT * FROM (SELECT *, unnest(['ALL', request_kind]) AS batch FROM trip_requests))
+    FROM (SELECT DISTINCT *
+          FROM (SELECT *, unnest(['ALL', request_kind]) AS batch FROM trip_requests))
 ), facts AS (
     SELECT f.trip_id, trip_status, available_seats, passenger_count, bus_capacity,
            count(refund_amount) AS owed_count, coalesce(sum(refund_amount), 0) AS owed_total
@@ -60,10 +61,12 @@ SELECT q.batch, request_id, request_kind, q.trip_id, price, quantity, new_status
        verdict IS NULL AS accepted,
        string_split(verdict, ' ')[1] AS reason,
        string_split(verdict, ' ')[2]::INT AS code,
-       old_status, status AS status_after, old_seats::INT AS seats_before, seats::INT AS seats_after,
+       old_status, status AS status_after,
+       old_seats::INT AS seats_before, seats::INT AS seats_after,
        passenger_count - if(refunded, owed_count, 0) AS passengers_after,
        if(refunded AND NOT was_refunded, owed_count, 0) AS refund_count,
        if(refunded AND NOT was_refunded, owed_total, 0)::DECIMAL(20,2) AS refund_total,
        coalesce(upper(old_status) = 'SCHEDULED' AND upper(status) = 'END', false) AS accrued
 FROM replay s
-JOIN informed q ON q.batch = s.batch AND q.trip_id IS NOT DISTINCT FROM s.trip_id AND q.turn = s.turn
+JOIN informed q
+  ON q.batch = s.batch AND q.trip_id IS NOT DISTINCT FROM s.trip_id AND q.turn = s.turn

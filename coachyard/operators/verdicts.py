@@ -83,7 +83,9 @@ def judge_feed(
         return materialize(refundable_lines(station, trips))
 
     passengers, refundable = concurrently(station.spark, count_passengers, find_refundable)
-    standing = trip_standing(station, passengers, refundable)
+    asked = feed.select("trip_id").distinct()
+    concerned = station.with_tables(trips=station["trips"].join(asked, "trip_id", "left_semi"))
+    standing = trip_standing(concerned, passengers, refundable)
     return Judgement(judge_requests(feed, standing, Rulebook(kinds, minimum)), refundable)
 
 
@@ -122,7 +124,7 @@ def trip_standing(
 def judge_requests(requests: DataFrame, standing: DataFrame, rules: Rulebook) -> DataFrame:
     """One verdict per distinct request, applied per trip in ``request_id`` order.
 
-    ``standing`` comes from ``trip_standing``. Passes that no kind in the rulebook needs are skipped.
+    ``standing`` comes from ``trip_standing``. Passes that only other kinds need are skipped.
     """
     order = GroupOrder(requests, ["trip_id"], ["request_id"])
     if order.cuts_groups:

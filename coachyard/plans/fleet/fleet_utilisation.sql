@@ -6,7 +6,8 @@ SELECT bus_id, company_id, count(trip_id) AS trip_count,
        max(date_diff('microsecond', last_departure, trip_date_time)) / 3600e6 AS longest_gap_hours
 FROM buses
 LEFT JOIN (
-    SELECT *, lag(end_terminal) OVER rota AS last_stop, lag(trip_date_time) OVER rota AS last_departure
+    SELECT *, lag(end_terminal) OVER rota AS last_stop,
+           lag(trip_date_time) OVER rota AS last_departure
     FROM trips WHERE upper(trip_status) = 'END'
     WINDOW rota AS (PARTITION BY bus_id ORDER BY trip_date_time, trip_id)
 ) USING (bus_id)

@@ -1,17 +1,18 @@
-"""How hard each bus works."""
+"""How hard each bus works, and what it costs to keep."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachyard.defaults import RUN_TIME
-from coachyard.functions.money import as_total
+from coachyard.functions.money import as_total, ratio
 from coachyard.functions.statuses import ENDED, trip_is
 from coachyard.functions.times import seconds_between
 from coachyard.operators.as_of import next_event
+from coachyard.operators.joins import splittable
 from coachyard.operators.ordering import GroupOrder, nearest
-from coachyard.schema.tables import SERVICE_DETAILS
+from coachyard.schema.tables import SERVICE_DETAILS, SERVICES
 from coachyard.sources.scratch import materialize
-from coachyard.sources.staged import first_sound_rows
+from coachyard.sources.staged import first_sound_rows, loaded_or_staged
 from coachyard.sources.station import Station
 
 
@@ -69,3 +70,29 @@ def distance_since_service(spark: SparkSession, source: str) -> DataFrame:
             as_total("total_distance").alias("total_distance"),
         )
     )
+
+
+def workshop_costs(spark: SparkSession, source: str) -> DataFrame:
+    """What each bus has cost in the workshop, in all and per kilometre of its ended trips.
+
+    A visit for an unknown service counts, but costs nothing.
+    """
+    station = Station.open(spark, source)
+    services = splittable(loaded_or_staged(station, SERVICES, RUN_TIME), "service_id")
+    visits = (
+        loaded_or_staged(station, SERVICE_DETAILS, RUN_TIME)
+        .join(services, "service_id", "left")
+        .groupBy("bus_id")
+        .agg(F.count("*").alias("visits"), F.sum("cost").alias("cost"))
+    )
+    ended = station["trips"].filter(trip_is(ENDED))
+    runs = ended.groupBy("bus_id").agg(F.sum("distance").alias("distance"))
+    buses = station["buses"].join(visits, "bus_id", "left").join(runs, "bus_id", "left")
+    return buses.select(
+        "bus_id",
+        "company_id",
+        F.zeroifnull("visits").alias("visit_count"),
+        as_total("cost").alias("total_cost"),
+        as_total("distance").alias("total_distance"),
+        ratio("zeroifnull(cost)", "distance").alias("cost_per_km"),
+    )

@@ -134,7 +134,9 @@ def status_transition_stats(spark: SparkSession, source: str) -> DataFrame:
     return timed.selectExpr(*counts.columns, "double(median) / 3600 AS median_hours")
 
 
-def _in_commit_order(spark: SparkSession, source: str, *columns: str) -> tuple[DataFrame, GroupOrder]:
+def _in_commit_order(
+    spark: SparkSession, source: str, *columns: str
+) -> tuple[DataFrame, GroupOrder]:
     """The wanted columns of each change, once, and their order within a trip."""
     feed = valid_changes(Station.open(spark, source)["trip_changes"])
     changes = feed.selectExpr("change_seq", "trip_id", *columns).distinct()

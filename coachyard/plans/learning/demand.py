@@ -28,7 +28,11 @@ DAY_PART = """
     CASE WHEN hour(trip_date_time) < 6 THEN 0 WHEN hour(trip_date_time) < 16 THEN 1
          WHEN hour(trip_date_time) < 20 THEN 2 ELSE 3 END"""
 WEEKDAY = Feature("weekday", "weekday(trip_date_time)", 7)
-CALENDAR = (WEEKDAY, Feature("month", "month(trip_date_time) - 1", 12), Feature("part", DAY_PART, 4))
+CALENDAR = (
+    WEEKDAY,
+    Feature("month", "month(trip_date_time) - 1", 12),
+    Feature("day_part", DAY_PART, 4),
+)
 
 LOAD_FACTOR_MODEL = Model("load_factor", LINEAR, CALENDAR, {"route": ROUTE}, shrinkage=2)
 OCCUPANCY_MODEL = Model("occupancy", LINEAR, CALENDAR, {"route": ROUTE}, shrinkage=2)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coachyard.functions.money import TOTAL_TYPE
 from coachyard.functions.statuses import ENDED, PLANNING, trip_is
 from coachyard.operators.models import LOGISTIC, Feature, Model
 from coachyard.operators.quantiles import price_percentiles
@@ -130,14 +131,15 @@ def score_fares(saved: Station, trips: DataFrame) -> DataFrame:
         f"""array_max(transform(sequence({lowest}, {highest}), percent -> struct(
             (1 + percent / 100) * {chance} AS takings, percent, {chance} AS chance)))"""
     )
+    fare = F.expr("usual_fare * (1 + best.percent / 100)")
     seats = "if(bus_capacity >= 0, bus_capacity, NULL)"
     return (
         SALE_MODEL.predict(saved, at_usual_fare)
         .withColumn("best", best)
         .select(
             "trip_id",
-            F.col("usual_fare").cast("decimal(20,2)"),
-            F.expr("cast(usual_fare * (1 + best.percent / 100) AS decimal(20,2)) AS recommended_fare"),
+            F.col("usual_fare").cast(TOTAL_TYPE),
+            fare.cast(TOTAL_TYPE).alias("recommended_fare"),
             F.expr("best.chance AS expected_load"),
             F.expr(f"{seats} * usual_fare * best.takings AS expected_revenue"),
             F.expr(f"{seats} * usual_fare * prediction AS revenue_at_usual_fare"),

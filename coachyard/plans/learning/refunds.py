@@ -57,7 +57,8 @@ def predict_refunds(
     labelled = training.selectExpr("*", "int(refunded) AS label", "1 AS weight")
     run = Output(station, output, "predict_refunds", training_end=training_end)
     saved = run.publish(lambda release: REFUND_MODEL.fit(release, labelled))
-    return score_refunds(saved, held_out).select("booking_id", "ticket_id", "refunded", "probability")
+    scored = score_refunds(saved, held_out)
+    return scored.select("booking_id", "ticket_id", "refunded", "probability")
 
 
 def score_refunds(saved: Station, sales: DataFrame) -> DataFrame:

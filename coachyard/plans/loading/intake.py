@@ -47,10 +47,12 @@ def load_station_tables(
 
     def write_table(release: Release, judged: DataFrame, table: Table) -> None:
         rows = judged.filter(f"destination = '{table.name}'").selectExpr(*typed_columns(table))
-        if copy_stored and table.name in station:
+        if table.name not in station:
+            release.append(table.name, rows)
+        elif copy_stored:
             release.replace(table.name, station[table.name].union(rows))
         else:
-            release.append(table.name, rows)
+            release.append(table.name, rows.to(station[table.name].schema))
 
     def write(release: Release) -> None:
         rows = classify(station["staged_rows"].distinct(), run_time)
@@ -63,7 +65,7 @@ def load_station_tables(
             "texts",
             f"if(outcome = '{LOADED}', table_name, 'quarantine') AS destination",
         )
-        judged = materialize(judged, partition_by="destination")
+        judged = materialize(judged.hint("rebalance", "destination"), partition_by="destination")
         rejected = judged.filter("destination = 'quarantine'").select(*QUARANTINE)
         outcomes = judged.select("row_id", "table_name", "outcome")
         release.concurrently(

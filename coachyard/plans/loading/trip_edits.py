@@ -50,7 +50,11 @@ def update_trips(
             .select("trip_id", "edit_count", "assigned.*", "available_seats")
         )
         edit = update_rows(
-            station, TRIPS, edits, assign=["trip_date_time", "bus_id"], increment=["available_seats"]
+            station,
+            TRIPS,
+            edits,
+            assign=["trip_date_time", "bus_id"],
+            increment=["available_seats"],
         )
         _write_edit(release, edit, run_time, user)
 

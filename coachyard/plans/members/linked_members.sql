@@ -7,7 +7,8 @@ WITH RECURSIVE uses AS MATERIALIZED (
     SELECT DISTINCT member_id, member_id FROM bookings
     UNION ALL
     SELECT member_id, min(offered)
-    FROM (SELECT card, min(group_id) AS offered FROM lowest JOIN uses USING (member_id) GROUP BY card)
+    FROM (SELECT card, min(group_id) AS offered
+          FROM lowest JOIN uses USING (member_id) GROUP BY card)
     JOIN uses USING (card)
     JOIN recurring.lowest known USING (member_id)
     WHERE offered < known.group_id

@@ -3,7 +3,8 @@ SELECT table_name, column_name, origin, id::VARCHAR AS row_key, number::DECIMAL(
 FROM (
     SELECT table_name, column_name, 'staged' AS origin, row_id AS id, number
     FROM $staged_cells WHERE non_negative AND problem IS NULL
-    UNION ALL SELECT 'payments', 'payment_amount', 'stored', payment_id, payment_amount FROM payments
+    UNION ALL SELECT 'payments', 'payment_amount', 'stored', payment_id, payment_amount
+              FROM payments
     UNION ALL SELECT 'ticket_extensions', 'extension_fees', 'stored', extension_id, extension_fees
               FROM ticket_extensions
     UNION ALL SELECT 'refunds', 'refund_amount', 'stored', refund_id, refund_amount FROM refunds

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coachyard.defaults import RUN_TIME
 from coachyard.operators.admission import KEY, stored_keys
+from coachyard.operators.integrity import orphans
 from coachyard.plans.quality.values import STAGED_ORIGIN, stored_origin
 from coachyard.schema.model import Field, Table
 from coachyard.schema.tables import DECLARED_TABLES, TABLES
@@ -16,9 +17,6 @@ from coachyard.sources.station import Station
 
 FOREIGN_KEYS = [(table, field) for table in DECLARED_TABLES for field in table.foreign_keys]
 
-# These grow with sales, and their keys compress so well that their size on disk misleads Spark.
-NEVER_BROADCAST = ("tickets", "bookings", "payments")
-
 
 def check_primary_keys(spark: SparkSession, source: str) -> DataFrame:
     """Primary keys that a staged row shares with a stored row or with another staged row."""
@@ -27,7 +25,9 @@ def check_primary_keys(spark: SparkSession, source: str) -> DataFrame:
         classify(station["staged_rows"], RUN_TIME)
         .filter("row_key IS NOT NULL")
         .groupBy(*KEY)
-        .agg(F.count_distinct("row_id").alias("staged_count"), F.min("row_id").alias("first_row_id"))
+        .agg(
+            F.count_distinct("row_id").alias("staged_count"), F.min("row_id").alias("first_row_id")
+        )
     )
     stored = stored_keys(station, (table.name for table in DECLARED_TABLES), claims)
     return (
@@ -79,11 +79,6 @@ def _stored_orphans(
     parents = staged_keys.filter(f"parent_table = '{field.parent}'").select("id")
     if field.parent in station:
         parents = parents.union(station[field.parent].select(*TABLES[field.parent].key))
-    if field.parent in NEVER_BROADCAST:
-        parents = parents.hint("merge")
-    return (
-        station[table.name]
-        .filter(f"{field.name} IS NOT NULL")
-        .join(parents, F.expr(f"{field.name} = id"), "left_anti")
-        .selectExpr(f"'{table.name}'", f"'{field.name}'", *stored_origin(table), field.name)
+    return orphans(station[table.name], field, parents).selectExpr(
+        f"'{table.name}'", f"'{field.name}'", *stored_origin(table), field.name
     )

@@ -1,6 +1,6 @@
 """Sales with all their subtotals."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachyard.functions.money import total
@@ -16,8 +16,8 @@ def revenue_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Lines, trips, bookings and revenue per company and overall, by month, year and all time.
 
     Every figure but the number of bookings adds up, so it is rolled up from company-month totals.
-    A booking may span cells; its few distinct cells are brought together and counted there, which
-    avoids shuffling every line once for each of the six levels.
+    A booking may span several of those. Bookings that span the same ones are counted together,
+    which avoids shuffling every line once for each of the six levels.
     """
     station = Station.open(spark, source)
     trips = station["trips"].join(station["buses"], "bus_id")
@@ -33,11 +33,17 @@ def revenue_rollup(spark: SparkSession, source: str) -> DataFrame:
         F.sum("price").alias("gross"),
         F.sum("net").alias("net_revenue"),
     )
-    spans = lines.select("company_id", "month_key", "booking_id").distinct()
-    bookings = _in_every_cell(spans.repartition("booking_id")).distinct()
+    spans = (
+        lines.groupBy("booking_id")
+        .agg(F.sort_array(F.collect_set(F.struct("company_id", "month_key"))).alias("span"))
+        .groupBy("span")
+        .agg(F.count("*").alias("booking_count"))
+    )
+    spanned_cells = F.array_distinct(F.flatten(F.transform("span", _cells)))
+    bookings = spans.select("booking_count", F.inline(spanned_cells))
     parts = (
-        _in_every_cell(sales)
-        .unionByName(bookings.selectExpr(*CELL, "1 AS booking_count"), allowMissingColumns=True)
+        sales.select("*", F.inline(_cells(F.struct("company_id", "month_key"))))
+        .unionByName(bookings, allowMissingColumns=True)
         .unionByName(spark.sql("SELECT 'all', 'all'").toDF(*CELL), allowMissingColumns=True)
     )
     counts = ("line_count", "trip_count", "booking_count")
@@ -48,9 +54,12 @@ def revenue_rollup(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _in_every_cell(rows: DataFrame) -> DataFrame:
-    return (
-        rows.selectExpr("*", "explode(array(string(company_id), 'all')) AS company_key")
-        .withColumn("period_key", F.explode(enclosing_periods("month_key")))
-        .drop("company_id", "month_key")
-    )
+def _cells(company_month: Column) -> Column:
+    """The six cells that a company's month counts in."""
+
+    def of(company: Column) -> Column:
+        periods = enclosing_periods(company_month["month_key"])
+        company = company.alias("company_key")
+        return F.transform(periods, lambda period: F.struct(company, period.alias("period_key")))
+
+    return F.concat(of(company_month["company_id"].cast("string")), of(F.lit("all")))

@@ -1,7 +1,8 @@
 -- The printed fare report, line by line. Means are rounded in whole cents.
 WITH means AS (
     SELECT start_terminal, end_terminal, year, month_name, sum(price) < 0 AS negative,
-           (((abs(sum(price)) * 200)::HUGEINT + count(price)) // (2 * count(price)))::BIGINT AS cents
+           (((abs(sum(price)) * 200)::HUGEINT + count(price)) // (2 * count(price)))::BIGINT
+               AS cents
     FROM (SELECT *, year(trip_date_time) AS year, monthname(trip_date_time) AS month_name
           FROM $timetabled_trips) LEFT JOIN tickets USING (trip_id)
     GROUP BY start_terminal, end_terminal, GROUPING SETS ((year, month_name), ())
@@ -14,7 +15,8 @@ WITH means AS (
            start_terminal || ' -> ' || end_terminal AS route,
            max(amount) FILTER (year IS NULL) AS period_mean,
            list(rpad(year || '-' || month_name, 101, ' ') || lpad(amount, 19, ' ')
-                ORDER BY year, month_name) FILTER (year IS NOT NULL AND cents IS NOT NULL) AS details
+                ORDER BY year, month_name)
+               FILTER (year IS NOT NULL AND cents IS NOT NULL) AS details
     FROM printed GROUP BY start_terminal, end_terminal
 ), sections AS (
     SELECT section_no,

@@ -93,7 +93,7 @@ def approx_route_travellers(
 def travellers_by_period(sketches: DataFrame) -> DataFrame:
     """Combine monthly route sketches into estimates for each month, each year and all time."""
     return (
-        sketches.withColumn("period_key", F.explode(enclosing_periods("month_key")))
+        sketches.withColumn("period_key", F.explode(enclosing_periods(F.col("month_key"))))
         .groupBy(*ROUTE, "period_key")
         .agg(
             F.sum("line_count").alias("line_count"),

@@ -1 +1 @@
-"""Shifts and reporting lines of the people who run the station."""
+"""Shifts, reporting lines and leave of the people who run the station."""

@@ -1,4 +1,4 @@
-"""Faults in shifts and reporting lines that no single row shows."""
+"""Faults in shifts, reporting lines and leave that no single row shows."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,10 +7,10 @@ from coachyard.defaults import RUN_TIME
 from coachyard.functions.times import seconds_between
 from coachyard.operators.graphs import follow_chains
 from coachyard.operators.ordering import GroupOrder, running_max
-from coachyard.schema.tables import DRIVER_LISTS, STAFFS
+from coachyard.schema.tables import DRIVER_LISTS, LEAVE_APPLICATIONS, LEAVE_CREDITS, STAFFS
 from coachyard.sources.scratch import materialize
-from coachyard.sources.staged import first_sound_rows
-from coachyard.sources.station import load_table
+from coachyard.sources.staged import first_sound_rows, loaded_or_staged
+from coachyard.sources.station import Station, load_table
 
 
 def driver_shift_overlaps(spark: SparkSession, source: str) -> DataFrame:
@@ -45,3 +45,25 @@ def staff_reporting_lines(spark: SparkSession, source: str) -> DataFrame:
         "int(depth) AS depth",
         "descendants AS team_size",
     )
+
+
+def leave_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Per person, kind of leave and year, the used credits that differ from the approved days.
+
+    Leave counts in the year in which it starts. ``used_credits`` is null where there is no credit.
+    """
+    station = Station.open(spark, source)
+    approved = (
+        loaded_or_staged(station, LEAVE_APPLICATIONS, RUN_TIME)
+        .filter("upper(leave_application_status) = 'APPROVED'")
+        .withColumn("leave_credit_year", F.year("from_date"))
+        .groupBy(*LEAVE_CREDITS.key)
+        .agg(F.sum("total_days").alias("approved_days"))
+    )
+    return (
+        loaded_or_staged(station, LEAVE_CREDITS, RUN_TIME)
+        .join(approved, LEAVE_CREDITS.key, "full")
+        .fillna(0, ["approved_days"])
+        .filter("used_credits IS DISTINCT FROM approved_days")
+        .select(*LEAVE_CREDITS.key, "used_credits", "approved_days")
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from coachyard.functions.times import Moment, to_datetime
 from coachyard.schema.model import Field, Table
 from coachyard.schema.tables import DECLARED_TABLES
+from coachyard.sources.station import Station
 
 SOUND = "SOUND"
 QUARANTINE = ["row_id", "table_name", "payload", "outcome"]
@@ -52,7 +53,7 @@ def staged_fields(
     problems = " ".join(f"WHEN {n} THEN {kind.problem('text')}" for n, kind in enumerate(types))
     relevant = staged.filter(F.col("table_name").isin([table.name for table in tables]))
     fields = (
-        _parsed(relevant)
+        _parsed(relevant, tables)
         .filter("parsed IS NOT NULL")
         .selectExpr("row_id", "table_name", "parsed", f"inline({_by_table(listed)})")
     )
@@ -76,21 +77,20 @@ def classify(
     Columns are handled by position, so tables with the same type in a place share one expression.
     """
     places = range(max(len(table.fields) for table in tables))
-
-    def at(place: int, sql: Callable[[Field], str]) -> str:
-        return _by_table({t: sql(t.fields[place]) for t in tables if place < len(t.fields)})
+    now = to_datetime(run_time)
 
     def text_at(place: int) -> str:
-        fields = [table.fields[min(place, len(table.fields) - 1)] for table in DECLARED_TABLES]
-        names = ", ".join(f"'{field.name}'" for field in fields)
-        defaults = ", ".join(field.default_literal(to_datetime(run_time)) for field in fields)
+        fields = [t.fields[place] if place < len(t.fields) else None for t in DECLARED_TABLES]
+        names = ", ".join(f"'{field.name}'" if field else "NULL" for field in fields)
+        defaults = ", ".join(field.default_literal(now) if field else "NULL" for field in fields)
         return _text(f"get(array({names}), table_no)", f"get(array({defaults}), table_no)")
 
     def is_misfit_at(place: int) -> str:
-        problem = at(place, lambda field: field.type.problem(f"text_{place}"))
-        return f"text_{place} IS NOT NULL AND {problem} IS NOT NULL"
+        text = f"text_{place}"
+        problems = {t: t.fields[place].type.problem(text) for t in tables if place < len(t.fields)}
+        return f"{text} IS NOT NULL AND {_by_table(problems)} IS NOT NULL"
 
-    rows = _computed_once(_parsed(staged), {f"text_{n}": text_at(n) for n in places})
+    rows = _computed_once(_parsed(staged, tables), {f"text_{n}": text_at(n) for n in places})
     rows = _computed_once(rows, {f"misfit_{n}": is_misfit_at(n) for n in places})
     usable = [f"if(misfit_{n}, NULL, text_{n})" for n in places]
     values = {table: _typed_values(table, usable) for table in tables}
@@ -124,11 +124,11 @@ def typed_columns(table: Table) -> list[str]:
 def read_staged(staged: DataFrame, table: Table, run_time: Moment) -> DataFrame:
     """The staged rows of one table, typed, each with its outcome. Repeated deliveries stay."""
     rows = classify(staged.filter(f"table_name = '{table.name}'"), run_time, [table])
-    defaulted = [f"int(NOT map_contains_key(parsed, '{f.name}'))" for f in table.fields if f.default]
+    omitted = [f"int(NOT map_contains_key(parsed, '{f.name}'))" for f in table.fields if f.default]
     return rows.selectExpr(
         "row_id",
         *typed_columns(table),
-        f"{' + '.join(defaulted) or 0} AS defaulted_columns",
+        f"{' + '.join(omitted) or 0} AS defaulted_columns",
         "misfit_columns",
         "table_name",
         "payload",
@@ -149,10 +149,18 @@ def first_sound_rows(staged: DataFrame, table: Table, run_time: Moment) -> DataF
     return rows.select(*table.key, "first.*")
 
 
-def _parsed(staged: DataFrame) -> DataFrame:
+def loaded_or_staged(station: Station, table: Table, run_time: Moment) -> DataFrame:
+    """A table as loaded, or as its staged rows describe it if the station has not loaded it yet."""
+    if table.name in station:
+        return station[table.name]
+    return first_sound_rows(station["staged_rows"], table, run_time)
+
+
+def _parsed(staged: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Add the payload as a map, and the number of the table; each is null if there is none."""
-    numbers = ", ".join(f"'{table.name}', {n}" for n, table in enumerate(DECLARED_TABLES))
-    return _computed_once(staged, {"parsed": _PARSED_PAYLOAD, "table_no": f"map({numbers})[table_name]"})
+    numbers = ", ".join(f"'{table.name}', {DECLARED_TABLES.index(table)}" for table in tables)
+    table_no = f"map({numbers})[table_name]"
+    return _computed_once(staged, {"parsed": _PARSED_PAYLOAD, "table_no": table_no})
 
 
 def _text(column_name: str, default: str) -> str:

@@ -27,6 +27,7 @@ from coachyard.streaming.runner import Pace, run_stream
 from coachyard.streaming.state import current_rows, first_deliveries, record_updates, remembers
 
 STATES = "trip_states"
+VERDICTS = "live_verdicts"
 
 
 def stream_status_verdicts(
@@ -42,7 +43,7 @@ def stream_status_verdicts(
 
     run = Output(station, output, "stream_status_verdicts")
     published = run_stream(_requests(station, STATUS, pace), run, write, pace)
-    return published.written("request_verdicts").selectExpr(*STATUS_VERDICT)
+    return published.written(VERDICTS).selectExpr(*STATUS_VERDICT)
 
 
 def stream_ticket_issuance(
@@ -50,7 +51,7 @@ def stream_ticket_issuance(
 ) -> DataFrame:
     """Issue tickets as requests arrive, remembering each trip's seats so no bus is overfilled.
 
-    Rejected requests are in ``request_verdicts`` with their reason.
+    Rejected requests are in ``live_verdicts`` with their reason.
     """
     station = Station.open(spark, source)
     standing = materialize(trip_standing(station))
@@ -100,7 +101,7 @@ def _judge_batch(release: Release, batch: DataFrame, standing: DataFrame, kind:
         named = standing.join(requests.select("trip_id").distinct(), "trip_id")
         resumed = named.join(states, "trip_id", "left").withColumns(remembered)
         standing = materialize(resumed.select(*standing.columns))
-    return release.append("request_verdicts", judge_requests(requests, standing, Rulebook([kind])))
+    return release.append(VERDICTS, judge_requests(requests, standing, Rulebook([kind])))
 
 
 def _remember_states(release: Release, verdicts: DataFrame) -> None:

@@ -32,7 +32,7 @@ class Pace:
     interval: str | None = None
 
     def read(self, station: Station, name: str, ordered: bool = False) -> DataFrame:
-        """A backlog is split into batches, except where files of unknown order must stay together."""
+        """Split a backlog into batches, unless order matters and that of the files is unknown."""
         if self.files_per_batch:
             return station.stream(name, maxFilesPerTrigger=str(self.files_per_batch))
         if ordered:

@@ -108,7 +108,8 @@ def stream_paid_bookings(
         bookings = batch.filter("booking_id IS NOT NULL").select(*sides[0].columns)
         if remembers(release.station, "waiting_bookings"):
             bookings = bookings.unionByName(release.station["waiting_bookings"])
-        release.append("seen_payments", batch.filter("booking_id IS NULL").select(*sides[1].columns))
+        new_payments = batch.filter("booking_id IS NULL").select(*sides[1].columns)
+        release.append("seen_payments", new_payments)
         payments = release.station.written("seen_payments")
 
         delay = seconds_between(F.col("booking_date_time"), F.col("payment_date_time"))

@@ -11,7 +11,7 @@ from decimal import Decimal
 from random import Random
 
 from coachyard.schema.column_types import Amount, Text, Timestamp, Whole
-from coachyard.schema.tables import DECLARED_TABLES, TRIPS
+from coachyard.schema.tables import DECLARED_TABLES, TABLES, TRIPS
 
 TERMINALS = ["Ash", "ash", "Ash ", "Birch", "Čedar", "Čedar", "Elm 100%", "\U0001f68c", "Ａ"]
 TRIP_STATUSES = ["End"] * 5 + ["END", "End ", "Scheduled", "Scheduled", "scheduled", "Planning"]
@@ -20,6 +20,7 @@ LINE_STATUSES = ["Booked"] * 12 + ["booked", "Transferred", "Booked ", "Refunded
 NEW_STATUSES = ["Scheduled", "scheduled", "Cancelled", "CANCELLED", "Planning", " End", "", None]
 METHODS = ["Card", "card", "Cash", "Card "]
 PRICES = ["10.00", "10.01", "25.50", "25.50", "40.00", "0.00", "-3.25", "99999.99", "1.99"]
+HOT_TRIP = {"trip_id": 1, "trip_status": "Planning", "available_seats": -20, "bus_id": 1}
 MOMENTS = [
     datetime(2023, 12, 31, 23, 59, 59, 999999),
     datetime(2023, 6, 1),
@@ -117,7 +118,7 @@ def _changes(dice: _Dice) -> list[dict]:
 
 
 def _staged_row(dice: _Dice, row_id: int) -> dict:
-    favoured = [t for t in DECLARED_TABLES if t.name in ("staffs", "driver_lists", "trips", "tickets")]
+    favoured = [TABLES[name] for name in ("trips", "tickets", "staffs", "driver_lists")]
     table = dice.choice([*DECLARED_TABLES, *favoured, *favoured])
     values = {}
     for field in table.fields:
@@ -188,7 +189,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             },
         ),
         "trips": [
-            {**_trip(dice), "trip_id": 1, "trip_status": "Planning", "available_seats": -20, "bus_id": 1},
+            _trip(dice) | HOT_TRIP,
             *rows("trip_id", 150, lambda: _trip(dice))[1:],
         ],
         "tickets": rows("ticket_id", 4000, ticket),

@@ -88,7 +88,8 @@ def to_arrow(name: str, rows: list[dict]) -> pa.Table:
             given = {"status": "Booked", "trip_status": "Scheduled"}.get(field.name, "x")
         else:
             given = 1
-        return Decimal(str(given)) if given is not None and pa.types.is_decimal(field.type) else given
+        is_amount = given is not None and pa.types.is_decimal(field.type)
+        return Decimal(str(given)) if is_amount else given
 
     schema = ARROW_SCHEMAS[name]
     return pa.Table.from_pylist([{f.name: value(row, f) for f in schema} for row in rows], schema)

@@ -30,7 +30,8 @@ def test_defaults_fill_omitted_columns_only(spark):
 
 def test_insert_with_a_composite_key_and_optional_parents(spark, make_station):
     tickets = [{"ticket_id": n} for n in range(1, 9)]
-    station = Station.open(spark, make_station(bookings=[{}], tickets=tickets, booking_details=[{}]))
+    source = make_station(bookings=[{}], tickets=tickets, booking_details=[{}])
+    station = Station.open(spark, source)
     cases = [
         (1, "Ann", None, "DUPLICATE_KEY"),
         (2, "Ann", None, "LOADED"),
@@ -76,7 +77,8 @@ def test_update_says_which_rule_an_edit_breaks(spark, make_station):
 
 
 def test_update_checks_edited_columns_against_the_others(spark):
-    credits = frame(spark, " ".join(LEAVE_CREDITS.columns), [(2025, 1, n, 14, 4, 10) for n in (1, 2)])
+    rows = [(2025, 1, staff_id, 14, 4, 10) for staff_id in (1, 2)]
+    credits = frame(spark, " ".join(LEAVE_CREDITS.columns), rows)
     names = "leave_credit_year leave_type_id staff_id used_credits remaining_credits"
     edit = update_rows(
         Station(spark).with_tables(leave_credits=credits),

@@ -97,15 +97,17 @@ def test_fares_follow_a_known_demand_curve(spark, make_station, sensitivity, bes
     trips, tickets, lines = [], [], []
     for trip_id in range(280):
         markup = (trip_id % 7 - 3) / 10
+        price = round(50 + 50 * markup)
         sold = round(100 / (1 + math.exp(-0.5 - sensitivity * markup)))
         departure = datetime(2024, 1, 1) + timedelta(hours=223 * (trip_id // 7))
         trips.append({"trip_id": trip_id, "trip_status": "End", "trip_date_time": departure})
         for seat in range(100):
-            tickets.append({"ticket_id": len(tickets), "trip_id": trip_id, "price": round(50 + 50 * markup)})
+            tickets.append({"ticket_id": len(tickets), "trip_id": trip_id, "price": price})
             lines += [tickets[-1]] * (seat < sold)
     trips.append({"trip_id": 900, "trip_status": "Planning"})
-    trips.append({"trip_id": 901, "trip_status": "planning", "end_terminal": "New", "distance": 2, "bus_id": 9})
-    source = make_station(trips=trips, tickets=tickets, booking_details=lines, buses=[{"bus_capacity": 40}])
+    trips.append({**trips[-1], "trip_id": 901, "end_terminal": "New", "distance": 2, "bus_id": 9})
+    buses = [{"bus_capacity": 40}]
+    source = make_station(trips=trips, tickets=tickets, booking_details=lines, buses=buses)
 
     known, new = recommend_fares(spark, source).orderBy("trip_id").collect()
     assert (known.usual_fare, new.usual_fare) == (50, 100)
@@ -117,7 +119,8 @@ def test_fares_follow_a_known_demand_curve(spark, make_station, sensitivity, bes
 
 
 def test_every_planned_trip_gets_a_fare(spark, awkward, awkward_rows):
-    planned = [t["trip_id"] for t in awkward_rows["trips"] if t["trip_status"].upper() == "PLANNING"]
+    trips = awkward_rows["trips"]
+    planned = [t["trip_id"] for t in trips if t["trip_status"].upper() == "PLANNING"]
     fares = recommend_fares(spark, awkward).filter("recommended_fare > 0")
     assert tuples(fares.filter("expected_load BETWEEN 0 AND 1"), "trip_id") == list(zip(planned))
 
@@ -152,7 +155,7 @@ def test_traveller_estimates_are_close_and_need_only_the_sketches(spark, awkward
 
 def test_the_bus_plan_against_trying_every_assignment(spark, make_station, small_slices, output):
     dice = Random(3)
-    fleets = {company: dice.choices([-1, 0, 2, 2, 4, 7], k=dice.randint(1, 5)) for company in range(25)}
+    fleets = {n: dice.choices([-1, 0, 2, 2, 4, 7], k=dice.randint(1, 5)) for n in range(25)}
     tables, demands = defaultdict(list), defaultdict(list)
     for company, fleet in fleets.items():
         for number, capacity in enumerate(fleet):

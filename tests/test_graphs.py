@@ -3,6 +3,8 @@
 from itertools import pairwise, product
 from random import Random
 
+import pytest
+
 from coachyard.operators.graphs import (
     broken_chains,
     connected_components,
@@ -12,11 +14,13 @@ from coachyard.operators.graphs import (
 from tests.support import frame, tuples
 
 
-def test_components_of_a_long_path_a_star_and_a_circle(spark):
+@pytest.mark.parametrize("chunk", [1, 50, 10_000])
+def test_components_of_a_long_path_a_star_and_a_circle(spark, configure, chunk):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", str(chunk))
     path, star, circle = list(range(-150, 150)), range(1000, 1300), [2**62, 5000, 5001]
     edges = [*pairwise(path), *((1200, leaf) for leaf in star), *pairwise(circle * 2)]
     groups = {}
-    for node, label in tuples(connected_components(frame(spark, "a b", edges))):
+    for node, label in tuples(connected_components(frame(spark, "a b", edges), chunk)):
         groups.setdefault(label, []).append(node)
     assert sorted(groups.values()) == [path, list(star), sorted(circle)]
     assert all(label in nodes for label, nodes in groups.items())

@@ -4,7 +4,6 @@ from datetime import datetime
 from itertools import product
 
 import pyarrow.parquet as pq
-import pytest
 
 from coachyard import Station
 from coachyard.catalog import sql_for
@@ -38,7 +37,7 @@ def scenario(*trips: tuple) -> dict[str, list[dict]]:
     tables = {name: [] for name in ("trips", "tickets", "booking_details", "trip_requests")}
     for trip_id, (status, free, plain, extended, requests) in enumerate(trips, 1):
         trip = {"trip_id": trip_id}
-        tables["trips"].append({**trip, "trip_status": status, "available_seats": free, "distance": 100})
+        tables["trips"].append(dict(trip, trip_status=status, available_seats=free, distance=100))
         for extension_id in [None] * plain + [1] * extended:
             ticket = {"ticket_id": len(tables["tickets"])}
             tables["tickets"].append({**trip, **ticket, "price": 20})
@@ -100,13 +99,13 @@ def test_a_rejected_request_uses_no_capacity(spark, make_station, output):
     source = make_station(**scenario(("planning", 30, 0, 0, requests)))
     verdicts = tuples(issue_tickets(spark, source, output), "request_id", "reason", "seats_after")
     over = ("OVER_CAPACITY", None)
-    assert [row[1:] for row in verdicts] == [
-        *[(None, 35), over, (None, 38), over, over, ("BAD_QUANTITY", None), (None, 40)]
-    ]
+    expected = [(None, 35), over, (None, 38), over, over, ("BAD_QUANTITY", None), (None, 40)]
+    assert [row[1:] for row in verdicts] == expected
     after = Station.open(spark, output)
     assert tuples(after["tickets"]) == [(15761 + n, f"S{31 + n}", 12.5, 1) for n in range(10)]
     assert tuples(after["trips"], "trip_status", "available_seats") == [("planning", 40)]
-    history = tuples(after["trips_audit"], "trips_audit_id", "available_seats", "new_available_seats")
+    columns = ("trips_audit_id", "available_seats", "new_available_seats")
+    history = tuples(after["trips_audit"], *columns)
     assert history == [(100000, 30, 35), (100001, 35, 38), (100002, 38, 40)]
 
 
@@ -148,12 +147,14 @@ def test_the_published_tables_agree_with_the_verdicts(spark, awkward, awkward_ro
     state = ("status_after", "seats_after", "passengers_after")
     last = {row[1]: row[2:] for row in tuples(verdicts, "request_id", "trip_id", *state)}
     trips = after["trips"].join(trip_passenger_counts(spark, output), "trip_id")
-    for trip_id, *found in tuples(trips, "trip_id", "trip_status", "available_seats", "passenger_count"):
+    columns = ("trip_id", "trip_status", "available_seats", "passenger_count")
+    for trip_id, *found in tuples(trips, *columns):
         assert trip_id not in last or tuple(found) == last[trip_id]
 
-    revenue = dict(tuples(Station.open(spark, awkward)["companies"], "company_id", "company_revenue"))
-    ended = after["request_verdicts"].filter("accrued").join(trip_net_revenue(spark, output), "trip_id")
-    credits = ended.join(after["trips"], "trip_id").join(after["buses"], "bus_id")
+    before = Station.open(spark, awkward)
+    revenue = dict(tuples(before["companies"], "company_id", "company_revenue"))
+    ended = after["request_verdicts"].filter("accrued").join(after["trips"], "trip_id")
+    credits = ended.join(after["buses"], "bus_id").join(trip_net_revenue(spark, output), "trip_id")
     for company_id, amount in tuples(credits, "company_id", "net_revenue"):
         if company_id in revenue:
             revenue[company_id] += amount
@@ -171,7 +172,8 @@ def test_jobs_chain_and_never_apply_a_request_twice(spark, make_station, tmp_pat
     numbered = [{**request, "request_id": n, "trip_id": 1} for n, request in enumerate(later)]
     pq.write_table(to_arrow("trip_requests", numbered), requests)
 
-    assert tuples(issue_tickets(spark, source, first)) == tuples(issue_tickets(spark, source, first))
+    verdicts = tuples(issue_tickets(spark, source, first))
+    assert tuples(issue_tickets(spark, source, first)) == verdicts
     assert tuples(issue_tickets(spark, first, second, requests=requests), "request_id") == [(1,)]
     apply_status_changes(spark, second, third, requests=requests)
 

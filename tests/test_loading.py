@@ -8,6 +8,7 @@ import pytest
 
 from coachyard import Station
 from coachyard.plans.history.changes import audit_trip_changes
+from coachyard.plans.lifecycle.steps import accrue_bus_distance
 from coachyard.plans.loading.intake import (
     insert_trips,
     load_station_tables,
@@ -22,6 +23,7 @@ from coachyard.plans.loading.trip_edits import (
     update_trips,
 )
 from coachyard.plans.quality.keys import check_foreign_keys
+from coachyard.plans.quality.stored import check_stored_tables
 from coachyard.plans.quality.values import check_driver_shifts, check_value_ranges
 from coachyard.schema.tables import DECLARED_TABLES, TABLES
 from tests.support import assert_same_rows, staged, tuples
@@ -67,7 +69,8 @@ def test_raw_text_becomes_a_value_or_a_problem(spark, make_station):
 
 def test_only_omitted_columns_take_defaults(spark, make_station):
     rows = [staged(1, "members"), staged(2, "members", registration_fees=None, joined_date="")]
-    members = read_staged_members(spark, make_station(staged_rows=rows), run_time="05/06/2027 13:00:00")
+    source = make_station(staged_rows=rows)
+    members = read_staged_members(spark, source, run_time="05/06/2027 13:00:00")
     assert tuples(members, "row_id", "registration_fees", "joined_date", "defaulted_columns") == [
         (1, 10, datetime(2027, 6, 5), 3),
         (2, None, None, 1),
@@ -76,10 +79,43 @@ def test_only_omitted_columns_take_defaults(spark, make_station):
 
 def test_a_shift_may_last_exactly_twelve_hours(spark, make_station):
     ends = ["10/03/2025 12:00:00", "10/03/2025 12:00:01", "01/03/2025"]
-    source = make_station(staged_rows=[staged(n, "driver_lists", end_time=e) for n, e in enumerate(ends)])
+    shifts = [staged(n, "driver_lists", end_time=end) for n, end in enumerate(ends)]
+    source = make_station(staged_rows=shifts)
     assert tuples(check_driver_shifts(spark, source)) == [(1, 1, 1, 43201)]
 
 
+def test_the_stored_check_finds_one_fault_of_each_kind(spark, make_station):
+    buses = [
+        {"bus_id": 1},
+        {"bus_id": 1},
+        {"bus_id": 2, "bus_plate": "", "joined_date": None},
+        {"bus_id": 3, "bus_plate": "x" * 21, "bus_capacity": -1000},
+        {"bus_id": 4, "company_id": 9},
+    ]
+    extension = {"extend_to": datetime(2020, 1, 1)}
+    source = make_station(companies=[{}], buses=buses, ticket_extensions=[extension])
+    assert tuples(check_stored_tables(spark, source), "row_key", "rule") == [
+        ("1", "CHECK_FAILED"),
+        ("1", "DUPLICATE_KEY"),
+        ("2", "NULL_VALUE bus_plate"),
+        ("2", "NULL_VALUE joined_date"),
+        ("3", "MISFIT bus_capacity"),
+        ("3", "MISFIT bus_plate"),
+        ("3", "NEGATIVE bus_capacity"),
+        ("4", "NO_PARENT company_id"),
+    ]
+
+
+def test_rows_can_be_added_to_a_table_whose_balance_was_widened(spark, make_station, tmp_path):
+    new_bus = staged(1, "buses", bus_id=2, travelled_distance="7.5")
+    source = make_station(companies=[{}], buses=[{}], staged_rows=[new_bus])
+    accrued, loaded = str(tmp_path / "accrued"), str(tmp_path / "loaded")
+    accrue_bus_distance(spark, source, accrued)
+    load_station_tables(spark, accrued, loaded, copy_stored=False)
+    buses = Station.open(spark, loaded)["buses"]
+    assert tuples(buses, "bus_id", "travelled_distance") == [(1, 1), (2, 7.5)]
+
+
 def test_rejection_passes_down_and_later_loads_build_on_earlier_ones(spark, make_station, tmp_path):
     def person(staff_id: int, manager_id: int, **more) -> dict:
         return staged(staff_id, "staffs", staff_id=staff_id, manager_id=manager_id, **more)
@@ -97,7 +133,11 @@ def test_rejection_passes_down_and_later_loads_build_on_earlier_ones(spark, make
 
     make_station(staged_rows=[person(3, 3), person(60, 61), person(61, 3)])
     outcomes = load_station_tables(spark, first, second, copy_stored=False)
-    assert tuples(outcomes, "row_id", "outcome") == [(3, "DUPLICATE_KEY"), (60, "LOADED"), (61, "LOADED")]
+    assert tuples(outcomes, "row_id", "outcome") == [
+        (3, "DUPLICATE_KEY"),
+        (60, "LOADED"),
+        (61, "LOADED"),
+    ]
     after = Station.open(spark, second)
     assert tuples(after["staffs"], "staff_id") == [(1,), (2,), (3,), (60,), (61,)]
     assert after.written("staffs").count() == 2
@@ -113,13 +153,15 @@ def test_every_staged_row_is_loaded_or_quarantined(spark, awkward, awkward_rows,
         keys = tuples(rows, *table.key)
         assert len(set(keys)) == len(keys)
         assert len(keys) == len(awkward_rows.get(table.name, [])) + loaded[table.name]
+    faults = set(tuples(check_stored_tables(spark, output).filter("rule != 'NO_PARENT member_id'")))
+    assert faults <= set(tuples(check_stored_tables(spark, awkward)))
     payloads = {row["row_id"]: row["payload"] for row in awkward_rows["staged_rows"]}
     assert tuples(after["quarantine"], "row_id", "payload", "outcome") == [
-        (row_id, payloads[row_id], outcome) for row_id, _, outcome in outcomes if outcome != "LOADED"
+        (n, payloads[n], outcome) for n, _, outcome in outcomes if outcome != "LOADED"
     ]
 
 
-def test_inserted_trips_are_audited_and_the_others_quarantined(spark, awkward, awkward_rows, output):
+def test_new_trips_are_audited_and_the_others_quarantined(spark, awkward, awkward_rows, output):
     inserted = insert_trips(spark, awkward, output, user="planner").filter("inserted")
     after = Station.open(spark, output)
     columns = ("trip_id", "trip_status", "bus_id")
@@ -139,9 +181,10 @@ def test_merging_again_changes_nothing(spark, awkward, output, job, table):
 
 
 @pytest.mark.parametrize(
-    "job, outcome, action", [(update_trips, "UPDATED", "UPDATE"), (delete_trips, "DELETED", "DELETE")]
+    "job, outcome, action",
+    [(update_trips, "UPDATED", "UPDATE"), (delete_trips, "DELETED", "DELETE")],
 )
-def test_edits_touch_and_audit_only_accepted_trips(spark, make_station, output, job, outcome, action):
+def test_only_accepted_edits_take_effect(spark, make_station, output, job, outcome, action):
     image = {"trip_date_time": datetime(2026, 3, 1), "bus_id": 1, "available_seats": 1}
     changes = [
         {
@@ -160,7 +203,8 @@ def test_edits_touch_and_audit_only_accepted_trips(spark, make_station, output,
     after = Station.open(spark, output)
     assert tuples(after["rejected_keys"], "trip_id") == [(2,), (9,)]
     assert tuples(after["trips_audit"], "trip_id", "trans_action") == [(1, action)]
-    assert tuples(diff_trips(spark, source, later=output), "trip_id", "trans_action") == [(1, action)]
+    differences = diff_trips(spark, source, later=output)
+    assert tuples(differences, "trip_id", "trans_action") == [(1, action)]
 
 
 def test_no_change_is_audited_twice(spark, awkward, output):

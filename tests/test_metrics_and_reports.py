@@ -86,7 +86,10 @@ def test_revenue_statement(spark, one_trip, output):
 @pytest.mark.parametrize(
     "job, totals",
     [
-        (revenue.company_revenue_statements, ["Total revenue: $0.00", "Total number of companies: 0"]),
+        (
+            revenue.company_revenue_statements,
+            ["Total revenue: $0.00", "Total number of companies: 0"],
+        ),
         (fares.route_fare_statements, ["Total number of routes: 0"]),
     ],
 )
@@ -121,7 +124,8 @@ def test_a_report_in_several_files_keeps_its_order(spark, awkward, output, confi
 
 
 def test_the_views_come_sorted(spark, awkward):
-    loads = [(-r.passenger_count, r.empty_seats) for r in metrics.low_load_trips(spark, awkward).collect()]
+    trips = metrics.low_load_trips(spark, awkward).collect()
+    loads = [(-trip.passenger_count, trip.empty_seats) for trip in trips]
     yields = [row.revenue_per_km for row in metrics.trip_yield(spark, awkward).collect()]
     known = [value for value in yields if value is not None]
     assert loads == sorted(loads)

@@ -80,7 +80,9 @@ def test_ids_are_consecutive_under_any_partitioning(spark, configure, skewed, pa
 
 def test_as_of_lookups_with_many_ties(spark, small_slices):
     dice = Random(1)
-    asked = [(n, dice.choice([1, 1, 2, 3]), dice.choice([5, dice.randrange(12)])) for n in range(400)]
+    asked = [
+        (n, dice.choice([1, 1, 2, 3]), dice.choice([5, dice.randrange(12)])) for n in range(400)
+    ]
     known = [(dice.choice([1, 1, 2]), dice.randrange(2, 10), dice.randrange(99)) for _ in range(60)]
     rows, events = frame(spark, "id key at", asked), frame(spark, "key time tag", known)
 
@@ -96,7 +98,8 @@ def test_as_of_lookups_with_many_ties(spark, small_slices):
     coming = next_event(rows, "at", events, ["key"], ["time", "tag"]).select("id", "event.tag")
     assert tuples(coming) == brute_force(lambda found: min(found)[1] if found else None, after)
     lowest = lowest_so_far(rows, "at", events, ["key"], "time", "tag").select("id", "event")
-    assert tuples(lowest) == brute_force(lambda found: min((e[1] for e in found), default=None), before)
+    expected = brute_force(lambda found: min((tag for _, tag in found), default=None), before)
+    assert tuples(lowest) == expected
 
 
 def test_exact_median(spark, small_slices):

@@ -1,32 +1,77 @@
-"""Every job that has a SQL specification returns exactly what the SQL does."""
+"""Every job that has a SQL specification returns exactly what the SQL does.
+
+Along the way, no job may use a plan that pairs all rows or sends them all through one task.
+"""
+
+import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from coachyard.catalog import has_sql, jobs, sql_for
 from tests.support import assert_same_rows, run_sql, sample_folder
 
 SPECIFIED = [name for name in jobs() if has_sql(name)]
+UNSCALABLE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|FlatMapGroups"
+    r"|Sort \[.*\n.*Exchange SinglePartition"
+)
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain()
+    assert not UNSCALABLE.search(plan.getvalue())
+
+
+@pytest.fixture
+def run(spark, monkeypatch):
+    """Run a job, and check the plans of its result and of everything that it writes."""
+    written, create_writer = [], DataFrameWriter.__init__
+
+    def recording_writer(writer: DataFrameWriter, rows: DataFrame) -> None:
+        written.append(rows)
+        create_writer(writer, rows)
+
+    def run_job(name: str, source: str) -> DataFrame:
+        result = jobs()[name](spark, source)
+        for rows in (*written, result):
+            assert_scalable(rows)
+        return result
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording_writer)
+    return run_job
+
+
+@pytest.mark.parametrize(
+    "sql", ["SELECT rank() OVER (ORDER BY -id) FROM range(9)", "SELECT * FROM range(9), range(9)"]
+)
+def test_an_unscalable_plan_is_noticed(spark, sql):
+    with pytest.raises(AssertionError):
+        assert_scalable(spark.sql(sql))
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_on_the_sample_station(spark, name):
+def test_on_the_sample_station(run, name):
     source = sample_folder("sf0.01")
-    assert_same_rows(jobs()[name](spark, source), run_sql(source, sql_for(name)))
+    assert_same_rows(run(name, source), run_sql(source, sql_for(name)))
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_on_awkward_rows_with_the_plans_of_a_large_run(spark, awkward, configure, small_slices, name):
+def test_on_awkward_rows_planned_as_a_large_run(run, awkward, configure, small_slices, name):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.session.timeZone", "Europe/Berlin")
     expected = run_sql(awkward, sql_for(name))
     assert expected.num_rows > 0
-    assert_same_rows(jobs()[name](spark, awkward), expected)
+    assert_same_rows(run(name, awkward), expected)
 
 
 @pytest.mark.parametrize("name", jobs())
-def test_on_an_empty_station(spark, make_station, name):
+def test_on_an_empty_station(run, make_station, name):
     source = make_station()
-    result = jobs()[name](spark, source)
+    result = run(name, source)
     if has_sql(name):
         assert_same_rows(result, run_sql(source, sql_for(name)))
     else:

@@ -48,7 +48,9 @@ class Arrivals:
 
     @staticmethod
     def _cut(rows: list[dict], ordered: bool) -> list[list[dict]]:
-        rows = sorted(rows, key=lambda r: r["request_id"]) if ordered else Random(0).sample(rows, len(rows))
+        rows = Random(0).sample(rows, len(rows))
+        if ordered:
+            rows.sort(key=lambda row: row["request_id"])
         size = len(rows) // FILES + 1
         files = [rows[n * size : (n + 1) * size] for n in range(FILES)]
         if ordered:
@@ -102,7 +104,8 @@ def test_batches_stops_and_restarts(spark, awkward_rows, awkward, tmp_path, monk
 def test_a_stream_can_start_before_its_first_file(spark, awkward_rows, awkward, tmp_path, name):
     arrivals = Arrivals(tmp_path / "source", awkward_rows, name)
     folders = str(arrivals.folder), str(tmp_path / "output")
-    silent = write_station(tmp_path / "silent", **(awkward_rows | dict.fromkeys(arrivals.files, [])))
+    static = {table: rows for table, rows in awkward_rows.items() if table not in arrivals.files}
+    silent = write_station(tmp_path / "silent", **static)
     assert_same_rows(jobs()[name](spark, *folders), run_sql(silent, sql_for(name)))
     arrivals.deliver(*range(FILES))
     generated = [column for column in STREAMS[name][1:] if column]
