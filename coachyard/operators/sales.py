@@ -38,8 +38,17 @@ def active_lines(station: Station) -> DataFrame:
 
 def trip_sales(station: Station) -> DataFrame:
     """``passenger_count`` and fare ``revenue`` of each trip that has an active line."""
-    lines = active_lines(station).groupBy("trip_id")
-    return lines.agg(F.count("*").alias("passenger_count"), total("price").alias("revenue"))
+    tickets = _passengers_by_ticket(station).join(never_broadcast(station, "tickets"), "ticket_id")
+    return tickets.groupBy("trip_id").agg(
+        F.sum("passengers").alias("passenger_count"), total("price * passengers").alias("revenue")
+    )
+
+
+def passengers_of(station: Station, trips: DataFrame) -> DataFrame:
+    """``passenger_count`` of those among a few distinct trips that have an active line."""
+    # Hot keys are told by their bytes, and a ticket id alone would compress to almost none.
+    lines = active_lines(only_trips(station, trips.select("trip_id")))
+    return lines.groupBy("trip_id").agg(F.count("booking_id").alias("passenger_count"))
 
 
 def with_sales(trips: DataFrame, station: Station) -> DataFrame:
@@ -50,10 +59,14 @@ def with_sales(trips: DataFrame, station: Station) -> DataFrame:
 
 
 def ticket_uptake(station: Station) -> DataFrame:
-    """All tickets, each saying whether it ``is_taken`` by at least one active line."""
-    taken = station["booking_details"].filter(line_is_active()).groupBy("ticket_id").count()
-    tickets = never_broadcast(station, "tickets").join(taken, "ticket_id", "left")
-    return tickets.selectExpr("* EXCEPT (count)", "count IS NOT NULL AS is_taken")
+    """All tickets, each with its number of active lines as ``passengers``; null for a free one."""
+    tickets = never_broadcast(station, "tickets")
+    return tickets.join(_passengers_by_ticket(station), "ticket_id", "left")
+
+
+def _passengers_by_ticket(station: Station) -> DataFrame:
+    lines = station["booking_details"].filter(line_is_active())
+    return lines.groupBy("ticket_id").agg(F.count("*").alias("passengers"))
 
 
 def trip_offers(station: Station) -> DataFrame:

@@ -22,7 +22,7 @@ from coachyard.functions.statuses import ENDED, MINIMUM_PASSENGERS, trip_is
 from coachyard.operators.joins import splittable
 from coachyard.operators.ordering import GroupOrder, nearest, running_max, running_min, running_sum
 from coachyard.operators.rules import ALL_KINDS, CANCEL, STATUS, TICKETS, Rulebook
-from coachyard.operators.sales import only_trips, refundable_lines, trip_sales
+from coachyard.operators.sales import passengers_of, refundable_lines
 from coachyard.sources.parallel import concurrently
 from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
@@ -74,7 +74,7 @@ def judge_feed(
             return None
         # No verdict depends on the passengers of an ended trip, but the whole feed reports them.
         trips = named(feed, station["trips"] if is_whole_feed else open_trips)
-        return trip_sales(only_trips(station, trips))
+        return passengers_of(station, trips)
 
     def find_refundable() -> DataFrame | None:
         if CANCEL not in kinds:

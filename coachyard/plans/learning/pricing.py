@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachyard.functions.money import TOTAL_TYPE
+from coachyard.functions.money import TOTAL_TYPE, ratio
 from coachyard.functions.statuses import ENDED, PLANNING, trip_is
 from coachyard.operators.models import LOGISTIC, Feature, Model
 from coachyard.operators.quantiles import price_percentiles
@@ -14,10 +14,11 @@ from coachyard.sources.releases import Output, Release
 from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
 
-# ``markup`` is a price relative to the usual fare of its route: 0.1 is ten percent above it.
+# ``markup`` is a price relative to the usual fare: 0.1 is ten percent above it.
 SALE_MODEL = Model(
     "sale", LOGISTIC, (*CALENDAR, Feature("markup", "markup")), {"route": ROUTE}, shrinkage=10
 )
+BUS_CLASS = ["company_id", "bus_type"]
 
 
 def fit_fare_by_distance(spark: SparkSession, source: str) -> DataFrame:
@@ -73,24 +74,26 @@ def _centred(a: str, b: str) -> str:
 def recommend_fares(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """For each planned trip, the fare with the best expected revenue.
 
-    Ended trips teach how the chance of selling a seat answers to its markup over the route's median
-    fare, given the calendar and the route. Only markups within the middle 90% of those charged
-    before are tried, so the model is not trusted where it has seen nothing. Both revenues are for
-    a bus with all its seats on offer, and null without a bus.
+    A trip's usual fare is the median of its route, times the premium that its company charges for
+    that type of bus. Ended trips teach how the chance of selling a seat answers to a markup over
+    that. Only markups within the middle 90% of those charged before are tried, so the model is not
+    trusted where it has seen nothing. Both revenues are for a bus with all its seats on offer, and
+    null without a bus.
     """
     station = Station.open(spark, source)
+    buses = station["buses"].withColumn("bus_type", F.upper("bus_type"))
+    trips = station["trips"].join(buses, "bus_id", "left")
 
     def train(release: Release) -> None:
-        offers = materialize(_offers(station))
-        medians = price_percentiles(offers, ROUTE, {"usual_fare": 50}).drop("ticket_count")
-        priced = offers.join(release.replace("usual_fares", medians), ROUTE)
-        examples = (
-            priced.filter(trip_is(ENDED))
+        offers = materialize(_offers(station).join(trips, "trip_id"))
+        _learn_usual_fares(release, offers)
+        examples = materialize(
+            _with_usual_fare(release.station, offers.filter(trip_is(ENDED)))
             .filter("price BETWEEN usual_fare / 2 AND usual_fare * 2")
             .selectExpr(
                 "trip_date_time",
                 *ROUTE,
-                "round(double(price / usual_fare) - 1, 2) AS markup",
+                "round(price / usual_fare - 1, 2) AS markup",
                 "sold / ticket_count AS label",
                 "ticket_count AS weight",
             )
@@ -99,33 +102,21 @@ def recommend_fares(spark: SparkSession, source: str, output: str | None = None)
             "least(int(percentile(markup, 0.05, weight) * 100), 0) AS lowest_percent",
             "greatest(int(percentile(markup, 0.95, weight) * 100), 0) AS highest_percent",
         )
-        fallback = priced.filter("distance > 0").selectExpr(
-            "double(sum(usual_fare)) / double(sum(distance)) AS per_km",
-            "double(avg(usual_fare)) AS flat",
-        )
         release.concurrently(
             lambda: SALE_MODEL.fit(release, examples),
             lambda: release.replace("markup_bounds", bounds),
-            lambda: release.replace("fallback_fare", fallback),
         )
 
     saved = Output(station, output, "recommend_fares").publish(train)
-    planned = station["trips"].filter(trip_is(PLANNING)).join(station["buses"], "bus_id", "left")
-    return score_fares(saved, planned)
+    return score_fares(saved, trips.filter(trip_is(PLANNING)))
 
 
 def score_fares(saved: Station, trips: DataFrame) -> DataFrame:
-    """Recommend fares for any trips with a ``bus_capacity``, from the output of that job."""
+    """Recommend fares for any trips joined to their bus, from the output of ``recommend_fares``."""
     lowest, highest = saved["markup_bounds"].first()
-    per_km, flat = saved["fallback_fare"].first()
     # Dearer seats that sold better say when operators raise prices, not what raising them does.
     sensitivity = min(SALE_MODEL.weights(saved)["markup"], 0.0)
-
-    by_distance = F.when(F.col("distance") > 0, F.col("distance") * F.lit(per_km))
-    usual_fare = F.round(F.coalesce("usual_fare", by_distance, F.lit(flat)).cast("double"), 2)
-    at_usual_fare = trips.join(saved["usual_fares"], ROUTE, "left").withColumns(
-        {"usual_fare": usual_fare, "markup": F.lit(0.0)}
-    )
+    at_usual_fare = _with_usual_fare(saved, trips).withColumn("markup", F.lit(0.0))
     chance = f"1 / (1 + exp(-score - {sensitivity!r}D * percent / 100))"
     best = F.expr(
         f"""array_max(transform(sequence({lowest}, {highest}), percent -> struct(
@@ -153,6 +144,34 @@ def _offers(station: Station) -> DataFrame:
         ticket_uptake(station)
         .filter("price > 0")
         .groupBy("trip_id", "price")
-        .agg(F.count("*").alias("ticket_count"), F.count_if("is_taken").alias("sold"))
-        .join(station["trips"], "trip_id")
+        .agg(F.count("*").alias("ticket_count"), F.count("passengers").alias("sold"))
+    )
+
+
+def _learn_usual_fares(release: Release, offers: DataFrame) -> None:
+    medians = price_percentiles(offers, ROUTE, {"route_fare": 50}).drop("ticket_count")
+    priced = offers.join(release.replace("route_fares", medians), ROUTE)
+    premiums = (
+        priced.filter("price BETWEEN route_fare / 3 AND route_fare * 3")
+        .groupBy(*BUS_CLASS)
+        .agg(ratio("sum(ticket_count * price)", "sum(ticket_count * route_fare)").alias("premium"))
+    )
+    for_new_routes = priced.filter("distance > 0").agg(
+        ratio("sum(route_fare)", "sum(distance)").alias("per_km"),
+        ratio("sum(route_fare)", "count(*)").alias("flat"),
+    )
+    release.concurrently(
+        lambda: release.replace("class_premiums", premiums),
+        lambda: release.replace("new_route_fare", for_new_routes),
+    )
+
+
+def _with_usual_fare(saved: Station, trips: DataFrame) -> DataFrame:
+    per_km, flat = (F.lit(value).cast("double") for value in saved["new_route_fare"].first())
+    by_distance = F.when(F.col("distance") > 0, F.col("distance") * per_km)
+    fare = F.coalesce("route_fare", by_distance, flat) * F.coalesce("premium", F.lit(1))
+    return (
+        trips.join(saved["route_fares"], ROUTE, "left")
+        .join(saved["class_premiums"], BUS_CLASS, "left")
+        .withColumn("usual_fare", F.round(fare, 2))
     )

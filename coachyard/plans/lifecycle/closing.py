@@ -57,7 +57,8 @@ def _departed(station: Station, run_time: Moment) -> DataFrame:
         .filter(trip_is(SCHEDULED) & (F.col("trip_date_time") < moment(run_time)))
         .join(station["buses"], "bus_id", "left_semi")
     )
-    return sales.with_sales(trips, sales.only_trips(station, trips.select("trip_id"))).selectExpr(
+    counted = trips.join(sales.passengers_of(station, trips), "trip_id", "left")
+    return counted.fillna(0, ["passenger_count"]).selectExpr(
         "trip_id", "distance", "passenger_count", f"passenger_count >= {MINIMUM_PASSENGERS} AS ends"
     )
 

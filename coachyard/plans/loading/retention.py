@@ -11,7 +11,6 @@ from coachyard.functions.statuses import CANCELLED, ENDED, trip_is
 from coachyard.functions.times import Moment, moment
 from coachyard.operators.audit import append_audit, stamped
 from coachyard.operators.changes import as_changes
-from coachyard.operators.joins import splittable
 from coachyard.schema.model import Table
 from coachyard.schema.tables import STORED_TABLES, TABLES, TRIPS
 from coachyard.sources.releases import Output, Release
@@ -77,10 +76,9 @@ def archive_old_trips(
             return release.replace(name, station[name].join(moved, TABLES[name].key, "left_anti"))
 
         def move_parents(name: str, moved: DataFrame, kept: DataFrame) -> None:
-            (key,) = TABLES[name].key
-            candidates = splittable(moved.select(key).distinct(), key)
-            still_used = splittable(kept.select(key).join(candidates, key, "left_semi"), key)
-            unused = candidates.join(still_used.distinct(), key, "left_anti")
+            key = TABLES[name].key
+            still_used = kept.select(key).distinct()
+            unused = moved.select(key).distinct().join(still_used, key, "left_anti")
             parents = archive(name, station[name].join(unused, key))
             rest = keep_the_rest(name, parents)
             if name == "bookings":

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachyard.operators.sales import active_lines, ticket_uptake
+from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
 
 # The label of open-date tickets, which hold no particular seat.
 OPEN_SEAT = "OPEN"
+SEAT = ["trip_id", "seat_no"]
 
 
 def seat_inventory_reconciliation(spark: SparkSession, source: str) -> DataFrame:
@@ -16,7 +18,10 @@ def seat_inventory_reconciliation(spark: SparkSession, source: str) -> DataFrame
     stock = (
         ticket_uptake(station)
         .groupBy("trip_id")
-        .agg(F.count("*").alias("ticket_count"), F.expr("count_if(NOT is_taken) AS free_tickets"))
+        .agg(
+            F.count("*").alias("ticket_count"),
+            F.count_if(F.isnull("passengers")).alias("free_tickets"),
+        )
     )
     return (
         station["trips"]
@@ -36,16 +41,24 @@ def seat_inventory_reconciliation(spark: SparkSession, source: str) -> DataFrame
 
 
 def double_sold_seats(spark: SparkSession, source: str) -> DataFrame:
-    """Seats held by several passengers, through a ticket sold twice or a label issued twice."""
+    """Seats held by several passengers, through a ticket sold twice or a label issued twice.
+
+    Plain sums find the few such seats, and only their bookings need a distinct count.
+    """
+    station = Station.open(spark, source)
+    contested = materialize(
+        ticket_uptake(station)
+        .filter(f"passengers > 0 AND seat_no != '{OPEN_SEAT}'")
+        .groupBy(*SEAT)
+        .agg(F.sum("passengers").alias("line_count"), F.count("*").alias("ticket_count"))
+        .filter("line_count > 1")
+    )
+    tickets = materialize(station["tickets"].join(contested, SEAT))
     return (
-        active_lines(Station.open(spark, source))
-        .filter(F.col("seat_no") != OPEN_SEAT)
-        .groupBy("trip_id", "seat_no")
+        active_lines(station.with_tables(tickets=tickets))
+        .groupBy(*contested.columns)
         .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("ticket_id").alias("ticket_count"),
             F.count_distinct("booking_id").alias("booking_count"),
             F.min("booking_id").alias("first_booking_id"),
         )
-        .filter("line_count > 1")
     )
