@@ -32,8 +32,10 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument("--interval", help="keep running at this pace, like '1 minute'")
         elif isinstance(default, bool):
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+        elif default is None:
+            command.add_argument(flag, metavar="PATH")
         else:
-            kind = str if default is None else type(default)
+            kind = type(default)
             command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
 
 

@@ -143,25 +143,30 @@ def write_companies(
 def write_history(
     release: Release, station: Station, verdicts: DataFrame, run_time: Moment
 ) -> None:
+    """Append the audit rows of the accepted requests. ``station`` has the trips before them."""
     first_id = release.station.next_id(TRIPS_AUDIT.name)
     history = request_history(station["trips"], verdicts, first_id, run_time)
     release.append(TRIPS_AUDIT.name, history, first_id)
 
 
 def write_tickets(release: Release, verdicts: DataFrame) -> None:
+    """Append the tickets of the accepted ticket requests."""
     first_id = release.station.next_id("tickets")
     release.append("tickets", new_tickets(verdicts, first_id), first_id)
 
 
-def write_refunds(release: Release, owed: DataFrame, run_time: Moment) -> DataFrame:
-    first_id = release.station.next_id("refunds")
-    return release.append("refunds", new_refunds(owed, first_id, run_time), first_id)
-
-
-def write_refunds_and_lines(release: Release, owed: DataFrame, run_time: Moment) -> None:
-    refunds = write_refunds(release, owed, run_time)
-    lines = release.station["booking_details"]
-    release.replace("booking_details", lines_after_refunds(lines, refunds))
+def write_refunds(
+    release: Release, owed: DataFrame, run_time: Moment, mark_lines: bool = True
+) -> None:
+    """Append the refunds that are owed, and rewrite the booking lines to point to them."""
+    station = release.station
+    first_id = station.next_id("refunds")
+    refunds = new_refunds(owed, first_id, run_time)
+    steps = [partial(release.append, "refunds", refunds, first_id)]
+    if mark_lines:
+        lines = lines_after_refunds(station["booking_details"], refunds)
+        steps.append(partial(release.replace, "booking_details", lines))
+    release.concurrently(*steps)
 
 
 def write_effects(
@@ -183,7 +188,7 @@ def write_effects(
     if CANCEL in kinds:
         refunding = verdicts.filter("refund_count > 0").select("trip_id", "request_id")
         owed = refundable.join(refunding, "trip_id")
-        steps.append(partial(write_refunds_and_lines, release, owed, run_time))
+        steps.append(partial(write_refunds, release, owed, run_time))
     if STATUS in kinds:
         steps.append(lambda: release.replace("buses", buses_after(station, verdicts)))
         steps.append(partial(write_companies, release, station, verdicts, revenue))

@@ -199,17 +199,20 @@ def _granted_while_planning(requests: DataFrame, standing: DataFrame) -> DataFra
         same_size.earlier(fitting, taken=running_sum(F.col("quantity")))
         .filter("taken + quantity <= room")
         .groupBy("trip_id", "room")
-        .agg(F.expr("sort_array(collect_list(struct(request_id, quantity AS granted))) AS queue"))
+        .agg(
+            F.expr("sum(quantity) <= room AS all_fit"),
+            F.expr("sort_array(collect_list(struct(request_id, quantity AS granted))) AS queue"),
+        )
     )
     return contenders.selectExpr(
-        """inline(aggregate(
+        """inline(if(all_fit, queue, aggregate(
             queue,
             struct(room AS free, slice(queue, 1, 0) AS served),
             (bus, next) -> if(
                 next.granted <= bus.free,
                 struct(bus.free - next.granted AS free, concat(bus.served, array(next)) AS served),
                 bus),
-            bus -> bus.served))"""
+            bus -> bus.served)))"""
     )
 
 

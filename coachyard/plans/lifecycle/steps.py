@@ -47,15 +47,18 @@ def cancellation_refunds(
     return effects.new_refunds(owed, station.next_id("refunds"), run_time)
 
 
-def mark_refunded(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def mark_refunded(
+    spark: SparkSession, source: str, output: str | None = None, *, run_time: Moment = RUN_TIME
+) -> DataFrame:
     """Rewrite the booking lines after the feed's cancellations, linked to their new refunds."""
     station = Station.open(spark, source)
 
     def write(release: Release) -> None:
         owed = lines_owed(station, first_cancellations(station["trip_requests"]))
-        effects.write_refunds_and_lines(release, owed, RUN_TIME)
+        effects.write_refunds(release, owed, run_time)
 
-    return Output(station, output, "mark_refunded").publish(write).written("booking_details")
+    run = Output(station, output, "mark_refunded", run_time=run_time)
+    return run.publish(write).written("booking_details")
 
 
 def expand_tickets(spark: SparkSession, source: str) -> DataFrame:

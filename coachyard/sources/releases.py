@@ -52,8 +52,8 @@ class Release:
         part, written = self._write(name, rows, "parquet")
         schema = _ddl(rows)
         before = self._files.get(name, TableFiles(schema))
-        next_id = None if first_id is None else first_id + written.count()
-        self._files[name] = replace(before, schema=schema, own=[*before.own, part], next_id=next_id)
+        own = [*before.own, part]
+        self._files[name] = replace(before, schema=schema, own=own, numbered_from=first_id)
         return written
 
     def concurrently(self, *steps: Callable[[], Any]) -> list[Any]:

@@ -23,13 +23,16 @@ MANIFESTS = "_releases"
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where a table's rows lie: in its station's ``own`` folder, or ``inherited`` from another."""
+    """Where a table's rows lie: in its station's ``own`` folder, or ``inherited`` from another.
+
+    ``numbered_from`` is set if the last part holds the highest keys, counting up from that one.
+    """
 
     schema: str
     own: list[str] = field(default_factory=list)
     inherited: list[str] = field(default_factory=list)
     format: str = "parquet"
-    next_id: int | None = None
+    numbered_from: int | None = None
 
 
 @dataclass(frozen=True)
@@ -56,6 +59,8 @@ class Station:
             for name, schema in SCHEMAS.items()
             if f"{name}.parquet" in present
         }
+        if not files:
+            raise FileNotFoundError(f"{folder.uri} holds neither an export nor a finished output")
         return cls(spark, folder.uri, files)
 
     @classmethod
@@ -114,8 +119,8 @@ class Station:
         table = TABLES[name]
         if name not in self:
             return table.first_id
-        if name not in self.frames and self.files[name].next_id is not None:
-            return self.files[name].next_id
+        if name not in self.frames and self.files[name].numbered_from is not None:
+            return self.files[name].numbered_from + self._read(name, self.paths(name)[-1:]).count()
         highest = self[name].agg(F.max(table.key[0])).first()[0]
         return table.first_id if highest is None else max(table.first_id, highest + 1)
 

@@ -79,7 +79,7 @@ def stream_cancellation_refunds(
 
     def write(requests: DataFrame, release: Release) -> None:
         new = first_deliveries(release, first_cancellations(requests), "trip_id")
-        write_refunds(release, lines_owed(station, new), run_time)
+        write_refunds(release, lines_owed(station, new), run_time, mark_lines=False)
 
     run = Output(station, output, "stream_cancellation_refunds")
     published = run_stream(pace.read(station, "trip_requests"), run, write, pace)
