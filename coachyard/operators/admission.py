@@ -6,7 +6,6 @@ as large as the batch.
 """
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,15 +23,26 @@ KEY = ["row_key", "table_name"]
 
 
 def stored_keys(station: Station, names: Iterable[str], wanted: DataFrame) -> DataFrame:
-    """Those of the ``wanted`` ``(row_key, table_name)`` pairs that the named tables hold."""
-    keys = [
-        station[name].selectExpr(f"{TABLES[name].key_text} AS row_key", f"'{name}' AS table_name")
-        for name in sorted(set(names))
-        if name in station
-    ]
-    if not keys:
-        return wanted.select(*KEY).limit(0)
-    return reduce(DataFrame.union, keys).join(wanted.select(*KEY).distinct(), KEY)
+    """The ``(row_key, table_name)`` of the named tables' rows, as far as they are ``wanted``.
+
+    Rows are picked by a hash of the key, which is far cheaper than spelling each key as text. A
+    collision only lets through a stored key that nobody asks about.
+    """
+    parts = range(1, max(len(table.key) for table in TABLES.values()) + 1)
+    columns = ", ".join(f"part_{n}" for n in parts)
+    asked = wanted.selectExpr(
+        "table_name",
+        *(f"try_cast(split_part(row_key, '|', {n}) AS bigint) AS part_{n}" for n in parts),
+    )
+    stored = asked.limit(0)
+    for name in sorted(set(names)):
+        if name in station:
+            key = (f"bigint({column}) AS part_{n}" for n, column in zip(parts, TABLES[name].key))
+            keys = station[name].selectExpr(f"'{name}' AS table_name", *key)
+            stored = stored.unionByName(keys, allowMissingColumns=True)
+    digest = f"xxhash64(table_name, {columns}) AS digest"
+    found = stored.selectExpr("*", digest).join(asked.selectExpr(digest).distinct(), "digest")
+    return found.selectExpr(f"concat_ws('|', {columns}) AS row_key", "table_name")
 
 
 def admit(station: Station, rows: DataFrame, tables: Sequence[Table]) -> DataFrame:

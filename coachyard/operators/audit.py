@@ -10,6 +10,9 @@ from coachyard.operators.numbering import assign_ids
 from coachyard.schema.tables import TRIPS, TRIPS_AUDIT
 from coachyard.sources.releases import Release
 
+# The table of the ``change_seq`` values that have their history row, in batch or from a stream.
+AUDITED = "audited_changes"
+
 
 def audit_rows(changes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One history row per change that has its ``trips_audit_id``, plus the ``carry`` columns.
@@ -35,8 +38,12 @@ def stamped(changes: DataFrame, run_time: Moment, user: str) -> DataFrame:
 
 def append_audit(
     release: Release, changes: DataFrame, order_by: str, carry: Sequence[str] = ()
-) -> None:
-    """Continue the station's history with changes, in the order of one of their unique columns."""
+) -> DataFrame:
+    """Continue the station's history with changes, in the order of one of their unique columns.
+
+    Returns the changes with their ids.
+    """
     first_id = release.station.next_id(TRIPS_AUDIT.name)
     numbered = assign_ids(changes, "trips_audit_id", [order_by], first_id)
     release.append(TRIPS_AUDIT.name, audit_rows(numbered, carry), first_id)
+    return numbered

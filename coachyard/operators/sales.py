@@ -4,16 +4,20 @@ One trip may hold a large share of all tickets. Lines are therefore summed per t
 aggregation before the shuffle, and only then joined to the trip, one row against one row.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coachyard.functions.money import as_total, total
 from coachyard.functions.statuses import line_is_active
+from coachyard.functions.times import Moment, departs_between, to_datetime
 from coachyard.operators.joins import never_broadcast, splittable
 from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
 
 LINE_NET = "price + zeroifnull(extension_fees) - zeroifnull(refund_amount)"
+SHORT_PERIOD = timedelta(days=93)
 
 
 def only_trips(station: Station, trips: DataFrame) -> Station:
@@ -26,8 +30,19 @@ def only_trips(station: Station, trips: DataFrame) -> Station:
     return station.with_tables(tickets=materialize(tickets))
 
 
+def for_period(station: Station, start: Moment, end: Moment) -> Station:
+    """Narrow the tickets to a period of up to a quarter.
+
+    A longer one keeps so many of them that the extra join would cost more than it saves.
+    """
+    if to_datetime(end) - to_datetime(start) > SHORT_PERIOD:
+        return station
+    trips = station["trips"].filter(departs_between(start, end)).select("trip_id")
+    return only_trips(station, materialize(trips))
+
+
 def sold_lines(station: Station) -> DataFrame:
-    """Booking lines of any status, with the seat, price and trip of their ticket."""
+    """Booking lines of any status, with the price and trip of their ticket."""
     return station["booking_details"].join(never_broadcast(station, "tickets"), "ticket_id")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coachyard.defaults import HISTORY_MOMENT
 from coachyard.functions.times import Moment, moment, seconds_between
-from coachyard.operators.audit import append_audit
+from coachyard.operators.audit import AUDITED, append_audit
 from coachyard.operators.changes import valid_changes
 from coachyard.operators.ordering import GroupOrder, nearest, running_sum
 from coachyard.operators.quantiles import exact_median
@@ -17,8 +17,6 @@ from coachyard.sources.releases import Output, Release
 from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
 
-AUDITED = "audited_changes"
-
 
 def audit_trip_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Append one history row to ``trips_audit`` for every change that has none yet."""
@@ -28,11 +26,8 @@ def audit_trip_changes(spark: SparkSession, source: str, output: str | None = No
         changes = valid_changes(station["trip_changes"]).distinct()
         if AUDITED in station:
             changes = changes.join(station[AUDITED], "change_seq", "left_anti")
-        changes = materialize(changes)
-        release.concurrently(
-            lambda: append_audit(release, changes, "change_seq"),
-            lambda: release.append(AUDITED, changes.select("change_seq")),
-        )
+        audited = append_audit(release, changes, "change_seq")
+        release.append(AUDITED, audited.select("change_seq"))
 
     return Output(station, output, "audit_trip_changes").publish(write).written("trips_audit")
 

@@ -108,18 +108,32 @@ def merge_trip_changes(spark: SparkSession, source: str, output: str | None = No
 
 
 def diff_trips(
-    spark: SparkSession, source: str, output: str | None = None, *, later: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    later: str | None = None,
+    audit: bool = False,
+    run_time: Moment = RUN_TIME,
+    user: str = RUN_USER,
 ) -> DataFrame:
     """Derive the inserts, updates and deletes between two snapshots of the trips table.
 
     ``later`` is the folder of the second snapshot, by default the source after its change feed.
-    The changes are written to ``trip_diffs`` with full row images, ready to be audited.
+    The changes are written to ``trip_diffs`` with full row images, and with ``audit`` also
+    appended to the history.
     """
     station = Station.open(spark, source)
-    after = _merged(station) if later is None else load_table(spark, later, "trips")
-    run = Output(station, output, "diff_trips", later=later)
-    changes = run.publish_table("trip_diffs", diff_snapshots(station["trips"], after, TRIPS))
-    return changes.selectExpr(
+
+    def write(release: Release) -> None:
+        after = _merged(station) if later is None else load_table(spark, later, "trips")
+        found = release.replace("trip_diffs", diff_snapshots(station["trips"], after, TRIPS))
+        if audit:
+            append_audit(release, stamped(found, run_time, user), "trip_id")
+
+    parameters = dict(later=later, audit=audit, run_time=run_time, user=user)
+    published = Output(station, output, "diff_trips", **parameters).publish(write)
+    return published.written("trip_diffs").selectExpr(
         "trip_id",
         "trans_action",
         "changed_columns",

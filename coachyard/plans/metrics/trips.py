@@ -60,7 +60,7 @@ def low_load_report(
     threshold: float = LOW_LOAD_THRESHOLD,
 ) -> DataFrame:
     """A period's low-load trips with route, operator and bus type, to review the timetable."""
-    station = Station.open(spark, source)
+    station = sales.for_period(Station.open(spark, source), start, end)
     trips = _low_load(station, threshold).filter(departs_between(start, end))
     return sales.with_operator(trips, station).selectExpr(
         "trip_id", ROUTE_LABEL, "company_name", "bus_type", "load_factor"
@@ -87,7 +87,7 @@ def yield_report(
     spark: SparkSession, source: str, *, start: Moment = METRICS_START, end: Moment = PERIOD_END
 ) -> DataFrame:
     """The yield of a period's ended trips with route and operator, to judge pricing."""
-    station = Station.open(spark, source)
+    station = sales.for_period(Station.open(spark, source), start, end)
     trips = _yields(station).filter(departs_between(start, end))
     return sales.with_operator(trips, station).selectExpr(
         "trip_id", ROUTE_LABEL, "company_name", "revenue_per_km"

@@ -11,7 +11,7 @@ from coachyard.defaults import PERIOD_END, REPORTS_START
 from coachyard.functions.money import as_total, dollars, total
 from coachyard.functions.times import Moment, departs_between, departure_month, month_name
 from coachyard.operators import statements
-from coachyard.operators.sales import line_amounts, with_operator
+from coachyard.operators.sales import for_period, line_amounts, with_operator
 from coachyard.sources.releases import Output
 from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
@@ -113,7 +113,7 @@ def _active(station: Station, start: Moment, end: Moment) -> DataFrame:
 
 def _monthly(station: Station, start: Moment, end: Moment, all_lines: bool) -> DataFrame:
     amounts = {"gross": "price", "extension_fees": "extension_fees", "refunds": "refund_amount"}
-    lines = line_amounts(station, all_lines)
+    lines = line_amounts(for_period(station, start, end), all_lines)
     per_trip = lines.groupBy("trip_id").agg(*(F.sum(c).alias(n) for n, c in amounts.items()))
     return (
         per_trip.join(_operated_trips(station, start, end), "trip_id")

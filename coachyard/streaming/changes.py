@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coachyard.operators.audit import append_audit
+from coachyard.operators.audit import AUDITED, append_audit
 from coachyard.operators.changes import deciding_changes, merged_trips, valid_changes
 from coachyard.sources.releases import Output, Release
 from coachyard.sources.station import Station
@@ -20,7 +20,7 @@ def stream_trip_audit(
     changes = valid_changes(pace.read(station, "trip_changes"))
 
     def write(batch: DataFrame, release: Release) -> None:
-        new = first_deliveries(release, batch.distinct(), "change_seq")
+        new = first_deliveries(release, batch.distinct(), "change_seq", AUDITED)
         append_audit(release, new, order_by="change_seq", carry=["change_seq"])
 
     run = Output(station, output, "stream_trip_audit")

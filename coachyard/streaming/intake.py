@@ -38,7 +38,7 @@ def stream_staged_intake(
         release.append(f"staged_{table.name}", sound.selectExpr("row_id", *typed_columns(table)))
 
     def write(batch: DataFrame, release: Release) -> None:
-        new = first_deliveries(release, batch.distinct(), "row_id")
+        new = first_deliveries(release, batch.distinct(), "row_id", "seen_rows")
         rows = classify(new, run_time).select(*QUARANTINE, "texts", target)
         rows = materialize(rows, partition_by="target_table")
         rejected = rows.filter(f"outcome != '{SOUND}'").select(*QUARANTINE)

@@ -78,7 +78,7 @@ def stream_cancellation_refunds(
     station = Station.open(spark, source)
 
     def write(requests: DataFrame, release: Release) -> None:
-        new = first_deliveries(release, first_cancellations(requests), "trip_id")
+        new = first_deliveries(release, first_cancellations(requests), "trip_id", "seen_trips")
         write_refunds(release, lines_owed(station, new), run_time, mark_lines=False)
 
     run = Output(station, output, "stream_cancellation_refunds")
@@ -91,7 +91,7 @@ def _requests(station: Station, kind: str, pace: Pace) -> DataFrame:
 
 
 def _judge_batch(release: Release, batch: DataFrame, standing: DataFrame, kind: str) -> DataFrame:
-    requests = first_deliveries(release, batch.distinct(), "request_id")
+    requests = first_deliveries(release, batch.distinct(), "request_id", "seen_requests")
     if remembers(release.station, STATES):
         states = current_rows(release.station, STATES, ["trip_id"], among=requests)
         remembered = {

@@ -23,18 +23,20 @@ def remembers(station: Station, name: str) -> bool:
     return name in station.files and bool(station.files[name].own)
 
 
-def first_deliveries(release: Release, batch: DataFrame, key: str) -> DataFrame:
-    """Those rows of a batch, one per key, whose key no earlier batch brought."""
-    name = f"seen_{key}s"
+def first_deliveries(release: Release, batch: DataFrame, key: str, name: str) -> DataFrame:
+    """Of a batch with one row per key, the rows whose key is new to the table ``name``.
+
+    Their keys are added to that table.
+    """
     fresh = materialize(batch, session=release.spark)
-    if remembers(release.station, name):
+    if name in release.station:
         # Keys follow time roughly, so their range lets the scan skip most of the history.
         lowest, highest = fresh.agg(F.min(key), F.max(key)).first()
-        seen = release.station.written(name).filter(F.col(key).between(lowest, highest))
+        seen = release.station[name].filter(F.col(key).between(lowest, highest))
         fresh = materialize(fresh.join(seen.join(fresh.select(key), key), key, "left_anti"))
     release.append(name, fresh.select(key))
     if _is_fragmented(release.station, name):
-        release.replace(name, release.station.written(name).orderBy(key))
+        release.replace(name, release.station[name].orderBy(key))
     return fresh
 
 

@@ -26,6 +26,7 @@ from coachyard.plans.quality.keys import check_foreign_keys
 from coachyard.plans.quality.stored import check_stored_tables
 from coachyard.plans.quality.values import check_driver_shifts, check_value_ranges
 from coachyard.schema.tables import DECLARED_TABLES, TABLES
+from coachyard.streaming.changes import stream_trip_audit
 from tests.support import assert_same_rows, staged, tuples
 
 
@@ -203,14 +204,17 @@ def test_only_accepted_edits_take_effect(spark, make_station, output, job, outco
     after = Station.open(spark, output)
     assert tuples(after["rejected_keys"], "trip_id") == [(2,), (9,)]
     assert tuples(after["trips_audit"], "trip_id", "trans_action") == [(1, action)]
-    differences = diff_trips(spark, source, later=output)
+    differences = diff_trips(spark, source, f"{output}-diff", later=output, audit=True)
+    assert_same_rows(Station.open(spark, f"{output}-diff")["trips_audit"], after["trips_audit"])
     assert tuples(differences, "trip_id", "trans_action") == [(1, action)]
 
 
-def test_no_change_is_audited_twice(spark, awkward, output):
-    history = audit_trip_changes(spark, awkward, output)
+@pytest.mark.parametrize("job", [audit_trip_changes, stream_trip_audit])
+def test_no_change_is_audited_twice(spark, awkward, output, job):
+    history = job(spark, awkward, output).drop("change_seq")
     assert_same_rows(Station.open(spark, output)["trips_audit"], history)
     assert audit_trip_changes(spark, output).isEmpty()
+    assert stream_trip_audit(spark, output).isEmpty()
 
 
 def test_archiving_loses_no_row_and_makes_no_orphan(spark, awkward, output):

@@ -1,15 +1,17 @@
 """Hand-computed figures and statements."""
 
+import re
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
+from coachyard.catalog import sql_for
 from coachyard.plans.metrics import trips as metrics
 from coachyard.plans.metrics.views import query_metric_views
 from coachyard.plans.reports import fares, revenue
-from tests.support import tuples, write_station
+from tests.support import assert_same_rows, run_sql, tuples, write_station
 
 ROUTE = {"start_terminal": "Ash", "end_terminal": "Birch"}
 RULE = "=" * 120
@@ -65,6 +67,24 @@ def test_an_end_date_means_its_midnight(spark, one_trip, end, rows):
     assert metrics.yield_report(spark, one_trip, start="1/3/2025", end=end).count() == rows
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        metrics.low_load_report,
+        metrics.yield_report,
+        revenue.company_revenue_totals,
+        revenue.company_monthly_revenue_all_lines,
+        fares.route_period_fares,
+    ],
+)
+def test_a_short_period(spark, awkward, job):
+    march = "BETWEEN '2025-03-01' AND '2025-03-30 02:30:00'"
+    sql = re.sub("BETWEEN TIMESTAMP '.*?' AND TIMESTAMP '.*?'", march, sql_for(job.__name__))
+    expected = run_sql(awkward, sql)
+    assert expected.num_rows > 0
+    assert_same_rows(job(spark, awkward, start="01/03/2025", end="30/03/2025 02:30:00"), expected)
+
+
 def test_a_month_first_date_is_refused(spark, one_trip):
     with pytest.raises(ValueError):
         metrics.yield_report(spark, one_trip, end="12/31/2025")

@@ -31,7 +31,8 @@ def test_a_stopped_job_publishes_nothing_and_its_rerun_refunds_once(spark, awkwa
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Release, "commit", stop)
         cancel_trips(spark, awkward, output)
-    assert Station.published_in(spark, output) is None
+    with pytest.raises(FileNotFoundError):
+        Station.open(spark, output)
 
     cancel_trips(spark, awkward, output)
     refunds = Station.open(spark, output).written("refunds")
