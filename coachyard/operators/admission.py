@@ -32,7 +32,7 @@ def stored_keys(station: Station, names: Iterable[str], wanted: DataFrame) -> Da
     columns = ", ".join(f"part_{n}" for n in parts)
     asked = wanted.selectExpr(
         "table_name",
-        *(f"try_cast(split_part(row_key, '|', {n}) AS bigint) AS part_{n}" for n in parts),
+        *(f"bigint(nullif(split_part(row_key, '|', {n}), '')) AS part_{n}" for n in parts),
     )
     stored = asked.limit(0)
     for name in sorted(set(names)):

@@ -14,7 +14,14 @@ from coachyard.schema.model import Table
 from coachyard.schema.tables import DECLARED_TABLES, MEMBERS, TICKETS, TRIPS
 from coachyard.sources.releases import Output, Release
 from coachyard.sources.scratch import materialize
-from coachyard.sources.staged import QUARANTINE, SOUND, classify, read_staged, typed_columns
+from coachyard.sources.staged import (
+    QUARANTINE,
+    SOUND,
+    classify,
+    on_all_cores,
+    read_staged,
+    typed_columns,
+)
 from coachyard.sources.station import Station
 
 
@@ -55,7 +62,8 @@ def load_station_tables(
             release.append(table.name, rows.to(station[table.name].schema))
 
     def write(release: Release) -> None:
-        rows = classify(station["staged_rows"].distinct(), run_time)
+        feed = station["staged_rows"]
+        rows = classify(on_all_cores(feed.distinct(), scan=feed), run_time)
         rows = materialize(rows.select(*QUARANTINE, "texts", "row_key", "parents"))
         judged = admit(station, rows, DECLARED_TABLES).selectExpr(
             "row_id",

@@ -12,7 +12,7 @@ from coachyard.plans.quality.values import STAGED_ORIGIN, stored_origin
 from coachyard.schema.model import Field, Table
 from coachyard.schema.tables import DECLARED_TABLES, TABLES
 from coachyard.sources.scratch import materialize
-from coachyard.sources.staged import classify, staged_fields
+from coachyard.sources.staged import on_all_cores, staged_fields, staged_keys
 from coachyard.sources.station import Station
 
 FOREIGN_KEYS = [(table, field) for table in DECLARED_TABLES for field in table.foreign_keys]
@@ -22,8 +22,7 @@ def check_primary_keys(spark: SparkSession, source: str) -> DataFrame:
     """Primary keys that a staged row shares with a stored row or with another staged row."""
     station = Station.open(spark, source)
     claims = materialize(
-        classify(station["staged_rows"], RUN_TIME)
-        .filter("row_key IS NOT NULL")
+        staged_keys(on_all_cores(station["staged_rows"]), RUN_TIME)
         .groupBy(*KEY)
         .agg(
             F.count_distinct("row_id").alias("staged_count"), F.min("row_id").alias("first_row_id")
@@ -46,26 +45,27 @@ def check_primary_keys(spark: SparkSession, source: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     """Stored and staged rows that point to a key which no stored or staged row has."""
     station = Station.open(spark, source)
+    rows = on_all_cores(station["staged_rows"])
     ids = materialize(
-        staged_fields(station["staged_rows"], RUN_TIME, lambda field: field.key or field.parent)
+        staged_fields(rows, RUN_TIME, lambda field: field.key or field.parent)
         .filter("text IS NOT NULL AND problem IS NULL")
         .withColumn("id", F.expr("try_cast(text AS bigint)"))
         .select("row_id", "table_name", "column_name", "is_key", "parent_table", "id")
     )
-    staged_keys = ids.filter("is_key").selectExpr("id", "table_name AS parent_table")
+    new_keys = ids.filter("is_key").selectExpr("id", "table_name AS parent_table")
     stored = (
-        _stored_orphans(station, table, field, staged_keys)
+        _stored_orphans(station, table, field, new_keys)
         for table, field in FOREIGN_KEYS
         if table.name in station
     )
-    staged = _staged_orphans(station, ids.filter("parent_table IS NOT NULL"), staged_keys)
+    staged = _staged_orphans(station, ids.filter("parent_table IS NOT NULL"), new_keys)
     return reduce(DataFrame.union, stored, staged)
 
 
-def _staged_orphans(station: Station, pointers: DataFrame, staged_keys: DataFrame) -> DataFrame:
+def _staged_orphans(station: Station, pointers: DataFrame, new_keys: DataFrame) -> DataFrame:
     wanted = pointers.selectExpr("string(id) AS row_key", "parent_table AS table_name")
     stored = stored_keys(station, (field.parent for _, field in FOREIGN_KEYS), wanted)
-    known = staged_keys.union(stored.selectExpr("bigint(row_key)", "table_name")).distinct()
+    known = new_keys.union(stored.selectExpr("bigint(row_key)", "table_name")).distinct()
     return (
         pointers.join(known, ["id", "parent_table"], "left_anti")
         .selectExpr("table_name", "column_name", *STAGED_ORIGIN, "id AS missing_id")
@@ -74,9 +74,9 @@ def _staged_orphans(station: Station, pointers: DataFrame, staged_keys: DataFram
 
 
 def _stored_orphans(
-    station: Station, table: Table, field: Field, staged_keys: DataFrame
+    station: Station, table: Table, field: Field, new_keys: DataFrame
 ) -> DataFrame:
-    parents = staged_keys.filter(f"parent_table = '{field.parent}'").select("id")
+    parents = new_keys.filter(f"parent_table = '{field.parent}'").select("id")
     if field.parent in station:
         parents = parents.union(station[field.parent].select(*TABLES[field.parent].key))
     return orphans(station[table.name], field, parents).selectExpr(

@@ -1,7 +1,7 @@
 """Checks that judge each row by itself.
 
-Staged rows are checked where they lie. Only the findings are shuffled, to drop those of repeated
-deliveries. A null or a misfit passes every check but its own.
+Repeated deliveries are dropped from the few findings, not from the many staged rows.
+A null or a misfit passes every check but its own.
 """
 
 from functools import reduce
@@ -14,7 +14,7 @@ from coachyard.functions.money import TOTAL_TYPE
 from coachyard.functions.times import seconds_between
 from coachyard.schema.model import Table
 from coachyard.schema.tables import DECLARED_TABLES, DRIVER_LISTS, LEAVE_CREDITS, TICKET_EXTENSIONS
-from coachyard.sources.staged import read_staged, staged_fields
+from coachyard.sources.staged import on_all_cores, read_staged, staged_fields
 from coachyard.sources.station import Station
 
 STAGED_ORIGIN = ["'staged' AS origin", "string(row_id) AS row_key"]
@@ -26,7 +26,7 @@ def stored_origin(table: Table) -> list[str]:
 
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:
     """Required values that staged rows omit, give as null or leave empty."""
-    staged = Station.open(spark, source)["staged_rows"]
+    staged = on_all_cores(Station.open(spark, source)["staged_rows"])
     cause = "CASE WHEN NOT given THEN 'OMITTED' WHEN raw = '' THEN 'EMPTY' ELSE 'EXPLICIT_NULL' END"
     return (
         staged_fields(staged, RUN_TIME, lambda field: field.required)
@@ -39,7 +39,7 @@ def check_not_null(spark: SparkSession, source: str) -> DataFrame:
 def check_value_ranges(spark: SparkSession, source: str) -> DataFrame:
     """Staged values that are malformed, too long or too large for their column."""
     return (
-        staged_fields(Station.open(spark, source)["staged_rows"], RUN_TIME)
+        staged_fields(on_all_cores(Station.open(spark, source)["staged_rows"]), RUN_TIME)
         .filter("problem IS NOT NULL")
         .selectExpr("row_id", "table_name", "column_name", "problem", "length(text) AS text_length")
         .distinct()

@@ -30,6 +30,16 @@ _PARSED_PAYLOAD = f"""
     ) END"""
 
 
+def on_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Spread rows over the cores if their file ``scan`` has too few splits to keep them busy.
+
+    Payloads compress well and are costly to parse, so a small file can be a lot of work.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores) if splits * 2 < cores else rows
+
+
 def staged_fields(
     staged: DataFrame, run_time: Moment, wanted: Callable[[Field], object] = lambda field: True
 ) -> DataFrame:
@@ -73,26 +83,9 @@ def classify(
     ``outcome`` is the first of UNREADABLE, MISFIT, NULL_VALUE and CHECK_FAILED that applies, else
     SOUND. ``texts`` holds the usable text of each column, and ``row_key`` and ``parents`` the keys
     as described by ``Table.keys_as_text``.
-
-    Columns are handled by position, so tables with the same type in a place share one expression.
     """
     places = range(max(len(table.fields) for table in tables))
-    now = to_datetime(run_time)
-
-    def text_at(place: int) -> str:
-        fields = [t.fields[place] if place < len(t.fields) else None for t in DECLARED_TABLES]
-        names = ", ".join(f"'{field.name}'" if field else "NULL" for field in fields)
-        defaults = ", ".join(field.default_literal(now) if field else "NULL" for field in fields)
-        return _text(f"get(array({names}), table_no)", f"get(array({defaults}), table_no)")
-
-    def is_misfit_at(place: int) -> str:
-        text = f"text_{place}"
-        problems = {t: t.fields[place].type.problem(text) for t in tables if place < len(t.fields)}
-        return f"{text} IS NOT NULL AND {_by_table(problems)} IS NOT NULL"
-
-    rows = _computed_once(_parsed(staged, tables), {f"text_{n}": text_at(n) for n in places})
-    rows = _computed_once(rows, {f"misfit_{n}": is_misfit_at(n) for n in places})
-    usable = [f"if(misfit_{n}, NULL, text_{n})" for n in places]
+    rows, usable = _with_texts(staged, run_time, tables, places)
     values = {table: _typed_values(table, usable) for table in tables}
     keys = {table: table.keys_as_text(values[table]) for table in tables}
     lacking = {
@@ -115,6 +108,15 @@ def classify(
     return _computed_once(rows, judgement).selectExpr(*staged.columns, "parsed", *judgement)
 
 
+def staged_keys(staged: DataFrame, run_time: Moment) -> DataFrame:
+    """The ``row_key`` of each readable row whose key is usable, whatever its other faults."""
+    places = range(max(t.columns.index(name) for t in DECLARED_TABLES for name in t.key) + 1)
+    rows, usable = _with_texts(staged, run_time, DECLARED_TABLES, places)
+    keys = {t: t.keys_as_text(_typed_values(t, usable)).own for t in DECLARED_TABLES}
+    keyed = rows.selectExpr("row_id", "table_name", f"{_by_table(keys)} AS row_key")
+    return keyed.filter("row_key IS NOT NULL")
+
+
 def typed_columns(table: Table) -> list[str]:
     """SQL for the declared columns of a classified row of the table. Misfits come out as null."""
     values = _typed_values(table, [f"texts[{n}]" for n in range(len(table.fields))])
@@ -156,6 +158,31 @@ def loaded_or_staged(station: Station, table: Table, run_time: Moment) -> DataFr
     return first_sound_rows(station["staged_rows"], table, run_time)
 
 
+def _with_texts(
+    staged: DataFrame, run_time: Moment, tables: Sequence[Table], places: range
+) -> tuple[DataFrame, list[str]]:
+    """Add ``text_<n>`` and ``misfit_<n>`` per column position, and give SQL for the usable texts.
+
+    Going by position lets tables with the same type in a place share one expression.
+    """
+    now = to_datetime(run_time)
+
+    def text_at(place: int) -> str:
+        fields = [t.fields[place] if place < len(t.fields) else None for t in DECLARED_TABLES]
+        names = ", ".join(f"'{field.name}'" if field else "NULL" for field in fields)
+        defaults = ", ".join(field.default_literal(now) if field else "NULL" for field in fields)
+        return _text(f"get(array({names}), table_no)", f"get(array({defaults}), table_no)")
+
+    def is_misfit_at(place: int) -> str:
+        text = f"text_{place}"
+        problems = {t: t.fields[place].type.problem(text) for t in tables if place < len(t.fields)}
+        return f"{text} IS NOT NULL AND {_by_table(problems)} IS NOT NULL"
+
+    rows = _computed_once(_parsed(staged, tables), {f"text_{n}": text_at(n) for n in places})
+    rows = _computed_once(rows, {f"misfit_{n}": is_misfit_at(n) for n in places})
+    return rows, [f"if(misfit_{n}, NULL, text_{n})" for n in places]
+
+
 def _parsed(staged: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Add the payload as a map, and the number of the table; each is null if there is none."""
     numbers = ", ".join(f"'{table.name}', {DECLARED_TABLES.index(table)}" for table in tables)

@@ -31,8 +31,9 @@ def stream_trip_load(
     on_sale = materialize(station["tickets"].drop("seat_no").join(scheduled, "trip_id"))
 
     def write(lines: DataFrame, release: Release) -> None:
-        sales = lines.join(on_sale, "ticket_id").selectExpr(
-            *scheduled.columns, "bigint(1) AS passenger_count", "price AS revenue"
+        tickets = lines.groupBy("ticket_id").agg(F.count("*").alias("passenger_count"))
+        sales = on_sale.join(tickets, "ticket_id").selectExpr(
+            *scheduled.columns, "passenger_count", "price * passenger_count AS revenue"
         )
         if remembers(release.station, "trip_load"):
             so_far = current_rows(release.station, "trip_load", ["trip_id"], among=sales)

@@ -25,7 +25,8 @@ def test_filters_and_projections_reach_the_scans(spark, capsys):
 
 
 @pytest.mark.parametrize("name", ["check_not_null", "check_value_ranges", "check_driver_shifts"])
-def test_a_payload_is_parsed_once_and_only_findings_are_shuffled(spark, capsys, name):
+def test_a_feed_of_many_splits_is_parsed_once_and_not_shuffled(spark, capsys, configure, name):
+    configure("spark.sql.files.openCostInBytes", "1")
     plan = plan_of(jobs()[name](spark, sample_folder("sf0.001")), capsys)
     assert plan.count("from_json") == 1
     assert plan.count("Exchange") == 1
