@@ -1,7 +1,8 @@
 """Graph algorithms as repeated joins.
 
 Each needs a number of passes that grows with the logarithm of the longest path, not with the path
-itself. Every pass is written to shared storage, so a lost executor costs one pass at most.
+itself. Every pass is written to shared storage, so a lost executor costs one pass at most, and is
+removed once the next one is complete.
 """
 
 from collections.abc import Iterator
@@ -13,13 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coachyard.functions.money import TOTAL_TYPE
-from coachyard.sources.scratch import materialize
+from coachyard.sources.scratch import materialize, materialized, supersede
 
 ROOTED = "ROOTED"
 BROKEN = "BROKEN"
 CIRCULAR = "CIRCULAR"
 
 
+@materialized
 def connected_components(edges: DataFrame, edges_at_once: int = 1_000_000) -> DataFrame:
     """Label the ends of undirected edges ``(a, b)``: one ``(node, component)`` row per node.
 
@@ -37,10 +39,11 @@ def connected_components(edges: DataFrame, edges_at_once: int = 1_000_000) -> Da
             .agg(F.expr(f"min_by(winner, xxhash64({draw}, winner)) AS component"))
         )
         merges.append(merged)
+        renamed = edges
         for end, other in (("a", "b"), ("b", "a")):
-            renamed = edges.join(merged, F.col(end) == F.col("node"))
-            edges = renamed.selectExpr(f"component AS {end}", other)
-        edges = materialize(_simple_edges(edges))
+            renamed = renamed.join(merged, F.col(end) == F.col("node"))
+            renamed = renamed.selectExpr(f"component AS {end}", other)
+        edges = supersede(edges, _simple_edges(renamed))
 
     labels = merges.pop() if merges else edges.selectExpr("a AS node", "b AS component")
     for merged in reversed(merges):
@@ -128,7 +131,7 @@ def _settled(links: DataFrame, is_root: str, count_descendants: bool) -> DataFra
     still_open, open_before = chains.filter("state IS NULL").count(), None
     # While any chain has an end, each pass settles at least one node. What is left is circular.
     while still_open not in (0, open_before):
-        chains = materialize(_doubled(chains, count_descendants))
+        chains = supersede(chains, _doubled(chains, count_descendants))
         still_open, open_before = chains.filter("state IS NULL").count(), still_open
     return chains
 

@@ -56,4 +56,6 @@ class TemporaryFolder(Folder):
         self._system.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
+        # Hadoop only takes note of a folder that exists.
+        self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)

@@ -1,15 +1,20 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
+from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coachyard.sources.files import TemporaryFolder
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_local_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,11 +24,20 @@ def shared_folder(spark: SparkSession) -> str:
     if root is None:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="coachyard-"))
-        root = context.getCheckpointDir()
+        root = _local_folder(spark)
     return f"{root.rstrip('/')}/coachyard"
 
 
+def _local_folder(spark: SparkSession) -> str:
+    """A stand-in for the shared folder on a single machine. It goes when the application ends."""
+    application = spark.sparkContext.applicationId
+    if application not in _local_folders:
+        folder = TemporaryFolder(spark, Path(tempfile.gettempdir()).as_uri())
+        folder.remove_at_exit()
+        _local_folders[application] = folder.uri
+    return _local_folders[application]
+
+
 def materialize(
     rows: DataFrame, *, partition_by: str | None = None, session: SparkSession | None = None
 ) -> DataFrame:
@@ -35,13 +49,40 @@ def materialize(
     """
     spark = session or rows.sparkSession
     folder = TemporaryFolder(spark, f"{shared_folder(spark)}/scratch")
-    rows.write.parquet(folder.uri, partitionBy=partition_by)
     scope = _scope.get()
     if scope is None:
         folder.remove_at_exit()
     else:
         scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.uri)
+    rows.write.parquet(folder.uri, mode="append", partitionBy=partition_by)
+    table = spark.read.schema(rows.schema).parquet(folder.uri)
+    _folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        _folders.pop(table).remove()
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next version of a table, and discard the one that it was computed from."""
+    successor = materialize(rows)
+    discard(table)
+    return successor
+
+
+def materialized[**P](build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function materialize its result and remove the tables that it made on the way."""
+
+    @wraps(build)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        caller = copy_context()
+        with scratch_scope():
+            return caller.run(materialize, build(*args, **kwargs))
+
+    return run
 
 
 @contextmanager
