@@ -24,13 +24,14 @@ from coachyard.llm.batches import as_lists, offsets_of, text_chunks
 from coachyard.llm.tables import spread, text_or_empty
 from coachyard.sources.scratch import materialize, materialized
 
-FREQUENT_WORDS = 400_000
+FREQUENT_WORDS = 300_000
+SOFTMAX_WIDTH = 24
 MAX_FREQUENT_WORD_BYTES = 48
 MIN_TABLE_BITS, MAX_TABLE_BITS = 15, 18
 TOKENS_PER_ROW = 512
 TOKENS_PER_TASK = 100_000_000
 BLOCK_ROWS = 512
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 12 << 20
 
 
 @dataclass(frozen=True)
@@ -49,13 +50,15 @@ def fit_language_model(
     text_column: str = "text",
     lots: int = 2,
     frequent_words: int = FREQUENT_WORDS,
+    width: int = SOFTMAX_WIDTH,
     max_table_bits: int = MAX_TABLE_BITS,
 ) -> LanguageModel:
     """Learn from all whole texts: their words, with A-Z lower-cased, and one end each.
 
-    Null counts as empty, and repeated rows count again. The table of weights grows with the corpus,
-    up to ``2**max_table_bits`` rows of 128 bytes. Counts never depend on the partitioning; the
-    weights do, slightly. An empty table gives a model under which every text scores 0.
+    There are ``width`` classes of as many slots; a wider model is sharper and slower. The table of
+    weights grows with the corpus, up to ``2**max_table_bits`` rows. Counts never depend on the
+    partitioning; the weights do, slightly. Null counts as empty, and repeated rows count again. An
+    empty table gives a model under which every text scores 0.
     """
     texts = spread(docs.select(text_or_empty(text_column).alias("text")))
     counted = texts.mapInArrow(_count_words, "word string, count bigint")
@@ -72,10 +75,10 @@ def fit_language_model(
             cutoff = max(cutoff, highest)
     is_frequent = (F.col("count") > cutoff) & (F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES)
     frequent = vocabulary.filter(is_frequent | (F.col("word") == maxent.END_WORD))
-    lexicon = maxent.build_lexicon(frequent.toArrow(), tokens + types + 1)
+    lexicon = maxent.build_lexicon(frequent.toArrow(), tokens + types + 1, width)
 
     bits = min(max((tokens // TOKENS_PER_ROW).bit_length() - 1, MIN_TABLE_BITS), max_table_bits)
-    weights, seen = np.zeros((2**bits, maxent.WIDTH), np.float32), np.zeros(2**bits, np.int64)
+    weights, seen = np.zeros((2**bits, width), np.float32), np.zeros(2**bits, np.int64)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(tokens / lots / TOKENS_PER_TASK))
     for lot in range(lots):
@@ -110,7 +113,7 @@ def score_texts(
                     "n_tokens": tokens.counts,
                     "known": np.add.reduceat(lexicon.counts[tokens.ids] > 0, starts),
                     "log_counts": np.add.reduceat(log_counts[tokens.ids], starts),
-                    "gain": np.add.reduceat(softmax.log_gains(tokens), starts) / math.log(10),
+                    "gain": np.add.reduceat(softmax.log_gains(tokens.ids), starts) / math.log(10),
                     "rare_words": as_lists(tokens.rare_words, rare_counts),
                 }
             )
@@ -138,7 +141,7 @@ def score_texts(
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, 2 * CHUNK_BYTES):
+    for chunk in text_chunks(batches, CHUNK_BYTES):
         words, _ = maxent.split_words(chunk["text"])
         ends = pa.repeat(pa.scalar(maxent.END_WORD, words.type), len(chunk))
         counted = pc.value_counts(pa.chunked_array([words, ends]))
@@ -156,7 +159,7 @@ def _train_on(
         words, own_weights, own_seen = maxent.Lexicon(*fields), start.copy(), seen_before.copy()
         softmax = maxent.Softmax(words, own_weights)
         for chunk in text_chunks(batches, CHUNK_BYTES):
-            softmax.learn(maxent.tokenize(chunk["text"], words), own_seen)
+            softmax.learn(maxent.tokenize(chunk["text"], words).ids, own_seen)
         for first in range(0, len(start), BLOCK_ROWS):
             block = slice(first, first + BLOCK_ROWS)
             uses = own_seen[block] - seen_before[block]
@@ -182,12 +185,13 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pack_update(first: int, uses: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
-    halves = change.astype(np.float16)
-    return pa.record_batch({"first": [first], "uses": [uses.tobytes()], "change": [halves.tobytes()]})
+    halves = change.astype(np.float16).tobytes()
+    return pa.record_batch({"first": [first], "uses": [uses.tobytes()], "change": [halves]})
 
 
 def _unpack_updates(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for first, uses, change in zip(*batch.columns):
-            halves = np.frombuffer(change.as_py(), np.float16).reshape(-1, maxent.WIDTH)
-            yield first.as_py(), np.frombuffer(uses.as_py(), np.int64), halves
+            counts = np.frombuffer(uses.as_py(), np.int64)
+            halves = np.frombuffer(change.as_py(), np.float16)
+            yield first.as_py(), counts, halves.reshape(len(counts), -1)

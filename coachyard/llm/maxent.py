@@ -6,39 +6,38 @@ Both factors are log-linear, with the add-one unigram model as their base measur
 weights give exactly that model. Each n-gram or skip feature of the history is hashed to one row of
 weights over the classes and, together with the class, to one row over the class's slots. Frequent
 words have a slot of their own. The others share slots, and so weights, by their ending. A token
-thus costs two softmaxes of ``WIDTH`` terms however large the vocabulary, and is still exactly
+thus costs two narrow softmaxes however large the vocabulary, and is still exactly
 normalised. See Goodman, "Classes for fast maximum entropy training" (2001), and Mikolov et al.,
 "Strategies for training large scale neural network language models" (2011).
 """
 
+import math
 import zlib
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from coachyard.llm.batches import mix, offsets_of, table_slots
+from coachyard.llm.batches import mix, table_slots
 
-# There are WIDTH classes of WIDTH slots. A cell is a slot of a class.
-WIDTH = 32
-CELLS = WIDTH * WIDTH
-OWN_CELLS = CELLS // 2
 # No word holds white space, so this spelling is free to stand for the end of a text.
 END_WORD = "\n"
 END, RARE, FIRST_WORD = 0, 1, 2
-# How far back the words of each n-gram feature lie, and the cell of each skip feature.
-NGRAMS = ((1,), (1, 2))
+# The features: the last word, the last two, and the cells of the words two and three back.
+NGRAM_HISTORIES = (1, 2)
 SKIPS = (2, 3)
 BATCH_TOKENS = 2048
-LEARNING_RATE = 0.5
+LEARNING_RATE, WARM_UP = 0.5, 10
 MAX_LOGIT = 30.0
 
 
 class Lexicon(NamedTuple):
     """The frequent words, and by token id the training count and the cell.
 
-    Ids 0 and 1 are the end of a text and any other word. ``masses`` holds each cell's add-one count.
+    Ids 0 and 1 are the end of a text and any other word. A cell is one slot of one class, and
+    ``masses`` holds the add-one counts by class and slot.
     """
 
     words: pa.Array
@@ -55,8 +54,11 @@ class Tokens(NamedTuple):
     rare_words: pa.Array
 
 
-def build_lexicon(frequent: pa.Table, total_mass: int) -> Lexicon:
-    """From ``(word, count)`` rows, and the sum of the add-one counts of all words and of unknown."""
+def build_lexicon(frequent: pa.Table, total_mass: int, width: int) -> Lexicon:
+    """Lay ``(word, count)`` rows out in ``width`` classes of as many slots.
+
+    ``total_mass`` is the sum of the add-one counts of all words, the unknown one included.
+    """
     is_end = pc.equal(frequent["word"], END_WORD)
     ends = sum(frequent.filter(is_end)["count"].to_pylist())
     ranked = frequent.filter(pc.invert(is_end))
@@ -64,13 +66,13 @@ def build_lexicon(frequent: pa.Table, total_mass: int) -> Lexicon:
     words = ranked["word"].combine_chunks()
     counts = np.concatenate([[ends, 0], ranked["count"].to_numpy()]).astype(np.int64)
 
-    cells = np.arange(len(counts))
-    endings = pc.utf8_slice_codeunits(words[OWN_CELLS - FIRST_WORD :], -2).cast(pa.binary())
-    shared = np.array([zlib.crc32(ending) for ending in endings.to_pylist()], np.int64)
-    cells[OWN_CELLS:] = OWN_CELLS + shared % (CELLS - OWN_CELLS)
+    own = max(width**2 // 4, FIRST_WORD)
+    endings = pc.utf8_slice_codeunits(words[own - FIRST_WORD :], -2).cast(pa.binary())
+    shared = [own + zlib.crc32(ending) % (width**2 - own) for ending in endings.to_pylist()]
+    cells = np.array([*range(min(own, len(counts))), *shared], np.int32)
     masses = counts + 1.0
     masses[RARE] = max(total_mass - masses.sum() + 1, 1)
-    return Lexicon(words, counts, cells, np.bincount(cells, masses, CELLS))
+    return Lexicon(words, counts, cells, np.bincount(cells, masses, width**2).reshape(width, -1))
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -97,71 +99,66 @@ class Softmax:
     def __init__(self, lexicon: Lexicon, weights: np.ndarray) -> None:
         self.cells, self.weights = lexicon.cells, weights
         self.bits = len(weights).bit_length() - 1
-        masses = lexicon.masses.reshape(WIDTH, WIDTH)
-        class_masses = masses.sum(axis=1)
-        self.class_base = (class_masses / masses.sum()).astype(np.float32)
-        self.slot_base = (masses / np.maximum(class_masses, 1)[:, None]).astype(np.float32)
+        class_masses = lexicon.masses.sum(axis=1)
+        self.class_base = (class_masses / class_masses.sum()).astype(np.float32)
+        self.slot_base = (lexicon.masses / np.maximum(class_masses, 1)[:, None]).astype(np.float32)
 
-    def log_gains(self, tokens: Tokens) -> np.ndarray:
+    def log_gains(self, ids: np.ndarray) -> np.ndarray:
         """For each token, the natural log of its probability over its unigram probability."""
-        features, cells = self._features(tokens), self.cells[tokens.ids]
-        gains = np.zeros(len(cells))
-        for first in range(0, len(cells), BATCH_TOKENS):
-            batch = slice(first, first + BATCH_TOKENS)
-            for rows, base, outcomes in self._factors(features[:, batch], cells[batch]):
-                logits = self._logits(rows)
-                gains[batch] += logits[np.arange(len(outcomes)), outcomes]
-                gains[batch] -= np.log(np.einsum("...j,...j", np.exp(logits, out=logits), base))
+        gains = np.zeros(len(ids))
+        for first in range(0, len(ids), BATCH_TOKENS):
+            batch = gains[first : first + BATCH_TOKENS]
+            examples = np.arange(len(batch))
+            for rows, base, outcomes in self._factors(ids, first + examples):
+                logits = _logits(self.weights.take(rows, axis=0))
+                batch += logits[examples, outcomes]
+                batch -= np.log(np.einsum("...j,...j", np.exp(logits, out=logits), base))
         return gains
 
-    def learn(self, tokens: Tokens, seen: np.ndarray) -> None:
-        """One pass of stochastic gradient descent. ``seen`` counts the updates of each row."""
-        order = np.random.default_rng(len(tokens.ids)).permutation(len(tokens.ids))
-        features, cells = self._features(tokens).take(order, axis=1), self.cells[tokens.ids[order]]
-        # Viewing two weights as one complex number halves the scattered additions.
-        pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
-        for first in range(0, len(cells), BATCH_TOKENS):
-            batch = slice(first, first + BATCH_TOKENS)
-            for rows, base, outcomes in self._factors(features[:, batch], cells[batch]):
-                ascent = np.exp(self._logits(rows)) * base
-                ascent /= -np.einsum("ij->i", ascent)[:, None]
+    def learn(self, ids: np.ndarray, seen: np.ndarray) -> None:
+        """One pass of stochastic gradient ascent. ``seen`` counts the updates of each row.
+
+        A batch takes tokens from all over the texts. Where several of them share a row, one update
+        overwrites the others, as in lock-free SGD. So the most frequent features learn from a part
+        of their examples, and can't overshoot.
+        """
+        whole_row = np.dtype((np.void, self.weights.strides[0]))
+        stride = math.ceil(len(ids) / BATCH_TOKENS)
+        for first in range(stride):
+            for rows, base, outcomes in self._factors(ids, np.arange(first, len(ids), stride)):
+                weights = self.weights.take(rows, axis=0)
+                ascent = np.exp(_logits(weights)) * base
+                ascent *= -1 / np.einsum("ij->i", ascent)[:, None]
                 ascent[np.arange(len(outcomes)), outcomes] += 1
 
-                before = seen[rows]
-                np.add.at(seen, rows.ravel(), 1)
-                after = seen[rows]
-                # Steps shrink as a row matures, and so that its repeats in a batch can't overshoot.
-                steps = (LEARNING_RATE / (np.sqrt(after) + after - before)).astype(np.float32)
-                for row, step in zip(rows, steps):
-                    places = (row[:, None] * len(columns) + columns).ravel()
-                    np.add.at(pairs, places, (ascent * step[:, None]).view(np.complex64).ravel())
-
-    def _features(self, tokens: Tokens) -> np.ndarray:
-        """One row of hash keys per feature. Before its start, a text is padded with ends."""
-        ids, counts = tokens.ids, tokens.counts
-        place = np.arange(len(ids)) - np.repeat(offsets_of(counts)[:-1], counts)
-        reach = max(*SKIPS, *map(max, NGRAMS))
-        back = {n: np.where(place >= n, np.roll(ids, n), END) for n in range(1, reach + 1)}
-        parts = [[back[n] for n in ngram] for ngram in NGRAMS]
-        parts += [[self.cells[back[n]]] for n in SKIPS]
-        features = np.empty((len(parts), len(ids)), np.uint64)
-        for kind, values in enumerate(parts):
-            keys = mix(np.ones(1, np.uint64), kind)
-            for value in values:
-                keys = mix(keys, value)
-            features[kind] = keys
-        return features
-
-    def _factors(self, features: np.ndarray, cells: np.ndarray) -> list[tuple]:
-        """For the class and then the slot: the rows of weights, base measure and true outcomes."""
-        classes, slots = np.divmod(cells, WIDTH)
+                updates = seen.take(rows) + 1
+                seen.put(rows, updates)
+                steps = LEARNING_RATE / np.sqrt(updates + WARM_UP, dtype=np.float32)
+                weights += steps[:, :, None] * ascent
+                self.weights.view(whole_row).put(rows, weights.view(whole_row))
+
+    def _factors(self, ids: np.ndarray, places: np.ndarray) -> list[tuple]:
+        """For the class and then the slot of some tokens: weight rows, base measure and outcomes."""
+        # Every text closes with an end, which also pads the history of the next one.
+        back = {1: ids.take(places - 1)}
+        for n in range(2, max(*SKIPS, *NGRAM_HISTORIES) + 1):
+            back[n] = np.where(back[n - 1] == END, END, ids.take(places - n, mode="wrap"))
+        features = np.empty((len(NGRAM_HISTORIES) + len(SKIPS), len(places)), np.uint64)
+        for kind, length in enumerate(NGRAM_HISTORIES):
+            earlier = (back[n] << 32 for n in range(2, length + 1))
+            features[kind] = reduce(mix, earlier, back[1].astype(np.uint64))
+        for kind, n in enumerate(SKIPS, len(NGRAM_HISTORIES)):
+            features[kind] = self.cells.take(back[n])
+        features = mix(features, np.arange(1, len(features) + 1)[:, None] << 40)
+
+        classes, slots = np.divmod(self.cells.take(ids.take(places)), len(self.class_base))
+        slot_rows = table_slots(features + (classes + 1).astype(np.uint64), self.bits)
         return [
             (table_slots(features, self.bits), self.class_base, classes),
-            (table_slots(mix(features, classes), self.bits), self.slot_base[classes], slots),
+            (slot_rows, self.slot_base.take(classes, axis=0), slots),
         ]
 
-    def _logits(self, rows: np.ndarray) -> np.ndarray:
-        logits = self.weights.take(rows[0], axis=0)
-        for row in rows[1:]:
-            logits += self.weights.take(row, axis=0)
-        return np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits)
+
+def _logits(weights: np.ndarray) -> np.ndarray:
+    logits = weights.sum(axis=0)
+    return np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits)
