@@ -13,6 +13,7 @@ lies within one of three encodings, and the tokens outside the window provably s
 import base64
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from heapq import heapify, heappop, heappush
 from struct import pack
 
@@ -31,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LEAF_BYTES = 8
 LEAF_TOKENS = 1024
 CHUNK_BYTES = 4 << 20
-MEMO_BYTES = 48 << 20
+MEMO_BYTES = 72 << 20
 
 Tokens = tuple[int, ...]
 
@@ -58,7 +59,7 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            pieces_of = regex.compile(self.pattern).findall
+            pieces_of = partial(regex.compile(self.pattern).findall, concurrent=False)
             encoded = Memo(TreeEncoder(self.ranks.value).packed_piece).__getitem__
             named = (pa.record_batch({"text": texts}) for texts in batches)
             for chunk in text_chunks(named, CHUNK_BYTES):
