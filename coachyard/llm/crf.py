@@ -58,6 +58,12 @@ def tokenize(texts: Sequence[str]) -> Tokens:
     return Tokens(counts, starts - shift, ends - shift, slots)
 
 
+def word_triples(slots: np.ndarray) -> np.ndarray:
+    """One key per token for its word together with both neighbours."""
+    word, before, after = slots[[0, OWN_FEATURES, OWN_FEATURES + 1]].astype(np.int64)
+    return (before << 2 * TABLE_BITS) | (word << TABLE_BITS) | after
+
+
 def opens_text(counts: np.ndarray) -> np.ndarray:
     """For texts with these numbers of tokens, whether each token is the first of its text."""
     opens = np.zeros(counts.sum() + 1, bool)
@@ -95,7 +101,7 @@ def _iterate(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     (a1, a2), (b1, b2), (c1, c2) = ((x[0:paired:2], x[1:paired:2]) for x in (a, b, c))
     scale = 1 / (c2 * b1 + 1)
     values = np.empty(len(a))
-    values[1::2] = _iterate((a2 * a1 + b2 * c1) * scale, (a2 * b1 + b2) * scale, (c2 * a1 + c1) * scale)
+    values[1::2] = _iterate(*(x * scale for x in (a2 * a1 + b2 * c1, a2 * b1 + b2, c2 * a1 + c1)))
     previous = values[1:-1:2]
     values[0], values[2::2] = b[0], (a[2::2] * previous + b[2::2]) / (c[2::2] * previous + 1)
     return values

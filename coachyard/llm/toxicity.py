@@ -9,6 +9,7 @@ Fitting uses a bounded sample. Scoring is one scan of all texts, without a shuff
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -92,21 +93,22 @@ def fit_texts(
         tags.append(np.zeros(len(tokens.starts), bool))
         for start, end in spans[index] if spans else ():
             tags[-1] |= (tokens.starts < end) & (tokens.ends > start)
+    used = np.arange(len(texts)) if spans else _independent(slots, labels)
 
     fields, evidence = [], np.zeros((len(texts), 3))
     for fold in range(FOLDS):
-        learnt = np.flatnonzero(np.arange(len(texts)) % FOLDS != fold)
+        unseen = used[fold::FOLDS]
+        learnt = np.setdiff1d(used, unseen)
         features = [slots[text] for text in learnt]
         wanted = [tags[text] for text in learnt] if spans else derive_tags(features, labels[learnt])
         fields.append(crf.train(features, wanted))
-        unseen = np.arange(fold, len(texts), FOLDS)
-        for some in np.array_split(unseen, len(unseen) // 100 + 1) if len(unseen) else ():
+        for some in map(list, batched(unseen, 100)):
             counts = np.array([len(tags[text]) for text in some])
             features = np.hstack([slots[text] for text in some])
             toxic, _ = crf.marginals(fields[-1], features, crf.opens_text(counts))
             evidence[some] = _evidence(toxic, counts)
 
-    calibration = fit_logistic(evidence, labels, np.ones(len(texts)))
+    calibration = fit_logistic(evidence[used], labels[used], np.ones(len(used)))
     share = np.clip(toxic_share, 1e-12, 1 - 1e-12)
     calibration[0] += np.log(share / (1 - share))
     return ToxicityModel(np.mean(fields, axis=0), calibration)
@@ -117,7 +119,7 @@ def derive_tags(slots: Sequence[np.ndarray], labels: np.ndarray) -> list[np.ndar
 
     Cues are the words and prefixes that are far more common in toxic texts. The cues of each toxic
     text then compete for its blame, by expectation-maximisation. That clears the harmless words
-    which only keep the company of toxic ones, as in many near copies of one toxic text.
+    which only happen to keep the company of toxic ones.
     """
     cues = [np.unique(features[: crf.OWN_FEATURES]) for features in slots]
     texts_with = np.zeros((2, 2**crf.TABLE_BITS), np.float32)
@@ -184,6 +186,22 @@ def drop_toxic(
     return docs.filter(_assessment(docs.sparkSession, model, text_column)["score"] < threshold)
 
 
+def _independent(slots: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """The texts in which a third of the word triples are new among the texts of their label.
+
+    Many variants of one toxic text are one piece of evidence, or all its rare words would be cues.
+    """
+    chosen = []
+    for label in np.unique(labels):
+        texts = np.flatnonzero(labels == label)
+        triples = [np.unique(crf.word_triples(slots[text])) for text in texts]
+        sizes = np.array([len(found) for found in triples])
+        _, first_seen = np.unique(np.concatenate(triples), return_index=True)
+        text_of = np.searchsorted(np.cumsum(sizes), first_seen, side="right")
+        chosen.extend(texts[3 * np.bincount(text_of, minlength=len(texts)) >= sizes])
+    return np.array(chosen, np.intp)
+
+
 def _assessment(spark: SparkSession, model: ToxicityModel, text_column: str) -> Column:
     shared = spark.sparkContext.broadcast(tuple(model))
 
