@@ -85,68 +85,80 @@ def _role(element: Element, tags_below: set[str], in_article: bool) -> int:
 
 def kept_nodes(nodes: Sequence[Node]) -> list[bool]:
     """Whether each node's own text belongs to the main content. Parents come before children."""
-    children: list[list[int]] = [[] for _ in nodes]
-    for index, node in enumerate(nodes[1:], 1):
-        children[node.parent].append(index)
-    importance, weight, headline = _composites(nodes, children)
-
-    # Descend through the page frame for as long as one branch holds most of the important text.
-    frame, removed, body = set(), set(), 0
-    while nodes[body].role != ARTICLE and children[body]:
-        main = max(children[body], key=lambda child: weight[child])
-        beside = [child for child in children[body] if child != main]
-        prose = sum(weight[child] for child in beside if nodes[child].role == TEXT)
-        if nodes[main].role not in (CONTAINER, ARTICLE) or weight[main] <= weight[body] / 2:
-            break
-        if nodes[main].role == CONTAINER and prose > weight[body] / 10:
-            break
-        removed.update(child for child in beside if weight[child] < FRAME_SHARE * weight[main])
-        frame.add(body)
-        body = main
-
-    noise_level = NOISE_THRESHOLD * nodes[_heaviest_text(body, children, weight)].content
-    kept, only_headline = [True], [False]
+    tree = _Branches(nodes)
+    *frame, body = tree.way_to_body()
+    frame = set(frame)
+    noise_level = NOISE_THRESHOLD * tree.content[tree.heaviest_text(body)]
+
+    alive, sidelined = [True], [False]
     for index, node in enumerate(nodes[1:], 1):
-        # Running text stays even where pages agree on it, as on the heading "Introduction".
-        in_flow = node.role in (TEXT, HEADLINE) and node.parent not in frame and node.parent != 0
-        matters = node.role != FURNITURE and (in_flow or importance[index] >= noise_level)
-        only_headline.append(only_headline[node.parent] or index in removed)
-        if only_headline[-1]:
-            matters = headline[index] > noise_level and not headline[body]
-        kept.append(kept[node.parent] and matters)
+        in_frame = node.parent in frame
+        outweighed = tree.weight[index] < FRAME_SHARE * tree.weight[tree.main[node.parent]]
+        sidelined.append(sidelined[node.parent] or (in_frame and outweighed))
+        if sidelined[index]:
+            # A light branch beside the body may still hold the headline that the body lacks.
+            matters = tree.headline[index] > noise_level and not tree.headline[body]
+        else:
+            # Running text stays even where pages agree on it, as on the heading "Introduction".
+            is_running_text = node.role in (TEXT, HEADLINE) and not in_frame
+            matters = is_running_text or tree.peak[index] >= noise_level
+        alive.append(alive[node.parent] and matters)
     return [
-        kept[index] and index not in frame and (node.role == HEADLINE or not only_headline[index])
+        alive[index] and index not in frame and (node.role == HEADLINE or not sidelined[index])
         for index, node in enumerate(nodes)
     ]
 
 
-def _composites(
-    nodes: Sequence[Node], children: list[list[int]]
-) -> tuple[list[float], list[float], list[float]]:
-    """Per branch: composite importance, important characters, and its best headline's importance."""
-    importance, weight, headline, chars = ([0.0] * len(nodes) for _ in range(4))
-    for index in reversed(range(len(nodes))):
-        node, below = nodes[index], children[index]
-        if node.role == FURNITURE:
-            continue
-        content = max(node.content, LEAST_IMPORTANCE)
-        own = content * max(node.chars - node.link_chars, 0)
-        weight[index] = own + sum(weight[child] for child in below)
-        chars[index] = node.chars + sum(chars[child] for child in below)
-        of_parts = own + sum(importance[child] * chars[child] for child in below)
-        share = ATTENUATION**node.styles if below else 1.0
-        if weight[index] > 0:
-            importance[index] = (1 - share) * node.presentation + share * of_parts / chars[index]
-        own_headline = content if node.role == HEADLINE else 0.0
-        headline[index] = max([own_headline, *(headline[child] for child in below)])
-    return importance, weight, headline
-
-
-def _heaviest_text(branch: int, children: list[list[int]], weight: list[float]) -> int:
-    """The node that is reached by always following the most important text."""
-    while children[branch]:
-        main = max(children[branch], key=lambda child: weight[child])
-        if weight[main] <= weight[branch] - sum(weight[child] for child in children[branch]):
-            break
-        branch = main
-    return branch
+class _Branches:
+    """The figures of the branch under each node, in which furniture counts for nothing.
+
+    ``peak`` is the highest composite importance within it: a branch is noise only if all of it is.
+    ``weight`` counts its characters by importance, ``main`` is its heaviest child, and ``headline``
+    is the importance of its best headline.
+    """
+
+    def __init__(self, nodes: Sequence[Node]) -> None:
+        self.nodes = nodes
+        self.content = [max(node.content, LEAST_IMPORTANCE) for node in nodes]
+        self.children: list[list[int]] = [[] for _ in nodes]
+        for index, node in enumerate(nodes[1:], 1):
+            self.children[node.parent].append(index)
+
+        self.peak, self.weight, self.headline = ([0.0] * len(nodes) for _ in range(3))
+        importance, chars = [0.0] * len(nodes), [0.0] * len(nodes)
+        for index in reversed(range(len(nodes))):
+            node, below = nodes[index], self.children[index]
+            own = self.content[index] * max(node.chars - node.link_chars, 0)
+            weight = own + sum(self.weight[child] for child in below)
+            if node.role == FURNITURE or weight == 0:
+                continue
+            chars[index] = node.chars + sum(chars[child] for child in below)
+            of_parts = (own + sum(importance[c] * chars[c] for c in below)) / chars[index]
+            share = ATTENUATION**node.styles if below else 1.0
+            importance[index] = (1 - share) * node.presentation + share * of_parts
+            own_headline = self.content[index] * (node.role == HEADLINE)
+            self.weight[index] = weight
+            self.peak[index] = max([importance[index], *(self.peak[child] for child in below)])
+            self.headline[index] = max([own_headline, *(self.headline[child] for child in below)])
+        self.main = [max(below, key=self.weight.__getitem__, default=None) for below in self.children]
+
+    def way_to_body(self) -> list[int]:
+        """Descend through the page frame while one container holds most of the important text."""
+        way = [0]
+        while self.nodes[here := way[-1]].role != ARTICLE and (main := self.main[here]) is not None:
+            prose = sum(self.weight[c] for c in self.children[here] if self.nodes[c].role == TEXT)
+            role, total = self.nodes[main].role, self.weight[here]
+            is_wrapper = role == ARTICLE or (role == CONTAINER and prose <= total / 10)
+            if not is_wrapper or self.weight[main] <= total / 2:
+                break
+            way.append(main)
+        return way
+
+    def heaviest_text(self, branch: int) -> int:
+        """The node that is reached by always following the most important text."""
+        while (main := self.main[branch]) is not None:
+            own = self.weight[branch] - sum(self.weight[child] for child in self.children[branch])
+            if self.weight[main] <= own:
+                break
+            branch = main
+        return branch
