@@ -99,10 +99,16 @@ def write_station(folder: Path, **tables: list[dict]) -> str:
     """Write an export with the given rows. The other tables and feeds are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in ARROW_SCHEMAS:
-        pq.write_table(to_arrow(name, tables.get(name, [])), folder / f"{name}.parquet")
+        rows = to_arrow(name, tables.get(name, []))
+        pq.write_table(rows, folder / f"{name}.parquet", row_group_size=2000)
     return str(folder)
 
 
+def records(names: str, *values: tuple) -> list[dict]:
+    """Rows for ``write_station``, with their column names separated by spaces."""
+    return [dict(zip(names.split(), row)) for row in values]
+
+
 def staged(row_id: int, table_name: str, omit: tuple[str, ...] = (), **values) -> dict:
     """A staged row whose required columns are valid unless given or omitted."""
     payload = {}
