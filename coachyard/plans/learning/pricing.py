@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from coachyard.functions.money import TOTAL_TYPE, ratio
 from coachyard.functions.statuses import ENDED, PLANNING, trip_is
+from coachyard.operators.joins import never_broadcast
 from coachyard.operators.models import LOGISTIC, Feature, Model
 from coachyard.operators.quantiles import price_percentiles
 from coachyard.operators.sales import ticket_uptake
@@ -14,11 +15,15 @@ from coachyard.sources.releases import Output, Release
 from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
 
-# ``markup`` is a price relative to the usual fare: 0.1 is ten percent above it.
+# ``markup`` is tanh(price / usual fare - 1): about 0.1 at ten percent above it, and never beyond 1.
 SALE_MODEL = Model(
     "sale", LOGISTIC, (*CALENDAR, Feature("markup", "markup")), {"route": ROUTE}, shrinkage=10
 )
 BUS_CLASS = ["company_id", "bus_type"]
+# An offer weighs a quarter as much at this markup as at the usual fare, and ever less beyond.
+TRUSTED_MARKUP = 0.5
+# A price response counts as found if its slope is this many standard errors below 0.
+STANDARD_ERRORS = 2
 
 
 def fit_fare_by_distance(spark: SparkSession, source: str) -> DataFrame:
@@ -74,11 +79,18 @@ def _centred(a: str, b: str) -> str:
 def recommend_fares(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """For each planned trip, the fare with the best expected revenue.
 
-    A trip's usual fare is the median of its route, times the premium that its company charges for
-    that type of bus. Ended trips teach how the chance of selling a seat answers to a markup over
-    that. Only markups within the middle 90% of those charged before are tried, so the model is not
-    trusted where it has seen nothing. Both revenues are for a bus with all its seats on offer, and
-    null without a bus.
+    A trip's usual fare is the median of its route, times the median premium that its company
+    charges for that type of bus. All tickets of ended trips teach how the chance of a sale answers
+    to a markup over that. Free and mistyped prices take part too, but the markup is bounded and far
+    ones weigh little. ``price_slope`` and its ``slope_error`` are in log-odds per markup.
+
+    ``basis`` says what the recommendation rests on:
+
+    * NO_PRICE_RESPONSE: dearer seats did not clearly sell worse, so the usual fare is kept;
+    * PRICE_RESPONSE: the best fare lies within the middle 90% of the markups charged before;
+    * EDGE_OF_EXPERIENCE: it lies beyond them, and the nearest one that was charged is proposed.
+
+    Both revenues are for a bus with all its seats on offer, and null without a bus.
     """
     station = Station.open(spark, source)
     buses = station["buses"].withColumn("bus_type", F.upper("bus_type"))
@@ -88,23 +100,20 @@ def recommend_fares(spark: SparkSession, source: str, output: str | None = None)
         offers = materialize(_offers(station).join(trips, "trip_id"))
         _learn_usual_fares(release, offers)
         examples = materialize(
-            _with_usual_fare(release.station, offers.filter(trip_is(ENDED)))
-            .filter("price BETWEEN usual_fare / 2 AND usual_fare * 2")
-            .selectExpr(
+            _with_usual_fare(release.station, offers.filter(trip_is(ENDED))).selectExpr(
+                "trip_id",
                 "trip_date_time",
                 *ROUTE,
-                "round(price / usual_fare - 1, 2) AS markup",
+                "round(zeroifnull(tanh(try_divide(price, usual_fare) - 1)), 2) AS markup",
                 "sold / ticket_count AS label",
-                "ticket_count AS weight",
+                "ticket_count",
+                f"ticket_count / pow(1 + pow(markup / {TRUSTED_MARKUP}, 4), 2) AS weight",
             )
         )
-        bounds = examples.selectExpr(
-            "least(int(percentile(markup, 0.05, weight) * 100), 0) AS lowest_percent",
-            "greatest(int(percentile(markup, 0.95, weight) * 100), 0) AS highest_percent",
-        )
+        SALE_MODEL.fit(release, examples)
         release.concurrently(
-            lambda: SALE_MODEL.fit(release, examples),
-            lambda: release.replace("markup_bounds", bounds),
+            lambda: release.replace("markup_bounds", _markup_bounds(examples)),
+            lambda: release.replace("slope_error", _slope_error(release.station, examples)),
         )
 
     saved = Output(station, output, "recommend_fares").publish(train)
@@ -113,15 +122,19 @@ def recommend_fares(spark: SparkSession, source: str, output: str | None = None)
 
 def score_fares(saved: Station, trips: DataFrame) -> DataFrame:
     """Recommend fares for any trips joined to their bus, from the output of ``recommend_fares``."""
-    lowest, highest = saved["markup_bounds"].first()
-    # Dearer seats that sold better say when operators raise prices, not what raising them does.
-    sensitivity = min(SALE_MODEL.weights(saved)["markup"], 0.0)
+    slope, error = SALE_MODEL.weights(saved)["markup"], saved["slope_error"].first()[0]
+    responds = error is not None and slope + STANDARD_ERRORS * error < 0
+    lowest, highest = saved["markup_bounds"].first() if responds else (0, 0)
+
     at_usual_fare = _with_usual_fare(saved, trips).withColumn("markup", F.lit(0.0))
-    chance = f"1 / (1 + exp(-score - {sensitivity!r}D * percent / 100))"
+    chance = f"1 / (1 + exp(-score - {slope!r}D * tanh(percent / 100)))"
     best = F.expr(
         f"""array_max(transform(sequence({lowest}, {highest}), percent -> struct(
             (1 + percent / 100) * {chance} AS takings, percent, {chance} AS chance)))"""
     )
+    basis = f"""CASE WHEN NOT {responds} THEN 'NO_PRICE_RESPONSE'
+                     WHEN best.percent IN ({lowest}, {highest}) THEN 'EDGE_OF_EXPERIENCE'
+                     ELSE 'PRICE_RESPONSE' END AS basis"""
     fare = F.expr("usual_fare * (1 + best.percent / 100)")
     seats = "if(bus_capacity >= 0, bus_capacity, NULL)"
     return (
@@ -131,6 +144,9 @@ def score_fares(saved: Station, trips: DataFrame) -> DataFrame:
             "trip_id",
             F.col("usual_fare").cast(TOTAL_TYPE),
             fare.cast(TOTAL_TYPE).alias("recommended_fare"),
+            F.expr(basis),
+            F.lit(slope).alias("price_slope"),
+            F.lit(error).cast("double").alias("slope_error"),
             F.expr("best.chance AS expected_load"),
             F.expr(f"{seats} * usual_fare * best.takings AS expected_revenue"),
             F.expr(f"{seats} * usual_fare * prediction AS revenue_at_usual_fare"),
@@ -139,29 +155,57 @@ def score_fares(saved: Station, trips: DataFrame) -> DataFrame:
 
 
 def _offers(station: Station) -> DataFrame:
-    """Per trip and positive price, the tickets offered and how many of them are ``sold``."""
+    """Per trip and price, the tickets offered and how many are ``sold`` in an existing booking."""
+    bookings = never_broadcast(station, "bookings")
+    booked = station["booking_details"].join(bookings, "booking_id", "left_semi")
     return (
-        ticket_uptake(station)
-        .filter("price > 0")
+        ticket_uptake(station.with_tables(booking_details=booked))
         .groupBy("trip_id", "price")
         .agg(F.count("*").alias("ticket_count"), F.count("passengers").alias("sold"))
     )
 
 
+def _markup_bounds(examples: DataFrame) -> DataFrame:
+    """The middle 90% of the markups of all tickets, in percent, widened to include 0."""
+
+    def percent(share: float) -> str:
+        markup = f"percentile(least(greatest(markup, -0.75), 0.99), {share}, ticket_count)"
+        return f"int(round(atanh({markup}) * 100))"
+
+    return examples.selectExpr(
+        f"least({percent(0.05)}, 0) AS lowest_percent",
+        f"greatest({percent(0.95)}, 0) AS highest_percent",
+    )
+
+
+def _slope_error(saved: Station, examples: DataFrame) -> DataFrame:
+    """The standard error of the markup's slope; null if all markups are the same.
+
+    The seats of one trip sell together, so this is the sandwich estimate with trips as clusters,
+    unless independent sales alone would leave more doubt.
+    """
+    centre = examples.selectExpr("round(sum(weight * markup) / sum(weight), 9)").scalar()
+    fitted = SALE_MODEL.predict(saved, examples).withColumn("offset", F.col("markup") - centre)
+    trips = fitted.groupBy("trip_id").agg(
+        F.expr("sum(weight * (label - prediction) * offset) AS pull"),
+        F.expr("sum(weight * prediction * (1 - prediction) * offset * offset) AS information"),
+    )
+    doubt = "sqrt(greatest(sum(pull * pull), sum(information)))"
+    return trips.selectExpr(f"try_divide({doubt}, sum(information)) AS slope_error")
+
+
 def _learn_usual_fares(release: Release, offers: DataFrame) -> None:
+    """A median that is not positive is no fare, and its route or class is priced like a new one."""
     medians = price_percentiles(offers, ROUTE, {"route_fare": 50}).drop("ticket_count")
-    priced = offers.join(release.replace("route_fares", medians), ROUTE)
-    premiums = (
-        priced.filter("price BETWEEN route_fare / 3 AND route_fare * 3")
-        .groupBy(*BUS_CLASS)
-        .agg(ratio("sum(ticket_count * price)", "sum(ticket_count * route_fare)").alias("premium"))
-    )
+    priced = offers.join(release.replace("route_fares", medians.filter("route_fare > 0")), ROUTE)
+    relative = priced.withColumn("price", F.round(ratio("price", "route_fare"), 2))
+    premiums = price_percentiles(relative, BUS_CLASS, {"premium": 50}).drop("ticket_count")
     for_new_routes = priced.filter("distance > 0").agg(
         ratio("sum(route_fare)", "sum(distance)").alias("per_km"),
         ratio("sum(route_fare)", "count(*)").alias("flat"),
     )
     release.concurrently(
-        lambda: release.replace("class_premiums", premiums),
+        lambda: release.replace("class_premiums", premiums.filter("premium > 0")),
         lambda: release.replace("new_route_fare", for_new_routes),
     )
 

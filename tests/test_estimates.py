@@ -91,9 +91,15 @@ def test_a_saved_model_scores_new_trips(spark, awkward, output):
     assert_same_rows(scored.join(predicted, "trip_id", "left_semi"), predicted)
 
 
-@pytest.mark.parametrize("sensitivity, best_fare", [(-5, 43.0), (0, 65.0)])
-def test_fares_follow_a_known_demand_curve(spark, make_station, sensitivity, best_fare):
-    """Seats sell with chance logistic(0.5 + sensitivity * markup), at fares of 35 to 65."""
+@pytest.mark.parametrize(
+    "sensitivity, best_fare, basis",
+    [(-5, 43, "PRICE_RESPONSE"), (-1, 65, "EDGE_OF_EXPERIENCE"), (0, 50, "NO_PRICE_RESPONSE")],
+)
+def test_fares_follow_a_known_demand_curve(spark, make_station, sensitivity, best_fare, basis):
+    """Seats sell with chance logistic(0.5 + sensitivity * markup), at fares of 35 to 65.
+
+    Every trip also has a free ticket that stays unsold and a mistyped one that sells.
+    """
     trips, tickets, lines = [], [], []
     for trip_id in range(280):
         markup = (trip_id % 7 - 3) / 10
@@ -104,20 +110,33 @@ def test_fares_follow_a_known_demand_curve(spark, make_station, sensitivity, bes
         for seat in range(100):
             tickets.append({"ticket_id": len(tickets), "trip_id": trip_id, "price": price})
             lines += [tickets[-1]] * (seat < sold)
+        for odd_price in (0, 5000):
+            tickets.append({"ticket_id": len(tickets), "trip_id": trip_id, "price": odd_price})
+        lines.append(tickets[-1])
     trips.append({"trip_id": 900, "trip_status": "Planning"})
     trips.append({**trips[-1], "trip_id": 901, "end_terminal": "New", "distance": 2, "bus_id": 9})
-    buses = [{"bus_capacity": 40}]
-    source = make_station(trips=trips, tickets=tickets, booking_details=lines, buses=buses)
+    others = {"buses": [{"bus_capacity": 40}], "bookings": [{}]}
+    source = make_station(trips=trips, tickets=tickets, booking_details=lines, **others)
 
     known, new = recommend_fares(spark, source).orderBy("trip_id").collect()
     assert (known.usual_fare, new.usual_fare) == (50, 100)
     assert float(known.recommended_fare) == pytest.approx(best_fare, abs=1)
     assert float(new.recommended_fare) == pytest.approx(2 * best_fare, abs=2)
-    assert known.expected_revenue > known.revenue_at_usual_fare
+    assert (known.basis, known.price_slope) == (basis, pytest.approx(sensitivity, abs=0.2))
+    assert 0 < known.slope_error < 0.2
+    gain = known.expected_revenue - known.revenue_at_usual_fare
+    assert gain > 0 if sensitivity else gain == pytest.approx(0)
     assert known.revenue_at_usual_fare == pytest.approx(40 * 50 * 0.62, rel=0.02)
     assert new.expected_revenue is None
 
 
+def test_fares_stay_as_they_are_where_sales_ignore_the_price(spark):
+    fares = recommend_fares(spark, sample_folder("sf0.01"))
+    assert set(tuples(fares.selectExpr("basis", "recommended_fare - usual_fare"))) == {
+        ("NO_PRICE_RESPONSE", 0)
+    }
+
+
 def test_every_planned_trip_gets_a_fare(spark, awkward, awkward_rows):
     trips = awkward_rows["trips"]
     planned = [t["trip_id"] for t in trips if t["trip_status"].upper() == "PLANNING"]
