@@ -6,20 +6,23 @@ removed once the next one is complete.
 """
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coachyard.functions.money import TOTAL_TYPE
-from coachyard.sources.scratch import materialize, materialized, supersede
+from coachyard.sources.scratch import discard, materialize, materialized, supersede
 
 ROOTED = "ROOTED"
 BROKEN = "BROKEN"
 CIRCULAR = "CIRCULAR"
 
+# Paths are doubled only while that gives at most this many candidates per path already known.
+DOUBLING_GROWTH = 4
+CANDIDATES_PER_SALT = 1_000_000
+
 
 @materialized
 def connected_components(edges: DataFrame, edges_at_once: int = 1_000_000) -> DataFrame:
@@ -159,31 +162,71 @@ def shortest_paths(legs: DataFrame) -> DataFrame:
     """For directed ``(origin, target, length)`` legs of positive length, all connected pairs.
 
     Each pair gets its least total ``length`` and, independently, its ``fewest_legs``. A best path
-    of more than n legs begins with a best path of exactly n, so each pass extends only those, by
-    all paths known so far, and thereby doubles n.
+    of more than n legs begins with a best path of exactly n, so each pass extends only those. In a
+    thin network they are extended by all known paths, which doubles n. In a dense one that would be
+    cubic, but few passes are needed anyway, so they are extended by direct legs.
     """
     direct = legs.groupBy("origin", "target").agg(F.min("length").cast(TOTAL_TYPE).alias("length"))
-    paths = materialize(direct.selectExpr("*", "1 AS legs", "1 AS fewest_legs"))
-    for power in count():
-        longest = paths.filter(f"{2**power} IN (legs, fewest_legs)")
-        if longest.isEmpty():
+    paths, reach = materialize(direct.selectExpr("*", "1 AS legs", "1 AS fewest_legs")), 1
+    while True:
+        is_head, is_leg = (F.expr(f"{n} IN (legs, fewest_legs)") for n in (reach, 1))
+        stops = materialize(_traffic_by_stop(paths, is_head, is_leg))
+        known, doubled = stops.selectExpr("sum(paths_out)", "sum(heads_in * paths_out)").first()
+        if not doubled:
+            discard(stops)
             return paths.drop("legs")
-        costs = "struct(length, legs, fewest_legs)"
-        extended = (
-            longest.selectExpr("origin", "target AS stop", f"{costs} AS head")
-            .join(paths.selectExpr("origin AS stop", "target", f"{costs} AS tail"), "stop")
-            .filter("origin != target")
-            .selectExpr(
-                "origin",
-                "target",
-                f"cast(head.length + tail.length AS {TOTAL_TYPE}) AS length",
-                "head.legs + tail.legs AS legs",
-                "head.fewest_legs + tail.fewest_legs AS fewest_legs",
-            )
-        )
-        paths = materialize(
+        if doubled <= DOUBLING_GROWTH * known:
+            tails, tails_out, reach = paths, "paths_out", 2 * reach
+        else:
+            tails, tails_out, reach = paths.filter(is_leg), "legs_out", reach + 1
+        salts = f"least(ceil(heads_in * {tails_out} / {CANDIDATES_PER_SALT}), heads_in) AS salts"
+        extended = _extended(paths.filter(is_head), tails, stops.selectExpr("stop", salts))
+        paths = supersede(
+            paths,
             paths.unionByName(extended)
             .groupBy("origin", "target")
             .agg(F.expr("min(struct(length, legs)) AS best"), F.expr("min(fewest_legs) AS fewest"))
-            .selectExpr("origin", "target", "best.*", "fewest AS fewest_legs")
+            .selectExpr("origin", "target", "best.*", "fewest AS fewest_legs"),
+        )
+        discard(stops)
+
+
+def _traffic_by_stop(paths: DataFrame, is_head: Column, is_leg: Column) -> DataFrame:
+    """Per stop, the paths to be extended that end there, and the paths and legs that leave it."""
+    ends = paths.filter(is_head).selectExpr("target AS stop", "true AS arrives", "false AS is_leg")
+    starts = paths.select("origin", F.lit(False), is_leg)
+    return (
+        ends.union(starts)
+        .groupBy("stop")
+        .agg(
+            F.count_if("arrives").alias("heads_in"),
+            F.count_if(~F.col("arrives")).alias("paths_out"),
+            F.count_if("is_leg").alias("legs_out"),
+        )
+    )
+
+
+def _extended(heads: DataFrame, tails: DataFrame, stops: DataFrame) -> DataFrame:
+    """Every head followed by every tail, with a hub's heads dealt over its ``salts``.
+
+    Adaptive execution only sees the small input of this join, not what a hub makes of it. Every
+    head has a tail; the join is outer so that the dealt heads are never the side that is broadcast.
+    """
+    costs, stops = "struct(length, legs, fewest_legs)", stops.filter("salts > 0")
+    heads = heads.selectExpr("origin", "target AS stop", f"{costs} AS head").join(stops, "stop")
+    tails = tails.selectExpr("origin AS stop", "target", f"{costs} AS tail").join(stops, "stop")
+    heads = heads.selectExpr("*", "pmod(xxhash64(origin), salts) AS salt")
+    tails = tails.selectExpr("*", "explode(sequence(0, salts - 1)) AS salt")
+    tasks = int(heads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        heads.repartition(tasks, "stop", "salt")
+        .join(tails, ["stop", "salt"], "left")
+        .filter("origin IS DISTINCT FROM target")
+        .selectExpr(
+            "origin",
+            "target",
+            f"cast(head.length + tail.length AS {TOTAL_TYPE}) AS length",
+            "head.legs + tail.legs AS legs",
+            "head.fewest_legs + tail.fewest_legs AS fewest_legs",
         )
+    )

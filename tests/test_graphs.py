@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from coachyard.operators import graphs
 from coachyard.operators.graphs import (
     broken_chains,
     connected_components,
@@ -54,9 +55,13 @@ def test_chains_against_walking_upward(spark):
     assert tuples(broken_chains(links)) == [row[:1] for row in expected if row[2] == "BROKEN"]
 
 
-def test_shortest_paths_against_floyd_warshall(spark):
+@pytest.mark.parametrize("shape", ["chain", "hub"])
+def test_shortest_paths_against_floyd_warshall(spark, monkeypatch, shape):
+    monkeypatch.setattr(graphs, "CANDIDATES_PER_SALT", 50)
     dice, stops = Random(0), range(36)
     legs = [(a, a + 1, 1) for a in stops[:-1]]
+    if shape == "hub":
+        legs = [(*ends, 40) for stop in stops[1:] for ends in ((0, stop), (stop, 0))]
     legs += [(*dice.sample(stops[:25], 2), dice.randint(1, 60)) for _ in range(14)]
 
     def best(cost) -> dict:
