@@ -1,4 +1,7 @@
-"""What accepted requests do to the station's tables."""
+"""What accepted requests do to the station's tables.
+
+The declared tables get their declared columns only. How a row came about is in a table beside it.
+"""
 
 from collections.abc import Collection
 from functools import partial
@@ -9,13 +12,21 @@ from pyspark.sql import functions as F
 from coachyard.functions.money import as_total, total
 from coachyard.functions.times import Moment, moment
 from coachyard.operators.audit import audit_rows
+from coachyard.operators.integrity import is_misfit
 from coachyard.operators.numbering import assign_ids
 from coachyard.operators.rules import CANCEL, STATUS, TICKETS
 from coachyard.operators.sales import net_revenue_by_trip, only_trips
-from coachyard.schema.tables import TRIPS, TRIPS_AUDIT
+from coachyard.schema.model import Table
+from coachyard.schema.tables import TABLES, TRIPS, TRIPS_AUDIT
 from coachyard.sources.releases import Release
 from coachyard.sources.station import Station
 
+ISSUED_TICKETS = "issued_tickets"
+ISSUED_REFUNDS = "issued_refunds"
+BUS_ACCRUALS = "bus_accruals"
+COMPANY_ACCRUALS = "company_accruals"
+LINE_KEY = ["booking_id", "ticket_id"]
+
 
 def new_refunds(owed: DataFrame, first_id: int, run_time: Moment) -> DataFrame:
     """Turn refundable lines, each with the ``request_id`` that cancelled it, into refunds."""
@@ -33,15 +44,13 @@ def new_refunds(owed: DataFrame, first_id: int, run_time: Moment) -> DataFrame:
 
 
 def lines_after_refunds(lines: DataFrame, refunds: DataFrame) -> DataFrame:
-    """All booking lines, the ``newly_refunded`` ones linked to their refund and set to Refunded."""
-    links = refunds.selectExpr("booking_id", "ticket_id", "refund_id AS new_refund_id")
+    """Booking lines, the refunded ones linked to their refund and set to Refunded."""
+    links = refunds.selectExpr(*LINE_KEY, "refund_id AS new_refund_id")
     changed = {
         "status": F.expr("if(new_refund_id IS NULL, status, 'Refunded')"),
         "refund_id": F.expr("coalesce(new_refund_id, refund_id)"),
-        "newly_refunded": F.expr("new_refund_id IS NOT NULL"),
     }
-    linked = lines.join(links, ["booking_id", "ticket_id"], "left")
-    return linked.withColumns(changed).drop("new_refund_id")
+    return lines.join(links, LINE_KEY, "left").withColumns(changed).drop("new_refund_id")
 
 
 def new_tickets(verdicts: DataFrame, first_id: int) -> DataFrame:
@@ -62,7 +71,7 @@ def final_states(verdicts: DataFrame) -> DataFrame:
 
 
 def trips_after(trips: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """All trips, with the status and seats that the verdicts leave them."""
+    """Trips with the status and seats that the verdicts leave them."""
     changed = {
         "trip_status": F.coalesce("status_after", "trip_status"),
         "available_seats": F.coalesce("seats_after", "available_seats"),
@@ -96,7 +105,7 @@ def buses_after(station: Station, verdicts: DataFrame) -> DataFrame:
     """All buses, their odometers advanced by the scheduled trips that the verdicts end."""
     ended = verdicts.filter("accrued").join(station["trips"], "trip_id")
     earned = ended.selectExpr("bus_id", "distance AS amount")
-    return _credited(station["buses"], "bus_id", earned, "travelled_distance", "added_distance")
+    return _credited(station, TABLES["buses"], earned, "travelled_distance", "added_distance")
 
 
 def companies_after(
@@ -118,26 +127,41 @@ def companies_after(
         .join(station["buses"], "bus_id")
         .selectExpr("company_id", "zeroifnull(net_revenue) - zeroifnull(refund_total) AS amount")
     )
-    return _credited(station["companies"], "company_id", earned, "company_revenue", "added_revenue")
+    return _credited(station, TABLES["companies"], earned, "company_revenue", "added_revenue")
 
 
-def _credited(owners: DataFrame, key: str, trips: DataFrame, balance: str, added: str) -> DataFrame:
-    sums = trips.groupBy(key).agg(F.count("*").alias("ended_trips"), total("amount").alias(added))
-    return owners.join(sums, key, "left").withColumns(
-        {
-            "ended_trips": F.zeroifnull("ended_trips"),
-            added: as_total(added),
-            balance: as_total(f"{balance} + zeroifnull({added})"),
-        }
-    )
+def _credited(
+    station: Station, owners: Table, trips: DataFrame, balance: str, added: str
+) -> DataFrame:
+    """A balance is never capped. ``breach`` says if it has left what its column allows."""
+    sums = trips.groupBy(*owners.key)
+    sums = sums.agg(F.count("*").alias("ended_trips"), total("amount").alias(added))
+    figures = {
+        "ended_trips": F.zeroifnull("ended_trips"),
+        added: as_total(added),
+        balance: as_total(f"{balance} + zeroifnull({added})"),
+    }
+    breach = f"""CASE WHEN {balance} < 0 THEN 'NEGATIVE'
+                      WHEN {is_misfit(owners[balance])} THEN 'OVERFLOW' END AS breach"""
+    credited = station[owners.name].join(sums, owners.key, "left").withColumns(figures)
+    return credited.selectExpr("*", breach)
+
+
+def write_buses(release: Release, station: Station, verdicts: DataFrame) -> None:
+    """Write the credited buses, and beside them what each was credited with."""
+    accruals = release.replace(BUS_ACCRUALS, buses_after(station, verdicts))
+    release.replace("buses", accruals.select(*TABLES["buses"].columns))
 
 
 def write_companies(
     release: Release, station: Station, verdicts: DataFrame, revenue: DataFrame | None = None
 ) -> None:
-    """Write the credited companies, and beside them those whose revenue is now negative."""
-    companies = release.replace("companies", companies_after(station, verdicts, revenue))
-    release.replace("overdrawn_companies", companies.filter("company_revenue < 0"))
+    """Write the credited companies, what each was credited with, and those that are overdrawn."""
+    accruals = release.replace(COMPANY_ACCRUALS, companies_after(station, verdicts, revenue))
+    release.concurrently(
+        lambda: release.replace("companies", accruals.select(*TABLES["companies"].columns)),
+        lambda: release.replace("overdrawn_companies", accruals.filter("breach = 'NEGATIVE'")),
+    )
 
 
 def write_history(
@@ -152,21 +176,28 @@ def write_history(
 def write_tickets(release: Release, verdicts: DataFrame) -> None:
     """Append the tickets of the accepted ticket requests."""
     first_id = release.station.next_id("tickets")
-    release.append("tickets", new_tickets(verdicts, first_id), first_id)
+    tickets = new_tickets(verdicts, first_id)
+    release.concurrently(
+        lambda: release.append("tickets", tickets.select(*TABLES["tickets"].columns), first_id),
+        lambda: release.append(ISSUED_TICKETS, tickets),
+    )
 
 
 def write_refunds(
     release: Release, owed: DataFrame, run_time: Moment, mark_lines: bool = True
-) -> None:
-    """Append the refunds that are owed, and rewrite the booking lines to point to them."""
-    station = release.station
-    first_id = station.next_id("refunds")
+) -> DataFrame:
+    """Append and return the refunds that are owed, and make their booking lines point to them."""
+    first_id = release.station.next_id("refunds")
     refunds = new_refunds(owed, first_id, run_time)
-    steps = [partial(release.append, "refunds", refunds, first_id)]
+    steps = [
+        lambda: release.append("refunds", refunds.select(*TABLES["refunds"].columns), first_id),
+        lambda: release.append(ISSUED_REFUNDS, refunds),
+    ]
     if mark_lines:
-        lines = lines_after_refunds(station["booking_details"], refunds)
-        steps.append(partial(release.replace, "booking_details", lines))
+        marked = partial(lines_after_refunds, refunds=refunds)
+        steps.append(lambda: release.amend("booking_details", refunds.select(*LINE_KEY), marked))
     release.concurrently(*steps)
+    return refunds
 
 
 def write_effects(
@@ -179,8 +210,9 @@ def write_effects(
 ) -> None:
     """Write every table that requests of these kinds can change."""
     station = release.station
+    changed = verdicts.filter("accepted").select("trip_id")
     steps = [
-        lambda: release.replace("trips", trips_after(station["trips"], verdicts)),
+        lambda: release.amend("trips", changed, partial(trips_after, verdicts=verdicts)),
         partial(write_history, release, station, verdicts, run_time),
     ]
     if TICKETS in kinds:
@@ -190,6 +222,6 @@ def write_effects(
         owed = refundable.join(refunding, "trip_id")
         steps.append(partial(write_refunds, release, owed, run_time))
     if STATUS in kinds:
-        steps.append(lambda: release.replace("buses", buses_after(station, verdicts)))
+        steps.append(partial(write_buses, release, station, verdicts))
         steps.append(partial(write_companies, release, station, verdicts, revenue))
     release.concurrently(*steps)

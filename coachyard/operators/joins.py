@@ -19,6 +19,7 @@ def splittable(rows: DataFrame, *keys: str) -> DataFrame:
     """The same rows, but no longer known to be partitioned by the keys.
 
     Adaptive execution splits a hot join key only if both sides are shuffled for that join alone.
-    Use this on an aggregate that is about to be joined to skewed rows on its own grouping key.
+    Use this on an aggregate that is about to be joined to skewed rows on its own grouping key, and
+    on the result of such a join if it is grouped by that key next.
     """
     return rows.withColumns({key: F.greatest(key, key) for key in keys})

@@ -14,6 +14,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coachyard.operators.joins import splittable
 from coachyard.sources.releases import Release
 from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
@@ -125,5 +126,5 @@ class Model(NamedTuple):
 
 
 def _shifted(scored: DataFrame, effects: DataFrame, keys: Sequence[str]) -> DataFrame:
-    joined = scored.join(effects, list(keys), "left")
+    joined = splittable(scored.join(effects, list(keys), "left"), *keys)
     return joined.withColumn("score", F.expr("score + zeroifnull(effect)")).drop("effect")

@@ -4,41 +4,35 @@ One trip may hold a large share of all tickets. Lines are therefore summed per t
 aggregation before the shuffle, and only then joined to the trip, one row against one row.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coachyard.functions.money import as_total, total
 from coachyard.functions.statuses import line_is_active
-from coachyard.functions.times import Moment, departs_between, to_datetime
 from coachyard.operators.joins import never_broadcast, splittable
 from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
 
 LINE_NET = "price + zeroifnull(extension_fees) - zeroifnull(refund_amount)"
-SHORT_PERIOD = timedelta(days=93)
 
 
-def only_trips(station: Station, trips: DataFrame) -> Station:
-    """Narrow the tickets to some distinct trips, whose other columns come along.
+def for_trips(station: Station, trips: DataFrame) -> Station:
+    """Narrow the tickets to some trips before they meet the booking lines.
 
-    The tickets are written out so that their size is known. If they are few, Spark broadcasts them
-    and the booking lines are not shuffled.
+    What is left has no estimated size, so Spark picks the joins that follow by its measured one.
     """
-    tickets = station["tickets"].drop("seat_no").join(splittable(trips, "trip_id"), "trip_id")
-    return station.with_tables(tickets=materialize(tickets))
+    wanted = splittable(trips.select("trip_id"), "trip_id")
+    return station.with_tables(tickets=station["tickets"].join(wanted, "trip_id"))
 
 
-def for_period(station: Station, start: Moment, end: Moment) -> Station:
-    """Narrow the tickets to a period of up to a quarter.
+def only_trips(station: Station, trips: DataFrame) -> Station:
+    """Narrow the tickets to a few distinct trips, whose other columns come along.
 
-    A longer one keeps so many of them that the extra join would cost more than it saves.
+    The tickets are written out so that their size is known in advance. If they are few, Spark
+    broadcasts them and the booking lines are not shuffled at all.
     """
-    if to_datetime(end) - to_datetime(start) > SHORT_PERIOD:
-        return station
-    trips = station["trips"].filter(departs_between(start, end)).select("trip_id")
-    return only_trips(station, materialize(trips))
+    tickets = station["tickets"].drop("seat_no").join(splittable(trips, "trip_id"), "trip_id")
+    return station.with_tables(tickets=materialize(tickets))
 
 
 def sold_lines(station: Station) -> DataFrame:
@@ -59,11 +53,16 @@ def trip_sales(station: Station) -> DataFrame:
     )
 
 
-def passengers_of(station: Station, trips: DataFrame) -> DataFrame:
-    """``passenger_count`` of those among a few distinct trips that have an active line."""
-    # Hot keys are told by their bytes, and a ticket id alone would compress to almost none.
-    lines = active_lines(only_trips(station, trips.select("trip_id")))
-    return lines.groupBy("trip_id").agg(F.count("booking_id").alias("passenger_count"))
+def passenger_lines(station: Station, trips: DataFrame) -> DataFrame:
+    """The active lines of a few distinct trips, with the trips' columns, written out once."""
+    lines = active_lines(only_trips(station, trips))
+    columns = ["booking_id", "ticket_id", "price", "extension_id"]
+    return materialize(lines.select(*trips.columns, *columns))
+
+
+def passenger_counts(lines: DataFrame) -> DataFrame:
+    """The ``passenger_count`` of each trip among some ``passenger_lines``."""
+    return lines.groupBy("trip_id").agg(F.count("*").alias("passenger_count"))
 
 
 def with_sales(trips: DataFrame, station: Station) -> DataFrame:
@@ -132,15 +131,14 @@ def net_revenue_by_trip(station: Station) -> DataFrame:
     return lines.groupBy("trip_id").agg(total(LINE_NET).alias("net_revenue"))
 
 
-def refundable_lines(station: Station, trips: DataFrame) -> DataFrame:
-    """What cancelling some trips pays back: the full fare of their paid, unextended, active lines.
+def refundable_lines(station: Station, lines: DataFrame) -> DataFrame:
+    """What cancelling some ``passenger_lines`` pays back: the full fare of paid, unextended ones.
 
     Each step is written out before it meets the next large table, so that for a batch of ordinary
-    size all four are scanned and none is shuffled.
+    size all of them are scanned and none is shuffled.
     """
-    line = [*trips.columns, "booking_id", "ticket_id"]
-    lines = active_lines(only_trips(station, trips)).filter("extension_id IS NULL")
-    booked = materialize(lines.select(*line, "price")).join(station["bookings"], "booking_id")
+    line = [name for name in lines.columns if name not in ("price", "extension_id")]
+    booked = lines.filter("extension_id IS NULL").join(station["bookings"], "booking_id")
     paid = materialize(booked.select(*line, "price", "payment_id"))
     return paid.join(station["payments"], "payment_id").selectExpr(
         *line, "cast(price AS decimal(10,2)) AS refund_amount", "payment_method AS refund_method"

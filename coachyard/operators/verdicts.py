@@ -22,8 +22,7 @@ from coachyard.functions.statuses import ENDED, MINIMUM_PASSENGERS, trip_is
 from coachyard.operators.joins import splittable
 from coachyard.operators.ordering import GroupOrder, nearest, running_max, running_min, running_sum
 from coachyard.operators.rules import ALL_KINDS, CANCEL, STATUS, TICKETS, Rulebook
-from coachyard.operators.sales import passengers_of, refundable_lines
-from coachyard.sources.parallel import concurrently
+from coachyard.operators.sales import passenger_counts, passenger_lines, refundable_lines
 from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
 
@@ -64,28 +63,22 @@ def judge_feed(
     is_whole_feed = set(kinds) == set(ALL_KINDS)
     if not is_whole_feed:
         feed = feed.filter(F.col("request_kind").isin(*kinds))
-    open_trips = station["trips"].filter(~trip_is(ENDED).eqNullSafe(True))
+    asked = feed.groupBy("trip_id").agg(F.expr(f"any(request_kind = '{CANCEL}') AS cancelling"))
+    named = station["trips"].join(asked, "trip_id")
 
-    def named(requests: DataFrame, trips: DataFrame) -> DataFrame:
-        return requests.select("trip_id").distinct().join(trips, "trip_id", "left_semi")
-
-    def count_passengers() -> DataFrame | None:
-        if STATUS not in kinds:
-            return None
+    passengers = refundable = None
+    if STATUS in kinds or CANCEL in kinds:
         # No verdict depends on the passengers of an ended trip, but the whole feed reports them.
-        trips = named(feed, station["trips"] if is_whole_feed else open_trips)
-        return passengers_of(station, trips)
-
-    def find_refundable() -> DataFrame | None:
-        if CANCEL not in kinds:
-            return None
-        trips = named(feed.filter(f"request_kind = '{CANCEL}'"), open_trips)
-        return materialize(refundable_lines(station, trips))
-
-    passengers, refundable = concurrently(station.spark, count_passengers, find_refundable)
-    asked = feed.select("trip_id").distinct()
-    concerned = station.with_tables(trips=station["trips"].join(asked, "trip_id", "left_semi"))
-    standing = trip_standing(concerned, passengers, refundable)
+        is_open = ~trip_is(ENDED).eqNullSafe(True)
+        trips = named if is_whole_feed else named.filter(is_open)
+        at_risk = (F.col("cancelling") & is_open).alias("at_risk")
+        lines = passenger_lines(station, trips.select("trip_id", at_risk))
+        if STATUS in kinds:
+            passengers = passenger_counts(lines)
+        if CANCEL in kinds:
+            threatened = lines.filter("at_risk").drop("at_risk")
+            refundable = materialize(refundable_lines(station, threatened))
+    standing = trip_standing(station.with_tables(trips=named), passengers, refundable)
     return Judgement(judge_requests(feed, standing, Rulebook(kinds, minimum)), refundable)
 
 
@@ -126,6 +119,8 @@ def judge_requests(requests: DataFrame, standing: DataFrame, rules: Rulebook) ->
 
     ``standing`` comes from ``trip_standing``. Passes that only other kinds need are skipped.
     """
+    if list(rules.kinds) == [CANCEL]:
+        return _judge_cancellations(requests, standing, rules)
     order = GroupOrder(requests, ["trip_id"], ["request_id"])
     if order.cuts_groups:
         standing = materialize(standing)
@@ -159,15 +154,25 @@ def judge_single_requests(requests: DataFrame, standing: DataFrame, rules: Ruleb
 def first_cancellations(feed: DataFrame) -> DataFrame:
     """Each trip's first cancellation. Among cancellations alone, no later one can succeed."""
     cancellations = feed.filter(f"request_kind = '{CANCEL}' AND trip_id IS NOT NULL")
-    first = F.min_by(F.struct(*REQUEST_COLUMNS), "request_id").alias("first")
-    return cancellations.groupBy("trip_id").agg(first).select("first.*")
+    return cancellations.groupBy("trip_id").agg(F.min("request_id").alias("request_id"))
 
 
 def lines_owed(station: Station, cancellations: DataFrame) -> DataFrame:
-    """The lines refunded by one cancellation per trip, each with its ``request_id``."""
-    verdicts = judge_single_requests(cancellations, trip_standing(station), Rulebook([CANCEL]))
-    cancelled = materialize(verdicts.filter("accepted").select("request_id", "trip_id"))
-    return refundable_lines(station, cancelled)
+    """The lines that cancelling some distinct trips refunds, with the cancellations' columns."""
+    asked = _meeting_first_state(cancellations, trip_standing(station))
+    accepted = asked.withColumn("request_kind", F.lit(CANCEL)).filter(Rulebook([CANCEL]).accepts())
+    cancelled = materialize(accepted.select(*cancellations.columns))
+    return refundable_lines(station, passenger_lines(station, cancelled))
+
+
+def _judge_cancellations(requests: DataFrame, standing: DataFrame, rules: Rulebook) -> DataFrame:
+    """Cancellations alone need no order: all that follow a trip's first one meet the same state."""
+    firsts = first_cancellations(requests).withColumnRenamed("request_id", "first_request")
+    standing = splittable(standing.join(firsts, "trip_id"), "trip_id")
+    rows = _meeting_first_state(requests.selectExpr(*REQUEST_COLUMNS).distinct(), standing)
+    too_late = (F.col("request_id") > F.col("first_request")) & rules.accepts()
+    status = F.when(too_late, "CANCELLED").otherwise(F.col("status"))
+    return _verdicts(rows.withColumn("status", status), rules)
 
 
 def _meeting_first_state(requests: DataFrame, standing: DataFrame) -> DataFrame:
@@ -189,7 +194,7 @@ def _granted_while_planning(requests: DataFrame, standing: DataFrame) -> DataFra
     """
     asked = requests.filter(f"request_kind = '{TICKETS}'").selectExpr(*REQUEST_COLUMNS)
     fitting = (
-        _meeting_first_state(asked, splittable(standing, "trip_id"))
+        splittable(_meeting_first_state(asked, splittable(standing, "trip_id")), "trip_id")
         .filter(Rulebook([TICKETS]).accepts())
         .selectExpr("trip_id", "quantity", "request_id", "bus_capacity - seats AS room")
         .distinct()

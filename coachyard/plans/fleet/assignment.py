@@ -123,7 +123,7 @@ def _shares_of_queue(trips: DataFrame, buses: DataFrame) -> DataFrame:
     upward = Window.partitionBy(*DAY).orderBy("capacity")
     surplus = F.greatest(F.col("fleet") - F.col("fitting"), F.lit(0))
     return (
-        demand.join(classes, "company_id")
+        splittable(demand.join(classes, "company_id"), "company_id")
         .groupBy(*DAY, "capacity", "buses")
         .agg(F.expr("sum(if(passenger_count <= capacity, trips, 0)) AS fitting"))
         .withColumn("fleet", F.sum("buses").over(upward))

@@ -32,11 +32,14 @@ def close_departed_trips(
     station = Station.open(spark, source)
 
     def write(release: Release) -> None:
-        due = materialize(_departed(station, run_time))
+        departed = _departed(station, run_time)
+        lines = sales.passenger_lines(station, departed.select("trip_id"))
+        due = materialize(_with_passengers(departed, lines))
         ending, cancelling = (due.filter(side).select("trip_id") for side in ("ends", "NOT ends"))
+        cancelled_lines = lines.join(cancelling, "trip_id", "left_semi")
         revenue, refundable = release.concurrently(
             lambda: materialize(sales.net_revenue_by_trip(sales.only_trips(station, ending))),
-            lambda: materialize(sales.refundable_lines(station, cancelling)),
+            lambda: materialize(sales.refundable_lines(station, cancelled_lines)),
         )
         kinds = [CANCEL, STATUS]
         standing = trip_standing(station, due.select("trip_id", "passenger_count"), refundable)
@@ -52,12 +55,15 @@ def close_departed_trips(
 
 
 def _departed(station: Station, run_time: Moment) -> DataFrame:
-    trips = (
+    return (
         station["trips"]
         .filter(trip_is(SCHEDULED) & (F.col("trip_date_time") < moment(run_time)))
         .join(station["buses"], "bus_id", "left_semi")
     )
-    counted = trips.join(sales.passengers_of(station, trips), "trip_id", "left")
+
+
+def _with_passengers(trips: DataFrame, lines: DataFrame) -> DataFrame:
+    counted = trips.join(sales.passenger_counts(lines), "trip_id", "left")
     return counted.fillna(0, ["passenger_count"]).selectExpr(
         "trip_id", "distance", "passenger_count", f"passenger_count >= {MINIMUM_PASSENGERS} AS ends"
     )

@@ -16,7 +16,6 @@ from coachyard.functions.times import Moment
 from coachyard.operators.effects import write_effects, write_history
 from coachyard.operators.rules import ALL_KINDS, CANCEL, STATUS, TICKETS
 from coachyard.operators.verdicts import STATUS_VERDICT, TICKET_VERDICT, VERDICT, judge_feed
-from coachyard.schema.tables import FEED_SCHEMAS
 from coachyard.sources.releases import Output, Release
 from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
@@ -114,17 +113,15 @@ def _apply(
     minimum: int = MINIMUM_PASSENGERS,
 ) -> DataFrame:
     station = Station.open(spark, source)
+    feed = station.feed("trip_requests", requests)
 
     def write(release: Release) -> None:
-        if requests is None:
-            feed = station["trip_requests"]
-        else:
-            feed = spark.read.schema(FEED_SCHEMAS["trip_requests"]).parquet(requests)
+        new = feed.rows
         if VERDICTS in station:
-            feed = feed.join(station[VERDICTS], "request_id", "left_anti")
-        judged = judge_feed(station, feed, kinds, minimum)
+            new = new.join(station[VERDICTS], "request_id", "left_anti")
+        judged = judge_feed(station, new, kinds, minimum)
         verdicts = release.append(VERDICTS, judged.verdicts)
         write_effects(release, verdicts, judged.refundable, kinds, run_time)
 
-    run = Output(station, output, job, requests=requests, run_time=run_time, minimum=minimum)
+    run = Output(station, output, job, feed=feed.version, run_time=run_time, minimum=minimum)
     return run.publish(write).written(VERDICTS)

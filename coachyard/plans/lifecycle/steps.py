@@ -55,10 +55,15 @@ def mark_refunded(
 
     def write(release: Release) -> None:
         owed = lines_owed(station, first_cancellations(station["trip_requests"]))
-        effects.write_refunds(release, owed, run_time)
+        refunds = effects.write_refunds(release, owed, run_time, mark_lines=False)
+        lines = effects.lines_after_refunds(station["booking_details"], refunds)
+        release.replace("booking_details", lines)
 
-    run = Output(station, output, "mark_refunded", run_time=run_time)
-    return run.publish(write).written("booking_details")
+    published = Output(station, output, "mark_refunded", run_time=run_time).publish(write)
+    refunded = published.written(effects.ISSUED_REFUNDS)
+    flags = refunded.selectExpr(*effects.LINE_KEY, "true AS newly_refunded")
+    lines = published["booking_details"].join(flags, effects.LINE_KEY, "left")
+    return lines.fillna(False, ["newly_refunded"])
 
 
 def expand_tickets(spark: SparkSession, source: str) -> DataFrame:
@@ -72,10 +77,12 @@ def accrue_bus_distance(spark: SparkSession, source: str, output: str | None = N
     station = Station.open(spark, source)
 
     def write(release: Release) -> None:
-        release.replace("buses", effects.buses_after(station, _verdicts(station, STATUS)))
+        effects.write_buses(release, station, _verdicts(station, STATUS))
 
-    buses = Output(station, output, "accrue_bus_distance").publish(write).written("buses")
-    return buses.select("bus_id", "ended_trips", "added_distance", "travelled_distance")
+    published = Output(station, output, "accrue_bus_distance").publish(write)
+    return published.written(effects.BUS_ACCRUALS).select(
+        "bus_id", "ended_trips", "added_distance", "travelled_distance"
+    )
 
 
 def accrue_company_revenue(
@@ -92,7 +99,7 @@ def accrue_company_revenue(
         effects.write_companies(release, station, ended)
 
     published = Output(station, output, "accrue_company_revenue").publish(write)
-    return published.written("companies").select(
+    return published.written(effects.COMPANY_ACCRUALS).select(
         "company_id", "ended_trips", "added_revenue", "company_revenue"
     )
 

@@ -60,9 +60,8 @@ def low_load_report(
     threshold: float = LOW_LOAD_THRESHOLD,
 ) -> DataFrame:
     """A period's low-load trips with route, operator and bus type, to review the timetable."""
-    station = sales.for_period(Station.open(spark, source), start, end)
-    trips = _low_load(station, threshold).filter(departs_between(start, end))
-    return sales.with_operator(trips, station).selectExpr(
+    station = _ended_between(Station.open(spark, source), start, end)
+    return sales.with_operator(_low_load(station, threshold), station).selectExpr(
         "trip_id", ROUTE_LABEL, "company_name", "bus_type", "load_factor"
     )
 
@@ -87,13 +86,17 @@ def yield_report(
     spark: SparkSession, source: str, *, start: Moment = METRICS_START, end: Moment = PERIOD_END
 ) -> DataFrame:
     """The yield of a period's ended trips with route and operator, to judge pricing."""
-    station = sales.for_period(Station.open(spark, source), start, end)
-    trips = _yields(station).filter(departs_between(start, end))
-    return sales.with_operator(trips, station).selectExpr(
+    station = _ended_between(Station.open(spark, source), start, end)
+    return sales.with_operator(_yields(station), station).selectExpr(
         "trip_id", ROUTE_LABEL, "company_name", "revenue_per_km"
     )
 
 
+def _ended_between(station: Station, start: Moment, end: Moment) -> Station:
+    trips = station["trips"].filter(trip_is(ENDED) & departs_between(start, end))
+    return sales.for_trips(station, trips).with_tables(trips=trips)
+
+
 def _ended_with_passengers(station: Station) -> DataFrame:
     return station["trips"].filter(trip_is(ENDED)).join(sales.trip_sales(station), "trip_id")
 

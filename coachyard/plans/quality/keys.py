@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coachyard.defaults import RUN_TIME
 from coachyard.operators.admission import KEY, stored_keys
 from coachyard.operators.integrity import orphans
+from coachyard.operators.joins import splittable
 from coachyard.plans.quality.values import STAGED_ORIGIN, stored_origin
 from coachyard.schema.model import Field, Table
 from coachyard.schema.tables import DECLARED_TABLES, TABLES
@@ -67,7 +68,7 @@ def _staged_orphans(station: Station, pointers: DataFrame, new_keys: DataFrame)
     stored = stored_keys(station, (field.parent for _, field in FOREIGN_KEYS), wanted)
     known = new_keys.union(stored.selectExpr("bigint(row_key)", "table_name")).distinct()
     return (
-        pointers.join(known, ["id", "parent_table"], "left_anti")
+        pointers.join(splittable(known, "id"), ["id", "parent_table"], "left_anti")
         .selectExpr("table_name", "column_name", *STAGED_ORIGIN, "id AS missing_id")
         .distinct()
     )

@@ -8,7 +8,7 @@ from coachyard.functions.money import dollars, mean_to_the_cent, ratio
 from coachyard.functions.statuses import trip_is_on_timetable
 from coachyard.functions.times import Moment, departs_between, departure_month, month_name, spell
 from coachyard.operators import statements
-from coachyard.operators.sales import for_period, trip_offers
+from coachyard.operators.sales import trip_offers
 from coachyard.schema.tables import ROUTE
 from coachyard.sources.releases import Output
 from coachyard.sources.station import Station
@@ -87,7 +87,7 @@ def _routes(station: Station, start: Moment, end: Moment) -> DataFrame:
 
 
 def _offers(station: Station, start: Moment, end: Moment) -> DataFrame:
-    offers = trip_offers(for_period(station, start, end))
+    offers = trip_offers(station)
     return _trips(station, start, end).join(offers, "trip_id", "left")
 
 

@@ -11,17 +11,23 @@ from coachyard.defaults import PERIOD_END, REPORTS_START
 from coachyard.functions.money import as_total, dollars, total
 from coachyard.functions.times import Moment, departs_between, departure_month, month_name
 from coachyard.operators import statements
-from coachyard.operators.sales import for_period, line_amounts, with_operator
+from coachyard.operators.sales import for_trips, line_amounts, with_operator
 from coachyard.sources.releases import Output
 from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
 
+COMPANY = ["company_id", "company_name"]
+AMOUNTS = {"gross": "price", "extension_fees": "extension_fees", "refunds": "refund_amount"}
+
 
 def active_companies(
     spark: SparkSession, source: str, *, start: Moment = REPORTS_START, end: Moment = PERIOD_END
 ) -> DataFrame:
     """The companies that had a trip of any status in the period, by name."""
-    return _active(Station.open(spark, source), start, end).orderBy("company_name", "company_id")
+    station = Station.open(spark, source)
+    buses = station["trips"].filter(departs_between(start, end)).select("bus_id").distinct()
+    companies = with_operator(buses, station).select(*COMPANY).distinct()
+    return companies.orderBy("company_name", "company_id")
 
 
 def company_monthly_revenue(
@@ -83,7 +89,7 @@ def company_revenue_statements(
         statements.Cell("Refund Amount", 25, dollars("refunds")),
         statements.Cell("Net Revenue", 27, dollars("net_revenue")),
     ]
-    details = statements.detail_lines(cells, calendar_order).alias("details")
+    details = statements.detail_lines(cells, calendar_order, "has_lines").alias("details")
     lines = statements.lay_out(
         _per_company(station, start, end, all_lines, details),
         order_by=["company_name", "company_id"],
@@ -102,41 +108,37 @@ def company_revenue_statements(
     return lines
 
 
-def _operated_trips(station: Station, start: Moment, end: Moment) -> DataFrame:
-    return with_operator(station["trips"].filter(departs_between(start, end)), station)
-
-
-def _active(station: Station, start: Moment, end: Moment) -> DataFrame:
-    buses = station["trips"].filter(departs_between(start, end)).select("bus_id").distinct()
-    return with_operator(buses, station).select("company_id", "company_name").distinct()
-
-
-def _monthly(station: Station, start: Moment, end: Moment, all_lines: bool) -> DataFrame:
-    amounts = {"gross": "price", "extension_fees": "extension_fees", "refunds": "refund_amount"}
-    lines = line_amounts(for_period(station, start, end), all_lines)
-    per_trip = lines.groupBy("trip_id").agg(*(F.sum(c).alias(n) for n, c in amounts.items()))
+def _operated_months(station: Station, start: Moment, end: Moment, all_lines: bool) -> DataFrame:
+    """Every company and month with a trip in the period, whether or not it ``has_lines``."""
+    trips = station["trips"].filter(departs_between(start, end))
+    lines = line_amounts(for_trips(station, trips), all_lines)
+    per_trip = lines.groupBy("trip_id").agg(*(F.sum(c).alias(n) for n, c in AMOUNTS.items()))
     return (
-        per_trip.join(_operated_trips(station, start, end), "trip_id")
-        .groupBy("company_id", *departure_month())
-        .agg(*(total(name).alias(name) for name in amounts))
+        with_operator(trips.join(per_trip, "trip_id", "left"), station)
+        .groupBy(*COMPANY, *departure_month())
+        .agg(F.expr("count(gross) > 0 AS has_lines"), *(total(n).alias(n) for n in AMOUNTS))
         .select(
-            "company_id",
+            *COMPANY,
+            "has_lines",
             "year",
             "month",
             month_name("month").alias("month_name"),
-            *amounts,
+            *AMOUNTS,
             as_total("gross + extension_fees - refunds").alias("net_revenue"),
         )
     )
 
 
+def _monthly(station: Station, start: Moment, end: Moment, all_lines: bool) -> DataFrame:
+    months = _operated_months(station, start, end, all_lines)
+    return months.filter("has_lines").drop("company_name", "has_lines")
+
+
 def _per_company(
     station: Station, start: Moment, end: Moment, all_lines: bool, *more: Column
 ) -> DataFrame:
-    months = _monthly(station, start, end, all_lines)
-    sums = months.groupBy("company_id").agg(F.sum("net_revenue").alias("net_revenue"), *more)
-    companies = _active(station, start, end).join(sums, "company_id", "left")
-    return companies.withColumn("net_revenue", as_total("net_revenue"))
+    months = _operated_months(station, start, end, all_lines)
+    return months.groupBy(*COMPANY).agg(total("net_revenue").alias("net_revenue"), *more)
 
 
 def _summary(companies: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from coachyard.functions.times import (
     month_key,
 )
 from coachyard.operators.joins import never_broadcast
-from coachyard.operators.sales import active_lines, with_operator, with_sales
+from coachyard.operators.sales import active_lines, for_trips, with_operator, with_sales
 from coachyard.schema.tables import ROUTE
 from coachyard.sources.releases import Output
 from coachyard.sources.station import Station
@@ -123,7 +123,7 @@ def weakest_routes_per_company(
         F.desc("low_load_count"), F.desc("empty_seats"), *ROUTE
     )
     return (
-        with_operator(with_sales(trips, station), station)
+        with_operator(with_sales(trips, for_trips(station, trips)), station)
         .groupBy("company_id", *ROUTE)
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .filter("low_load_count > 0")

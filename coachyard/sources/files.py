@@ -27,6 +27,10 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._system.exists(self._path_type(self._path, name))
 
+    def size(self) -> int:
+        """The bytes of all files in it."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path_type(self._path, name))
         try:

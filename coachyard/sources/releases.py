@@ -2,15 +2,19 @@
 
 A job writes each table to a new directory, ``<output>/<table>/<part>``, and then one small
 manifest that lists them. Readers go by the manifest, so they never see the work of a job that
-stopped half-way, and nothing is ever moved, overwritten or deleted. Tables that the job leaves
-alone, and the old rows of those it appends to, are listed where they lie instead of being copied.
+stopped half-way, and nothing is ever moved, overwritten or deleted. Files in which the job changes
+no row are listed where they lie instead of being copied.
 """
 
 import json
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, replace
+from pathlib import PurePosixPath
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
@@ -56,6 +60,53 @@ class Release:
         self._files[name] = replace(before, schema=schema, own=own, numbered_from=first_id)
         return written
 
+    def amend(
+        self,
+        name: str,
+        keys: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        may_insert: bool = False,
+    ) -> None:
+        """Replace the rows of the files that hold one of the ``keys`` by ``change`` of those rows.
+
+        Unless the change ``may_insert`` rows, nothing is written if no file holds a key.
+        """
+        station, before = self.station, self._files[name]
+        stored = station.read_files(name, station.paths(name))
+        files = [_bare(unquote(uri)) for uri in stored.inputFiles()]
+        if len(files) == 1:
+            touched = set() if keys.isEmpty() else set(files)
+        else:
+            places = stored.select("_metadata.file_path", *keys.columns)
+            holders = places.join(keys, keys.columns, "left_semi").select("file_path").distinct()
+            touched = {_bare(unquote(uri)) for (uri,) in holders.collect()}
+        if not touched and not may_insert:
+            return
+
+        files_under = defaultdict(list)
+        for file in files:
+            for folder in (file, *file.parents):
+                files_under[folder].append(file)
+        rewritten = []
+
+        def untouched(parts: list[str], prefix: str) -> list[str]:
+            left = []
+            for part in parts:
+                held = files_under[folder := _bare(prefix + part)]
+                if touched.isdisjoint(held):
+                    left.append(part)
+                elif all(file.parent == folder for file in held):
+                    left += [f"{part}/{file.name}" for file in held if file not in touched]
+                    rewritten.extend(f"{prefix}{part}/{f.name}" for f in held if f in touched)
+                else:
+                    rewritten.append(prefix + part)
+            return left
+
+        inherited, own = untouched(before.inherited, ""), untouched(before.own, f"{self.folder}/")
+        rows = change(station.read_files(name, rewritten).select(*station[name].columns))
+        part, _ = self._write(name, rows, "parquet")
+        self._files[name] = TableFiles(_ddl(rows), [*own, part], inherited)
+
     def concurrently(self, *steps: Callable[[], Any]) -> list[Any]:
         """Write several tables side by side."""
         return concurrently(self.spark, *steps)
@@ -81,7 +132,9 @@ class Release:
 class Output:
     """The output folder of one run, which is identified by its job, source and parameters.
 
-    Without a location, the run gets a new folder under ``spark.checkpoint.dir``.
+    A job that consumes a feed counts its version among those, so a folder never passes off the
+    result of a shorter feed as current. Without a location, the run gets a new folder under
+    ``spark.checkpoint.dir``.
     """
 
     def __init__(self, source: Station, location: str | None, job: str, **parameters: Any) -> None:
@@ -109,10 +162,19 @@ class Output:
             self.published = release.commit(self.made_by)
         return self.published
 
+    def publish_next(self, write: Callable[[Release], Any]) -> Station:
+        """Call ``write`` and commit what it wrote as one more release."""
+        return self.publish(write, self.published.release_number + 1 if self.published else 1)
+
     def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish a single table, and return its rows as read back."""
         return self.publish(lambda release: release.replace(name, rows)).written(name)
 
 
+def _bare(location: str) -> PurePosixPath:
+    """A path without scheme and authority, which Spark and Hadoop spell in different ways."""
+    return PurePosixPath(re.sub(r"^[\w+.-]+:(//[^/]*)?", "", location))
+
+
 def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"{name} {spark_type}" for name, spark_type in rows.dtypes)

@@ -11,6 +11,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,13 @@ class TableFiles:
     numbered_from: int | None = None
 
 
+class Feed(NamedTuple):
+    """The rows of a feed, and a ``version`` that differs once the feed has grown."""
+
+    rows: DataFrame
+    version: str
+
+
 @dataclass(frozen=True)
 class Station:
     """Gives each table by name as a lazy DataFrame: ``station["trips"]``."""
@@ -85,7 +93,7 @@ class Station:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.frames:
             return self.frames[name]
-        rows = self._read(name, self.paths(name))
+        rows = self.read_files(name, self.paths(name))
         if name in TABLES and self.files[name].schema != SCHEMAS[name]:
             return rows.selectExpr(*TABLES[name].columns)
         return rows
@@ -94,6 +102,13 @@ class Station:
         """The same station with some tables given as DataFrames, from any Spark source."""
         return replace(self, frames={**self.frames, **frames})
 
+    def feed(self, name: str, location: str | None = None) -> Feed:
+        """One of the station's feeds, or a later batch of it from a Parquet file or folder."""
+        paths = self.paths(name) if location is None else [location]
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
+        size = sum(Folder(self.spark, path).size() for path in paths)
+        return Feed(rows, f"{location or name}, {size} bytes")
+
     def paths(self, name: str) -> list[str]:
         if name not in self.files:
             raise KeyError(f"{self.folder} has no table {name!r}")
@@ -101,7 +116,7 @@ class Station:
 
     def written(self, name: str) -> DataFrame:
         """The rows of a table that lie in this folder, with any columns the job wrote beside it."""
-        return self._read(name, self._own_paths(name))
+        return self.read_files(name, self._own_paths(name))
 
     def stream(self, name: str, **options: str) -> DataFrame:
         """Read a table or feed as a stream of files."""
@@ -115,21 +130,28 @@ class Station:
         return reduce(DataFrame.union, map(watch, self.paths(name)))
 
     def next_id(self, name: str) -> int:
-        """The next key to generate: above every stored one, and at least the table's first id."""
+        """The next key to generate: above every stored or archived one, from the first id on."""
         table = TABLES[name]
         if name not in self:
             return table.first_id
         if name not in self.frames and self.files[name].numbered_from is not None:
-            return self.files[name].numbered_from + self._read(name, self.paths(name)[-1:]).count()
-        highest = self[name].agg(F.max(table.key[0])).first()[0]
+            return self.files[name].numbered_from + self.read_files(name, self.paths(name)[-1:]).count()
+        keys = [self[part].select(table.key[0]) for part in (name, archive_of(name)) if part in self]
+        highest = reduce(DataFrame.union, keys).agg(F.max(table.key[0])).first()[0]
         return table.first_id if highest is None else max(table.first_id, highest + 1)
 
+    def read_files(self, name: str, paths: list[str]) -> DataFrame:
+        """The rows in some of a table's files or parts."""
+        files = self.files[name]
+        return self.spark.read.load(paths, format=files.format, schema=files.schema)
+
     def _own_paths(self, name: str) -> list[str]:
         return [f"{self.folder}/{part}" for part in self.files[name].own]
 
-    def _read(self, name: str, paths: list[str]) -> DataFrame:
-        files = self.files[name]
-        return self.spark.read.load(paths, format=files.format, schema=files.schema)
+
+def archive_of(name: str) -> str:
+    """The table that takes the archived rows of another."""
+    return f"archived_{name}"
 
 
 def load_table(spark: SparkSession, location: str, name: str) -> DataFrame:

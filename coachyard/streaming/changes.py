@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coachyard.operators.audit import AUDITED, append_audit
 from coachyard.operators.changes import deciding_changes, merged_trips, valid_changes
 from coachyard.sources.releases import Output, Release
+from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
 from coachyard.streaming.runner import Pace, run_stream
 from coachyard.streaming.state import current_rows, first_deliveries, record_updates
@@ -30,21 +31,28 @@ def stream_trip_audit(
 def stream_trip_upserts(
     spark: SparkSession, source: str, output: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep a live copy of the trips table, which ``live_trips`` reads after any batch.
+    """Keep a live copy of the trips table: after every batch, the output's ``trips`` is current.
 
     The stream holds each trip's latest change, deletes included, so an older one that comes late
-    can't overwrite or revive anything. A batch writes only the trips it touches.
+    can't overwrite or revive anything. A batch rewrites only the files of the trips it touches.
     """
     station = Station.open(spark, source)
 
     def write(batch: DataFrame, release: Release) -> None:
-        record_updates(release, DECIDING, batch, ["trip_id"])
+        deciding = materialize(batch, session=spark)
 
-    latest = deciding_changes(pace.read(station, "trip_changes"))
-    run = Output(station, output, "stream_trip_upserts")
-    return live_trips(run_stream(latest, run, write, pace, mode="update"))
+        def merge(trips: DataFrame) -> DataFrame:
+            # Sorting keeps the files few, and the trips that no longer change out of the busy ones.
+            return merged_trips(trips, deciding).drop("last_change_seq").orderBy("trip_id")
 
+        release.concurrently(
+            lambda: release.amend("trips", deciding.select("trip_id"), merge, may_insert=True),
+            lambda: record_updates(release, DECIDING, deciding, ["trip_id"]),
+        )
 
-def live_trips(published: Station) -> DataFrame:
-    """The trips table as of the latest batch, from the output of ``stream_trip_upserts``."""
-    return merged_trips(published["trips"], current_rows(published, DECIDING, ["trip_id"]))
+    latest = deciding_changes(pace.read(station, "trip_changes"))
+    run = Output(station, output, "stream_trip_upserts")
+    published = run_stream(latest, run, write, pace, mode="update")
+    last_changes = current_rows(published, DECIDING, ["trip_id"])
+    last_changes = last_changes.selectExpr("trip_id", "change_seq AS last_change_seq")
+    return published["trips"].join(last_changes, "trip_id", "left")

@@ -1,16 +1,19 @@
 """Judging requests as they arrive.
 
 Each micro-batch goes through the same set-based rules as the batch jobs, starting from the status
-and seats that earlier batches left in ``trip_states``. First deliveries must reach the stream in
-``request_id`` order from one batch to the next; within a batch any order will do.
+and seats that earlier batches left in ``trip_states``. Waiting requests are judged in ``request_id``
+order, however they lie in files and whatever the pace. One that only arrives after a later request
+for its trip was judged meets the trip as it is by then, and is listed in ``late_requests``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachyard.defaults import RUN_TIME
 from coachyard.functions.times import Moment
-from coachyard.operators.effects import final_states, write_refunds, write_tickets
+from coachyard.operators.effects import ISSUED_REFUNDS, ISSUED_TICKETS, write_refunds, write_tickets
 from coachyard.operators.rules import STATUS, TICKETS, Rulebook
 from coachyard.operators.sales import trip_sales
 from coachyard.operators.verdicts import (
@@ -21,10 +24,16 @@ from coachyard.operators.verdicts import (
     trip_standing,
 )
 from coachyard.sources.releases import Output, Release
-from coachyard.sources.scratch import materialize
+from coachyard.sources.scratch import materialize, materialized
 from coachyard.sources.station import Station
-from coachyard.streaming.runner import Pace, run_stream
-from coachyard.streaming.state import current_rows, first_deliveries, record_updates, remembers
+from coachyard.streaming.runner import Pace, run_ordered_stream, run_stream
+from coachyard.streaming.state import (
+    current_rows,
+    first_deliveries,
+    record_updates,
+    remembers,
+    within_range,
+)
 
 STATES = "trip_states"
 VERDICTS = "live_verdicts"
@@ -42,8 +51,7 @@ def stream_status_verdicts(
         _remember_states(release, verdicts)
 
     run = Output(station, output, "stream_status_verdicts")
-    published = run_stream(_requests(station, STATUS, pace), run, write, pace)
-    return published.written(VERDICTS).selectExpr(*STATUS_VERDICT)
+    return _follow_requests(run, STATUS, write, pace).written(VERDICTS).selectExpr(*STATUS_VERDICT)
 
 
 def stream_ticket_issuance(
@@ -63,7 +71,7 @@ def stream_ticket_issuance(
         )
 
     run = Output(station, output, "stream_ticket_issuance")
-    return run_stream(_requests(station, TICKETS, pace), run, write, pace).written("tickets")
+    return _follow_requests(run, TICKETS, write, pace).written(ISSUED_TICKETS)
 
 
 def stream_cancellation_refunds(
@@ -74,26 +82,42 @@ def stream_cancellation_refunds(
     run_time: Moment = RUN_TIME,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Refund passengers as cancellations arrive, once per trip however often it is cancelled."""
+    """Refund passengers as cancellations arrive, once per trip however often it is cancelled.
+
+    What each open trip would owe is worked out once and stored by trip, so a batch reads little.
+    """
     station = Station.open(spark, source)
+    refundable = _refundable_by_trip(station)
 
     def write(requests: DataFrame, release: Release) -> None:
         new = first_deliveries(release, first_cancellations(requests), "trip_id", "seen_trips")
-        write_refunds(release, lines_owed(station, new), run_time, mark_lines=False)
+        owed = within_range(refundable, new, "trip_id").join(new, "trip_id")
+        write_refunds(release, owed, run_time, mark_lines=False)
 
     run = Output(station, output, "stream_cancellation_refunds")
     published = run_stream(pace.read(station, "trip_requests"), run, write, pace)
-    return published.written("refunds").drop("request_id", "refund_date_time")
+    return published.written(ISSUED_REFUNDS).drop("request_id", "refund_date_time")
+
 
+@materialized
+def _refundable_by_trip(station: Station) -> DataFrame:
+    return materialize(lines_owed(station, station["trips"].select("trip_id"))).orderBy("trip_id")
 
-def _requests(station: Station, kind: str, pace: Pace) -> DataFrame:
-    return pace.read(station, "trip_requests", ordered=True).filter(f"request_kind = '{kind}'")
 
+def _follow_requests(
+    run: Output, kind: str, write: Callable[[DataFrame, Release], None], pace: Pace
+) -> Station:
+    requests = run.source.stream("trip_requests").filter(f"request_kind = '{kind}'")
+    return run_ordered_stream(requests, "request_id", "seen_requests", run, write, pace)
 
-def _judge_batch(release: Release, batch: DataFrame, standing: DataFrame, kind: str) -> DataFrame:
-    requests = first_deliveries(release, batch.distinct(), "request_id", "seen_requests")
+
+def _judge_batch(
+    release: Release, requests: DataFrame, standing: DataFrame, kind: str
+) -> DataFrame:
     if remembers(release.station, STATES):
-        states = current_rows(release.station, STATES, ["trip_id"], among=requests)
+        states = materialize(current_rows(release.station, STATES, ["trip_id"], among=requests))
+        overtaken = requests.join(states, "trip_id").filter("request_id < last_request_id")
+        release.append("late_requests", overtaken.select("request_id", "trip_id", "last_request_id"))
         remembered = {
             "first_status": F.coalesce("status_after", "first_status"),
             "first_seats": F.coalesce("seats_after", "first_seats"),
@@ -105,4 +129,18 @@ def _judge_batch(release: Release, batch: DataFrame, standing: DataFrame, kind:
 
 
 def _remember_states(release: Release, verdicts: DataFrame) -> None:
-    record_updates(release, STATES, final_states(verdicts), ["trip_id"])
+    states = (
+        verdicts.filter("status_after IS NOT NULL")
+        .groupBy("trip_id")
+        .agg(
+            F.max_by("status_after", "request_id").alias("status_after"),
+            F.max_by("seats_after", "request_id").alias("seats_after"),
+            F.max("request_id").alias("last_request_id"),
+        )
+    )
+    if remembers(release.station, STATES):
+        before = current_rows(release.station, STATES, ["trip_id"], among=verdicts)
+        before = before.selectExpr("trip_id", "last_request_id AS judged_before")
+        highest = F.greatest("last_request_id", "judged_before")
+        states = states.join(before, "trip_id", "left").withColumn("last_request_id", highest)
+    record_updates(release, STATES, states.drop("judged_before"), ["trip_id"])

@@ -1,13 +1,19 @@
 """Running a stream so that every micro-batch is published exactly once."""
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coachyard.sources.releases import Output, Release
+from coachyard.sources.scratch import materialize, scratch_scope
 from coachyard.sources.station import Station
+from coachyard.streaming.state import remember, unseen
 
 # No row may be dropped as late, so state has no watermark and is kept on disk, not on the heap.
 STATE_SETTINGS = {
@@ -31,12 +37,10 @@ class Pace:
     files_per_batch: int | None = None
     interval: str | None = None
 
-    def read(self, station: Station, name: str, ordered: bool = False) -> DataFrame:
-        """Split a backlog into batches, unless order matters and that of the files is unknown."""
+    def read(self, station: Station, name: str) -> DataFrame:
+        """A stream whose backlog is split into batches by the age of its files."""
         if self.files_per_batch:
             return station.stream(name, maxFilesPerTrigger=str(self.files_per_batch))
-        if ordered:
-            return station.stream(name)
         return station.stream(name, maxBytesPerTrigger=str(BYTES_PER_BATCH))
 
 
@@ -51,20 +55,70 @@ def run_stream(
 
     A batch that Spark replays after a stop is skipped if its release was committed.
     """
-    spark = output.source.spark
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         if output.is_published(batch_id + 1):
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            output.publish(lambda release: write(batch, release), batch_id + 1)
+            output.publish(partial(write, batch), batch_id + 1)
+
+    _follow(rows, output, publish_batch, pace, mode)
+    return _latest_release(rows, output, write)
+
+
+def run_ordered_stream(
+    rows: DataFrame,
+    key: str,
+    seen: str,
+    output: Output,
+    write: Callable[[DataFrame, Release], None],
+    pace: Pace,
+) -> Station:
+    """Call ``write`` for the first deliveries of a stream, in batches of ascending ``key``.
 
+    The age of a file says nothing about its keys. So all waiting files are taken at once, and that
+    backlog is cut into ranges of keys, each about as large as the pace allows. The keys that were
+    published are kept in the table ``seen``, which also makes a replay skip them.
+    """
+
+    def write_once(fresh: DataFrame, release: Release) -> None:
+        release.concurrently(
+            lambda: remember(release, seen, fresh.select(key), key), lambda: write(fresh, release)
+        )
+
+    def publish_backlog(backlog: DataFrame, _: int) -> None:
+        with scratch_scope():
+            for batch in _ranges_of_keys(backlog, key, pace):
+                fresh = unseen(output.published or output.source, batch, key, seen)
+                if not fresh.isEmpty():
+                    output.publish_next(partial(write_once, fresh))
+
+    _follow(rows.withColumn("file", F.input_file_name()), output, publish_backlog, pace, "append")
+    return _latest_release(rows, output, write_once)
+
+
+def _ranges_of_keys(backlog: DataFrame, key: str, pace: Pace) -> list[DataFrame]:
+    rows = backlog.drop("file").distinct()
+    if not pace.files_per_batch:
+        return [rows]
+    count = math.ceil(backlog.select("file").distinct().count() / pace.files_per_batch)
+    if count <= 1:
+        return [rows]
+    rows = materialize(rows.orderBy(key))
+    cuts = rows.approxQuantile(key, [n / count for n in range(1, count)], 0.1 / count)
+    up_to = [F.lit(False), *(F.col(key) <= int(cut) for cut in cuts), F.lit(True)]
+    return [rows.filter(through & ~before) for before, through in pairwise(up_to)]
+
+
+def _follow(
+    rows: DataFrame, output: Output, handle: Callable[[DataFrame, int], None], pace: Pace, mode: str
+) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _state_settings(spark):
+    with _state_settings(output.source.spark):
         query = (
             rows.writeStream.outputMode(mode)
-            .foreachBatch(publish_batch)
+            .foreachBatch(handle)
             .trigger(**trigger)
             .start(checkpointLocation=f"{output.folder}/_checkpoint")
         )
@@ -72,7 +126,13 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-    # A stream that has seen no file yet still gets its tables, empty.
+
+
+def _latest_release(
+    rows: DataFrame, output: Output, write: Callable[[DataFrame, Release], None]
+) -> Station:
+    """A stream that has seen no row yet still gets its tables, empty."""
+    spark = output.source.spark
     return output.publish(lambda release: write(spark.createDataFrame([], rows.schema), release))
 
 

@@ -17,7 +17,7 @@ from coachyard.sources.releases import Output, Release
 from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
 from coachyard.streaming.runner import Pace, run_stream
-from coachyard.streaming.state import current_rows, record_updates, remembers
+from coachyard.streaming.state import current_rows, matching, record_updates, remember, remembers
 
 TAKINGS_KEY = ["business_day", "pay_method"]
 
@@ -107,14 +107,15 @@ def stream_paid_bookings(
     def write(batch: DataFrame, release: Release) -> None:
         batch = materialize(batch, session=spark)
         bookings = batch.filter("booking_id IS NOT NULL").select(*sides[0].columns)
-        if remembers(release.station, "waiting_bookings"):
+        payments = new_payments = batch.filter("booking_id IS NULL").select(*sides[1].columns)
+        if remembers(release.station, "seen_payments"):
+            # Only the new bookings can match an earlier payment.
+            earlier = matching(release.station.written("seen_payments"), bookings, "payment_id")
+            payments = payments.unionByName(earlier)
             bookings = bookings.unionByName(release.station["waiting_bookings"])
-        new_payments = batch.filter("booking_id IS NULL").select(*sides[1].columns)
-        release.append("seen_payments", new_payments)
-        payments = release.station.written("seen_payments")
 
         delay = seconds_between(F.col("booking_date_time"), F.col("payment_date_time"))
-        paired = bookings.join(payments, "payment_id")
+        paired = materialize(bookings.join(payments, "payment_id", "left"))
         confirmed = paired.filter(F.abs(delay) <= within_hours * 3600).select(
             "booking_id",
             "member_id",
@@ -122,8 +123,9 @@ def stream_paid_bookings(
             "payment_amount",
             delay.cast("double").alias("delay_seconds"),
         )
-        waiting = bookings.join(paired.select("booking_id"), "booking_id", "left_anti")
+        waiting = paired.filter("payment_date_time IS NULL").select(*bookings.columns)
         release.concurrently(
+            lambda: remember(release, "seen_payments", new_payments, "payment_id"),
             lambda: release.append("paid_bookings", confirmed),
             lambda: release.replace("waiting_bookings", waiting),
         )

@@ -23,20 +23,39 @@ def remembers(station: Station, name: str) -> bool:
     return name in station.files and bool(station.files[name].own)
 
 
-def first_deliveries(release: Release, batch: DataFrame, key: str, name: str) -> DataFrame:
-    """Of a batch with one row per key, the rows whose key is new to the table ``name``.
+def within_range(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a long history whose key lies between the lowest and highest of a batch.
 
-    Their keys are added to that table.
+    Histories are kept roughly in key order, so the scan skips most of their files.
     """
-    fresh = materialize(batch, session=release.spark)
-    if name in release.station:
-        # Keys follow time roughly, so their range lets the scan skip most of the history.
-        lowest, highest = fresh.agg(F.min(key), F.max(key)).first()
-        seen = release.station[name].filter(F.col(key).between(lowest, highest))
-        fresh = materialize(fresh.join(seen.join(fresh.select(key), key), key, "left_anti"))
-    release.append(name, fresh.select(key))
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    return history.filter(F.col(key).between(lowest, highest))
+
+
+def matching(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a history with one row per key whose key is in a batch."""
+    return within_range(history, batch, key).join(batch.select(key).distinct(), key)
+
+
+def unseen(station: Station, batch: DataFrame, key: str, name: str) -> DataFrame:
+    """Of a batch with one row per key, the rows whose key is not in the table ``name``."""
+    fresh = materialize(batch, session=station.spark)
+    if name not in station:
+        return fresh
+    return materialize(fresh.join(matching(station[name], fresh, key), key, "left_anti"))
+
+
+def remember(release: Release, name: str, rows: DataFrame, key: str) -> None:
+    """Add rows to a history that is read through ``matching``."""
+    release.append(name, rows)
     if _is_fragmented(release.station, name):
         release.replace(name, release.station[name].orderBy(key))
+
+
+def first_deliveries(release: Release, batch: DataFrame, key: str, name: str) -> DataFrame:
+    """The ``unseen`` rows of a batch, whose keys are then added to the table ``name``."""
+    fresh = unseen(release.station, batch, key, name)
+    remember(release, name, fresh.select(key), key)
     return fresh
 
 

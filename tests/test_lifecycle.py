@@ -159,6 +159,9 @@ def test_the_published_tables_agree_with_the_verdicts(spark, awkward, awkward_ro
         if company_id in revenue:
             revenue[company_id] += amount
     assert not credits.isEmpty()
+    for name in ("companies", "buses", "trips", "tickets", "booking_details", "refunds"):
+        files = spark.read.parquet(*after.paths(name)[-1:])
+        assert sorted(files.columns) == sorted(before[name].columns)
     assert dict(tuples(after["companies"], "company_id", "company_revenue")) == revenue
     assert after["booking_details"].count() == len(awkward_rows["booking_details"])
     assert_same_rows(after["trips_audit"], run_sql(awkward, sql_for("audit_trip_requests")))
@@ -191,6 +194,16 @@ def test_companies_left_negative_are_reported(spark, make_station, output):
     assert tuples(overdrawn, "company_id", "company_revenue") == [(1, -1)]
 
 
+def test_balances_that_leave_their_range_are_reported(spark, make_station, output):
+    tables = scenario(("Scheduled", 0, 15, 0, [move("End")]))
+    tables["companies"] = [{"company_revenue": 9_999_999_700}, {"company_id": 2}]
+    tables["buses"] = [{"travelled_distance": -100.01}]
+    apply_status_changes(spark, make_station(**tables), output)
+    after = Station.open(spark, output)
+    assert tuples(after["company_accruals"], "company_id", "breach") == [(1, "OVERFLOW"), (2, None)]
+    assert tuples(after["bus_accruals"], "added_distance", "breach") == [(100, "NEGATIVE")]
+
+
 def test_closing_leaves_nothing_more_to_close(spark, make_station, output):
     source = make_station(**scenario(("Scheduled", 0, 15, 0, []), ("scheduled", 0, 13, 1, [])))
     assert tuples(close_departed_trips(spark, source, output, user="night")) == [

@@ -1,14 +1,15 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from coachyard.catalog import jobs
 from coachyard.operators.joins import splittable
-from tests.support import sample_folder
+from tests.support import sample_folder, staged
 
 
 def plan_of(rows: DataFrame, capsys, mode: str = "simple") -> str:
@@ -16,6 +17,27 @@ def plan_of(rows: DataFrame, capsys, mode: str = "simple") -> str:
     return capsys.readouterr().out
 
 
+@pytest.fixture
+def executed_plans(spark, capsys, monkeypatch):
+    """Run a job, and give the final plans of everything that it writes and of its result."""
+    create_writer = DataFrameWriter.__init__
+
+    def show(rows: DataFrame) -> None:
+        rows.collect()
+        rows.explain()
+
+    def showing_writer(writer: DataFrameWriter, rows: DataFrame) -> None:
+        show(rows)
+        create_writer(writer, rows)
+
+    def run(name: str, source: str) -> str:
+        show(jobs()[name](spark, source))
+        return capsys.readouterr().out
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", showing_writer)
+    return run
+
+
 def test_filters_and_projections_reach_the_scans(spark, capsys):
     plan = plan_of(jobs()["low_load_report"](spark, sample_folder("sf0.001")), capsys, "formatted")
     assert "GreaterThanOrEqual(trip_date_time" in plan
@@ -47,3 +69,77 @@ def test_a_hot_key_joined_to_an_aggregate_is_split(spark, configure, capsys):
     joined = rows.join(splittable(rows.groupBy("key").agg(F.count("*")), "key"), "key")
     assert len(joined.collect()) == 50_000
     assert "skew=true" in plan_of(joined, capsys)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "low_load_report",
+        "yield_report",
+        "weakest_routes_per_company",
+        "company_monthly_revenue",
+        "company_monthly_revenue_all_lines",
+        "company_revenue_totals",
+        "revenue_summary",
+        "company_revenue_statements",
+    ],
+)
+def test_tickets_are_narrowed_to_the_period_before_they_meet_the_lines(executed_plans, name):
+    steps = executed_plans(name, sample_folder("sf0.001")).splitlines()
+    depths = [re.match(r"\W*", step).end() for step in steps]
+    join = next(n for n, step in enumerate(steps) if re.search(r"Join \[ticket_id", step))
+    end = next(n for n in range(join + 1, len(steps)) if depths[n] <= depths[join])
+    assert "trip_date_time" in "".join(steps[join:end])
+
+
+def mostly_one(n: int) -> int:
+    return 1 if n % 4 else n
+
+
+def day(n: int) -> datetime:
+    return datetime(2025, 6, 1) + timedelta(days=n)
+
+
+MANY = range(20_000)
+HOT_KEYS = {
+    "check_foreign_keys": (
+        "id",
+        lambda: {"staged_rows": [staged(n, "drivers", company_id=mostly_one(n)) for n in MANY]},
+    ),
+    "validate_ticket_requests": (
+        "trip_id",
+        lambda: {
+            "trips": [{"trip_id": n, "trip_status": "Planning"} for n in range(100)],
+            "trip_requests": [
+                dict(request_id=n, request_kind="TICKETS", trip_id=mostly_one(n), quantity=1, price=1)
+                for n in MANY
+            ],
+        },
+    ),
+    "reassign_buses": (
+        "company_id",
+        lambda: {"trips": [{"trip_id": n, "trip_date_time": day(n)} for n in MANY]},
+    ),
+    "forecast_route_demand": (
+        "start_terminal",
+        lambda: {
+            "trips": [
+                dict(trip_id=n, trip_status="End", trip_date_time=day(n), end_terminal=f"{n % 4 and 1}")
+                for n in MANY
+            ]
+        },
+    ),
+}
+
+
+@pytest.mark.parametrize("name", HOT_KEYS)
+def test_hot_keys_are_split_without_being_forced(executed_plans, make_station, configure, name):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    configure("spark.sql.files.openCostInBytes", "1")
+    key, tables = HOT_KEYS[name]
+    source = make_station(companies=[{}], buses=[{"bus_capacity": 40}], **tables())
+    assert re.search(rf"Join\(skew=true\) \[{key}#", executed_plans(name, source))

@@ -6,6 +6,7 @@ from shutil import copytree
 from threading import Barrier
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from coachyard import Station
@@ -15,8 +16,14 @@ from coachyard.plans.loading.retention import write_station_snapshot
 from coachyard.schema.tables import STORED_TABLES
 from coachyard.sources.parallel import concurrently
 from coachyard.sources.releases import Output, Release
-from coachyard.sources.scratch import materialize, scratch_scope, shared_folder
-from tests.support import assert_same_rows, run_sql, tuples
+from coachyard.sources.scratch import (
+    materialize,
+    materialized,
+    scratch_scope,
+    shared_folder,
+    supersede,
+)
+from tests.support import assert_same_rows, records, run_sql, to_arrow, tuples
 
 
 def contents(folder: str) -> dict[Path, bytes]:
@@ -35,7 +42,7 @@ def test_a_stopped_job_publishes_nothing_and_its_rerun_refunds_once(spark, awkwa
         Station.open(spark, output)
 
     cancel_trips(spark, awkward, output)
-    refunds = Station.open(spark, output).written("refunds")
+    refunds = Station.open(spark, output).written("issued_refunds")
     assert_same_rows(refunds, run_sql(awkward, sql_for("cancellation_refunds")))
 
     published = contents(output)
@@ -64,6 +71,62 @@ def test_an_output_folder_belongs_to_one_run(spark, awkward, output):
         issue_tickets(spark, awkward, awkward)
 
 
+def test_a_result_is_not_passed_off_as_that_of_a_grown_feed(spark, make_station, output):
+    issue_tickets(spark, make_station(), output)
+    with pytest.raises(FileExistsError):
+        issue_tickets(spark, make_station(trip_requests=[{"request_kind": "TICKETS"}]), output)
+
+
+def test_a_cancellation_rewrites_only_the_files_that_it_touches(spark, tmp_path):
+    source = tmp_path / "an export"
+    for n in range(4):
+        row = {"trip_id": n, "ticket_id": n}
+        for name in ("trips", "tickets", "booking_details"):
+            (source / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+            pq.write_table(to_arrow(name, [row]), source / f"{name}.parquet" / f"part {n}.parquet")
+    for name in ("buses", "bookings", "payments"):
+        pq.write_table(to_arrow(name, [{}]), source / f"{name}.parquet")
+
+    def cancel(folder: Path, request_id: int, trip_id: int) -> Path:
+        requests = records("request_id trip_id request_kind", (request_id, trip_id, "CANCEL"))
+        batch, result = tmp_path / f"{request_id}.parquet", tmp_path / f"after {request_id}"
+        pq.write_table(to_arrow("trip_requests", requests), batch)
+        cancel_trips(spark, str(folder), str(result), requests=str(batch))
+        return result
+
+    first = cancel(source, 1, trip_id=1)
+    second = cancel(first, 2, trip_id=3)
+    last = Station.open(spark, cancel(second, 3, trip_id=1))
+    for name, key in (("trips", "trip_id"), ("booking_details", "ticket_id")):
+        assert tuples(Station.open(spark, first).written(name), key) == [(1,)]
+        assert tuples(Station.open(spark, second).written(name), key) == [(3,)]
+        assert last.files[name].own == []
+    assert tuples(last["booking_details"], "ticket_id", "status", "refund_id") == [
+        (0, "Booked", None),
+        (1, "Refunded", 10555),
+        (2, "Booked", None),
+        (3, "Refunded", 10556),
+    ]
+
+
+def test_only_the_result_of_many_passes_is_left_in_scratch(spark, configure, tmp_path):
+    @materialized
+    def doubled_twice():
+        rows = materialize(spark.range(2))
+        for _ in range(2):
+            rows = supersede(rows, rows.selectExpr("2 * id AS id"))
+            assert len(list(tmp_path.glob("coachyard/scratch/*"))) == 1
+        return rows
+
+    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    spark.conf.set("spark.checkpoint.dir", str(tmp_path))
+    try:
+        assert tuples(doubled_twice()) == [(0,), (4,)]
+    finally:
+        spark.conf.unset("spark.checkpoint.dir")
+    assert len(list(tmp_path.glob("coachyard/scratch/*"))) == 1
+
+
 def test_a_snapshot_keeps_every_value_and_can_be_copied(spark, awkward, output, tmp_path):
     write_station_snapshot(spark, awkward, output)
     copy = Station.open(spark, copytree(output, tmp_path / "a copy"))

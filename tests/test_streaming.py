@@ -15,7 +15,15 @@ from coachyard.catalog import jobs, sql_for
 from coachyard.sources.releases import Release
 from coachyard.streaming import state
 from coachyard.streaming.runner import Pace
-from tests.support import ARROW_SCHEMAS, assert_same_rows, run_sql, to_arrow, tuples, write_station
+from tests.support import (
+    ARROW_SCHEMAS,
+    assert_same_rows,
+    records,
+    run_sql,
+    to_arrow,
+    tuples,
+    write_station,
+)
 
 # Per job: what it reads as a stream, and the generated key that depends on the order of arrival.
 STREAMS = {
@@ -113,3 +121,53 @@ def test_a_stream_can_start_before_its_first_file(spark, awkward_rows, awkward,
         jobs()[name](spark, *folders, pace=Pace(2)).drop(*generated),
         run_sql(awkward, sql_for(name)).drop_columns(generated),
     )
+
+
+@pytest.mark.parametrize("name", sorted(NEED_ORDER))
+@pytest.mark.parametrize("pace, batches", [(Pace(1), 3), (Pace(2), 2), (Pace(), 1)])
+def test_shuffled_requests_give_the_batch_result_at_any_pace_across_a_restart(
+    spark, awkward_rows, awkward, tmp_path, monkeypatch, name, pace, batches
+):
+    def commit_and_stop(release, made_by):
+        monkeypatch.undo()
+        release.commit(made_by)
+        raise OSError("stopped for the test")
+
+    arrivals = Arrivals(tmp_path / "source", awkward_rows, "stream_cancellation_refunds")
+    arrivals.deliver(*range(FILES))
+    folders = str(arrivals.folder), str(tmp_path / "output")
+    monkeypatch.setattr(Release, "commit", commit_and_stop)
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        jobs()[name](spark, *folders, pace=pace)
+    assert_same_rows(jobs()[name](spark, *folders, pace=pace), run_sql(awkward, sql_for(name)))
+    assert Station.open(spark, folders[1]).release_number == batches
+
+
+def test_requests_that_arrive_after_later_ones_are_reported(spark, tmp_path, output):
+    tables = dict.fromkeys(ARROW_SCHEMAS, [])
+    tables["trips"] = records("trip_id trip_status", (1, "Planning"), (2, "Planning"))
+    tables["buses"] = [{"bus_capacity": 10}]
+    arrivals = Arrivals(tmp_path / "source", tables, "stream_ticket_issuance")
+    columns = "request_id trip_id quantity price request_kind"
+    arrivals.files["trip_requests"] = [
+        records(columns, *((*request, 20, "TICKETS") for request in file))
+        for file in ([(9, 1, 7)], [(3, 1, 5), (4, 2, 5)], [(5, 1, 2), (9, 1, 7)])
+    ]
+    for number in range(FILES):
+        arrivals.deliver(number)
+        jobs()["stream_ticket_issuance"](spark, str(arrivals.folder), output)
+    after = Station.open(spark, output)
+    assert tuples(after["late_requests"]) == [(3, 1, 9), (5, 1, 9)]
+    verdicts = tuples(after["live_verdicts"], "request_id", "reason")
+    assert verdicts == [(3, "OVER_CAPACITY"), (4, None), (5, None), (9, None)]
+
+
+def test_the_published_trips_are_current_after_each_batch(spark, awkward_rows, tmp_path, output):
+    arrivals = Arrivals(tmp_path / "source", awkward_rows, "stream_trip_upserts")
+    for number in range(FILES):
+        arrivals.deliver(number)
+        jobs()["stream_trip_upserts"](spark, str(arrivals.folder), output)
+        merged = run_sql(arrivals.folder, sql_for("merge_trip_changes"))
+        assert_same_rows(Station.open(spark, output)["trips"], merged.drop_columns("last_change_seq"))
+        counted = jobs()["trip_passenger_counts"](spark, output)
+        assert tuples(counted, "trip_id") == tuples(merged, "trip_id")
