@@ -18,18 +18,25 @@ from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
 
 
-def audit_trip_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Append one history row to ``trips_audit`` for every change that has none yet."""
+def audit_trip_changes(
+    spark: SparkSession, source: str, output: str | None = None, *, changes: str | None = None
+) -> DataFrame:
+    """Append one history row to ``trips_audit`` for every change that has none yet.
+
+    ``changes`` is a later batch of the feed, by default the source's own.
+    """
     station = Station.open(spark, source)
+    feed = station.feed("trip_changes", changes)
 
     def write(release: Release) -> None:
-        changes = valid_changes(station["trip_changes"]).distinct()
+        new = valid_changes(feed.rows).distinct()
         if AUDITED in station:
-            changes = changes.join(station[AUDITED], "change_seq", "left_anti")
-        audited = append_audit(release, changes, "change_seq")
+            new = new.join(station[AUDITED], "change_seq", "left_anti")
+        audited = append_audit(release, new, "change_seq")
         release.append(AUDITED, audited.select("change_seq"))
 
-    return Output(station, output, "audit_trip_changes").publish(write).written("trips_audit")
+    run = Output(station, output, "audit_trip_changes", feed=feed.version)
+    return run.publish(write).written("trips_audit")
 
 
 def trip_versions(spark: SparkSession, source: str) -> DataFrame:

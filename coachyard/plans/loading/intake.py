@@ -1,4 +1,8 @@
-"""Loading raw staged rows into their tables. What can't be loaded goes to ``quarantine``."""
+"""Loading raw staged rows into their tables. What can't be loaded goes to ``quarantine``.
+
+The jobs that write read ``staged``, by default the source's ``staged_rows`` feed. Their output can
+be the source for the next batch.
+"""
 
 from functools import partial
 
@@ -9,6 +13,7 @@ from coachyard.defaults import RUN_TIME, RUN_USER
 from coachyard.functions.times import Moment
 from coachyard.operators.admission import LOADED, admit
 from coachyard.operators.audit import append_audit, stamped
+from coachyard.operators.changes import as_changes
 from coachyard.operators.edits import insert_rows, upsert_rows
 from coachyard.schema.model import Table
 from coachyard.schema.tables import DECLARED_TABLES, MEMBERS, TICKETS, TRIPS
@@ -42,28 +47,21 @@ def load_station_tables(
     source: str,
     output: str | None = None,
     *,
+    staged: str | None = None,
     run_time: Moment = RUN_TIME,
+    user: str = RUN_USER,
     copy_stored: bool = True,
 ) -> DataFrame:
     """Load the staged rows into all 22 tables under every declared rule, and give each outcome.
 
-    With ``copy_stored=False`` only the new rows are written, and the output lists the stored ones
-    where they lie. That makes a small load onto large tables cheap.
+    New trips are audited. With ``copy_stored=False`` only the new rows are written, and the output
+    lists the stored ones where they lie. That makes a small load onto large tables cheap.
     """
     station = Station.open(spark, source)
+    feed = station.feed("staged_rows", staged)
 
-    def write_table(release: Release, judged: DataFrame, table: Table) -> None:
-        rows = judged.filter(f"destination = '{table.name}'").selectExpr(*typed_columns(table))
-        if table.name not in station:
-            release.append(table.name, rows)
-        elif copy_stored:
-            release.replace(table.name, station[table.name].union(rows))
-        else:
-            release.append(table.name, rows.to(station[table.name].schema))
-
-    def write(release: Release) -> None:
-        feed = station["staged_rows"]
-        rows = classify(on_all_cores(feed.distinct(), scan=feed), run_time)
+    def judge() -> DataFrame:
+        rows = classify(on_all_cores(feed.rows.distinct(), scan=feed.rows), run_time)
         rows = materialize(rows.select(*QUARANTINE, "texts", "row_key", "parents"))
         judged = admit(station, rows, DECLARED_TABLES).selectExpr(
             "row_id",
@@ -73,16 +71,33 @@ def load_station_tables(
             "texts",
             f"if(outcome = '{LOADED}', table_name, 'quarantine') AS destination",
         )
-        judged = materialize(judged.hint("rebalance", "destination"), partition_by="destination")
+        return materialize(judged.hint("rebalance", "destination"), partition_by="destination")
+
+    def write(release: Release) -> None:
+        def loaded(table: Table) -> DataFrame:
+            return judged.filter(f"destination = '{table.name}'").selectExpr(*typed_columns(table))
+
+        def append(table: Table) -> None:
+            rows = loaded(table)
+            if table.name in station:
+                rows = rows.to(station[table.name].schema)
+            release.append(table.name, rows)
+
+        copied = [table.name for table in DECLARED_TABLES if copy_stored and table.name in station]
+        copies = (partial(release.replace, name, station[name]) for name in copied)
+        judged, *_ = release.concurrently(judge, *copies)
+        new_trips = stamped(as_changes(loaded(TRIPS), TRIPS, "INSERT"), run_time, user)
         rejected = judged.filter("destination = 'quarantine'").select(*QUARANTINE)
         outcomes = judged.select("row_id", "table_name", "outcome")
         release.concurrently(
-            *(partial(write_table, release, judged, table) for table in DECLARED_TABLES),
+            lambda: append_audit(release, new_trips, "trip_id"),
             lambda: release.append("quarantine", rejected),
             lambda: release.replace("load_outcomes", outcomes),
+            *(partial(append, table) for table in DECLARED_TABLES),
         )
 
-    run = Output(station, output, "load_station_tables", run_time=run_time)
+    parameters = dict(feed=feed.version, run_time=run_time, user=user)
+    run = Output(station, output, "load_station_tables", **parameters)
     return run.publish(write).written("load_outcomes")
 
 
@@ -91,14 +106,16 @@ def insert_trips(
     source: str,
     output: str | None = None,
     *,
+    staged: str | None = None,
     run_time: Moment = RUN_TIME,
     user: str = RUN_USER,
 ) -> DataFrame:
     """Append the staged trips that are sound, new and on a stored bus, and audit them."""
     station = Station.open(spark, source)
+    feed = station.feed("staged_rows", staged)
 
     def write(release: Release) -> None:
-        rows = materialize(read_staged(station["staged_rows"].distinct(), TRIPS, run_time))
+        rows = materialize(read_staged(feed.rows.distinct(), TRIPS, run_time))
         sound = rows.filter(f"outcome = '{SOUND}'")
         edit = insert_rows(station, TRIPS, sound, run_time)
         refused = sound.drop("outcome").join(edit.rejects.select("row_id", "outcome"), "row_id")
@@ -109,19 +126,22 @@ def insert_trips(
             lambda: append_audit(release, stamped(edit.changes, run_time, user), "trip_id"),
         )
 
-    run = Output(station, output, "insert_trips", run_time=run_time, user=user)
+    run = Output(station, output, "insert_trips", feed=feed.version, run_time=run_time, user=user)
     return run.publish(write).written("trips")
 
 
-def upsert_tickets(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def upsert_tickets(
+    spark: SparkSession, source: str, output: str | None = None, *, staged: str | None = None
+) -> DataFrame:
     """Merge new and repriced staged tickets into the tickets table; the latest row wins."""
     station = Station.open(spark, source)
+    feed = station.feed("staged_rows", staged)
 
     def write(release: Release) -> None:
         trips = station["trips"].selectExpr("trip_id", "true AS has_trip")
         outcome = f"if(outcome = '{SOUND}' AND has_trip IS NULL, 'NO_PARENT', outcome)"
         rows = materialize(
-            read_staged(station["staged_rows"].distinct(), TICKETS, RUN_TIME)
+            read_staged(feed.rows.distinct(), TICKETS, RUN_TIME)
             .join(trips, "trip_id", "left")
             .withColumn("outcome", F.expr(outcome))
         )
@@ -137,4 +157,5 @@ def upsert_tickets(spark: SparkSession, source: str, output: str | None = None)
             lambda: release.append("quarantine", rejected.select(*QUARANTINE)),
         )
 
-    return Output(station, output, "upsert_tickets").publish(write).written("tickets")
+    run = Output(station, output, "upsert_tickets", feed=feed.version)
+    return run.publish(write).written("tickets")

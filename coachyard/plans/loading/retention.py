@@ -12,9 +12,9 @@ from coachyard.functions.times import Moment, moment
 from coachyard.operators.audit import append_audit, stamped
 from coachyard.operators.changes import as_changes
 from coachyard.schema.model import Table
-from coachyard.schema.tables import STORED_TABLES, TABLES, TRIPS
+from coachyard.schema.tables import DRIVER_LISTS, STORED_TABLES, TABLES, TRIPS
 from coachyard.sources.releases import Output, Release
-from coachyard.sources.station import Station
+from coachyard.sources.station import Station, archive_of
 
 CONTROL_COLUMNS = {
     "companies": "company_revenue",
@@ -46,7 +46,7 @@ def write_station_snapshot(
     station = Station.open(spark, source)
 
     def write(release: Release) -> None:
-        present = [name for name in TABLES if name in station]
+        present = [name for name in (*TABLES, *map(archive_of, TABLES)) if name in station]
         release.concurrently(*(partial(release.replace, name, station[name]) for name in present))
 
     snapshot = Output(station, output, "write_station_snapshot").publish(write)
@@ -64,13 +64,15 @@ def archive_old_trips(
 ) -> DataFrame:
     """Move old finished trips, and all that only they use, to ``archived_<table>``.
 
-    No row that stays points to one that moves. Returns the key of every row that moved.
+    No row that stays points to one that moves, so shifts that the station has loaded go with their
+    trip. Returns the key of every row that moved.
     """
     station = Station.open(spark, source)
+    shifts = [DRIVER_LISTS.name] if DRIVER_LISTS.name in station else []
 
     def write(release: Release) -> None:
         def archive(name: str, rows: DataFrame) -> DataFrame:
-            return release.append(f"archived_{name}", rows.selectExpr(*TABLES[name].columns))
+            return release.append(archive_of(name), rows.selectExpr(*TABLES[name].columns))
 
         def keep_the_rest(name: str, moved: DataFrame) -> DataFrame:
             return release.replace(name, station[name].join(moved, TABLES[name].key, "left_anti"))
@@ -91,12 +93,16 @@ def archive_old_trips(
             parents = ("bookings", "ticket_extensions", "refunds")
             release.concurrently(*(partial(move_parents, name, lines, rest) for name in parents))
 
+        def move_with_trips(name: str) -> None:
+            keep_the_rest(name, archive(name, station[name].join(trips, "trip_id", "left_semi")))
+
         is_old = trip_is(ENDED, CANCELLED) & (F.col("trip_date_time") < moment(before))
         trips = archive("trips", station["trips"].filter(is_old))
         tickets = archive("tickets", station["tickets"].join(trips, "trip_id", "left_semi"))
         deletions = stamped(as_changes(trips, TRIPS, "DELETE"), run_time, user)
         release.concurrently(
             partial(move_sales, tickets),
+            *(partial(move_with_trips, name) for name in shifts),
             partial(keep_the_rest, "trips", trips),
             partial(keep_the_rest, "tickets", tickets),
             partial(append_audit, release, deletions, "trip_id"),
@@ -105,10 +111,10 @@ def archive_old_trips(
     run = Output(station, output, "archive_old_trips", before=before, run_time=run_time, user=user)
     published = run.publish(write)
     keys = (
-        published.written(f"archived_{name}").selectExpr(
+        published.written(archive_of(name)).selectExpr(
             f"'{name}' AS table_name", f"{TABLES[name].key_text} AS row_key"
         )
-        for name in ARCHIVED_TABLES
+        for name in (*ARCHIVED_TABLES, *shifts)
     )
     return reduce(DataFrame.union, keys)
 

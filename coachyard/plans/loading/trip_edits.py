@@ -1,4 +1,8 @@
-"""Editing the trips table from the change feed."""
+"""Editing the trips table from the change feed.
+
+Each job reads ``changes``, by default the source's ``trip_changes`` feed. Its output remembers what
+was applied, so it can be the source for the next batch, which may repeat earlier changes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +17,16 @@ from coachyard.sources.releases import Output, Release
 from coachyard.sources.staged import sound_rows
 from coachyard.sources.station import Station, load_table
 
+APPLIED = "applied_changes"
+MERGED = "merged_changes"
+
 
 def update_trips(
     spark: SparkSession,
     source: str,
     output: str | None = None,
     *,
+    changes: str | None = None,
     since: Moment = EXPORT_TIME,
     run_time: Moment = RUN_TIME,
     user: str = RUN_USER,
@@ -28,19 +36,19 @@ def update_trips(
     A trip takes all of its edits or none, depending on whether their joint result is valid.
     """
     station = Station.open(spark, source)
+    feed = station.feed("trip_changes", changes)
 
     def write(release: Release) -> None:
+        updates = _unapplied(station, feed.rows, "UPDATE")
+        updates = updates.filter(F.col("changed_at") >= moment(since))
         seat_change = "bigint(new_row.available_seats) - old_row.available_seats"
         edits = (
-            station["trip_changes"]
-            .filter((F.col("trans_action") == "UPDATE") & (F.col("changed_at") >= moment(since)))
-            .selectExpr(
+            updates.selectExpr(
                 "trip_id",
                 "change_seq",
                 "struct(new_row.trip_date_time, new_row.bus_id) AS assigned",
                 f"zeroifnull({seat_change}) AS seat_change",
             )
-            .distinct()
             .groupBy("trip_id")
             .agg(
                 F.count("*").alias("edit_count"),
@@ -56,9 +64,10 @@ def update_trips(
             assign=["trip_date_time", "bus_id"],
             increment=["available_seats"],
         )
-        _write_edit(release, edit, run_time, user)
+        _write_edit(release, edit, updates, run_time, user)
 
-    run = Output(station, output, "update_trips", since=since, run_time=run_time, user=user)
+    parameters = dict(feed=feed.version, since=since, run_time=run_time, user=user)
+    run = Output(station, output, "update_trips", **parameters)
     verdicts = run.publish(write).written("edit_verdicts")
     return verdicts.select(
         "trip_id",
@@ -75,11 +84,13 @@ def delete_trips(
     source: str,
     output: str | None = None,
     *,
+    changes: str | None = None,
     run_time: Moment = RUN_TIME,
     user: str = RUN_USER,
 ) -> DataFrame:
     """Delete the trips that the feed deletes, unless tickets or shifts still point to them."""
     station = Station.open(spark, source)
+    feed = station.feed("trip_changes", changes)
 
     def write(release: Release) -> None:
         staged = sound_rows(station["staged_rows"], DRIVER_LISTS, run_time)
@@ -87,11 +98,11 @@ def delete_trips(
         if DRIVER_LISTS.name in station:
             loaded = station[DRIVER_LISTS.name]
             shifts = loaded.union(shifts.join(loaded, DRIVER_LISTS.key, "left_anti"))
-        keys = station["trip_changes"].filter("trans_action = 'DELETE'")
+        keys = _unapplied(station, feed.rows, "DELETE")
         edit = delete_rows(station.with_tables(driver_lists=shifts), TRIPS, keys)
-        _write_edit(release, edit, run_time, user)
+        _write_edit(release, edit, keys, run_time, user)
 
-    run = Output(station, output, "delete_trips", run_time=run_time, user=user)
+    run = Output(station, output, "delete_trips", feed=feed.version, run_time=run_time, user=user)
     verdicts = run.publish(write).written("edit_verdicts")
     return verdicts.selectExpr(
         "trip_id",
@@ -101,10 +112,26 @@ def delete_trips(
     )
 
 
-def merge_trip_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def merge_trip_changes(
+    spark: SparkSession, source: str, output: str | None = None, *, changes: str | None = None
+) -> DataFrame:
     """Bring a copy of the trips table up to date from the change feed; the latest change wins."""
     station = Station.open(spark, source)
-    return Output(station, output, "merge_trip_changes").publish_table("trips", _merged(station))
+    feed = station.feed("trip_changes", changes)
+
+    def write(release: Release) -> None:
+        deciding = deciding_changes(feed.rows)
+        if MERGED in station:
+            known = deciding.join(_last_merged(station), "trip_id", "left")
+            deciding = known.filter("(change_seq <= last_change_seq) IS NOT TRUE")
+        trips = merged_trips(station["trips"], deciding).drop("last_change_seq")
+        release.concurrently(
+            lambda: release.replace("trips", trips),
+            lambda: release.append(MERGED, deciding.select("trip_id", "change_seq")),
+        )
+
+    published = Output(station, output, "merge_trip_changes", feed=feed.version).publish(write)
+    return published["trips"].join(_last_merged(published), "trip_id", "left")
 
 
 def diff_trips(
@@ -146,8 +173,23 @@ def _merged(station: Station) -> DataFrame:
     return merged_trips(station["trips"], deciding_changes(station["trip_changes"]))
 
 
-def _write_edit(release: Release, edit: Edit, run_time: Moment, user: str) -> None:
+def _last_merged(station: Station) -> DataFrame:
+    return station[MERGED].groupBy("trip_id").agg(F.max("change_seq").alias("last_change_seq"))
+
+
+def _unapplied(station: Station, changes: DataFrame, action: str) -> DataFrame:
+    """The distinct changes of one kind that no earlier job has applied or refused."""
+    changes = changes.filter(F.col("trans_action") == action).distinct()
+    if APPLIED in station:
+        changes = changes.join(station[APPLIED], "change_seq", "left_anti")
+    return changes
+
+
+def _write_edit(
+    release: Release, edit: Edit, handled: DataFrame, run_time: Moment, user: str
+) -> None:
     release.concurrently(
+        lambda: release.append(APPLIED, handled.select("change_seq")),
         lambda: release.replace("trips", edit.table),
         lambda: release.replace("edit_verdicts", edit.verdicts),
         lambda: release.replace("rejected_keys", edit.rejects),

@@ -4,10 +4,12 @@ from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from coachyard import Station
 from coachyard.plans.history.changes import audit_trip_changes
+from coachyard.plans.lifecycle.requests import cancel_trips
 from coachyard.plans.lifecycle.steps import accrue_bus_distance
 from coachyard.plans.loading.intake import (
     insert_trips,
@@ -27,7 +29,7 @@ from coachyard.plans.quality.stored import check_stored_tables
 from coachyard.plans.quality.values import check_driver_shifts, check_value_ranges
 from coachyard.schema.tables import DECLARED_TABLES, TABLES
 from coachyard.streaming.changes import stream_trip_audit
-from tests.support import assert_same_rows, staged, tuples
+from tests.support import assert_same_rows, records, staged, to_arrow, tuples
 
 
 def test_the_data_model_is_complete():
@@ -227,3 +229,56 @@ def test_archiving_loses_no_row_and_makes_no_orphan(spark, awkward, output):
     )
     deletions = after["trips_audit"].filter("trans_action = 'DELETE'")
     assert tuples(deletions, "trip_id") == tuples(after["archived_trips"], "trip_id") != []
+
+
+def test_a_later_batch_of_older_changes_undoes_nothing(spark, make_station, tmp_path, output):
+    columns = "change_seq trip_id trans_action new_row"
+    first = records(columns, (5, 1, "DELETE"), (6, 2, "UPDATE", {"bus_id": 6}))
+    late = records(columns, *((n, n, "UPDATE", {"bus_id": 0}) for n in (1, 2, 3)))
+    pq.write_table(to_arrow("trip_changes", late), tmp_path / "late.parquet")
+    merge_trip_changes(spark, make_station(trips=[{}], trip_changes=first), output)
+    merged = merge_trip_changes(spark, output, changes=str(tmp_path / "late.parquet"))
+    assert tuples(merged, "trip_id", "bus_id", "last_change_seq") == [(2, 6, 6), (3, 0, 3)]
+
+
+def test_a_chain_of_jobs_keeps_the_station_sound(spark, make_station, tmp_path):
+    def more_seats(change_seq: int, seats: int) -> dict:
+        old = {"trip_date_time": datetime(2026, 3, 1), "bus_id": 1, "available_seats": 0}
+        values = (change_seq, "UPDATE", 3, old, {**old, "available_seats": seats}, datetime(2026, 2, 1))
+        return records("change_seq trans_action trip_id old_row new_row changed_at", values)[0]
+
+    source = make_station(
+        **{name: [{}] for name in ("companies", "buses", "bookings", "payments")},
+        trips=records("trip_id trip_status trip_date_time", (1, "End", datetime(2023, 1, 1)), (2,)),
+        tickets=records("ticket_id trip_id", (1, 1), (2, 2)),
+        booking_details=records("ticket_id refund_id", (1, 10555), (2, None)),
+        refunds=[{"refund_id": 10555}],
+        trip_requests=[{"request_kind": "CANCEL", "trip_id": 2}],
+        trip_changes=[more_seats(1, 10)],
+    )
+    rows = [staged(n, name) for n, name in enumerate(["members", "drivers", "driver_lists"])]
+    batch, next_day = str(tmp_path / "batch.parquet"), str(tmp_path / "next_day.parquet")
+    pq.write_table(to_arrow("staged_rows", [*rows, staged(9, "trips", trip_id=3)]), batch)
+    pq.write_table(to_arrow("trip_changes", [more_seats(1, 10), more_seats(2, 5)]), next_day)
+    steps = [
+        (load_station_tables, {"staged": batch}),
+        (archive_old_trips, {}),
+        (cancel_trips, {}),
+        (update_trips, {}),
+        (update_trips, {"changes": next_day}),
+    ]
+    for number, (job, options) in enumerate(steps):
+        job(spark, source, source := str(tmp_path / f"step {number}"), **options)
+
+    after = Station.open(spark, source)
+    assert tuples(check_stored_tables(spark, source)) == []
+    assert tuples(after["archived_driver_lists"], "trip_id") == [(1,)]
+    assert tuples(after["refunds"], "refund_id") == [(10556,)]
+    assert tuples(after["trips"], "trip_id", "available_seats") == [(2, 1), (3, 16)]
+    assert tuples(after["trips_audit"], "trips_audit_id", "trip_id", "trans_action") == [
+        (100000, 3, "INSERT"),
+        (100001, 1, "DELETE"),
+        (100002, 2, "UPDATE"),
+        (100003, 3, "UPDATE"),
+        (100004, 3, "UPDATE"),
+    ]
