@@ -109,8 +109,8 @@ def _pruned_layouts(pages: DataFrame) -> DataFrame:
     elements = materialize(pages.mapInArrow(_elements, from_arrow_schema(ELEMENTS)))
     layouts = elements.select("layout", "place", "parent", "role", "node").distinct()
     nodes = layouts.join(splittable(site_style_trees(elements), "node"), "node")
-    in_order = F.sort_array(F.collect_list(F.struct("place", F.struct(*Node._fields).alias("node"))))
-    trees = nodes.groupBy("layout").agg(in_order["node"].alias("nodes"))
+    placed = F.struct("place", F.struct(*Node._fields).alias("node"))
+    trees = nodes.groupBy("layout").agg(F.sort_array(F.collect_list(placed))["node"].alias("nodes"))
     return trees.select("layout", prune("nodes").alias("kept"))
 
 

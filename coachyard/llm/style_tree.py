@@ -11,9 +11,10 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from coachyard.llm.dom import PROSE, WITHIN_LINES, Element, is_hidden
+from coachyard.llm.dom import HEADINGS, PROSE, WITHIN_LINES, Element, is_hidden
 
-CONTAINER, TEXT, HEADLINE, ARTICLE, FURNITURE = range(5)
+# Named text is a paragraph or list that its id or class sets apart from the running text.
+CONTAINER, TEXT, NAMED_TEXT, HEADLINE, ARTICLE, FURNITURE = range(6)
 
 # How markup declares page furniture: by tag, by ARIA role, or by a word of an id or class.
 FURNITURE_TAGS = WITHIN_LINES | {"aside", "dialog", "footer", "menu", "nav"}
@@ -80,6 +81,8 @@ def _role(element: Element, tags_below: set[str], in_article: bool) -> int:
         return ARTICLE
     if tag == "h1":
         return HEADLINE
+    if tag in PROSE - HEADINGS and words:
+        return NAMED_TEXT
     return TEXT if tag in PROSE or (tag in TABLE_TAGS and in_article) else CONTAINER
 
 
@@ -140,13 +143,15 @@ class _Branches:
             self.weight[index] = weight
             self.peak[index] = max([importance[index], *(self.peak[child] for child in below)])
             self.headline[index] = max([own_headline, *(self.headline[child] for child in below)])
-        self.main = [max(below, key=self.weight.__getitem__, default=None) for below in self.children]
+        weight_of = self.weight.__getitem__
+        self.main = [max(below, key=weight_of, default=None) for below in self.children]
 
     def way_to_body(self) -> list[int]:
         """Descend through the page frame while one container holds most of the important text."""
         way = [0]
         while self.nodes[here := way[-1]].role != ARTICLE and (main := self.main[here]) is not None:
-            prose = sum(self.weight[c] for c in self.children[here] if self.nodes[c].role == TEXT)
+            texts = [c for c in self.children[here] if self.nodes[c].role in (TEXT, NAMED_TEXT)]
+            prose = sum(self.weight[child] for child in texts)
             role, total = self.nodes[main].role, self.weight[here]
             is_wrapper = role == ARTICLE or (role == CONTAINER and prose <= total / 10)
             if not is_wrapper or self.weight[main] <= total / 2:

@@ -26,8 +26,9 @@ TEMPLATES = {
         <div class="sidebar"><p>{{fixed}}</div><div style="display: none">{{unique}}</div>""",
     # Here only a comparison of pages can tell the long fixed texts from the article.
     "opaque": f"""<div class="a"><h1>The Site</h1><p>{{fixed}}</p></div><div class="b">{LINKS}</div>
-        <div class="c"><div class="d"><h1>{{title}}</h1>{{body}}<div class="e">{{fixed}}</div></div>
-        <div class="f"><div class="g"><p>{{unique}}</p></div></div></div><p>{{fixed}}</p>""",
+        <div class="c"><div class="d"><h1>{{title}}</h1>{{body}}<div class="e">{{fixed}}</div>
+        <p class="h">{{fixed}}</p></div><div class="f"><div class="g"><p>{{unique}}</p></div></div>
+        </div><p>{{fixed}}</p>""",
     "tabular": f"""<table><tr><td>{{fixed}}<tr><td><ul>{LINKS}</ul><td><h1>{{title}}</h1>{{body}}
         <td><p>{{fixed}}<tr><td>{{fixed}}</table>""",
 }
@@ -85,7 +86,7 @@ def test_entropies_of_a_node(spark):
     "markup, blocks",
     [
         ("<p>a &amp; b&nbsp;\n c &#233;&#x41; &lt;p&gt;", ["a & b c éA <p>"]),
-        ("<P>un<b>brok</b>en<br>next<p>open<div>1 < 2</p></div>", ["unbroken", "next", "open", "1 < 2"]),
+        ("<P>w<b>hol</b>e<br>next<p>open<div>1 < 2</p></div>", ["whole", "next", "open", "1 < 2"]),
         ('<script>x = "</p><p>"</script><!-- <p>no --><p title="a>b">yes<sty', ["yes"]),
         ("<p>cut <style>p {", ["cut"]),
         (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;", ["\ufffd A"]),
@@ -127,7 +128,7 @@ def test_an_empty_table(spark):
     assert extracted(spark, []) == []
 
 
-def test_the_sample_gives_exactly_its_articles(spark):
+def test_the_sample_gives_exactly_its_articles_even_without_telling_markup(spark):
     def article(page: str) -> str:
         inner = page.partition("<article>")[2].partition("</article>")[0]
         blocks = (" ".join(html.unescape(text).split()) for text in re.split("<[^>]*>", inner))
@@ -136,3 +137,7 @@ def test_the_sample_gives_exactly_its_articles(spark):
     pages = tuples(sample_table("pages"))
     expected = [(n, url, article(page), len(article(page))) for n, url, page in pages]
     assert tuples(queries.page_texts(spark, sample_folder("sf0.01"))) == expected
+
+    telling = re.compile(r"<(/?)(nav|article|footer|div)\b[^>]*>")
+    anonymous = [(n, url, telling.sub(r"<\1div>", page)) for n, url, page in pages]
+    assert extracted(spark, anonymous) == [(n, text) for n, _, text, _ in expected]
