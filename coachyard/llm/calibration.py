@@ -10,7 +10,7 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Platt scaling: the intercept and slopes that predict 0/1 labels, both equally likely a priori.
+    """Platt scaling: the intercept and slopes that predict 0/1 labels under even prior odds.
 
     Each row stands for ``counts`` examples. Platt's softened targets keep the slopes finite when
     the classes can be separated. Without examples of both classes, all coefficients are 0.

@@ -86,7 +86,7 @@ def marginals(
 
 
 def _filtered_odds(odds: np.ndarray, coupling: np.ndarray) -> np.ndarray:
-    """Each token's odds of being toxic given all up to it: r = odds (1 + coupling r') / (1 + r')."""
+    """Each token's toxic odds given all up to it: r = odds (1 + coupling r') / (1 + r')."""
     return _iterate(odds * coupling, odds, np.ones_like(odds))
 
 

@@ -30,7 +30,7 @@ CHUNK_BYTES = 1 << 19
 # A cue must be in this many toxic texts, and this many times as common there as in clean ones.
 MIN_CUE_TEXTS, MIN_CUE_LIFT = 3, 8.0
 # A token is tagged toxic if it bears this share of the blame of the worst token in its text.
-MIN_BLAME, BLAME_PASSES = 0.1, 3
+MIN_BLAME, BLAME_PASSES = 0.1, 4
 ASSESSMENT = "score double, spans array<struct<start: bigint, end: bigint, probability: double>>"
 
 
@@ -215,9 +215,11 @@ def _assessment(spark: SparkSession, model: ToxicityModel, text_column: str) ->
 
 
 def _evidence(toxic: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Per text, on a log scale: its expected toxic tokens, those beyond the worst, and its length."""
-    text_of = np.repeat(np.arange(len(counts)), counts)
-    expected = np.bincount(text_of, toxic**2, len(counts))
-    worst = np.zeros(len(counts))
-    np.maximum.at(worst, text_of, toxic**2)
-    return np.log(np.column_stack([0.05 + expected, 0.05 + expected - worst, 20 + counts]))
+    """Per text, on a log scale: the sum of its marginals, that without the highest, and its length.
+
+    They are squared first, so that the faint doubts about a long text's many words don't add up.
+    """
+    text_of, squares = np.repeat(np.arange(len(counts)), counts), toxic**2
+    total, worst = np.bincount(text_of, squares, len(counts)), np.zeros(len(counts))
+    np.maximum.at(worst, text_of, squares)
+    return np.log(np.column_stack([0.05 + total, 0.05 + total - worst, 20 + counts]))
