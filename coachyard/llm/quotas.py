@@ -33,47 +33,72 @@ def route_words(
     A pattern supplies its size once per pass, each pass at a higher cost per word than the one
     before, and a source absorbs its quota. Only supply has a cost, so the shortest augmenting path
     always starts in the earliest pass that can still reach an open quota. Successive shortest paths
-    thus fill as much of the quotas as possible, at the least cost for any convex cost of repetition.
+    thus fill as much of the quotas as possible, at the least cost whichever convex one is chosen.
     """
-    flow = {pattern: dict.fromkeys(pattern, 0) for pattern in sizes}
-    supplied, wanted = dict.fromkeys(sizes, 0), dict(quotas)
-    suppliers = defaultdict(list)
-    for pattern in sizes:
-        for source in pattern:
-            suppliers[source].append(pattern)
+    network = _Network(sizes)
+    wanted = dict(quotas)
+    for _ in range(max_repeats):
+        network.open_next_pass()
+        for source in quotas:
+            while wanted[source] > 0 and (words := network.augment(source, wanted[source])):
+                wanted[source] -= words
+    return network.flow
+
+
+class _Network:
+    """The flow from patterns to sources so far, and the words that each pattern has to spare."""
 
-    def augment(goal: Source, passes: int, exhausted: set[Source]) -> None:
+    def __init__(self, sizes: Mapping[Pattern, int]) -> None:
+        self.sizes = sizes
+        self.flow = {pattern: dict.fromkeys(pattern, 0) for pattern in sizes}
+        self.spare = dict.fromkeys(sizes, 0)
+        self.patterns_of: dict[Source, list[Pattern]] = defaultdict(list)
+        for pattern in sorted(sizes, key=len, reverse=True):
+            for source in pattern:
+                self.patterns_of[source].append(pattern)
+        self.untapped: dict[Source, list[Pattern]] = {}
+        self.cut_off: set[Source] = set()
+
+    def open_next_pass(self) -> None:
+        for pattern, size in self.sizes.items():
+            self.spare[pattern] += size
+        self.untapped = {source: list(patterns) for source, patterns in self.patterns_of.items()}
+        self.cut_off.clear()
+
+    def augment(self, goal: Source, most: int) -> int:
+        """Send up to ``most`` words to a source along one path, and say how many that were."""
         # gives_way[s] = (p, t): s can leave words of p to t, if it gets others in their place.
         gives_way: dict[Source, tuple[Pattern, Source] | None] = {goal: None}
         waiting = deque([goal])
         while waiting:
             source = waiting.popleft()
-            for pattern in suppliers[source]:
-                if spare := passes * sizes[pattern] - supplied[pattern]:
-                    return push(pattern, source, min(spare, wanted[goal]), gives_way)
-                for rival, words in flow[pattern].items():
-                    if words and rival not in gives_way and rival not in exhausted:
+            if supplier := self._supplier_of(source):
+                return self._push(supplier, source, most, gives_way)
+            for pattern in self.patterns_of[source]:
+                for rival, words in self.flow[pattern].items():
+                    if words and rival not in gives_way and rival not in self.cut_off:
                         gives_way[rival] = (pattern, source)
                         waiting.append(rival)
-        return exhausted.update(gives_way)
+        self.cut_off.update(gives_way)
+        return 0
 
-    def push(supplier: Pattern, first: Source, most: int, gives_way: dict) -> None:
-        swaps, source = [], first
-        while gives_way[source] is not None:
-            pattern, taker = gives_way[source]
-            swaps.append((pattern, source, taker))
-            source = taker
-        words = min([most, *(flow[pattern][giver] for pattern, giver, _ in swaps)])
-        supplied[supplier] += words
-        flow[supplier][first] += words
-        for pattern, giver, taker in swaps:
-            flow[pattern][giver] -= words
-            flow[pattern][taker] += words
-        wanted[source] -= words
+    def _supplier_of(self, source: Source) -> Pattern | None:
+        """The least shared of a source's patterns that has words to spare."""
+        patterns = self.untapped.get(source, [])
+        while patterns and not self.spare[patterns[-1]]:
+            patterns.pop()
+        return patterns[-1] if patterns else None
 
-    for passes in range(1, max_repeats + 1):
-        exhausted: set[Source] = set()
-        for source in quotas:
-            while wanted[source] > 0 and source not in exhausted:
-                augment(source, passes, exhausted)
-    return flow
+    def _push(self, supplier: Pattern, first: Source, most: int, gives_way: dict) -> int:
+        swaps, giver = [], first
+        while gives_way[giver] is not None:
+            pattern, taker = gives_way[giver]
+            swaps.append((self.flow[pattern], giver, taker))
+            giver = taker
+        words = min(most, self.spare[supplier], *(shares[giver] for shares, giver, _ in swaps))
+        self.spare[supplier] -= words
+        self.flow[supplier][first] += words
+        for shares, giver, taker in swaps:
+            shares[giver] -= words
+            shares[taker] += words
+        return words

@@ -46,8 +46,8 @@ def test_shared_documents_go_where_they_spare_a_repetition(spark):
     memberships = [["web"], ["web", "news"], ["news", "web", "news"], ["web"], [], None]
     rows = [(n, prose(n, 10), memberships[n % 6]) for n in range(60)]
     mixture = Mixture(frame(spark, "doc_id text source", rows), {"news": 1, "web": 1}, share=2 / 3)
-    taken = [["web"], ["news"], ["news"], ["web"], [], []]
-    assert tuples(mixture.decisions(), "doc_id", "taken_for") == [(n, taken[n % 6]) for n in range(60)]
+    taken = [["web"], ["news"], ["news"], ["web"], [], []] * 10
+    assert tuples(mixture.decisions(), "doc_id", "taken_for") == list(enumerate(taken))
 
 
 def test_the_sample_meets_its_targets_to_within_half_a_document(spark):

@@ -79,7 +79,9 @@ def test_the_models_equal_witten_bell_by_hand(spark):
     def chance(label: str, gram: str) -> float:
         shorter = chance(label, gram[1:]) if gram[1:] else 1 / len({g[-1] for g, _ in grams})
         seen = followers[label, gram[:-1]]
-        return (seen[gram[-1]] + len(seen) * shorter) / (seen.total() + len(seen)) if seen else shorter
+        if not seen:
+            return shorter
+        return (seen[gram[-1]] + len(seen) * shorter) / (seen.total() + len(seen))
 
     expected = {gram: math.log(chance(BLOCK, gram) / chance(ALLOW, gram)) for gram, _ in grams}
     found = gram_log_ratios(frame(spark, "gram label", grams), context_chars=2)
