@@ -134,9 +134,9 @@ class Station:
         table = TABLES[name]
         if name not in self:
             return table.first_id
-        if name not in self.frames and self.files[name].numbered_from is not None:
-            return self.files[name].numbered_from + self.read_files(name, self.paths(name)[-1:]).count()
-        keys = [self[part].select(table.key[0]) for part in (name, archive_of(name)) if part in self]
+        if name not in self.frames and (first := self.files[name].numbered_from) is not None:
+            return first + self.read_files(name, self.paths(name)[-1:]).count()
+        keys = [self[part].select(table.key) for part in (name, archive_of(name)) if part in self]
         highest = reduce(DataFrame.union, keys).agg(F.max(table.key[0])).first()[0]
         return table.first_id if highest is None else max(table.first_id, highest + 1)
 

@@ -1,9 +1,9 @@
 """Judging requests as they arrive.
 
 Each micro-batch goes through the same set-based rules as the batch jobs, starting from the status
-and seats that earlier batches left in ``trip_states``. Waiting requests are judged in ``request_id``
-order, however they lie in files and whatever the pace. One that only arrives after a later request
-for its trip was judged meets the trip as it is by then, and is listed in ``late_requests``.
+and seats that earlier batches left in ``trip_states``. Waiting requests are judged by ascending
+``request_id``, however they lie in files and whatever the pace. One that only arrives after a later
+one for its trip was judged meets the trip as it is by then, and is listed in ``late_requests``.
 """
 
 from collections.abc import Callable
@@ -116,8 +116,8 @@ def _judge_batch(
 ) -> DataFrame:
     if remembers(release.station, STATES):
         states = materialize(current_rows(release.station, STATES, ["trip_id"], among=requests))
-        overtaken = requests.join(states, "trip_id").filter("request_id < last_request_id")
-        release.append("late_requests", overtaken.select("request_id", "trip_id", "last_request_id"))
+        late = requests.join(states, "trip_id").filter("request_id < last_request_id")
+        release.append("late_requests", late.select("request_id", "trip_id", "last_request_id"))
         remembered = {
             "first_status": F.coalesce("status_after", "first_status"),
             "first_seats": F.coalesce("seats_after", "first_seats"),

@@ -3,6 +3,7 @@
 import json
 import math
 import os
+from collections.abc import Iterable
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -124,9 +125,9 @@ def frame(spark: SparkSession, names: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.table(dict(zip(names.split(), map(list, zip(*rows))))))
 
 
-def run_sql(folder: str, sql: str) -> pa.Table:
+def run_sql(folder: str, sql: str, tables: Iterable[str] = ARROW_SCHEMAS) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in ARROW_SCHEMAS:
+        for name in tables:
             path = Path(folder) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")

@@ -117,7 +117,8 @@ def test_stranded_passengers_are_offered_the_next_trip_with_seats(spark, make_st
         ),
         tickets=records("ticket_id trip_id price", (1, 1, 30), (2, 2, 40), (3, 3, 50)),
         booking_details=records(
-            "booking_id ticket_id extension_id refund_id", (1, 1, 9), (2, 1, None, 1), (3, 2), (4, 3)
+            "booking_id ticket_id extension_id refund_id",
+            *[(1, 1, 9), (2, 1, None, 1), (3, 2), (4, 3)],
         ),
     )
     assert tuples(stranded_passengers(spark, source)) == [

@@ -244,8 +244,9 @@ def test_a_later_batch_of_older_changes_undoes_nothing(spark, make_station, tmp_
 def test_a_chain_of_jobs_keeps_the_station_sound(spark, make_station, tmp_path):
     def more_seats(change_seq: int, seats: int) -> dict:
         old = {"trip_date_time": datetime(2026, 3, 1), "bus_id": 1, "available_seats": 0}
-        values = (change_seq, "UPDATE", 3, old, {**old, "available_seats": seats}, datetime(2026, 2, 1))
-        return records("change_seq trans_action trip_id old_row new_row changed_at", values)[0]
+        images = {"old_row": old, "new_row": {**old, "available_seats": seats}}
+        change = {"change_seq": change_seq, "trans_action": "UPDATE", "trip_id": 3, **images}
+        return {**change, "changed_at": datetime(2026, 2, 1)}
 
     source = make_station(
         **{name: [{}] for name in ("companies", "buses", "bookings", "payments")},

@@ -101,6 +101,7 @@ def day(n: int) -> datetime:
 
 
 MANY = range(20_000)
+ONE_SEAT = {"request_kind": "TICKETS", "quantity": 1, "price": 1}
 HOT_KEYS = {
     "check_foreign_keys": (
         "id",
@@ -110,10 +111,7 @@ HOT_KEYS = {
         "trip_id",
         lambda: {
             "trips": [{"trip_id": n, "trip_status": "Planning"} for n in range(100)],
-            "trip_requests": [
-                dict(request_id=n, request_kind="TICKETS", trip_id=mostly_one(n), quantity=1, price=1)
-                for n in MANY
-            ],
+            "trip_requests": [dict(ONE_SEAT, request_id=n, trip_id=mostly_one(n)) for n in MANY],
         },
     ),
     "reassign_buses": (
@@ -123,10 +121,7 @@ HOT_KEYS = {
     "forecast_route_demand": (
         "start_terminal",
         lambda: {
-            "trips": [
-                dict(trip_id=n, trip_status="End", trip_date_time=day(n), end_terminal=f"{n % 4 and 1}")
-                for n in MANY
-            ]
+            "trips": [{"trip_id": n, "trip_status": "End", "trip_date_time": day(n)} for n in MANY]
         },
     ),
 }

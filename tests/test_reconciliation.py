@@ -43,7 +43,9 @@ def test_company_revenue_by_the_ledger_the_accrual_rule_and_the_report(spark, ma
 
 def test_payments_are_held_against_their_fares_to_the_cent(spark, make_station):
     source = make_station(
-        payments=records("payment_id payment_amount", (1, 20), (2, 9.99), (3, 10.01), (4, 0), (6, 0)),
+        payments=records(
+            "payment_id payment_amount", (1, 20), (2, 9.99), (3, 10.01), (4, 0), (6, 0)
+        ),
         bookings=records("booking_id payment_id", (0, 1), (1, 1), (2, 2), (3, 3), (5, 5), (6, 6)),
         booking_details=records("booking_id ticket_id", *((n, 1) for n in (0, 1, 2, 3, 5)), (1, 9)),
         tickets=[{"price": 10}],
@@ -104,7 +106,10 @@ def test_a_seat_is_sold_twice_by_one_ticket_or_by_two(spark, make_station):
             *[(0, 8), (0, 7), (1, 5), (2, 5), (3, 4), (4, 1, 1), (4, 2), (5, 1), (5, 2)],
         ),
     )
-    assert tuples(double_sold_seats(spark, source)) == [(1, "S1", 2, 1, 2, 7), (1, "S2", 2, 2, 1, 5)]
+    assert tuples(double_sold_seats(spark, source)) == [
+        (1, "S1", 2, 1, 2, 7),
+        (1, "S2", 2, 2, 1, 5),
+    ]
 
 
 def test_member_spending_is_net_and_may_be_negative(spark, make_station):

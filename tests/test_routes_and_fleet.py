@@ -66,8 +66,9 @@ def test_the_booking_curve_goes_by_calendar_days(spark, make_station):
 def test_the_fare_trend_bridges_no_gap_and_divides_by_no_zero(spark, make_station):
     months = [(2024, 1), (2024, 11), (2024, 12), (2025, 1), (2025, 3)]
     trips = [(n, datetime(*month, 1)) for n, month in enumerate(months, 1)]
+    misspelled = (6, datetime(2025, 2, 1), "END")
     source = make_station(
-        trips=records("trip_id trip_date_time trip_status", *trips, (6, datetime(2025, 2, 1), "END")),
+        trips=records("trip_id trip_date_time trip_status", *trips, misspelled),
         tickets=tickets_at([5, 15], [0], [20], [30], [60], [45]),
     )
     assert [row[2:] for row in tuples(route_fare_trend(spark, source))] == [
@@ -123,7 +124,8 @@ def test_the_smallest_own_bus_that_had_joined_and_would_have_done(spark, make_st
             *[(1, 40), (2, 1), (3, 2, 9), (4, 2, 1, NOON + timedelta(seconds=1)), (6, 3), (5, 3)],
         ),
         trips=records(
-            "trip_id trip_status available_seats bus_id", (1, "End", 4), (2, "End", 3), (3, "end", 9, 5)
+            "trip_id trip_status available_seats bus_id",
+            *[(1, "End", 4), (2, "End", 3), (3, "end", 9, 5)],
         ),
         tickets=tickets_at([1, 1], [1, 1], [1, 1]),
         booking_details=[{"ticket_id": n} for n in range(6)],
@@ -175,7 +177,10 @@ def test_a_trip_at_the_moment_of_a_service_counts_towards_the_next(spark, servic
 
 
 def test_a_visit_for_an_unknown_service_costs_nothing(spark, serviced):
-    assert tuples(workshop_costs(spark, serviced)) == [(1, 1, 3, 90, 60, 1.5), (2, 1, 0, 0, 0, None)]
+    assert tuples(workshop_costs(spark, serviced)) == [
+        (1, 1, 3, 90, 60, 1.5),
+        (2, 1, 0, 0, 0, None),
+    ]
 
 
 def test_a_shift_overlaps_with_the_latest_end_before_it(spark, make_station):

@@ -168,6 +168,7 @@ def test_the_published_trips_are_current_after_each_batch(spark, awkward_rows, t
         arrivals.deliver(number)
         jobs()["stream_trip_upserts"](spark, str(arrivals.folder), output)
         merged = run_sql(arrivals.folder, sql_for("merge_trip_changes"))
-        assert_same_rows(Station.open(spark, output)["trips"], merged.drop_columns("last_change_seq"))
+        live = Station.open(spark, output)["trips"]
+        assert_same_rows(live, merged.drop_columns("last_change_seq"))
         counted = jobs()["trip_passenger_counts"](spark, output)
         assert tuples(counted, "trip_id") == tuples(merged, "trip_id")
