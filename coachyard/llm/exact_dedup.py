@@ -107,10 +107,11 @@ def screen(docs: DataFrame, text_column: str, spare_bits: int) -> RDD:
     def hash_of(row: Row) -> int:
         return xxhash.xxh3_64_intdigest(_content(row[text_at])) >> 1
 
-    hashes = rows.mapPartitions(lambda part: [np.fromiter(map(hash_of, part), np.int64)])
-    total = hashes.persist(StorageLevel.MEMORY_AND_DISK).map(len).sum()
+    total = docs.count()
     if total == 0:
         return rows.map(lambda row: (row, False))
+    hashes = rows.mapPartitions(lambda part: [np.fromiter(map(hash_of, part), np.int64)])
+    hashes.persist(StorageLevel.MEMORY_AND_DISK)
     unique_hashes = _exchange(docs.sparkSession, hashes, total, spare_bits)
     # Comparing hashes, not trusting positions, stays safe if a second read changes the row order.
     return rows.zip(unique_hashes).map(lambda pair: (pair[0], hash_of(pair[0]) != pair[1]))
