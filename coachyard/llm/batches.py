@@ -19,6 +19,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator
         starts = np.flatnonzero(np.diff(chunk_of_row, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+    # Workers outlive their tasks, and Arrow would keep the memory of the largest chunk reserved.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -8,33 +8,38 @@ neighbours, encoded alone, give themselves again. (The first merge across one of
 would also happen in that pair alone.) All neighbours within an encoding pass that test. If a window
 around the seam is encoded afresh and keeps its first and last token, then every pair of neighbours
 lies within one of three encodings, and the tokens outside the window provably stay as they are.
+
+A task takes its texts in chunks and encodes each distinct piece of a chunk once. The trees of all
+those pieces are reduced together, level by level, on arrays.
 """
 
 import base64
-from collections.abc import Callable, Iterator
+import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from heapq import heapify, heappop, heappush
-from struct import pack
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachyard.llm.batches import as_lists, text_chunks
+from coachyard.llm.batches import as_lists, offsets_of, text_chunks
 from coachyard.llm.tables import spread, text_or_empty
 
 # The pieces that the published byte-level vocabularies were trained on; no token spans two.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_BYTES = 8
 LEAF_TOKENS = 1024
+# Windows beyond this size are rare, and are merged one by one with a heap instead of on arrays.
+WIDE_WINDOW = 48
 CHUNK_BYTES = 4 << 20
-MEMO_BYTES = 72 << 20
-
-Tokens = tuple[int, ...]
 
 
 @dataclass(frozen=True)
@@ -60,12 +65,11 @@ class Tokenizer:
         @F.arrow_udf("array<int>")
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             pieces_of = partial(regex.compile(self.pattern).findall, concurrent=False)
-            encoded = Memo(TreeEncoder(self.ranks.value).packed_piece).__getitem__
+            encoder = TreeEncoder(self.ranks.value)
             named = (pa.record_batch({"text": texts}) for texts in batches)
             for chunk in text_chunks(named, CHUNK_BYTES):
-                packed = [b"".join(map(encoded, pieces_of(t))) for t in chunk["text"].to_pylist()]
-                sizes = np.array([len(ids) // 4 for ids in packed])
-                yield as_lists(np.frombuffer(b"".join(packed), "<i4"), sizes)
+                texts = chunk["text"].to_pylist()
+                yield encoder.encode_texts([pa.array(pieces_of(t), pa.binary()) for t in texts])
 
         return token_ids(text_or_empty(text))
 
@@ -74,9 +78,7 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ranks = self.ranks.value
-            spellings = np.full(max(ranks.values()) + 1, None, object)
-            spellings[list(ranks.values())] = np.array(list(ranks), object)
+            spellings = _spellings(self.ranks.value)
             for lists in batches:
                 rows = (row.values.to_numpy().view(np.uint32) for row in lists)
                 yield pa.array([_concatenated(row, spellings) for row in rows], pa.binary())
@@ -98,56 +100,165 @@ def encode_documents(
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
-class Memo(dict):
-    """The results of a function of strings, forgotten whenever they outgrow ``MEMO_BYTES``."""
+def with_digests(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add SHA-256 digests by which encoded rows can be verified.
+
+    ``ids_sha256`` is that of the ids as little-endian 32-bit integers. ``decoded_sha256`` is that
+    of their decoding, and so must equal the digest of the text.
+    """
+
+    @F.arrow_udf("string")
+    def ids_digest(lists: pa.Array) -> pa.Array:
+        packed = (row.values.to_numpy().astype("<u4") for row in lists)
+        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
 
-    def __init__(self, function: Callable) -> None:
-        self.function, self.held_bytes = function, 0
+    decoded = F.sha2(tokenizer.decode("token_ids"), 256)
+    return encoded.withColumns({"ids_sha256": ids_digest("token_ids"), "decoded_sha256": decoded})
 
-    def __missing__(self, key: str | bytes):
-        if self.held_bytes > MEMO_BYTES:
-            self.clear()
-            self.held_bytes = 0
-        self.held_bytes += 120 + 5 * len(key)
-        value = self[key] = self.function(key)
-        return value
+
+class Runs(NamedTuple):
+    """Many strings of bytes or of tokens, end to end, and their sizes."""
+
+    values: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of_bytes(cls, strings: pa.BinaryArray) -> "Runs":
+        joined = b"".join(strings.to_numpy(zero_copy_only=False))
+        return cls(np.frombuffer(joined, np.uint8), pc.binary_length(strings).to_numpy())
+
+    @classmethod
+    def cut_from(cls, values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> "Runs":
+        offsets = offsets_of(sizes)
+        return cls(values[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])], sizes)
+
+    @classmethod
+    def assembled(cls, parts: list[tuple[np.ndarray, "Runs"]]) -> "Runs":
+        """Put runs back in order that were handled in parts, each given with its rows' numbers."""
+        rows, runs = zip(*parts)
+        together = cls(*map(np.concatenate, zip(*runs)))
+        return together.take(np.argsort(np.concatenate(rows), kind="stable"))
+
+    def take(self, rows: np.ndarray) -> "Runs":
+        return self.cut_from(self.values, offsets_of(self.sizes)[rows], self.sizes[rows])
+
+    def grouped(self, counts: np.ndarray) -> "Runs":
+        """Concatenate neighbours, as many at a time as ``counts`` says."""
+        return Runs(self.values, np.diff(offsets_of(self.sizes)[offsets_of(counts)]))
 
 
 class TreeEncoder:
     """The monoid of encodings under one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.ranks = ranks
-        self.spelling = {rank: token for token, rank in ranks.items()}.__getitem__
-        self.merged = Memo(lambda data: merge_by_rank(data, ranks))
-
-    def packed_piece(self, piece: str) -> bytes:
-        """The ids of a piece as 32-bit integers. One that is itself a token needs no merges."""
-        data = piece.encode()
-        tokens = (self.ranks[data],) if data in self.ranks else self.encode(data)
-        return pack(f"<{len(tokens)}i", *tokens)
-
-    def encode(self, data: bytes) -> Tokens:
-        if len(data) <= LEAF_BYTES:
-            return self.merged[data]
-        middle = len(data) // 2
-        return self.join(self.encode(data[:middle]), self.encode(data[middle:]))
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """Encode a window around the seam afresh, doubling each side until its edge token holds."""
-        back = ahead = 1
-        while True:
-            window = self.merged[b"".join(map(self.spelling, left[-back:] + right[:ahead]))]
-            left_holds = back >= len(left) or window[0] == left[-back]
-            right_holds = ahead >= len(right) or window[-1] == right[ahead - 1]
-            if left_holds and right_holds:
-                return left[:-back] + window + right[ahead:]
-            back *= 1 if left_holds else 2
-            ahead *= 1 if right_holds else 2
-
-
-def merge_by_rank(data: bytes, ranks: dict[bytes, int]) -> Tokens:
-    """Encode a leaf or window: keep merging the neighbours that form the token of lowest rank."""
+        self.ranks, self.no_merge = ranks, max(ranks.values()) + 1
+        self.tokens = pa.array(_spellings(ranks), pa.binary())
+        self.spellings = Runs.of_bytes(self.tokens.fill_null(b""))
+        self.byte_ranks = np.array([ranks.get(bytes([byte]), 0) for byte in range(256)])
+        merges = {
+            ranks[token[:cut]] * self.no_merge + ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        self.pairs = pd.Index(list(merges), np.int64)
+        self.pair_ranks = np.array([*merges.values(), self.no_merge])
+
+    def encode_texts(self, texts: list[pa.BinaryArray]) -> pa.ListArray:
+        """The ids of texts given as their pieces. A piece that is a token needs no merges."""
+        pieces = pa.concat_arrays(texts).dictionary_encode()
+        whole = pc.index_in(pieces.dictionary, value_set=self.tokens).fill_null(-1).to_numpy()
+        single, others = np.flatnonzero(whole >= 0), np.flatnonzero(whole < 0)
+        encoded = self.encode(Runs.of_bytes(pieces.dictionary.take(others)))
+        parts = [(single, Runs(whole[single], np.ones_like(single))), (others, encoded)]
+        in_order = Runs.assembled(parts).take(pieces.indices.to_numpy())
+        return as_lists(*in_order.grouped(np.array([len(text) for text in texts])))
+
+    def encode(self, strings: Runs) -> Runs:
+        is_leaf = strings.sizes <= LEAF_BYTES
+        if is_leaf.all():
+            return self.merged(strings)
+        leaves, branches = np.flatnonzero(is_leaf), np.flatnonzero(~is_leaf)
+        data, sizes = strings.take(branches)
+        halves = Runs(data, np.column_stack([sizes // 2, sizes - sizes // 2]).ravel())
+        joined = self.join(self.encode(halves))
+        return Runs.assembled([(leaves, self.merged(strings.take(leaves))), (branches, joined)])
+
+    def join(self, halves: Runs) -> Runs:
+        """Join each encoding in an even row with the next one.
+
+        A window around their seam is encoded afresh, and doubled on each side until its outermost
+        token there comes out unchanged.
+        """
+        tokens, offsets = halves.values, offsets_of(halves.sizes)
+        starts, seams, ends = offsets[:-1:2], offsets[1::2], offsets[2::2]
+        low, high = seams - 1, seams + 1
+        rows, settled = np.arange(len(seams)), []
+        while len(rows):
+            old = Runs.cut_from(tokens, low[rows], (high - low)[rows])
+            new = self.merged(self.spellings.take(old.values).grouped(old.sizes))
+            edges = offsets_of(new.sizes)
+            left = (low > starts)[rows] & (new.values[edges[:-1]] != tokens[low[rows]])
+            right = (high < ends)[rows] & (new.values[edges[1:] - 1] != tokens[high[rows] - 1])
+            low[rows[left]] = np.maximum(2 * low - seams, starts)[rows[left]]
+            high[rows[right]] = np.minimum(2 * high - seams, ends)[rows[right]]
+            stable = np.flatnonzero(~(left | right))
+            settled.append((rows[stable], new.take(stable)))
+            rows = rows[left | right]
+
+        windows = Runs.assembled(settled)
+        thirds = Runs.cut_from(
+            np.concatenate([tokens, windows.values]),
+            np.column_stack([starts, len(tokens) + offsets_of(windows.sizes)[:-1], high]).ravel(),
+            np.column_stack([low - starts, windows.sizes, ends - high]).ravel(),
+        )
+        return thirds.grouped(np.full(len(seams), 3))
+
+    def merged(self, strings: Runs) -> Runs:
+        """Encode leaves or windows: keep merging the neighbours that form the lowest rank.
+
+        The strings with equally many tokens form a matrix, which loses one column per merge.
+        """
+        starts, sizes = offsets_of(strings.sizes), strings.sizes.copy()
+        tokens = np.full(len(strings.values), -1, np.int32)
+        rows, widest = np.empty(0, np.intp), sizes[sizes <= WIDE_WINDOW].max(initial=0)
+        matrix = np.empty((0, widest), np.int64)
+        for width in range(widest, 0, -1):
+            fresh, columns = np.flatnonzero(strings.sizes == width), np.arange(width)
+            rows = np.concatenate([rows, fresh])
+            as_bytes = self.byte_ranks[strings.values[starts[fresh, None] + columns]]
+            finished, done, matrix = self._merge_once(np.concatenate([matrix, as_bytes]))
+            tokens[starts[rows[finished], None] + columns] = done
+            sizes[rows[finished]], rows = width, rows[~finished]
+
+        wide: dict[bytes, list[int]] = {}
+        for row in np.flatnonzero(strings.sizes > WIDE_WINDOW):
+            data = strings.values[starts[row] : starts[row + 1]].tobytes()
+            if data not in wide:
+                wide[data] = merge_by_rank(data, self.ranks)
+            sizes[row] = len(wide[data])
+            tokens[starts[row] : starts[row] + sizes[row]] = wide[data]
+        return Runs(tokens[tokens >= 0], sizes)
+
+    def _merge_once(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which rows have no merge left, those rows, and the others after their best merge."""
+        count, width = matrix.shape
+        if width == 1:
+            return np.ones(count, bool), matrix, matrix[:0, :0]
+        pairs = matrix[:, :-1] * self.no_merge + matrix[:, 1:]
+        ranks = self.pair_ranks[self.pairs.get_indexer(pairs.ravel())].reshape(pairs.shape)
+        places = ranks.argmin(axis=1)
+        best = ranks[np.arange(count), places]
+        finished = best == self.no_merge
+        going_on, places = matrix[~finished], places[~finished]
+        before_merge = np.arange(width - 1) < places[:, None]
+        shorter = np.where(before_merge, going_on[:, :-1], going_on[:, 1:])
+        shorter[np.arange(len(places)), places] = best[~finished]
+        return finished, matrix[finished], shorter
+
+
+def merge_by_rank(data: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """What ``TreeEncoder.merged`` does, for one string of any length in O(n log n)."""
     size, rank_of = len(data), ranks.get
     # Indexed by where a token starts: where it ends (0 once merged away), and what precedes it.
     end_of, previous = list(range(1, size + 2)), list(range(-1, size))
@@ -164,7 +275,14 @@ def merge_by_rank(data: bytes, ranks: dict[bytes, int]) -> Tokens:
             heappush(waiting, (rank, previous[start], end))
         if end < size and (rank := rank_of(data[start : end_of[end]])) is not None:
             heappush(waiting, (rank, start, end_of[end]))
-    return tuple([ranks[data[start:end]] for start, end in enumerate(end_of[:size]) if end])
+    return [ranks[data[start:end]] for start, end in enumerate(end_of[:size]) if end]
+
+
+def _spellings(ranks: dict[bytes, int]) -> np.ndarray:
+    """The bytes of each token by its id, and None for an id that is not in use."""
+    spellings = np.full(max(ranks.values()) + 1, None, object)
+    spellings[list(ranks.values())] = np.array(list(ranks), object)
+    return spellings
 
 
 def _concatenated(ids: np.ndarray, spellings: np.ndarray) -> bytes:

@@ -4,15 +4,13 @@ The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic
 (page_id, url, html) and ``embeddings`` (vec_id, embedding). Each query covers its whole table.
 """
 
-import hashlib
 import os
 from itertools import cycle
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachyard.llm.bpe import Tokenizer, encode_documents
+from coachyard.llm.bpe import Tokenizer, encode_documents, with_digests
 from coachyard.llm.exact_dedup import find_exact_duplicates
 from coachyard.llm.html_extraction import extract_main_text
 from coachyard.llm.lm_scoring import fit_language_model, score_texts
@@ -76,8 +74,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         stored_size("text").alias("size"),
         F.crc32(text_or_empty("text")).alias("text_crc32"),
     )
-    return assign_shards(docs, SHARDS, F.col("size"), ["doc_id", "text_crc32"]).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    placed = assign_shards(docs, SHARDS, F.col("size"), ["doc_id", "text_crc32"])
+    return placed.selectExpr(
+        *docs.columns, "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 
 
@@ -105,20 +104,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(
     spark: SparkSession, folder: str, tokenizer_folder: str | None = None
 ) -> DataFrame:
-    """Each document's number of tokens, with SHA-256 digests of their ids and of their decoding."""
-
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        packed = (row.values.to_numpy().astype("<u4") for row in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
+    """Each document's number of tokens, with digests of their ids and of their decoding."""
     tokenizer = standard_tokenizer(spark, tokenizer_folder)
-    return encode_documents(read_table(spark, folder, "documents"), tokenizer).select(
-        "doc_id",
-        "n_tokens",
-        ids_digest("token_ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
-    )
+    encoded = encode_documents(read_table(spark, folder, "documents"), tokenizer)
+    return with_digests(encoded, tokenizer).drop("token_ids")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,14 +1,17 @@
 import hashlib
 import random
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from coachyard.llm import queries
-from coachyard.llm.bpe import SPLIT_PATTERN, TreeEncoder, encode_documents
+from coachyard.llm.batches import as_lists
+from coachyard.llm.bpe import SPLIT_PATTERN, Runs, TreeEncoder, encode_documents
 from tests.llm.support import documents, prose, sample_table, with_clashing_columns
 from tests.support import sample_folder, tuples
 
@@ -27,26 +30,29 @@ def expected_ids(tokenizer):
     ).encode_ordinary
 
 
-def merged_one_by_one(data: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
+def merged_one_by_one(data: bytes, ranks: dict[bytes, int]) -> list[int]:
     parts = [bytes([byte]) for byte in data]
-    while pairs := [(ranks[a + b], n) for n, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
-        _, n = min(pairs)
+    while fits := [(ranks[a + b], n) for n, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+        _, n = min(fits)
         parts[n : n + 2] = [parts[n] + parts[n + 1]]
-    return tuple(ranks[part] for part in parts)
+    return [ranks[part] for part in parts]
 
 
-@settings(max_examples=500, deadline=None)
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), LETTERS, LETTERS)
-def test_joining_two_encodings_encodes_the_concatenation_under_any_ranks(merges, left, right):
+@settings(max_examples=300, deadline=None)
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5), unique=True),
+    st.lists(st.tuples(LETTERS, LETTERS), min_size=1),
+)
+def test_joining_two_encodings_encodes_the_concatenation_under_any_ranks(merges, pairs):
     ranks = {token.encode(): rank for rank, token in enumerate(["a", "b", *merges])}
-    encoder = TreeEncoder(ranks)
-    joined = encoder.join(encoder.encode(left), encoder.encode(right))
-    assert joined == merged_one_by_one(left + right, ranks)
+    encoder, halves = TreeEncoder(ranks), pa.array([half for pair in pairs for half in pair])
+    joined = as_lists(*encoder.join(encoder.encode(Runs.of_bytes(halves))))
+    assert joined.to_pylist() == [merged_one_by_one(left + right, ranks) for left, right in pairs]
 
 
 def test_a_change_at_the_seam_can_run_through_a_whole_half():
-    encoder = TreeEncoder({b"a": 0, b"aa": 1})
-    assert encoder.join((0,), (1,) * 100) == (1,) * 100 + (0,)
+    halves = Runs(np.array([0] + [1] * 100), np.array([1, 100]))
+    assert TreeEncoder({b"a": 0, b"aa": 1}).join(halves).values.tolist() == [1] * 100 + [0]
 
 
 def test_the_sample_matches_tiktoken_and_decodes_to_itself(spark, expected_ids):
@@ -65,7 +71,7 @@ def test_each_text_is_encoded_once_however_often_its_ids_are_used(spark, capsys)
 
 def test_odd_rows(spark, tokenizer, expected_ids):
     draw = random.Random(0)
-    noise = "".join(chr(draw.choice([draw.randrange(128), draw.randrange(0x800)])) for _ in range(9999))
+    noise = "".join(chr(draw.randrange(draw.choice([0x80, 0x800]))) for _ in range(9999))
     texts = [None, "", " ", "it's  they'LL\n\n x\x1c\x85\0 <|endoftext|> 日本語 🚌🚌 1234567", noise]
     texts += [prose(0, 100_000), " " + "a" * 20_001, prose(1, 3000).replace(" ", ""), " " * 9999]
     rows = [*enumerate(texts), (3, texts[3]), (None, "nameless")]
