@@ -127,7 +127,7 @@ def near_links(
 ) -> DataFrame:
     """Links ``(a, b)`` that connect the same distinct fingerprints as all near pairs would."""
     if not 0 <= max_distance <= 7:
-        raise ValueError("max_distance must be from 0 to 7; beyond, segments are too short to index")
+        raise ValueError("max_distance must be from 0 to 7, or segments get too short to index")
     segments = max_distance // 2 + 1
     members = fingerprints.selectExpr("0L AS bucket", "fingerprint", "fingerprint AS rest")
     open_bits, settled = 64, []
@@ -175,11 +175,14 @@ def _bucketed(members: DataFrame, segments: int, segment_bits: int) -> DataFrame
     segmented = members.selectExpr("fingerprint", f"inline(array({cuts}))")
 
     # Variants are made of distinct values, so at most two rows meet in each, however hot a value.
-    values = segmented.groupBy("segment", "value").count()
+    # The values are about to multiply, so their partitions must not be merged for being small.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = segmented.groupBy("segment", "value").count().repartition(tasks)
     variants = values.selectExpr("*", f"explode(sequence(0, {segment_bits - 1})) AS wildcard")
-    variants = variants.groupBy(
-        "segment", "wildcard", F.expr("value & ~shiftleft(1L, wildcard) AS fixed")
-    ).agg(F.count("*").alias("values"), F.sum("count").alias("size"))
+    variants = variants.withColumn("fixed", F.expr("value & ~shiftleft(1L, wildcard)"))
+    key = ["segment", "wildcard", "fixed"]
+    variants = variants.repartition(*key).groupBy(*key)
+    variants = variants.agg(F.count("*").alias("values"), F.sum("count").alias("size"))
     # Equal values share all their variants, and the first one is enough to bring them together.
     shared = variants.filter("values = 2 OR (wildcard = 0 AND size > 1)").selectExpr(
         "xxhash64(segment, wildcard, fixed) AS bucket",
