@@ -6,6 +6,7 @@ as large as the batch.
 """
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from coachyard.operators.graphs import broken_chains
 from coachyard.operators.joins import splittable
 from coachyard.schema.model import Table
 from coachyard.schema.tables import TABLES
+from coachyard.sources.parallel import concurrently
 from coachyard.sources.scratch import materialize
 from coachyard.sources.staged import SOUND
 from coachyard.sources.station import Station
@@ -75,9 +77,8 @@ def admit(station: Station, rows: DataFrame, tables: Sequence[Table]) -> DataFra
         "is_held IS NULL AS is_missing",
         "child_table = table_name AS is_chained",
     )
-    refusals = materialize(
-        duplicates.selectExpr("row_id", "true AS is_duplicate")
-        .union(_orphans(needs, tables).selectExpr("row_id", "false"))
+    refusals = (
+        _refusals(duplicates, needs, tables)
         .groupBy("row_id")
         .agg(F.expr("if(any(is_duplicate), 'DUPLICATE_KEY', 'NO_PARENT') AS refusal"))
     )
@@ -85,29 +86,42 @@ def admit(station: Station, rows: DataFrame, tables: Sequence[Table]) -> DataFra
     return rows.join(refusals, "row_id", "left").withColumn("outcome", outcome).drop("refusal")
 
 
-def _orphans(needs: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """The rows that depend, directly or through other new rows, on a key that nobody holds."""
-    names = {table.name for table in tables}
-    generations = max(_generation(table, names) for table in tables)
-    has_chains = any(field.parent == table.name for table in tables for field in table.fields)
-    if generations or has_chains:
+def _refusals(duplicates: DataFrame, needs: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """``(row_id, is_duplicate)`` for the duplicates and for the orphans; a row may repeat.
+
+    An orphan depends, directly or through other new rows, on a key that nobody holds.
+    """
+    generations = max(_generations_below(table, tables) for table in tables)
+    chained = [table for table in tables if any(f.parent == table.name for f in table.fields)]
+    if generations or chained:
         needs = materialize(needs.filter("is_missing OR is_chained OR parent_row IS NOT NULL"))
 
-    orphans = needs.filter("is_missing").select("row_id")
-    if has_chains:
+    def descend(orphans: DataFrame, steps: int) -> DataFrame:
+        for _ in range(steps):
+            lost = orphans.distinct().selectExpr("row_id AS parent_row", "true AS is_lost")
+            children = needs.join(splittable(lost, "parent_row"), "parent_row", "left")
+            orphans = children.filter("is_missing OR is_lost").select("row_id")
+        return orphans
+
+    def across_tables() -> DataFrame:
+        orphans = descend(needs.filter("is_missing").select("row_id"), generations)
+        repeated = duplicates.selectExpr("row_id", "true AS is_duplicate")
+        return materialize(repeated.union(orphans.selectExpr("row_id", "false")))
+
+    def along_chains() -> DataFrame:
         # Within one table a chain may be of any length. It is safe once it reaches a stored row.
         links = needs.filter("is_chained AND NOT is_missing").selectExpr(
             "row_id AS node", "coalesce(parent_row, row_id) AS parent"
         )
-        orphans = orphans.union(broken_chains(links))
-    for _ in range(generations):
-        lost = orphans.distinct().selectExpr("row_id AS parent_row", "true AS is_lost")
-        children = needs.join(splittable(lost, "parent_row"), "parent_row", "left")
-        orphans = children.filter("is_missing OR is_lost").select("row_id")
-    return orphans
-
-
-def _generation(table: Table, names: set[str]) -> int:
-    """The length of the longest line of other named tables above this one."""
-    parents = {field.parent for field in table.foreign_keys} & names - {table.name}
-    return max((1 + _generation(TABLES[parent], names) for parent in parents), default=0)
+        broken = broken_chains(links).toDF("row_id")
+        below = descend(broken, max(_generations_below(table, tables) for table in chained))
+        return broken.union(below).selectExpr("row_id", "false")
+
+    steps = [across_tables, along_chains] if chained else [across_tables]
+    return reduce(DataFrame.union, concurrently(needs.sparkSession, *steps))
+
+
+def _generations_below(table: Table, tables: Sequence[Table]) -> int:
+    """The length of the longest line of other tables among ``tables`` that descend from one."""
+    children = [t for t in tables if any(field.parent == table.name for field in t.fields)]
+    return max((1 + _generations_below(t, tables) for t in children if t is not table), default=0)

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from coachyard.functions.money import TOTAL_TYPE
@@ -121,24 +121,30 @@ def _settled(links: DataFrame, is_root: str, count_descendants: bool) -> DataFra
 
     ``below`` counts the nodes underneath that are closer than that distance.
     """
-    chains = materialize(
-        links.selectExpr(
-            "node",
-            "parent",
-            "parent AS ancestor",
-            "bigint(node != parent) AS depth",
-            f"if({is_root}, '{ROOTED}', NULL) AS state",
-            "bigint(1) AS below",
-        )
+    start = links.selectExpr(
+        "node",
+        "parent",
+        "parent AS ancestor",
+        "bigint(node != parent) AS depth",
+        f"if({is_root}, '{ROOTED}', NULL) AS state",
+        "bigint(1) AS below",
     )
-    still_open, open_before = chains.filter("state IS NULL").count(), None
+    (chains, still_open), open_before = _with_open_count(start), None
     # While any chain has an end, each pass settles at least one node. What is left is circular.
     while still_open not in (0, open_before):
-        chains = supersede(chains, _doubled(chains, count_descendants))
-        still_open, open_before = chains.filter("state IS NULL").count(), still_open
+        previous, open_before = chains, still_open
+        chains, still_open = _with_open_count(_doubled(previous, count_descendants))
+        discard(previous)
     return chains
 
 
+def _with_open_count(chains: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize a pass, and count its unsettled nodes while they are written."""
+    counted = Observation()
+    stored = materialize(chains.observe(counted, F.count_if(F.isnull("state")).alias("open")))
+    return stored, counted.get.get("open", 0)
+
+
 def _doubled(chains: DataFrame, count_descendants: bool) -> DataFrame:
     unsettled = chains.filter("state IS NULL")
     ahead = chains.selectExpr("node AS ancestor", "struct(ancestor, depth, state) AS ahead")

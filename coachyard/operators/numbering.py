@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from coachyard.sources.scratch import materialize
 
+# Spark's increasing ids count from a multiple of this in every partition.
+ROWS_PER_PARTITION = 2**33
+
 
 def assign_ids(rows: DataFrame, name: str, order_by: Sequence[str], first_id: int) -> DataFrame:
     """Number rows from ``first_id`` in the order of columns that are unique together.
@@ -14,13 +17,15 @@ def assign_ids(rows: DataFrame, name: str, order_by: Sequence[str], first_id: in
     A distributed sort numbers the rows within each partition. It is written out, so that a lost
     executor can't change a number afterwards. One count per partition then closes the gaps.
     """
-    places = {"_part": F.spark_partition_id(), name: F.monotonically_increasing_id()}
-    placed = materialize(rows.orderBy(*order_by).withColumns(places))
-    partitions = placed.groupBy("_part").agg(F.min(name), F.count("*")).collect()
+    place = F.monotonically_increasing_id() % ROWS_PER_PARTITION
+    placed = rows.orderBy(*order_by).withColumns({"_part": F.spark_partition_id(), name: place})
+    placed = materialize(placed)
+    if len(placed.inputFiles()) <= 1:
+        return placed.withColumn(name, F.col(name) + first_id).drop("_part")
 
-    shifts, next_id = [], first_id
-    for part, lowest, size in sorted(partitions):
-        shifts += [f"{next_id - lowest}L"] * (part + 1 - len(shifts))
+    starts, next_id = [], first_id
+    for part, size in sorted(placed.groupBy("_part").count().collect()):
+        starts += [f"{next_id}L"] * (part + 1 - len(starts))
         next_id += size
-    shift = f"get(array({', '.join(shifts) or '0L'}), _part)"
-    return placed.withColumn(name, F.expr(f"{name} + {shift}")).drop("_part")
+    start = f"get(array({', '.join(starts)}), _part)"
+    return placed.withColumn(name, F.expr(f"{name} + {start}")).drop("_part")
