@@ -53,16 +53,15 @@ def trip_sales(station: Station) -> DataFrame:
     )
 
 
-def passenger_lines(station: Station, trips: DataFrame) -> DataFrame:
-    """The active lines of a few distinct trips, with the trips' columns, written out once."""
-    lines = active_lines(only_trips(station, trips))
-    columns = ["booking_id", "ticket_id", "price", "extension_id"]
-    return materialize(lines.select(*trips.columns, *columns))
+def passenger_lines(narrowed: Station) -> DataFrame:
+    """The active lines of a station from ``only_trips``, without the passengers' details."""
+    return active_lines(narrowed).select(*narrowed["tickets"].columns, "booking_id", "extension_id")
 
 
 def passenger_counts(lines: DataFrame) -> DataFrame:
     """The ``passenger_count`` of each trip among some ``passenger_lines``."""
-    return lines.groupBy("trip_id").agg(F.count("*").alias("passenger_count"))
+    # Hot keys are told by their bytes, and a ticket id alone would compress to almost none.
+    return lines.groupBy("trip_id").agg(F.count("booking_id").alias("passenger_count"))
 
 
 def with_sales(trips: DataFrame, station: Station) -> DataFrame:
@@ -132,7 +131,7 @@ def net_revenue_by_trip(station: Station) -> DataFrame:
 
 
 def refundable_lines(station: Station, lines: DataFrame) -> DataFrame:
-    """What cancelling some ``passenger_lines`` pays back: the full fare of paid, unextended ones.
+    """What cancelling stored ``passenger_lines`` pays back: the fares of paid, unextended ones.
 
     Each step is written out before it meets the next large table, so that for a batch of ordinary
     size all of them are scanned and none is shuffled.

@@ -22,7 +22,7 @@ from coachyard.functions.statuses import ENDED, MINIMUM_PASSENGERS, trip_is
 from coachyard.operators.joins import splittable
 from coachyard.operators.ordering import GroupOrder, nearest, running_max, running_min, running_sum
 from coachyard.operators.rules import ALL_KINDS, CANCEL, STATUS, TICKETS, Rulebook
-from coachyard.operators.sales import passenger_counts, passenger_lines, refundable_lines
+from coachyard.operators.sales import only_trips, passenger_counts, passenger_lines, refundable_lines
 from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
 
@@ -47,10 +47,11 @@ STATUS_VERDICT = [*VERDICT, "status_before AS old_status", "new_status", "accrue
 
 
 class Judgement(NamedTuple):
-    """Verdicts, and the lines that the cancellations among them may have to refund."""
+    """Verdicts, the lines that they may have to refund, and the tickets of trips they may end."""
 
     verdicts: DataFrame
     refundable: DataFrame | None
+    ending_tickets: DataFrame | None
 
 
 def judge_feed(
@@ -63,23 +64,31 @@ def judge_feed(
     is_whole_feed = set(kinds) == set(ALL_KINDS)
     if not is_whole_feed:
         feed = feed.filter(F.col("request_kind").isin(*kinds))
-    asked = feed.groupBy("trip_id").agg(F.expr(f"any(request_kind = '{CANCEL}') AS cancelling"))
-    named = station["trips"].join(asked, "trip_id")
+    asked = feed.groupBy("trip_id").agg(
+        F.expr(f"any(request_kind = '{CANCEL}') AS may_cancel"),
+        F.expr(f"any(request_kind = '{STATUS}' AND upper(new_status) = '{ENDED}') AS may_end"),
+    )
 
-    passengers = refundable = None
+    passengers = refundable = ending = None
     if STATUS in kinds or CANCEL in kinds:
-        # No verdict depends on the passengers of an ended trip, but the whole feed reports them.
-        is_open = ~trip_is(ENDED).eqNullSafe(True)
-        trips = named if is_whole_feed else named.filter(is_open)
-        at_risk = (F.col("cancelling") & is_open).alias("at_risk")
-        lines = passenger_lines(station, trips.select("trip_id", at_risk))
-        if STATUS in kinds:
-            passengers = passenger_counts(lines)
+        # Semi-joins keep the estimated size of a small feed, so the tickets are not shuffled.
+        is_ended = trip_is(ENDED).eqNullSafe(True)
+        trips = asked.join(station["trips"].filter(~is_ended), "trip_id", "left_semi")
+        if is_whole_feed:
+            # No verdict depends on the passengers of an ended trip, but they are reported.
+            ended = asked.join(station["trips"].filter(is_ended), "trip_id", "left_semi")
+            trips = trips.union(ended.selectExpr("trip_id", "false", "false"))
+        narrowed = only_trips(station, trips)
+        lines = passenger_lines(narrowed).drop("may_end")
         if CANCEL in kinds:
-            threatened = lines.filter("at_risk").drop("at_risk")
+            lines = materialize(lines)
+            threatened = lines.filter("may_cancel").drop("may_cancel")
             refundable = materialize(refundable_lines(station, threatened))
+        if STATUS in kinds:
+            passengers, ending = passenger_counts(lines), narrowed["tickets"].filter("may_end")
+    named = station["trips"].join(asked, "trip_id", "left_semi")
     standing = trip_standing(station.with_tables(trips=named), passengers, refundable)
-    return Judgement(judge_requests(feed, standing, Rulebook(kinds, minimum)), refundable)
+    return Judgement(judge_requests(feed, standing, Rulebook(kinds, minimum)), refundable, ending)
 
 
 def trip_standing(
@@ -162,7 +171,7 @@ def lines_owed(station: Station, cancellations: DataFrame) -> DataFrame:
     asked = _meeting_first_state(cancellations, trip_standing(station))
     accepted = asked.withColumn("request_kind", F.lit(CANCEL)).filter(Rulebook([CANCEL]).accepts())
     cancelled = materialize(accepted.select(*cancellations.columns))
-    return refundable_lines(station, passenger_lines(station, cancelled))
+    return refundable_lines(station, materialize(passenger_lines(only_trips(station, cancelled))))
 
 
 def _judge_cancellations(requests: DataFrame, standing: DataFrame, rules: Rulebook) -> DataFrame:

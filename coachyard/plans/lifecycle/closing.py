@@ -33,12 +33,12 @@ def close_departed_trips(
 
     def write(release: Release) -> None:
         departed = _departed(station, run_time)
-        lines = sales.passenger_lines(station, departed.select("trip_id"))
+        narrowed = sales.only_trips(station, departed.select("trip_id"))
+        lines = materialize(sales.passenger_lines(narrowed))
         due = materialize(_with_passengers(departed, lines))
-        ending, cancelling = (due.filter(side).select("trip_id") for side in ("ends", "NOT ends"))
-        cancelled_lines = lines.join(cancelling, "trip_id", "left_semi")
+        cancelled_lines = lines.join(due.filter("NOT ends"), "trip_id", "left_semi")
         revenue, refundable = release.concurrently(
-            lambda: materialize(sales.net_revenue_by_trip(sales.only_trips(station, ending))),
+            lambda: materialize(sales.net_revenue_by_trip(narrowed)),
             lambda: materialize(sales.refundable_lines(station, cancelled_lines)),
         )
         kinds = [CANCEL, STATUS]
@@ -87,7 +87,7 @@ def _summary(due: DataFrame, verdicts: DataFrame, revenue: DataFrame) -> DataFra
         "passenger_count",
         F.col("status_after").alias("new_status"),
         as_total("if(ends, distance, 0)").alias("added_distance"),
-        as_total("net_revenue").alias("added_revenue"),
+        as_total("if(ends, net_revenue, 0)").alias("added_revenue"),
         "refund_count",
         "refund_total",
     )

@@ -15,6 +15,7 @@ from coachyard.functions.statuses import MINIMUM_PASSENGERS
 from coachyard.functions.times import Moment
 from coachyard.operators.effects import write_effects, write_history
 from coachyard.operators.rules import ALL_KINDS, CANCEL, STATUS, TICKETS
+from coachyard.operators.sales import net_revenue_by_trip
 from coachyard.operators.verdicts import STATUS_VERDICT, TICKET_VERDICT, VERDICT, judge_feed
 from coachyard.sources.releases import Output, Release
 from coachyard.sources.scratch import materialize
@@ -120,8 +121,17 @@ def _apply(
         if VERDICTS in station:
             new = new.join(station[VERDICTS], "request_id", "left_anti")
         judged = judge_feed(station, new, kinds, minimum)
-        verdicts = release.append(VERDICTS, judged.verdicts)
-        write_effects(release, verdicts, judged.refundable, kinds, run_time)
+        verdicts, revenue = release.concurrently(
+            lambda: release.append(VERDICTS, judged.verdicts),
+            lambda: _revenue_of(station, judged.ending_tickets),
+        )
+        write_effects(release, verdicts, judged.refundable, kinds, run_time, revenue)
 
     run = Output(station, output, job, feed=feed.version, run_time=run_time, minimum=minimum)
     return run.publish(write).written(VERDICTS)
+
+
+def _revenue_of(station: Station, tickets: DataFrame | None) -> DataFrame | None:
+    if tickets is None:
+        return None
+    return materialize(net_revenue_by_trip(station.with_tables(tickets=tickets)))
