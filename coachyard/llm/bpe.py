@@ -40,6 +40,7 @@ LEAF_TOKENS = 1024
 # Windows beyond this size are rare, and are merged one by one with a heap instead of on arrays.
 WIDE_WINDOW = 48
 CHUNK_BYTES = 4 << 20
+ROUND_TRIP = ["token_ids", "ids_sha256", "decoded_sha256"]
 
 
 @dataclass(frozen=True)
@@ -64,12 +65,7 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            pieces_of = partial(regex.compile(self.pattern).findall, concurrent=False)
-            encoder = TreeEncoder(self.ranks.value)
-            named = (pa.record_batch({"text": texts}) for texts in batches)
-            for chunk in text_chunks(named, CHUNK_BYTES):
-                texts = chunk["text"].to_pylist()
-                yield encoder.encode_texts([pa.array(pieces_of(t), pa.binary()) for t in texts])
+            yield from self._encoded(batches)
 
         return token_ids(text_or_empty(text))
 
@@ -80,40 +76,59 @@ class Tokenizer:
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             spellings = _spellings(self.ranks.value)
             for lists in batches:
-                rows = (row.values.to_numpy().view(np.uint32) for row in lists)
-                yield pa.array([_concatenated(row, spellings) for row in rows], pa.binary())
+                yield pa.array([_concatenated(row, spellings) for row in _rows(lists)], pa.binary())
 
         return decoded(F.coalesce(ids, F.array()).cast("array<int>"))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """``encode`` and ``decode`` in one step: the ``token_ids`` and two SHA-256 digests.
+
+        ``ids_sha256`` is that of the ids as little-endian 32-bit integers. ``decoded_sha256`` is
+        that of their decoding, and so must equal the digest of the text.
+        """
+
+        @F.arrow_udf("token_ids array<int>, ids_sha256 string, decoded_sha256 string")
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            spellings = _spellings(self.ranks.value)
+            for lists in self._encoded(batches):
+                decoded = (_concatenated(ids, spellings) for ids in _rows(lists))
+                columns = [lists, _digests(_rows(lists)), _digests(decoded)]
+                yield pa.StructArray.from_arrays(columns, ROUND_TRIP)
+
+        return round_trip(text_or_empty(text))
+
+    def _encoded(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        pieces_of = partial(regex.compile(self.pattern).findall, concurrent=False)
+        encoder = TreeEncoder(self.ranks.value)
+        for chunk in text_chunks((pa.record_batch({"text": b}) for b in batches), CHUNK_BYTES):
+            texts = (text.as_py() for text in chunk["text"])
+            yield encoder.encode_texts([pa.array(pieces_of(text), pa.binary()) for text in texts])
+
 
 def encode_documents(
-    docs: DataFrame, tokenizer: Tokenizer, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    digests: bool = False,
 ) -> DataFrame:
     """For every row: its id, the ``token_ids`` of its whole text, and their number ``n_tokens``.
 
+    With ``digests`` the ids are also decoded again, as in ``Tokenizer.round_trip``.
+
     A null or empty text has no tokens. A text of any length is encoded in O(n log² n) at worst, and
     of equal merges the leftmost comes first. Repeated rows and null ids each keep their own row.
     Other columns are ignored, and an empty table gives no rows.
     """
-    texts = spread(docs.select(id_column, text_column))
-    encoded = texts.select(id_column, tokenizer.encode(text_column).alias("token_ids"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
-
-
-def with_digests(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add SHA-256 digests by which encoded rows can be verified.
-
-    ``ids_sha256`` is that of the ids as little-endian 32-bit integers. ``decoded_sha256`` is that
-    of their decoding, and so must equal the digest of the text.
-    """
-
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        packed = (row.values.to_numpy().astype("<u4") for row in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    decoded = F.sha2(tokenizer.decode("token_ids"), 256)
-    return encoded.withColumns({"ids_sha256": ids_digest("token_ids"), "decoded_sha256": decoded})
+    if digests:
+        fields, result = ROUND_TRIP, tokenizer.round_trip("text")
+    else:
+        fields, result = ["token_ids"], F.struct(tokenizer.encode("text").alias("token_ids"))
+    texts = spread(docs.select(id_column, text_column).toDF("id", "text"))
+    ids, *others = (F.col(f"result.{name}") for name in fields)
+    return texts.withColumn("result", result).select(
+        F.col("id").alias(id_column), ids, F.size(ids).cast("long").alias("n_tokens"), *others
+    )
 
 
 class Runs(NamedTuple):
@@ -129,8 +144,9 @@ class Runs(NamedTuple):
 
     @classmethod
     def cut_from(cls, values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> "Runs":
-        offsets = offsets_of(sizes)
-        return cls(values[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])], sizes)
+        places = np.repeat(starts - offsets_of(sizes)[:-1], sizes)
+        places += np.arange(len(places), dtype=np.uint32)
+        return cls(values[places], sizes)
 
     @classmethod
     def assembled(cls, parts: list[tuple[np.ndarray, "Runs"]]) -> "Runs":
@@ -285,6 +301,14 @@ def _spellings(ranks: dict[bytes, int]) -> np.ndarray:
     return spellings
 
 
+def _rows(lists: pa.ListArray) -> Iterator[np.ndarray]:
+    return (row.values.to_numpy().astype("<u4") for row in lists)
+
+
+def _digests(contents: Iterator[bytes | np.ndarray]) -> pa.Array:
+    return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
+
+
 def _concatenated(ids: np.ndarray, spellings: np.ndarray) -> bytes:
     if len(ids) <= LEAF_TOKENS:
         return b"".join(spellings[ids].tolist())

@@ -10,7 +10,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachyard.llm.bpe import Tokenizer, encode_documents, with_digests
+from coachyard.llm.bpe import Tokenizer, encode_documents
 from coachyard.llm.exact_dedup import find_exact_duplicates
 from coachyard.llm.html_extraction import extract_main_text
 from coachyard.llm.lm_scoring import fit_language_model, score_texts
@@ -105,9 +105,9 @@ def token_digests(
     spark: SparkSession, folder: str, tokenizer_folder: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of their decoding."""
+    docs = read_table(spark, folder, "documents")
     tokenizer = standard_tokenizer(spark, tokenizer_folder)
-    encoded = encode_documents(read_table(spark, folder, "documents"), tokenizer)
-    return with_digests(encoded, tokenizer).drop("token_ids")
+    return encode_documents(docs, tokenizer, digests=True).drop("token_ids")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,7 +66,7 @@ def test_the_sample_matches_tiktoken_and_decodes_to_itself(spark, expected_ids):
 
 def test_each_text_is_encoded_once_however_often_its_ids_are_used(spark, capsys):
     queries.token_digests(spark, sample_folder("sf0.001")).explain()
-    assert capsys.readouterr().out.count("token_ids(") == 1
+    assert capsys.readouterr().out.count("round_trip(") == 1
 
 
 def test_odd_rows(spark, tokenizer, expected_ids):
