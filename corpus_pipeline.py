@@ -46,8 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids`` and ``n_tokens`` for every row, repeated ones included."""
-    return encode_documents(docs, standard_tokenizer(spark))
+    """The ``token_ids`` of every row, even a repeated one, and digests that prove a round trip."""
+    return encode_documents(docs, standard_tokenizer(spark), digests=True)
 
 
 STAGES = [
