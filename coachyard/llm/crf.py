@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from coachyard.llm.batches import GOLDEN, mix, offsets_of, table_slots
+from coachyard.llm.batches import offsets_of
 
 TABLE_BITS = 21
 PREFIX_LENGTHS = (3, 4, 5, 6, 7)
@@ -18,6 +18,8 @@ PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 OWN_FEATURES = 1 + len(PREFIX_LENGTHS)
 BIAS, TRANSITION = 2**TABLE_BITS, 2**TABLE_BITS + 1
 MAX_LOGIT = 30.0
+# 2**64 divided by the golden ratio, the usual multiplier of Fibonacci hashing.
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Tokens(NamedTuple):
@@ -53,7 +55,8 @@ def tokenize(texts: Sequence[str]) -> Tokens:
     features.append(np.roll(np.where(opens, 0, features[0]), -1))
     slots = np.empty((len(features), len(starts)), np.int32)
     for kind, keys in enumerate(features):
-        slots[kind] = table_slots(mix(keys, kind), TABLE_BITS)
+        mixed = (keys + kind) * GOLDEN
+        slots[kind] = ((mixed ^ (mixed >> 29)) * GOLDEN) >> (64 - TABLE_BITS)
     shift = np.repeat(text_starts[:-1], counts)
     return Tokens(counts, starts - shift, ends - shift, slots)
 

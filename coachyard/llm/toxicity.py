@@ -8,7 +8,7 @@ are calibrated to its score, on documents that the field was not trained on.
 Fitting uses a bounded sample. Scoring is one scan of all texts, without a shuffle.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
 from typing import NamedTuple
 
@@ -74,13 +74,14 @@ def fit_toxicity(
         oversized = F.length("text") > sample_chars // 20
         so_far = Window.partitionBy("label").orderBy(oversized, "draw", F.xxhash64("text"))
         drawn = drawn.withColumn("chars", F.sum(F.length("text") + 1).over(so_far))
-        sample = drawn.filter(F.col("chars") <= sample_chars).toArrow()
-    sample = sample.sort_by([("label", "ascending"), ("chars", "ascending")])
-    return fit_texts(sample["text"].to_pylist(), sample["label"].to_numpy(), toxic_share)
+        drawn = drawn.filter(F.col("chars") <= sample_chars)
+        sample = materialize(drawn).orderBy("label", "chars")
+        drawn_labels = sample.select("label").toArrow()["label"].to_numpy()
+        return fit_texts((row.text for row in sample.toLocalIterator()), drawn_labels, toxic_share)
 
 
 def fit_texts(
-    texts: Sequence[str],
+    texts: Iterable[str],
     labels: np.ndarray,
     toxic_share: float,
     spans: Sequence[Sequence[tuple[int, int]]] | None = None,
@@ -93,9 +94,9 @@ def fit_texts(
         tags.append(np.zeros(len(tokens.starts), bool))
         for start, end in spans[index] if spans else ():
             tags[-1] |= (tokens.starts < end) & (tokens.ends > start)
-    used = np.arange(len(texts)) if spans else _independent(slots, labels)
+    used = np.arange(len(labels)) if spans else _independent(slots, labels)
 
-    fields, evidence = [], np.zeros((len(texts), 3))
+    fields, evidence = [], np.zeros((len(labels), 3))
     for fold in range(FOLDS):
         unseen = used[fold::FOLDS]
         learnt = np.setdiff1d(used, unseen)
@@ -121,17 +122,18 @@ def derive_tags(slots: Sequence[np.ndarray], labels: np.ndarray) -> list[np.ndar
     text then compete for its blame, by expectation-maximisation. That clears the harmless words
     which only happen to keep the company of toxic ones.
     """
-    cues = [np.unique(features[: crf.OWN_FEATURES]) for features in slots]
+    cues = [features[: crf.OWN_FEATURES] for features in slots]
     texts_with = np.zeros((2, 2**crf.TABLE_BITS), np.float32)
     for found, label in zip(cues, labels):
-        texts_with[label, found] += 1
+        # Indexed addition counts a repeated slot once.
+        texts_with[label][found] += 1
     in_clean, in_toxic = texts_with
     clean_texts, toxic_texts = np.bincount(labels, minlength=2).tolist()
     lifted = in_toxic * clean_texts >= MIN_CUE_LIFT * (in_clean + 0.5) * toxic_texts
     exposure = in_clean + in_toxic + MIN_CUE_TEXTS
     blame = np.where(lifted & (in_toxic >= MIN_CUE_TEXTS), in_toxic / exposure, 0)
 
-    suspects = [found[blame[found] > 0] for found, label in zip(cues, labels) if label]
+    suspects = [np.unique(found[blame[found] > 0]) for found, label in zip(cues, labels) if label]
     for _ in range(BLAME_PASSES):
         borne = np.zeros_like(blame)
         for found in suspects:
@@ -139,8 +141,8 @@ def derive_tags(slots: Sequence[np.ndarray], labels: np.ndarray) -> list[np.ndar
         blame = borne / exposure
 
     tags = []
-    for features, label in zip(slots, labels):
-        by_token = blame[features[: crf.OWN_FEATURES]].sum(axis=0) * label
+    for found, label in zip(cues, labels):
+        by_token = blame[found].sum(axis=0) if label else np.zeros(found.shape[1])
         tags.append(by_token > MIN_BLAME * by_token.max(initial=0))
     return tags
 

@@ -54,4 +54,5 @@ def test_the_result_decodes_to_the_texts(spark, tmp_path):
 
 def test_an_empty_corpus(spark, tmp_path):
     result = corpus_pipeline.run(spark, corpus(tmp_path, []))
-    assert (result.columns, result.count()) == (["doc_id", "token_ids", "n_tokens"], 0)
+    assert result.columns == ["doc_id", "token_ids", "n_tokens", "ids_sha256", "decoded_sha256"]
+    assert result.isEmpty()

@@ -116,7 +116,7 @@ def test_without_labels_nothing_is_toxic(spark):
 
 
 def test_the_sample_stays_within_its_bounds(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit_texts", lambda *sample: sample)
+    monkeypatch.setattr(toxicity, "fit_texts", lambda texts, *rest: (list(texts), *rest))
     docs = documents(spark, list(enumerate(TEXTS)))
     labels = spark.createDataFrame(table(LABELS, list(enumerate(TOXIC))))
     _, drawn, share = fit_toxicity(docs, labels, sample_documents=30)
