@@ -4,24 +4,22 @@ After Sanders, Schlag and Müller, "Communication efficient algorithms for funda
 problems" (2013):
 
 1. Each partition sorts short fingerprints of its texts and sends every owner of a fingerprint
-   range its part, Golomb-coded: two to four bytes per document.
-2. Each owner answers with one bit per fingerprint: whether another partition sent it too.
-3. A row whose fingerprint is unique is settled where it lies. Only the other rows, the suspects,
-   are shuffled and compared byte by byte, so a collision costs time but never a document.
-
-The answers must reach the partition that asked without its texts moving. Only ``RDD.zip`` can do
-that, so the senders are RDD partitions. All lineage is kept, and lost blocks are recomputed.
+   range its part, Golomb-coded: two to four bytes per distinct text.
+2. Each owner answers with a bitmap of the fingerprints that occur more than once in the corpus.
+3. A partition sorts its rows by fingerprint, which lines them up with the bits that it got back.
+   Rows with a unique fingerprint are settled where they lie. Only the others, the suspects, are
+   shuffled and compared byte by byte, so a collision costs time but never a document.
+
+The input is read more than once, and must give each partition the same rows every time, as a stored
+table does. Nothing is held between the steps, so any lost task can simply be run again.
 """
 
-import hashlib
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coachyard.llm import golomb
@@ -30,7 +28,9 @@ from coachyard.sources.scratch import materialize, materialized
 
 SPARE_BITS = 10
 FINGERPRINTS_PER_OWNER = 2_000_000
-LOCAL_GROUP_BYTES = 32 << 20
+# Each distinct fingerprint is sent once, and ``run_ends`` codes how many rows it stands for.
+MESSAGES = "owner bigint, code binary, run_ends binary"
+REPLIES = "owner bigint, run_ends binary, sender int, bitmap binary"
 
 
 @materialized
@@ -47,29 +47,29 @@ def find_exact_duplicates(
     exactly one is kept. Other columns are ignored, and an empty table gives no rows. About one
     unique text in ``2**spare_bits`` is shuffled needlessly.
     """
-    rows = docs.select(id_column, text_column)
-    id_type = rows.schema[0].dataType.simpleString()
-    local_groups = docs.sparkSession.createDataFrame(
-        screen(rows, text_column, spare_bits).mapPartitions(_group_within_partition),
-        f"ids array<{id_type}>, text_sha256 string, content binary",
-        verifySchema=False,
+    screened = screen(docs.select(id_column, text_column).toDF("id", "text"), "text", spare_bits)
+    screened = screened.withColumn("content", lower_ascii(text_or_empty("row.text"))).select(
+        "row.id",
+        F.spark_partition_id().alias("sender"),
+        F.sha2("content", 256).alias("text_sha256"),
+        F.when(F.col("suspect"), F.col("content")).alias("content"),
     )
-    local_groups = materialize(local_groups.withColumn("part", F.monotonically_increasing_id()))
-    members = ["text_sha256", F.posexplode("ids").alias("place", "id")]
-
-    unique = local_groups.filter("content IS NULL").select(*members)
+    screened = materialize(screened)
+    unique = screened.filter("content IS NULL")
     unique = unique.selectExpr("id", "id AS keep_id", "1L AS size", "true AS kept", "text_sha256")
 
-    # However many copies a text has, each partition sends it once, and their ids stay behind.
-    suspects = local_groups.filter("content IS NOT NULL")
+    # However many copies a text has, they meet as one row per sender, and without their ids.
+    parts = screened.filter("content IS NOT NULL").groupBy("sender", "text_sha256", "content")
+    parts = parts.agg(F.sort_array(F.collect_list(F.struct("id")), asc=False)["id"].alias("ids"))
+    parts = materialize(parts.withColumn("part", F.monotonically_increasing_id()))
     same_bytes = Window.partitionBy("content")
-    verified = suspects.select(
+    verified = parts.select(
         "part",
-        F.max(F.struct(F.array_max("ids").alias("id"), "part")).over(same_bytes).alias("keeper"),
+        F.expr("max(struct(ids[0] AS id, part))").over(same_bytes).alias("keeper"),
         F.sum(F.size("ids")).over(same_bytes).alias("size"),
     )
-    copies = suspects.withColumn("ids", F.sort_array("ids", asc=False)).join(verified, "part")
-    copies = copies.select("part", "keeper", "size", *members).selectExpr(
+    copies = parts.join(verified, "part").selectExpr("*", "posexplode(ids) AS (place, id)")
+    copies = copies.selectExpr(
         "id", "keeper.id", "size", "part = keeper.part AND place = 0", "text_sha256"
     )
     return unique.union(copies).toDF(id_column, "keep_id", "group_size", "kept", "text_sha256")
@@ -86,106 +86,83 @@ def drop_exact_duplicates(
     Rows with a unique text pass through without being shuffled.
     """
     screened = screen(docs, text_column, spare_bits)
+    text, doc_id = (F.col("row")[name] for name in (text_column, id_column))
+    keepers = screened.filter("suspect").groupBy(lower_ascii(text_or_empty(text)))
+    keepers = keepers.agg(F.max_by("row", F.struct(doc_id)).alias("row"))
+    return screened.filter("NOT suspect").select("row.*").union(keepers.select("row.*"))
 
-    def rows_where(suspect: bool) -> DataFrame:
-        rows = screened.filter(lambda pair: pair[1] == suspect).keys()
-        return docs.sparkSession.createDataFrame(rows, docs.schema, verifySchema=False)
-
-    suspects = rows_where(suspect=True).select(
-        lower_ascii(text_or_empty(text_column)).alias("content"),
-        F.struct("*").alias("row"),
-        F.struct(id_column).alias("rank"),
-    )
-    keepers = suspects.groupBy("content").agg(F.max_by("row", "rank").alias("row"))
-    return rows_where(suspect=False).union(keepers.select("row.*"))
-
-
-def screen(docs: DataFrame, text_column: str, spare_bits: int) -> RDD:
-    """``(row, suspect)`` for every row, in its own partition. All duplicates are suspects."""
-    rows, text_at = docs.rdd, docs.columns.index(text_column)
-
-    def hash_of(row: Row) -> int:
-        return xxhash.xxh3_64_intdigest(_content(row[text_at])) >> 1
 
+def screen(docs: DataFrame, text_column: str, spare_bits: int) -> DataFrame:
+    """Every ``row`` as a struct, unshuffled, and whether it is a ``suspect``. All copies are."""
     total = docs.count()
     if total == 0:
-        return rows.map(lambda row: (row, False))
-    hashes = rows.mapPartitions(lambda part: [np.fromiter(map(hash_of, part), np.int64)])
-    hashes.persist(StorageLevel.MEMORY_AND_DISK)
-    unique_hashes = _exchange(docs.sparkSession, hashes, total, spare_bits)
-    # Comparing hashes, not trusting positions, stays safe if a second read changes the row order.
-    return rows.zip(unique_hashes).map(lambda pair: (pair[0], hash_of(pair[0]) != pair[1]))
-
-
-def _exchange(spark: SparkSession, hashes: RDD, total: int, spare_bits: int) -> RDD:
-    """From one array of hashes per partition: each hash in turn if it is unique, or else -1."""
-    senders = hashes.getNumPartitions()
-    at_once = min(senders, spark.sparkContext.defaultParallelism)
-    owners = max(at_once, math.ceil(total / FINGERPRINTS_PER_OWNER))
+        return docs.select(F.struct("*").alias("row"), F.lit(False).alias("suspect"))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    owners = max(cores, math.ceil(total / FINGERPRINTS_PER_OWNER))
     owned_range = (total << spare_bits) // owners + 1
 
-    def send(sender: int, held: Iterable[np.ndarray]) -> Iterator[tuple]:
-        [own] = held
-        owner_of, values = np.divmod(np.unique(own % (owners * owned_range)), owned_range)
-        addressed, starts = np.unique(owner_of, return_index=True)
-        for owner, part in zip(addressed.tolist(), np.split(values, starts[1:])):
-            yield sender, owner, golomb.encode(part)
-
-    def receive(held_and_replies: tuple[np.ndarray, list[Row]]) -> list[int]:
-        own, replies = held_and_replies
-        if not replies:
-            return []
-        bitmaps = [
-            np.unpackbits(np.frombuffer(reply.bitmap, np.uint8), count=reply.size)
-            for reply in sorted(replies, key=lambda reply: reply.owner)
-        ]
-        sent = np.unique_all(own % (owners * owned_range))
-        repeated = (np.concatenate(bitmaps) == 1) | (sent.counts > 1)
-        return np.where(repeated[sent.inverse_indices], -1, own).tolist()
-
-    messages = spark.createDataFrame(
-        hashes.mapPartitionsWithIndex(send), "sender int, owner int, code binary"
-    )
-    replies = messages.groupBy("owner").applyInArrow(
-        _answer, "sender int, owner int, size bigint, bitmap binary"
-    )
-    return hashes.zip(replies.repartitionById(senders, "sender").rdd.glom()).flatMap(receive)
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = pa.chunked_array([batch["fingerprint"] for batch in batches], pa.int64())
+        distinct, copies = np.unique(own.to_numpy(), return_counts=True)
+        addressed, starts = np.unique(distinct // owned_range, return_index=True)
+        if len(addressed):
+            values, runs = (np.split(each, starts[1:]) for each in (distinct % owned_range, copies))
+            codes = [golomb.encode(part) for part in values]
+            run_ends = [golomb.encode(part.cumsum()) for part in runs]
+            yield pa.record_batch({"owner": addressed, "code": codes, "run_ends": run_ends})
+
+    # Lower-casing all letters is faster, and at worst makes a few more suspects.
+    fingerprint = F.pmod(F.xxhash64(F.lower(text_or_empty(text_column))), owners * owned_range)
+    rows = _pinned(docs.select(F.struct("*").alias("row"), fingerprint.alias("fingerprint")))
+    messages = rows.select("fingerprint").mapInArrow(send, MESSAGES)
+    replies = messages.withColumn("sender", F.spark_partition_id()).groupBy("owner")
+    replies = replies.applyInArrow(_answer, REPLIES)
+    replies = replies.repartitionById(rows.rdd.getNumPartitions(), "sender")
+    flags = replies.sortWithinPartitions("owner").mapInArrow(_receive, "suspect boolean")
+    return _zipped(rows.sortWithinPartitions("fingerprint"), flags).drop("fingerprint")
 
 
 def _answer(messages: pa.Table) -> pa.Table:
-    """One owner's reply to each message: a bitmap of the fingerprints that came more than once."""
+    """One owner's reply to each message: a bitmap of the fingerprints that several rows have."""
     received = [golomb.decode(code) for code in messages["code"].to_pylist()]
-    sizes = [len(values) for values in received]
+    copies = np.concatenate([_run_lengths(code) for code in messages["run_ends"].to_pylist()])
     seen = np.unique_all(np.concatenate(received))
-    repeated = np.split(seen.counts[seen.inverse_indices] > 1, np.cumsum(sizes)[:-1])
-    bitmaps = [np.packbits(bits).tobytes() for bits in repeated]
-    return pa.table(
-        {"sender": messages["sender"], "owner": messages["owner"], "size": sizes, "bitmap": bitmaps}
-    )
+    repeated = (seen.counts[seen.inverse_indices] > 1) | (copies > 1)
+    by_message = np.split(repeated, np.cumsum([len(values) for values in received])[:-1])
+    bitmaps = pa.array([np.packbits(bits).tobytes() for bits in by_message])
+    return messages.drop_columns("code").append_column("bitmap", bitmaps)
+
 
+def _receive(replies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn a sender's bitmaps into one flag for each of its rows, in order of fingerprint."""
+    for batch in replies:
+        flags = []
+        for bitmap, run_ends in zip(batch["bitmap"].to_pylist(), batch["run_ends"].to_pylist()):
+            copies = _run_lengths(run_ends)
+            bits = np.unpackbits(np.frombuffer(bitmap, np.uint8), count=len(copies))
+            flags.append(np.repeat(bits == 1, copies))
+        yield pa.record_batch({"suspect": np.concatenate(flags)})
 
-def _group_within_partition(screened: Iterable[tuple[Row, bool]]) -> Iterator[tuple]:
-    """``(ids, digest, content)`` for equal texts that lie together. Only suspects have content."""
-    groups: dict[bytes, list] = {}
-    held_bytes = 0
 
-    def flush() -> Iterator[tuple]:
-        while groups:
-            content, ids = groups.popitem()
-            yield ids, hashlib.sha256(content).hexdigest(), content
+def _run_lengths(run_ends: bytes) -> np.ndarray:
+    return np.diff(golomb.decode(run_ends), prepend=0)
 
-    for (doc_id, text), suspect in screened:
-        content = _content(text)
-        if not suspect:
-            yield [doc_id], hashlib.sha256(content).hexdigest(), None
-            continue
-        held_bytes += 64 + (0 if content in groups else len(content))
-        groups.setdefault(content, []).append(doc_id)
-        if held_bytes > LOCAL_GROUP_BYTES:
-            yield from flush()
-            held_bytes = 0
-    yield from flush()
 
+def _pinned(rows: DataFrame) -> DataFrame:
+    """The same rows, cut into the same partitions in every query that reads them."""
+    spark = rows.sparkSession
+    pinned = spark._jsparkSession.createDataFrame(rows._jdf.javaRDD(), rows._jdf.schema())
+    return DataFrame(pinned, spark)
 
-def _content(text: str | None) -> bytes:
-    return (text or "").encode().lower()
+
+def _zipped(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pair the rows of two DataFrames by partition and position, which no join does unshuffled.
+
+    This is ``RDD.zip`` on the JVM's own rows. PySpark's would pass every text through Python twice.
+    """
+    spark = left.sparkSession
+    pairs = left._jdf.javaRDD().zip(right._jdf.javaRDD()).rdd()
+    encoders = getattr(spark._jvm, "org.apache.spark.sql.Encoders")
+    encoder = encoders.tuple(*(encoders.row(side._jdf.schema()) for side in (left, right)))
+    zipped = DataFrame(spark._jsparkSession.createDataset(pairs, encoder).toDF(), spark)
+    return zipped.select("_1.*", "_2.*")

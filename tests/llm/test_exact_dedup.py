@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from coachyard.catalog import sql_for
-from coachyard.llm import exact_dedup, golomb, queries
+from coachyard.llm import golomb, queries
 from coachyard.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates, screen
 from tests.llm.support import (
     DOCUMENTS,
@@ -52,8 +52,7 @@ def test_the_sample_matches_sql(spark):
     assert_same_rows(queries.exact_duplicates(spark, sample_folder("sf0.01")), expected)
 
 
-def test_colliding_fingerprints_and_a_hot_group_match_sql(spark, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "LOCAL_GROUP_BYTES", 4000)
+def test_colliding_fingerprints_and_a_hot_group_match_sql(spark):
     rows = [(n, "hot" if n % 3 == 0 else f"text {n % 700}") for n in range(1500)]
     found = find_exact_duplicates(documents(spark, rows).repartition(5), spare_bits=0)
     expected = query_tables(sql_for("exact_duplicates"), documents=table(DOCUMENTS, rows))
@@ -96,6 +95,15 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
     assert set(tuples(kept)) <= set(tuples(docs))
 
 
+def test_a_sorted_input_with_empty_partitions_and_rich_types(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = spark.range(2000, numPartitions=20).filter("id >= 1000").selectExpr(
+        "id AS doc_id", "string(id % 900) AS text", "map(id, timestamp_micros(id)) AS `a.b`"
+    )
+    for rows in (docs, docs.orderBy("text")):
+        assert tuples(drop_exact_duplicates(rows), "doc_id") == list(zip(range(1100, 2000)))
+
+
 @pytest.mark.parametrize("operator", [find_exact_duplicates, drop_exact_duplicates])
 def test_an_empty_table(spark, operator):
     assert operator(documents(spark, [])).isEmpty()
