@@ -7,9 +7,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# 2**64 divided by the golden ratio, the usual multiplier of Fibonacci hashing.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-
 
 def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with at most ``chunk_bytes`` of ``text``, plus a row."""
@@ -31,14 +28,3 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
 def as_lists(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     """Cut values into consecutive lists of these sizes."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
-
-
-def mix(keys: np.ndarray, more: np.ndarray | int) -> np.ndarray:
-    """Fold further values into unsigned 64-bit hash keys."""
-    keys = (keys + np.asarray(more).astype(np.uint64)) * GOLDEN
-    return keys ^ (keys >> np.uint64(29))
-
-
-def table_slots(keys: np.ndarray, bits: int) -> np.ndarray:
-    """The places of unsigned 64-bit keys in a table of ``2**bits`` entries."""
-    return ((keys * GOLDEN) >> np.uint64(64 - bits)).view(np.int64)

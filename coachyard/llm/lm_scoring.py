@@ -30,8 +30,10 @@ MAX_FREQUENT_WORD_BYTES = 48
 MIN_TABLE_BITS, MAX_TABLE_BITS = 15, 18
 TOKENS_PER_ROW = 512
 TOKENS_PER_TASK = 100_000_000
+# The learning rate falls with the square root of the tokens behind a task's weights, in such units.
+LEARNING_RATE, DECAY_TOKENS = 0.07, 2_000_000
 BLOCK_ROWS = 512
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -78,12 +80,12 @@ def fit_language_model(
     lexicon = maxent.build_lexicon(frequent.toArrow(), tokens + types + 1, width)
 
     bits = min(max((tokens // TOKENS_PER_ROW).bit_length() - 1, MIN_TABLE_BITS), max_table_bits)
-    weights, seen = np.zeros((2**bits, width), np.float32), np.zeros(2**bits, np.int64)
+    weights = np.zeros((2**bits, width), np.float32)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(tokens / lots / TOKENS_PER_TASK))
     for lot in range(lots):
         some = texts.filter(F.pmod(F.xxhash64("text"), F.lit(lots)) == lot)
-        _train_on(some.coalesce(tasks), lexicon, weights, seen)
+        _train_on(some.coalesce(tasks), lexicon, weights, lot * tokens // (lots * tasks))
     return LanguageModel(vocabulary, tokens, types, lexicon, weights)
 
 
@@ -141,57 +143,56 @@ def score_texts(
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, CHUNK_BYTES):
-        words, _ = maxent.split_words(chunk["text"])
-        ends = pa.repeat(pa.scalar(maxent.END_WORD, words.type), len(chunk))
-        counted = pc.value_counts(pa.chunked_array([words, ends]))
+    for chunk in text_chunks(batches, CHUNK_BYTES * 3 // 2):
+        counted = pc.value_counts(maxent.split_tokens(chunk["text"]).flatten())
         yield pa.record_batch(counted.flatten(), ["word", "count"])
 
 
 def _train_on(
-    texts: DataFrame, lexicon: maxent.Lexicon, weights: np.ndarray, seen: np.ndarray
+    texts: DataFrame, lexicon: maxent.Lexicon, weights: np.ndarray, tokens_before: int
 ) -> None:
     """Let each partition learn from its texts, and add the mean of their updates to the weights."""
-    shared = texts.sparkSession.sparkContext.broadcast((tuple(lexicon), weights, seen))
+    shared = texts.sparkSession.sparkContext.broadcast((tuple(lexicon), weights))
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fields, start, seen_before = shared.value
-        words, own_weights, own_seen = maxent.Lexicon(*fields), start.copy(), seen_before.copy()
-        softmax = maxent.Softmax(words, own_weights)
+        words, start = maxent.Lexicon(*shared.value[0]), shared.value[1]
+        softmax, learnt = maxent.Softmax(words, start.copy()), 0
         for chunk in text_chunks(batches, CHUNK_BYTES):
-            softmax.learn(maxent.tokenize(chunk["text"], words).ids, own_seen)
+            ids = maxent.tokenize(chunk["text"], words).ids
+            decay = math.sqrt(1 + (tokens_before + learnt) / DECAY_TOKENS)
+            softmax.learn(ids, LEARNING_RATE / decay)
+            learnt += len(ids)
         for first in range(0, len(start), BLOCK_ROWS):
             block = slice(first, first + BLOCK_ROWS)
-            uses = own_seen[block] - seen_before[block]
-            if uses.any():
-                yield _pack_update(first, uses, own_weights[block] - start[block])
+            change = softmax.weights[block] - start[block]
+            if change.any():
+                yield _pack_update(first, learnt * change.any(axis=1), change)
 
-    schema = "first bigint, uses binary, change binary"
+    schema = "first bigint, votes binary, change binary"
     updates = texts.mapInArrow(descend, schema).repartition("first").mapInArrow(_average, schema)
-    for first, uses, change in _unpack_updates(updates.toArrow().to_batches()):
+    for first, _, change in _unpack_updates(updates.toArrow().to_batches()):
         weights[first : first + BLOCK_ROWS] += change
-        seen[first : first + BLOCK_ROWS] += uses
     shared.destroy()
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Average the tasks' updates as they stream by, each row by how often its task used it."""
-    total_uses, total_change = defaultdict(int), defaultdict(float)
-    for first, uses, change in _unpack_updates(batches):
-        total_uses[first] += uses
-        total_change[first] += change * uses[:, None]
-    for first, uses in total_uses.items():
-        yield _pack_update(first, uses, total_change[first] / np.maximum(uses, 1)[:, None])
+    """Average each row's updates as they stream by. A task's votes are its number of tokens."""
+    total_votes, total_change = defaultdict(int), defaultdict(float)
+    for first, votes, change in _unpack_updates(batches):
+        total_votes[first] += votes
+        total_change[first] += change * votes[:, None]
+    for first, votes in total_votes.items():
+        yield _pack_update(first, votes, total_change[first] / np.maximum(votes, 1)[:, None])
 
 
-def _pack_update(first: int, uses: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
+def _pack_update(first: int, votes: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
     halves = change.astype(np.float16).tobytes()
-    return pa.record_batch({"first": [first], "uses": [uses.tobytes()], "change": [halves]})
+    return pa.record_batch({"first": [first], "votes": [votes.tobytes()], "change": [halves]})
 
 
 def _unpack_updates(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        for first, uses, change in zip(*batch.columns):
-            counts = np.frombuffer(uses.as_py(), np.int64)
+        for first, votes, change in zip(*batch.columns):
+            counts = np.frombuffer(votes.as_py(), np.int64)
             halves = np.frombuffer(change.as_py(), np.float16)
             yield first.as_py(), counts, halves.reshape(len(counts), -1)

@@ -13,23 +13,25 @@ normalised. See Goodman, "Classes for fast maximum entropy training" (2001), and
 
 import math
 import zlib
-from functools import reduce
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from coachyard.llm.batches import mix, table_slots
-
-# No word holds white space, so this spelling is free to stand for the end of a text.
-END_WORD = "\n"
+# No word is empty, so that spelling is free to stand for the end of a text.
+END_WORD = ""
 END, RARE, FIRST_WORD = 0, 1, 2
-# The features: the last word, the last two, and the cells of the words two and three back.
-NGRAM_HISTORIES = (1, 2)
+# The n-gram features: the last word and the last two, each with the number of words that it tells
+# apart. Rarer ones would only add noise to the table, and are known by their cell.
+NGRAM_HISTORIES = {1: 4096, 2: 256}
+# The skip features: the cells of the words two and three back.
 SKIPS = (2, 3)
-BATCH_TOKENS = 2048
-LEARNING_RATE, WARM_UP = 0.5, 10
+# Features are hashed a block at a time. A batch is small enough for its weights to stay in cache.
+BLOCK_TOKENS, BATCH_TOKENS = 131_072, 2048
+# 2**32 divided by the golden ratio, the usual multiplier of Fibonacci hashing.
+GOLDEN = np.uint32(0x9E3779B9)
 MAX_LOGIT = 30.0
 
 
@@ -69,28 +71,28 @@ def build_lexicon(frequent: pa.Table, total_mass: int, width: int) -> Lexicon:
     own = max(width**2 // 4, FIRST_WORD)
     endings = pc.utf8_slice_codeunits(words[own - FIRST_WORD :], -2).cast(pa.binary())
     shared = [own + zlib.crc32(ending) % (width**2 - own) for ending in endings.to_pylist()]
-    cells = np.array([*range(min(own, len(counts))), *shared], np.int32)
+    cells = np.array([*range(min(own, len(counts))), *shared], np.uint32)
     masses = counts + 1.0
     masses[RARE] = max(total_mass - masses.sum() + 1, 1)
     return Lexicon(words, counts, cells, np.bincount(cells, masses, width**2).reshape(width, -1))
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words of some texts, with A-Z lower-cased, and the index of each one's text."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = lists.flatten()
-    real = pc.greater(pc.binary_length(words), 0)
-    return words.filter(real), pc.list_parent_indices(lists).filter(real).to_numpy()
+def split_tokens(texts: pa.Array) -> pa.ListArray:
+    """Each text's words, with A-Z lower-cased, and then its end."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    # Splitting gives an empty word after a closing space, and for an empty text.
+    space = pc.if_else(pc.equal(trimmed, ""), "", " ").cast(trimmed.type)
+    nothing = pa.scalar("", trimmed.type)
+    return pc.ascii_split_whitespace(pc.binary_join_element_wise(trimmed, space, nothing))
 
 
 def tokenize(texts: pa.Array, lexicon: Lexicon) -> Tokens:
-    words, text_of = split_words(texts)
+    lists = split_tokens(texts)
+    words, counts = lists.flatten(), pc.list_value_length(lists).to_numpy().astype(np.int64)
     found = pc.index_in(words, value_set=lexicon.words)
-    ids = np.full(len(words) + len(texts), END)
-    known = found.fill_null(RARE - FIRST_WORD).to_numpy() + FIRST_WORD
-    ids[np.arange(len(words)) + text_of] = known
-    counts = np.bincount(text_of, minlength=len(texts)) + 1
-    return Tokens(ids, counts, words.filter(found.is_null()))
+    ids = (found.fill_null(RARE - FIRST_WORD).to_numpy() + FIRST_WORD).view(np.uint32)
+    ids[np.cumsum(counts) - 1] = END
+    return Tokens(ids, counts, words.filter(ids == RARE))
 
 
 class Softmax:
@@ -105,60 +107,80 @@ class Softmax:
 
     def log_gains(self, ids: np.ndarray) -> np.ndarray:
         """For each token, the natural log of its probability over its unigram probability."""
-        gains = np.zeros(len(ids))
-        for first in range(0, len(ids), BATCH_TOKENS):
-            batch = gains[first : first + BATCH_TOKENS]
-            examples = np.arange(len(batch))
-            for rows, base, outcomes in self._factors(ids, first + examples):
-                logits = _logits(self.weights.take(rows, axis=0))
-                batch += logits[examples, outcomes]
-                batch -= np.log(np.einsum("...j,...j", np.exp(logits, out=logits), base))
-        return gains
-
-    def learn(self, ids: np.ndarray, seen: np.ndarray) -> None:
-        """One pass of stochastic gradient ascent. ``seen`` counts the updates of each row.
-
-        A batch takes tokens from all over the texts. Where several of them share a row, one update
+        gains = []
+        for factors in self._batches(ids, interleaved=False):
+            gain = 1.0
+            for rows, base, outcomes in factors:
+                odds = _odds(self.weights.take(rows, axis=0))
+                gain *= odds.take(outcomes) / np.einsum("...j,...j", odds, base).astype(np.float64)
+            gains.append(np.log(gain))
+        return np.concatenate(gains)
+
+    def learn(self, ids: np.ndarray, learning_rate: float) -> None:
+        """One pass of stochastic gradient ascent on the log-likelihood.
+
+        A batch takes tokens from many texts. Where several of them share a row, one update
         overwrites the others, as in lock-free SGD. So the most frequent features learn from a part
         of their examples, and can't overshoot.
         """
-        whole_row = np.dtype((np.void, self.weights.strides[0]))
-        stride = math.ceil(len(ids) / BATCH_TOKENS)
-        for first in range(stride):
-            for rows, base, outcomes in self._factors(ids, np.arange(first, len(ids), stride)):
+        whole_rows = self.weights.view(np.dtype((np.void, self.weights.strides[0])))
+        for factors in self._batches(ids, interleaved=True):
+            for rows, base, outcomes in factors:
                 weights = self.weights.take(rows, axis=0)
-                ascent = np.exp(_logits(weights)) * base
-                ascent *= -1 / np.einsum("ij->i", ascent)[:, None]
-                ascent[np.arange(len(outcomes)), outcomes] += 1
-
-                updates = seen.take(rows) + 1
-                seen.put(rows, updates)
-                steps = LEARNING_RATE / np.sqrt(updates + WARM_UP, dtype=np.float32)
-                weights += steps[:, :, None] * ascent
-                self.weights.view(whole_row).put(rows, weights.view(whole_row))
-
-    def _factors(self, ids: np.ndarray, places: np.ndarray) -> list[tuple]:
-        """For the class and then the slot of some tokens: weight rows, base measure and outcomes."""
-        # Every text closes with an end, which also pads the history of the next one.
-        back = {1: ids.take(places - 1)}
-        for n in range(2, max(*SKIPS, *NGRAM_HISTORIES) + 1):
-            back[n] = np.where(back[n - 1] == END, END, ids.take(places - n, mode="wrap"))
-        features = np.empty((len(NGRAM_HISTORIES) + len(SKIPS), len(places)), np.uint64)
-        for kind, length in enumerate(NGRAM_HISTORIES):
-            earlier = (back[n] << 32 for n in range(2, length + 1))
-            features[kind] = reduce(mix, earlier, back[1].astype(np.uint64))
-        for kind, n in enumerate(SKIPS, len(NGRAM_HISTORIES)):
-            features[kind] = self.cells.take(back[n])
-        features = mix(features, np.arange(1, len(features) + 1)[:, None] << 40)
-
-        classes, slots = np.divmod(self.cells.take(ids.take(places)), len(self.class_base))
-        slot_rows = table_slots(features + (classes + 1).astype(np.uint64), self.bits)
-        return [
-            (table_slots(features, self.bits), self.class_base, classes),
-            (slot_rows, self.slot_base.take(classes, axis=0), slots),
-        ]
+                ascent = _odds(weights)
+                ascent *= base
+                ascent *= -learning_rate / np.einsum("ij->i", ascent)[:, None]
+                ascent.put(outcomes, ascent.take(outcomes) + learning_rate)
+                weights += ascent
+                whole_rows.put(rows, weights.view(whole_rows.dtype))
 
+    def _batches(self, ids: np.ndarray, interleaved: bool) -> Iterator[list[tuple]]:
+        """For the class and then the slot of some tokens: weight rows, base measure and outcomes.
 
-def _logits(weights: np.ndarray) -> np.ndarray:
+        An outcome is given by its place in the batch's flattened matrix of probabilities.
+        """
+        width, reach = len(self.class_base), max(*SKIPS, *NGRAM_HISTORIES)
+        padded = np.concatenate([np.full(reach, END, ids.dtype), ids])
+        for start in range(0, len(ids), BLOCK_TOKENS):
+            block = padded[start : start + reach + BLOCK_TOKENS]
+            features, cells = self._features(block, reach), self.cells.take(block[reach:])
+            classes = cells // width
+            rows = (np.stack([features, features + (classes + 1)]) * GOLDEN) >> (32 - self.bits)
+            count = math.ceil(len(cells) / BATCH_TOKENS)
+            for n in range(count):
+                together = slice(n * BATCH_TOKENS, (n + 1) * BATCH_TOKENS)
+                batch = slice(n, None, count) if interleaved else together
+                own_class, own_slot = classes[batch], cells[batch] % width
+                firsts = np.arange(0, len(own_class) * width, width)
+                class_rows, slot_rows = rows[..., batch].astype(np.intp)
+                yield [
+                    (class_rows, self.class_base, firsts + own_class),
+                    (slot_rows, self.slot_base.take(own_class, 0), firsts + own_slot),
+                ]
+
+    def _features(self, ids: np.ndarray, reach: int) -> np.ndarray:
+        """One row of hash keys per feature, for all but the first ``reach`` tokens."""
+        # Every text closes with an end, which also pads the history of the next one.
+        back = {1: ids[reach - 1 : -1]}
+        for n in range(2, reach + 1):
+            back[n] = np.where(back[n - 1] == END, END, ids[reach - n : -n])
+        cells = {n: self.cells.take(words) for n, words in back.items()}
+        parts = [
+            [np.where(back[n] < known, back[n], known + cells[n]) for n in range(1, length + 1)]
+            for length, known in NGRAM_HISTORIES.items()
+        ]
+        parts += [[cells[n]] for n in SKIPS]
+        features = np.empty((len(parts), len(ids) - reach), np.uint32)
+        for kind, (keys, values) in enumerate(zip(features, parts), 1):
+            keys[:] = kind << 28
+            for value in values:
+                keys += value
+                keys *= GOLDEN
+                keys ^= keys >> 15
+        return features
+
+
+def _odds(weights: np.ndarray) -> np.ndarray:
+    """The exponential of the sum of all features' weights."""
     logits = weights.sum(axis=0)
-    return np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits)
+    return np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)

@@ -58,7 +58,11 @@ def test_the_next_token_probabilities_sum_to_one(model, history):
 
 
 def test_word_order_and_skipped_words_matter(spark, model):
-    texts = ["either bade or both fika and", "either bade and both fika or", "or and bade fika both either"]
+    texts = [
+        "either bade or both fika and",
+        "either bade and both fika or",
+        "or and bade fika both either",
+    ]
     rows = tuples(score_texts(documents(spark, list(enumerate(texts))), model))
     right, mismatched, scrambled = (row[-1] for row in rows)
     assert right > mismatched + 1 > scrambled + 1
