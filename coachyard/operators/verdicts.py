@@ -22,7 +22,12 @@ from coachyard.functions.statuses import ENDED, MINIMUM_PASSENGERS, trip_is
 from coachyard.operators.joins import splittable
 from coachyard.operators.ordering import GroupOrder, nearest, running_max, running_min, running_sum
 from coachyard.operators.rules import ALL_KINDS, CANCEL, STATUS, TICKETS, Rulebook
-from coachyard.operators.sales import only_trips, passenger_counts, passenger_lines, refundable_lines
+from coachyard.operators.sales import (
+    only_trips,
+    passenger_counts,
+    passenger_lines,
+    refundable_lines,
+)
 from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
 
