@@ -17,7 +17,6 @@ import base64
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from heapq import heapify, heappop, heappush
 from typing import NamedTuple
 
@@ -25,12 +24,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachyard.llm.batches import as_lists, offsets_of, text_chunks
+from coachyard.llm.pieces import split_pieces
 from coachyard.llm.tables import spread, text_or_empty
 
 # The pieces that the published byte-level vocabularies were trained on; no token spans two.
@@ -98,11 +97,9 @@ class Tokenizer:
         return round_trip(text_or_empty(text))
 
     def _encoded(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
-        pieces_of = partial(regex.compile(self.pattern).findall, concurrent=False)
         encoder = TreeEncoder(self.ranks.value)
         for chunk in text_chunks((pa.record_batch({"text": b}) for b in batches), CHUNK_BYTES):
-            texts = (text.as_py() for text in chunk["text"])
-            yield encoder.encode_texts([pa.array(pieces_of(text), pa.binary()) for text in texts])
+            yield encoder.encode_texts(list(split_pieces(chunk["text"], self.pattern)))
 
 
 def encode_documents(

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import sys
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from coachyard.llm import queries
 from coachyard.llm.batches import as_lists
 from coachyard.llm.bpe import SPLIT_PATTERN, Runs, TreeEncoder, encode_documents
+from coachyard.llm.pieces import split_pieces
 from tests.llm.support import documents, prose, sample_table, with_clashing_columns
 from tests.support import sample_folder, tuples
 
@@ -83,6 +85,23 @@ def test_odd_rows(spark, tokenizer, expected_ids):
     ]
 
 
+@pytest.mark.parametrize("character_class", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_classed_as_tiktoken_does(character_class):
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    matched = tiktoken.Encoding(
+        "bytes", pat_str=character_class, mergeable_ranks=single_bytes, special_tokens={}
+    ).encode_ordinary(text)
+    (pieces,) = split_pieces(pa.array([text]), character_class)
+    assert b"".join(pieces.to_pylist()) == bytes(matched)
+
+
+def test_characters_of_later_unicode_versions_are_no_letters(spark, tokenizer, expected_ids):
+    texts = ["\u088f's", "a\U000323b0'll 1\U00011de0't", "\uffff\ua7ce've b", "it's plain"]
+    encoded = encode_documents(documents(spark, list(enumerate(texts))), tokenizer)
+    assert tuples(encoded, "doc_id", "token_ids") == list(enumerate(map(expected_ids, texts)))
+
+
 def test_null_ids_decode_to_nothing(spark, tokenizer):
     rows = spark.sql("SELECT cast(NULL AS array<int>) AS ids")
     assert tuples(rows.select(tokenizer.decode("ids"))) == [(b"",)]
