@@ -45,5 +45,5 @@ def append_audit(
     """
     first_id = release.station.next_id(TRIPS_AUDIT.name)
     numbered = assign_ids(changes, "trips_audit_id", [order_by], first_id)
-    release.append(TRIPS_AUDIT.name, audit_rows(numbered, carry), first_id)
+    release.append(TRIPS_AUDIT.name, audit_rows(numbered, carry), first_id, "trips_audit_id")
     return numbered

@@ -23,6 +23,8 @@ from coachyard.sources.parallel import concurrently
 from coachyard.sources.scratch import scratch_scope, shared_folder
 from coachyard.sources.station import MANIFESTS, Station, TableFiles
 
+PARTS_PER_MERGE = 32
+
 
 class Release:
     """The next state of a station while it is being written."""
@@ -34,7 +36,7 @@ class Release:
         self._files = dict(base.files)
         if base.folder != folder:
             for name, files in base.files.items():
-                self._files[name] = replace(files, own=[], inherited=base.paths(name))
+                self._files[name] = replace(files, own=[], inherited=base.paths(name), appends=0)
 
     @property
     def station(self) -> Station:
@@ -47,17 +49,21 @@ class Release:
         self._files[name] = TableFiles(_ddl(rows), [part], format=file_format)
         return written
 
-    def append(self, name: str, rows: DataFrame, first_id: int | None = None) -> DataFrame:
+    def append(
+        self, name: str, rows: DataFrame, first_id: int | None = None, merge_by: str | None = None
+    ) -> DataFrame:
         """Add ``rows`` to the table, and return them as read back.
 
         Pass ``first_id`` when their keys count up from it, which spares the next job a scan for
-        the highest key.
+        the highest key. Earlier parts are merged now and then, sorted by ``merge_by`` if given.
         """
         part, written = self._write(name, rows, "parquet")
         schema = _ddl(rows)
         before = self._files.get(name, TableFiles(schema))
-        own = [*before.own, part]
-        self._files[name] = replace(before, schema=schema, own=own, numbered_from=first_id)
+        own = [*self._merged_parts(name, before, merge_by), part]
+        self._files[name] = replace(
+            before, schema=schema, own=own, numbered_from=first_id, appends=before.appends + 1
+        )
         return written
 
     def amend(
@@ -122,6 +128,23 @@ class Release:
         manifests.create_text(f"{self.number:012d}.json", json.dumps(manifest, indent=1))
         return replace(self.station, made_by=made_by)
 
+    def _merged_parts(self, name: str, files: TableFiles, merge_by: str | None) -> list[str]:
+        """A table's own parts, once every ``PARTS_PER_MERGE`` of one generation have become one.
+
+        Parts carry over like the digits of a counter. After n appends the manifest thus lists
+        O(log n) of them, and no row has been rewritten more than log n times.
+        """
+        carries = 0
+        while files.appends and files.appends % PARTS_PER_MERGE ** (carries + 1) == 0:
+            carries += 1
+        if not carries:
+            return files.own
+        count = carries * (PARTS_PER_MERGE - 1) + 1
+        rows = self.station.read_files(name, self.station.paths(name)[-count:])
+        rows = rows.orderBy(merge_by) if merge_by else rows.hint("rebalance")
+        part, _ = self._write(name, rows, "parquet")
+        return [*files.own[:-count], part]
+
     def _write(self, name: str, rows: DataFrame, file_format: str) -> tuple[str, DataFrame]:
         part = f"{name}/{self.number:06d}-{uuid.uuid4().hex[:12]}"
         path = f"{self.folder}/{part}"

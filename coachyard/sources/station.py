@@ -27,6 +27,7 @@ class TableFiles:
     """Where a table's rows lie: in its station's ``own`` folder, or ``inherited`` from another.
 
     ``numbered_from`` is set if the last part holds the highest keys, counting up from that one.
+    ``appends`` counts the batches of rows that were added in this folder since the last rewrite.
     """
 
     schema: str
@@ -34,6 +35,7 @@ class TableFiles:
     inherited: list[str] = field(default_factory=list)
     format: str = "parquet"
     numbered_from: int | None = None
+    appends: int = 0
 
 
 class Feed(NamedTuple):

@@ -14,7 +14,7 @@ from coachyard.sources.releases import Release
 from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
 
-# A state table grows by one part per batch, and is rewritten as one once it has this many.
+# A table of updates grows by one part per batch, and is rewritten as one once it has this many.
 PARTS_BEFORE_COMPACTION = 32
 
 
@@ -47,9 +47,7 @@ def unseen(station: Station, batch: DataFrame, key: str, name: str) -> DataFrame
 
 def remember(release: Release, name: str, rows: DataFrame, key: str) -> None:
     """Add rows to a history that is read through ``matching``."""
-    release.append(name, rows)
-    if _is_fragmented(release.station, name):
-        release.replace(name, release.station[name].orderBy(key))
+    release.append(name, rows, merge_by=key)
 
 
 def first_deliveries(release: Release, batch: DataFrame, key: str, name: str) -> DataFrame:
@@ -62,7 +60,7 @@ def first_deliveries(release: Release, batch: DataFrame, key: str, name: str) ->
 def record_updates(release: Release, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
     """Record new values for some keys of a table that is read through ``current_rows``."""
     release.append(name, rows.withColumn("batch", F.lit(release.number).cast("bigint")))
-    if _is_fragmented(release.station, name):
+    if len(release.station.files[name].own) >= PARTS_BEFORE_COMPACTION:
         compacted = current_rows(release.station, name, keys)
         release.replace(name, compacted.withColumn("batch", F.lit(release.number).cast("bigint")))
 
@@ -79,7 +77,3 @@ def current_rows(
     values = [column for column in updates.columns if column not in (*keys, "batch")]
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
     return latest.select(*keys, "latest.*")
-
-
-def _is_fragmented(station: Station, name: str) -> bool:
-    return len(station.files[name].own) >= PARTS_BEFORE_COMPACTION

@@ -14,6 +14,7 @@ from coachyard.catalog import sql_for
 from coachyard.plans.lifecycle.requests import cancel_trips, issue_tickets
 from coachyard.plans.loading.retention import write_station_snapshot
 from coachyard.schema.tables import STORED_TABLES
+from coachyard.sources import releases
 from coachyard.sources.parallel import concurrently
 from coachyard.sources.releases import Output, Release
 from coachyard.sources.scratch import (
@@ -109,6 +110,24 @@ def test_a_cancellation_rewrites_only_the_files_that_it_touches(spark, tmp_path)
     ]
 
 
+def test_many_appends_leave_few_parts_and_every_row(spark, make_station, output, monkeypatch):
+    def add_ticket(release: Release) -> None:
+        first_id = release.station.next_id("tickets")
+        ticket = spark.createDataFrame(to_arrow("tickets", [{"ticket_id": first_id}]))
+        release.append("tickets", ticket, first_id)
+
+    monkeypatch.setattr(releases, "PARTS_PER_MERGE", 3)
+    source = Station.open(spark, make_station(tickets=[{"ticket_id": 20_000}]))
+    states = [Output(source, output, "test").publish_next(add_ticket) for _ in range(10)]
+
+    parts = [station.files["tickets"].own for station in states]
+    assert [len(own) for own in parts] == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2]
+    assert len({own[0] for own in parts[3:9]}) == 1
+    assert states[-1].files["tickets"].inherited == source.paths("tickets")
+    assert tuples(states[-1]["tickets"], "ticket_id") == list(zip(range(20_000, 20_011)))
+    assert tuples(states[2]["tickets"], "ticket_id") == list(zip(range(20_000, 20_004)))
+
+
 def test_only_the_result_of_many_passes_is_left_in_scratch(spark, configure, tmp_path):
     @materialized
     def doubled_twice():

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from coachyard import Station
 from coachyard.catalog import jobs, sql_for
+from coachyard.sources import releases
 from coachyard.sources.releases import Release
 from coachyard.streaming import state
 from coachyard.streaming.runner import Pace
@@ -92,6 +93,7 @@ def test_batches_stops_and_restarts(spark, awkward_rows, awkward, tmp_path, monk
 
     monkeypatch.setattr(Release, "commit", unreliable_commit)
     monkeypatch.setattr(state, "PARTS_BEFORE_COMPACTION", 3 if name in NEED_ORDER else 2)
+    monkeypatch.setattr(releases, "PARTS_PER_MERGE", 2)
     arrivals.deliver(0)
     early = run().toArrow()
     arrivals.deliver(1, 2)
