@@ -27,16 +27,28 @@ def audit_trip_changes(
     """
     station = Station.open(spark, source)
     feed = station.feed("trip_changes", changes)
+    run = Output(station, output, "audit_trip_changes", feed=feed.version)
+    return run.publish(lambda release: _audit_new(release, feed.rows)).written("trips_audit")
+
+
+def audit_history_by_day(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Copy the whole history to ``trips_audit_by_day``, with one directory per ``trans_day``.
+
+    A filter on that column reads only the days it asks for. A source that has no history yet has
+    its change feed audited first. A change without a time has a null day.
+    """
+    station = Station.open(spark, source)
 
     def write(release: Release) -> None:
-        new = valid_changes(feed.rows).distinct()
-        if AUDITED in station:
-            new = new.join(station[AUDITED], "change_seq", "left_anti")
-        audited = append_audit(release, new, "change_seq")
-        release.append(AUDITED, audited.select("change_seq"))
+        if "trips_audit" not in station:
+            _audit_new(release, station["trip_changes"])
+        history = release.station["trips_audit"].withColumn("trans_day", F.to_date("trans_date"))
+        # A bulk job stamps all its changes with one time, so a large day must be split over tasks.
+        by_day = history.hint("rebalance", "trans_day")
+        release.replace("trips_audit_by_day", by_day, partition_by="trans_day")
 
-    run = Output(station, output, "audit_trip_changes", feed=feed.version)
-    return run.publish(write).written("trips_audit")
+    run = Output(station, output, "audit_history_by_day", source_release=station.release_number)
+    return run.publish(write)["trips_audit_by_day"]
 
 
 def trip_versions(spark: SparkSession, source: str) -> DataFrame:
@@ -143,3 +155,11 @@ def _in_commit_order(
     feed = valid_changes(Station.open(spark, source)["trip_changes"])
     changes = feed.selectExpr("change_seq", "trip_id", *columns).distinct()
     return changes, GroupOrder(feed, ["trip_id"], ["change_seq"])
+
+
+def _audit_new(release: Release, feed: DataFrame) -> None:
+    new = valid_changes(feed).distinct()
+    if AUDITED in release.station:
+        new = new.join(release.station[AUDITED], "change_seq", "left_anti")
+    audited = append_audit(release, new, "change_seq")
+    release.append(AUDITED, audited.select("change_seq"))

@@ -43,9 +43,19 @@ class Release:
         """The station with everything written so far."""
         return Station(self.spark, self.folder, dict(self._files), release_number=self.number)
 
-    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Make ``rows`` the whole table, and return them as read back."""
-        part, written = self._write(name, rows, file_format)
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        partition_by: str | None = None,
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as read back.
+
+        With ``partition_by``, each value of that column gets a directory, so that a filter on it
+        skips the others. Such a table can be replaced, but not appended to or amended.
+        """
+        part, written = self._write(name, rows, file_format, partition_by)
         self._files[name] = TableFiles(_ddl(rows), [part], format=file_format)
         return written
 
@@ -145,10 +155,12 @@ class Release:
         part, _ = self._write(name, rows, "parquet")
         return [*files.own[:-count], part]
 
-    def _write(self, name: str, rows: DataFrame, file_format: str) -> tuple[str, DataFrame]:
+    def _write(
+        self, name: str, rows: DataFrame, file_format: str, partition_by: str | None = None
+    ) -> tuple[str, DataFrame]:
         part = f"{name}/{self.number:06d}-{uuid.uuid4().hex[:12]}"
         path = f"{self.folder}/{part}"
-        rows.write.save(path, format=file_format)
+        rows.write.save(path, format=file_format, partitionBy=partition_by)
         return part, self.spark.read.load(path, format=file_format, schema=rows.schema)
 
 
