@@ -29,11 +29,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachyard.llm.batches import as_lists, offsets_of, text_chunks
-from coachyard.llm.pieces import split_pieces
+from coachyard.llm.pieces import SPLIT_PATTERN, split_pieces
 from coachyard.llm.tables import spread, text_or_empty
 
-# The pieces that the published byte-level vocabularies were trained on; no token spans two.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_BYTES = 8
 LEAF_TOKENS = 1024
 # Windows beyond this size are rare, and are merged one by one with a heap instead of on arrays.
@@ -99,7 +97,7 @@ class Tokenizer:
     def _encoded(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
         encoder = TreeEncoder(self.ranks.value)
         for chunk in text_chunks((pa.record_batch({"text": b}) for b in batches), CHUNK_BYTES):
-            yield encoder.encode_texts(list(split_pieces(chunk["text"], self.pattern)))
+            yield encoder.encode_texts(split_pieces(chunk["text"], self.pattern))
 
 
 def encode_documents(
@@ -177,15 +175,15 @@ class TreeEncoder:
         self.pairs = pd.Index(list(merges), np.int64)
         self.pair_ranks = np.array([*merges.values(), self.no_merge])
 
-    def encode_texts(self, texts: list[pa.BinaryArray]) -> pa.ListArray:
+    def encode_texts(self, texts: pa.ListArray) -> pa.ListArray:
         """The ids of texts given as their pieces. A piece that is a token needs no merges."""
-        pieces = pa.concat_arrays(texts).dictionary_encode()
+        pieces = texts.flatten().dictionary_encode()
         whole = pc.index_in(pieces.dictionary, value_set=self.tokens).fill_null(-1).to_numpy()
         single, others = np.flatnonzero(whole >= 0), np.flatnonzero(whole < 0)
         encoded = self.encode(Runs.of_bytes(pieces.dictionary.take(others)))
         parts = [(single, Runs(whole[single], np.ones_like(single))), (others, encoded)]
         in_order = Runs.assembled(parts).take(pieces.indices.to_numpy())
-        return as_lists(*in_order.grouped(np.array([len(text) for text in texts])))
+        return as_lists(*in_order.grouped(pc.list_value_length(texts).to_numpy()))
 
     def encode(self, strings: Runs) -> Runs:
         is_leaf = strings.sizes <= LEAF_BYTES

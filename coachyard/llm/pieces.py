@@ -1,12 +1,15 @@
 """Splitting texts into the pieces within which a byte-level vocabulary merges.
 
+Under the standard pattern a piece begins where the kind of character changes, with two exceptions
+that only look at a few neighbours. So all boundaries of many texts are found at once on arrays, and
+no piece becomes a Python object. Any other pattern is matched text by text.
+
 What counts as a letter or number depends on the version of Unicode. ``tiktoken`` and Arrow follow
 version 16, while ``regex`` knows later ones. Characters that only ``regex`` knows are therefore
 hidden from the pattern, so that ids agree with those of ``tiktoken`` on every code point.
 """
 
 import sys
-from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -14,27 +17,81 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from coachyard.llm.batches import as_lists, offsets_of
+
+# The pieces that the published byte-level vocabularies were trained on; no token spans two.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+OTHER, LETTER, NUMBER, BLANK = range(4)
 NEVER_ASSIGNED = "\uffff"
 
 
-def split_pieces(texts: pa.StringArray, pattern: str) -> Iterator[pa.BinaryArray]:
+def split_pieces(texts: pa.StringArray, pattern: str = SPLIT_PATTERN) -> pa.ListArray:
     """The matches of a pattern in each of some texts, none of them null, as UTF-8."""
-    splitter, too_new = regex.compile(pattern), _too_new()
-    for scalar, is_affected in zip(texts, pc.match_substring_regex(texts, too_new).to_pylist()):
-        text = scalar.as_py()
-        if is_affected:
-            matches = splitter.finditer(regex.sub(too_new, NEVER_ASSIGNED, text))
-            yield pa.array([text[match.start() : match.end()] for match in matches], pa.binary())
-        else:
-            yield pa.array(splitter.findall(text, concurrent=False), pa.binary())
+    if pattern != SPLIT_PATTERN:
+        matches = (_matches(pattern, text) for text in texts.to_pylist())
+        return pa.array(matches, pa.list_(pa.binary()))
+
+    joined = "".join(texts.to_pylist())
+    text_bounds = offsets_of(pc.utf8_length(texts).to_numpy())
+    bounds = _piece_bounds(_code_points(joined), text_bounds)
+    # One more character marks the end. In UTF-8, every byte but 10xxxxxx starts a character.
+    content = joined.encode() + b" "
+    characters = np.flatnonzero((np.frombuffer(content, np.uint8) & 0xC0) != 0x80)
+    buffers = [None, pa.py_buffer(characters[bounds].astype(np.int32)), pa.py_buffer(content)]
+    pieces = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+    return as_lists(pieces, np.diff(np.searchsorted(bounds, text_bounds)))
+
+
+def _piece_bounds(points: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Where the standard pattern's matches start in consecutive texts, and where the last ends."""
+    kinds = _kinds()[points]
+    opens_text = np.zeros(len(points) + 1, bool)
+    opens_text[text_bounds] = True
+    opens = opens_text.copy()
+    opens[1:-1] |= kinds[1:] != kinds[:-1]
+
+    # The last blank before a word leaves its run, and joins the word if it is a space.
+    blanks = np.flatnonzero((kinds[:-1] == BLANK) & (kinds[1:] != BLANK) & ~opens_text[1:-1])
+    opens[blanks], opens[blanks + 1] = True, points[blanks] != ord(" ")
+
+    apostrophes = np.flatnonzero(opens[:-1] & (points == ord("'")))
+    for ending in CONTRACTIONS:
+        found = apostrophes
+        for step, letter in enumerate(ending, 1):
+            found = found[~opens_text[found + step]]
+            found = found[points[found + step] == ord(letter)]
+        opens[found + 1], opens[found + 1 + len(ending)] = False, True
+    return np.flatnonzero(opens)
+
+
+def _matches(pattern: str, text: str) -> list[str]:
+    found = regex.finditer(pattern, text.translate(_too_new()))
+    return [text[match.start() : match.end()] for match in found]
 
 
 @cache
-def _too_new() -> str:
-    """A character class of what ``regex`` takes for letters and numbers, and Arrow does not."""
-    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
-    known = pa.array(regex.findall(r"[\p{L}\p{N}]", everything, concurrent=False))
+def _kinds() -> np.ndarray:
+    """The kind of every code point."""
+    kinds = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    for kind, character_class in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (BLANK, r"\s")):
+        kinds[_code_points(_members(character_class))] = kind
+    kinds[list(_too_new())] = OTHER
+    return kinds
+
+
+@cache
+def _too_new() -> dict[int, str]:
+    """A stand-in for each code point that is a letter or number to ``regex``, but not to Arrow."""
+    known = pa.array(list(_members(r"\p{L}\p{N}")))
     newer = known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist()
-    points = np.unique([ord(character) for character in (*newer, NEVER_ASSIGNED)])
-    runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
-    return "[" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs) + "]"
+    return dict.fromkeys(map(ord, newer), NEVER_ASSIGNED)
+
+
+def _members(character_class: str) -> str:
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    return regex.sub(f"[^{character_class}]+", "", everything)
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")

@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 
 from coachyard.llm import queries
 from coachyard.llm.batches import as_lists
-from coachyard.llm.bpe import SPLIT_PATTERN, Runs, TreeEncoder, encode_documents
-from coachyard.llm.pieces import split_pieces
+from coachyard.llm.bpe import Runs, TreeEncoder, encode_documents
+from coachyard.llm.pieces import SPLIT_PATTERN, split_pieces
 from tests.llm.support import documents, prose, sample_table, with_clashing_columns
 from tests.support import sample_folder, tuples
 
@@ -92,7 +92,7 @@ def test_every_code_point_is_classed_as_tiktoken_does(character_class):
     matched = tiktoken.Encoding(
         "bytes", pat_str=character_class, mergeable_ranks=single_bytes, special_tokens={}
     ).encode_ordinary(text)
-    (pieces,) = split_pieces(pa.array([text]), character_class)
+    pieces = split_pieces(pa.array([text]), character_class).flatten()
     assert b"".join(pieces.to_pylist()) == bytes(matched)
 
 
