@@ -7,8 +7,8 @@ or step backwards, and is only ever data.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachyard.defaults import HISTORY_MOMENT
-from coachyard.functions.times import Moment, moment, seconds_between
+from coachyard.defaults import HISTORY_MOMENT, METRICS_START, PERIOD_END
+from coachyard.functions.times import Moment, moment, seconds_between, to_datetime
 from coachyard.operators.audit import AUDITED, append_audit
 from coachyard.operators.changes import valid_changes
 from coachyard.operators.ordering import GroupOrder, nearest, running_sum
@@ -17,6 +17,15 @@ from coachyard.sources.releases import Output, Release
 from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
 
+AUDIT_BY_DAY = "trips_audit_by_day"
+KINDS_OF_CHANGE = {
+    "departure_changes": ["trip_date_time"],
+    "route_changes": ["start_terminal", "end_terminal", "distance"],
+    "seat_changes": ["available_seats"],
+    "status_changes": ["trip_status"],
+    "bus_changes": ["bus_id"],
+}
+
 
 def audit_trip_changes(
     spark: SparkSession, source: str, output: str | None = None, *, changes: str | None = None
@@ -31,24 +40,48 @@ def audit_trip_changes(
     return run.publish(lambda release: _audit_new(release, feed.rows)).written("trips_audit")
 
 
-def audit_history_by_day(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Copy the whole history to ``trips_audit_by_day``, with one directory per ``trans_day``.
+def audit_history_by_day(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    start: Moment = METRICS_START,
+    end: Moment = PERIOD_END,
+    changes: str | None = None,
+) -> DataFrame:
+    """Report who changed what on each whole day of a period.
 
-    A filter on that column reads only the days it asks for. A source that has no history yet has
-    its change feed audited first. A change without a time has a null day.
+    New changes are audited, and the history is kept in ``trips_audit_by_day`` with a directory per
+    ``audit_day``. A later batch of ``changes`` only adds files, even to past days. Given the same
+    output and another period, the job reads just those days.
     """
     station = Station.open(spark, source)
+    feed = station.feed("trip_changes", changes)
 
     def write(release: Release) -> None:
-        if "trips_audit" not in station:
-            _audit_new(release, station["trip_changes"])
-        history = release.station["trips_audit"].withColumn("trans_day", F.to_date("trans_date"))
+        _audit_new(release, feed.rows)
+        new = release.station["trips_audit"].withColumn("audit_day", F.to_date("trans_date"))
+        if AUDIT_BY_DAY in station:
+            last_stored = station[AUDIT_BY_DAY].agg(F.max("trips_audit_id")).first()[0]
+            new = new.filter(F.col("trips_audit_id") > (last_stored or 0))
         # A bulk job stamps all its changes with one time, so a large day must be split over tasks.
-        by_day = history.hint("rebalance", "trans_day")
-        release.replace("trips_audit_by_day", by_day, partition_by="trans_day")
-
-    run = Output(station, output, "audit_history_by_day", source_release=station.release_number)
-    return run.publish(write)["trips_audit_by_day"]
+        new = new.hint("rebalance", "audit_day")
+        release.append(AUDIT_BY_DAY, new, merge_by="audit_day", partition_by="audit_day")
+
+    figures = [
+        f"count_if(trans_action = '{action}') AS {action.lower()}s"
+        for action in ("INSERT", "UPDATE", "DELETE")
+    ]
+    figures.append("count(DISTINCT trip_id) AS trip_count")
+    for kind, names in KINDS_OF_CHANGE.items():
+        same = " AND ".join(f"{name} <=> new_{name}" for name in names)
+        figures.append(f"count_if(trans_action = 'UPDATE' AND NOT ({same})) AS {kind}")
+    figures += ["min(trips_audit_id) AS first_audit_id", "max(trips_audit_id) AS last_audit_id"]
+
+    run = Output(station, output, "audit_history_by_day", feed=feed.version)
+    in_period = F.col("audit_day").between(to_datetime(start).date(), to_datetime(end).date())
+    history = run.publish(write)[AUDIT_BY_DAY].filter(in_period)
+    return history.groupBy("audit_day", "user_id").agg(*map(F.expr, figures))
 
 
 def trip_versions(spark: SparkSession, source: str) -> DataFrame:

@@ -43,33 +43,29 @@ class Release:
         """The station with everything written so far."""
         return Station(self.spark, self.folder, dict(self._files), release_number=self.number)
 
-    def replace(
-        self,
-        name: str,
-        rows: DataFrame,
-        file_format: str = "parquet",
-        partition_by: str | None = None,
-    ) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as read back.
-
-        With ``partition_by``, each value of that column gets a directory, so that a filter on it
-        skips the others. Such a table can be replaced, but not appended to or amended.
-        """
-        part, written = self._write(name, rows, file_format, partition_by)
+    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+        """Make ``rows`` the whole table, and return them as read back."""
+        part, written = self._write(name, rows, file_format)
         self._files[name] = TableFiles(_ddl(rows), [part], format=file_format)
         return written
 
     def append(
-        self, name: str, rows: DataFrame, first_id: int | None = None, merge_by: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        first_id: int | None = None,
+        merge_by: str | None = None,
+        partition_by: str | None = None,
     ) -> DataFrame:
         """Add ``rows`` to the table, and return them as read back.
 
         Pass ``first_id`` when their keys count up from it, which spares the next job a scan for
         the highest key. Earlier parts are merged now and then, sorted by ``merge_by`` if given.
+        ``partition_by`` lets a filter on that column skip files; pass the same one every time.
         """
-        part, written = self._write(name, rows, "parquet")
+        part, written = self._write(name, rows, "parquet", partition_by)
         schema = _ddl(rows)
-        before = self._files.get(name, TableFiles(schema))
+        before = self._files.get(name, TableFiles(schema, partition_by=partition_by))
         own = [*self._merged_parts(name, before, merge_by), part]
         self._files[name] = replace(
             before, schema=schema, own=own, numbered_from=first_id, appends=before.appends + 1
@@ -152,7 +148,7 @@ class Release:
         count = carries * (PARTS_PER_MERGE - 1) + 1
         rows = self.station.read_files(name, self.station.paths(name)[-count:])
         rows = rows.orderBy(merge_by) if merge_by else rows.hint("rebalance")
-        part, _ = self._write(name, rows, "parquet")
+        part, _ = self._write(name, rows, "parquet", files.partition_by)
         return [*files.own[:-count], part]
 
     def _write(

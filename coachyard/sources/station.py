@@ -28,6 +28,7 @@ class TableFiles:
 
     ``numbered_from`` is set if the last part holds the highest keys, counting up from that one.
     ``appends`` counts the batches of rows that were added in this folder since the last rewrite.
+    With ``partition_by``, each part has one directory per value of that column.
     """
 
     schema: str
@@ -36,6 +37,7 @@ class TableFiles:
     format: str = "parquet"
     numbered_from: int | None = None
     appends: int = 0
+    partition_by: str | None = None
 
 
 class Feed(NamedTuple):
@@ -145,6 +147,9 @@ class Station:
     def read_files(self, name: str, paths: list[str]) -> DataFrame:
         """The rows in some of a table's files or parts."""
         files = self.files[name]
+        if files.partition_by and len(paths) > 1:
+            # Spark discovers partitions under only one root at a time.
+            return reduce(DataFrame.union, (self.read_files(name, [path]) for path in paths))
         return self.spark.read.load(paths, format=files.format, schema=files.schema)
 
     def _own_paths(self, name: str) -> list[str]:

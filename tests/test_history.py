@@ -2,11 +2,9 @@
 
 from datetime import date, datetime, timedelta
 
-from coachyard import Station
 from coachyard.plans.history.changes import (
     audit_chain_breaks,
     audit_history_by_day,
-    audit_trip_changes,
     status_transition_stats,
     trip_versions,
     trips_as_of,
@@ -34,26 +32,23 @@ def feed(*changes: tuple, field: str = "trip_status") -> list[dict]:
     return rows[::-1] * 2
 
 
-def test_a_day_of_history_is_read_without_the_others(spark, make_station, output, configure):
-    configure("spark.sql.session.timeZone", "Asia/Tokyo")
-    changes = feed(*((1, "UPDATE", "a", "b", hour) for hour in (0, 23.999, 24, -0.001)))
-    timeless = {"change_seq": 50, "trip_id": 2, "trans_action": "DELETE", "changed_at": None}
-    history = audit_history_by_day(spark, make_station(trip_changes=[*changes, timeless]), output)
-    days = [date(2025, 7, 1), date(2025, 7, 1), date(2025, 7, 2), date(2025, 6, 30), None]
-    assert tuples(history, "trips_audit_id", "trans_day") == list(enumerate(days, 100000))
-
-    one_day = Station.open(spark, output)["trips_audit_by_day"].filter("trans_day = '2025-07-01'")
-    assert len(one_day.collect()) == 2
-    scan = one_day._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert (scan.metrics().apply("numFiles").value(), len(history.inputFiles())) == (1, 4)
-
-
-def test_a_stored_history_is_laid_out_as_it_is(spark, make_station, output):
-    later = make_station("later", trip_changes=feed((7, "INSERT", None, "a", 30)))
-    source = make_station(trip_changes=feed(*[(1, "UPDATE", "a", "b", 0)] * 2))
-    audit_trip_changes(spark, source, output, changes=f"{later}/trip_changes.parquet")
-    history = audit_history_by_day(spark, output)
-    assert tuples(history, "trip_id", "trans_day") == [(7, date(2025, 7, 2))]
+def test_late_changes_join_their_day_and_other_days_are_not_read(spark, make_station, tmp_path):
+    changes = feed(*((1, "UPDATE", "a", "b", hour) for hour in (0, 24, -0.001, 23.999)))
+    source = make_station(trip_changes=[row for row in changes if row["change_seq"] < 40])
+    later = f"{make_station('later', trip_changes=changes)}/trip_changes.parquet"
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    audit_history_by_day(spark, source, first)
+    audit_history_by_day(spark, first, second, changes=later)
+    added = (tmp_path / "second").rglob("audit_day=*")
+    assert [day.name for day in added] == ["audit_day=2025-07-01"]
+
+    # Corrupted on purpose: reading this day would fail.
+    [other_day] = tmp_path.rglob("audit_day=2025-07-02/*.parquet")
+    other_day.write_text("unreadable")
+    day = "01/07/2025"
+    report = audit_history_by_day(spark, first, second, start=day, end=day, changes=later)
+    columns = "audit_day updates trip_count status_changes bus_changes last_audit_id".split()
+    assert tuples(report, *columns) == [(date(2025, 7, 1), 2, 1, 2, 0, 100003)]
 
 
 def test_versions_go_on_after_a_deletion_and_ignore_the_clock(spark, make_station):
