@@ -57,7 +57,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from all whole texts: their words, with A-Z lower-cased, and one end each.
 
-    There are ``width`` classes of as many slots; a wider model is sharper and slower. The table of
+    Each class has ``width`` parts, on as many levels as it takes to reach one word. The table of
     weights grows with the corpus, up to ``2**max_table_bits`` rows. Counts never depend on the
     partitioning; the weights do, slightly. Null counts as empty, and repeated rows count again. An
     empty table gives a model under which every text scores 0.

@@ -1,14 +1,14 @@
 """A hashed maximum-entropy language model with a class-factored softmax.
 
-    P(word | history) = P(class | history) * P(word | class, history)
-
-Both factors are log-linear, with the add-one unigram model as their base measure, so all-zero
-weights give exactly that model. Each n-gram or skip feature of the history is hashed to one row of
-weights over the classes and, together with the class, to one row over the class's slots. Frequent
-words have a slot of their own. The others share slots, and so weights, by their ending. A token
-thus costs two narrow softmaxes however large the vocabulary, and is still exactly
-normalised. See Goodman, "Classes for fast maximum entropy training" (2001), and Mikolov et al.,
-"Strategies for training large scale neural network language models" (2011).
+    P(word | history) = P(class | history) * P(subclass | class, history) * ...
+
+Classes are divided again until each word stands alone, so their depth grows with the vocabulary.
+All factors are log-linear, with the add-one unigram model as their base measure, so all-zero
+weights give exactly that model. Each n-gram or skip feature of the history is hashed, together with
+a class, to one row of weights over the parts of that class. A token thus costs a logarithmic number
+of narrow softmaxes, and is exactly normalised. See Goodman, "Classes for fast maximum entropy
+training" (2001), and Mikolov et al., "Strategies for training large scale neural network language
+models" (2011).
 """
 
 import math
@@ -20,6 +20,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from coachyard.llm.batches import offsets_of
+
 # No word is empty, so that spelling is free to stand for the end of a text.
 END_WORD = ""
 END, RARE, FIRST_WORD = 0, 1, 2
@@ -30,23 +32,29 @@ NGRAM_HISTORIES = {1: 4096, 2: 256}
 SKIPS = (2, 3)
 # Features are hashed a block at a time. A batch is small enough for its weights to stay in cache.
 BLOCK_TOKENS, BATCH_TOKENS = 131_072, 2048
-# 2**32 divided by the golden ratio, the usual multiplier of Fibonacci hashing.
-GOLDEN = np.uint32(0x9E3779B9)
+# 2**64 divided by the golden ratio, the usual multiplier of Fibonacci hashing.
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MAX_LOGIT = 30.0
 
 
 class Lexicon(NamedTuple):
-    """The frequent words, and by token id the training count and the cell.
+    """The frequent words, their training counts by token id, and the layout of the classes.
 
-    Ids 0 and 1 are the end of a text and any other word. A cell is one slot of one class, and
-    ``masses`` holds the add-one counts by class and slot.
+    Ids 0 and 1 are the end of a text and any other word. A class is a range of ids between two
+    ``bounds``, and the last one is that of the other words. ``masses`` sums the add-one counts of
+    all ids below each of the ``knots``. ``cells`` groups the words of a history.
     """
 
     words: pa.Array
     counts: np.ndarray
     cells: np.ndarray
+    bounds: np.ndarray
+    knots: np.ndarray
     masses: np.ndarray
 
+    def mass_below(self, ids: np.ndarray) -> np.ndarray:
+        return np.interp(ids, self.knots, self.masses)
+
 
 class Tokens(NamedTuple):
     """The token ids of several texts in a row, their number per text, and the rare words."""
@@ -56,25 +64,37 @@ class Tokens(NamedTuple):
     rare_words: pa.Array
 
 
+class _Level(NamedTuple):
+    """By word its class, or -1 once it stands alone, and its part; by class a key and a measure."""
+
+    classes: np.ndarray
+    parts: np.ndarray
+    keys: np.ndarray
+    base: np.ndarray
+
+
 def build_lexicon(frequent: pa.Table, total_mass: int, width: int) -> Lexicon:
-    """Lay ``(word, count)`` rows out in ``width`` classes of as many slots.
+    """Lay ``(word, count)`` rows out in classes of about equal mass, ``width`` with the last.
 
     ``total_mass`` is the sum of the add-one counts of all words, the unknown one included.
     """
     is_end = pc.equal(frequent["word"], END_WORD)
     ends = sum(frequent.filter(is_end)["count"].to_pylist())
-    ranked = frequent.filter(pc.invert(is_end))
-    ranked = ranked.sort_by([("count", "descending"), ("word", "ascending")])
-    words = ranked["word"].combine_chunks()
-    counts = np.concatenate([[ends, 0], ranked["count"].to_numpy()]).astype(np.int64)
-
-    own = max(width**2 // 4, FIRST_WORD)
-    endings = pc.utf8_slice_codeunits(words[own - FIRST_WORD :], -2).cast(pa.binary())
-    shared = [own + zlib.crc32(ending) % (width**2 - own) for ending in endings.to_pylist()]
-    cells = np.array([*range(min(own, len(counts))), *shared], np.uint32)
-    masses = counts + 1.0
-    masses[RARE] = max(total_mass - masses.sum() + 1, 1)
-    return Lexicon(words, counts, cells, np.bincount(cells, masses, width**2).reshape(width, -1))
+    others = frequent.filter(pc.invert(is_end))
+    # Words with the same ending become neighbours, so that their classes learn from them all.
+    others = others.take(pc.sort_indices(pc.binary_reverse(others["word"].cast(pa.binary()))))
+    words = others["word"].combine_chunks()
+    counts = np.concatenate([[ends, 0], others["count"].to_numpy()]).astype(np.int64)
+    below = offsets_of(counts + 1)
+    bounds = np.searchsorted(below, np.linspace(0, below[-1], width))
+    cells = below[:-1] * width**2 // below[-1]
+
+    masses = counts + 1
+    masses[RARE] = 0
+    masses = offsets_of(np.append(masses, max(total_mass - masses.sum(), 1)))
+    knots = np.arange(len(masses))
+    bounds = np.append(bounds, knots[-1])
+    return Lexicon(words, counts, cells, bounds, knots.astype(float), masses.astype(float))
 
 
 def split_tokens(texts: pa.Array) -> pa.ListArray:
@@ -96,25 +116,19 @@ def tokenize(texts: pa.Array, lexicon: Lexicon) -> Tokens:
 
 
 class Softmax:
-    """Both factors over one table of weights, which ``learn`` changes in place."""
+    """All factors over one table of weights, which ``learn`` changes in place."""
 
     def __init__(self, lexicon: Lexicon, weights: np.ndarray) -> None:
-        self.cells, self.weights = lexicon.cells, weights
-        self.bits = len(weights).bit_length() - 1
-        class_masses = lexicon.masses.sum(axis=1)
-        self.class_base = (class_masses / class_masses.sum()).astype(np.float32)
-        self.slot_base = (lexicon.masses / np.maximum(class_masses, 1)[:, None]).astype(np.float32)
+        self.lexicon, self.weights = lexicon, weights
+        self.bits, self.width = len(weights).bit_length() - 1, weights.shape[1]
 
     def log_gains(self, ids: np.ndarray) -> np.ndarray:
         """For each token, the natural log of its probability over its unigram probability."""
-        gains = []
-        for factors in self._batches(ids, interleaved=False):
-            gain = 1.0
-            for rows, base, outcomes in factors:
-                odds = _odds(self.weights.take(rows, axis=0))
-                gain *= odds.take(outcomes) / np.einsum("...j,...j", odds, base).astype(np.float64)
-            gains.append(np.log(gain))
-        return np.concatenate(gains)
+        gains = np.ones(len(ids))
+        for places, rows, base, outcomes in self._batches(ids, interleaved=False):
+            odds = _odds(self.weights.take(rows, axis=0))
+            gains[places] *= odds.take(outcomes) / np.einsum("ij,ij->i", odds, base).astype(float)
+        return np.log(gains)
 
     def learn(self, ids: np.ndarray, learning_rate: float) -> None:
         """One pass of stochastic gradient ascent on the log-likelihood.
@@ -124,39 +138,61 @@ class Softmax:
         of their examples, and can't overshoot.
         """
         whole_rows = self.weights.view(np.dtype((np.void, self.weights.strides[0])))
-        for factors in self._batches(ids, interleaved=True):
-            for rows, base, outcomes in factors:
-                weights = self.weights.take(rows, axis=0)
-                ascent = _odds(weights)
-                ascent *= base
-                ascent *= -learning_rate / np.einsum("ij->i", ascent)[:, None]
-                ascent.put(outcomes, ascent.take(outcomes) + learning_rate)
-                weights += ascent
-                whole_rows.put(rows, weights.view(whole_rows.dtype))
-
-    def _batches(self, ids: np.ndarray, interleaved: bool) -> Iterator[list[tuple]]:
-        """For the class and then the slot of some tokens: weight rows, base measure and outcomes.
+        for _, rows, base, outcomes in self._batches(ids, interleaved=True):
+            weights = self.weights.take(rows, axis=0)
+            ascent = _odds(weights)
+            ascent *= base
+            ascent *= -learning_rate / np.einsum("ij->i", ascent)[:, None]
+            ascent.put(outcomes, ascent.take(outcomes) + learning_rate)
+            weights += ascent
+            whole_rows.put(rows, weights.view(whole_rows.dtype))
+
+    def _batches(self, ids: np.ndarray, interleaved: bool) -> Iterator[tuple]:
+        """For one factor of some tokens: their places, weight rows, base measure and outcomes.
 
         An outcome is given by its place in the batch's flattened matrix of probabilities.
         """
-        width, reach = len(self.class_base), max(*SKIPS, *NGRAM_HISTORIES)
+        reach = max(*SKIPS, *NGRAM_HISTORIES)
         padded = np.concatenate([np.full(reach, END, ids.dtype), ids])
+        words, word_at = np.unique(padded, return_inverse=True)
+        levels = list(self._levels(words))
         for start in range(0, len(ids), BLOCK_TOKENS):
-            block = padded[start : start + reach + BLOCK_TOKENS]
-            features, cells = self._features(block, reach), self.cells.take(block[reach:])
-            classes = cells // width
-            rows = (np.stack([features, features + (classes + 1)]) * GOLDEN) >> (32 - self.bits)
-            count = math.ceil(len(cells) / BATCH_TOKENS)
+            block = slice(start, start + reach + BLOCK_TOKENS)
+            features, wanted = self._features(padded[block], reach), word_at[block][reach:]
+            count, in_block = math.ceil(len(wanted) / BATCH_TOKENS), np.arange(len(wanted))
             for n in range(count):
                 together = slice(n * BATCH_TOKENS, (n + 1) * BATCH_TOKENS)
-                batch = slice(n, None, count) if interleaved else together
-                own_class, own_slot = classes[batch], cells[batch] % width
-                firsts = np.arange(0, len(own_class) * width, width)
-                class_rows, slot_rows = rows[..., batch].astype(np.intp)
-                yield [
-                    (class_rows, self.class_base, firsts + own_class),
-                    (slot_rows, self.slot_base.take(own_class, 0), firsts + own_slot),
-                ]
+                places = in_block[slice(n, None, count) if interleaved else together]
+                for level in levels:
+                    classes = level.classes.take(wanted.take(places))
+                    places, classes = places[classes >= 0], classes[classes >= 0]
+                    keys = features.take(places, axis=1) + level.keys.take(classes)
+                    rows = ((keys * GOLDEN) >> (64 - self.bits)).view(np.int64)
+                    firsts = np.arange(len(places)) * self.width
+                    outcomes = firsts + level.parts.take(wanted.take(places))
+                    yield start + places, rows, level.base.take(classes, axis=0), outcomes
+
+    def _levels(self, words: np.ndarray) -> Iterator[_Level]:
+        """Divide the range of all ids again and again, until each of some ids stands alone."""
+        ids = np.where(words == RARE, len(self.lexicon.counts), words).astype(np.int64)
+        edges, classes = self.lexicon.bounds[None], np.zeros(len(ids), np.intp)
+        parts = np.searchsorted(self.lexicon.bounds, ids, side="right") - 1
+        left = np.arange(len(ids))
+        while len(left):
+            masses = np.diff(self.lexicon.mass_below(edges))
+            base = (masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
+            by_word = np.full((2, len(ids)), -1, np.int32)
+            by_word[:, left] = classes, parts
+            yield _Level(*by_word, _hash(0, [edges[:, 0], edges[:, -1]]), base)
+
+            low, high = edges[classes, parts], edges[classes, parts + 1]
+            # RARE stands for its class as a whole.
+            shared = (high - low > 1) & (words[left] != RARE)
+            low, first, classes = np.unique(low[shared], return_index=True, return_inverse=True)
+            left, high = left[shared], high[shared][first]
+            step = -((low - high) // self.width)
+            edges = (low + step * np.arange(self.width + 1)[:, None]).clip(max=high).T
+            parts = (ids[left] - low[classes]) // step[classes]
 
     def _features(self, ids: np.ndarray, reach: int) -> np.ndarray:
         """One row of hash keys per feature, for all but the first ``reach`` tokens."""
@@ -164,20 +200,22 @@ class Softmax:
         back = {1: ids[reach - 1 : -1]}
         for n in range(2, reach + 1):
             back[n] = np.where(back[n - 1] == END, END, ids[reach - n : -n])
-        cells = {n: self.cells.take(words) for n, words in back.items()}
+        cells = {n: self.lexicon.cells.take(words) for n, words in back.items()}
         parts = [
             [np.where(back[n] < known, back[n], known + cells[n]) for n in range(1, length + 1)]
             for length, known in NGRAM_HISTORIES.items()
         ]
         parts += [[cells[n]] for n in SKIPS]
-        features = np.empty((len(parts), len(ids) - reach), np.uint32)
-        for kind, (keys, values) in enumerate(zip(features, parts), 1):
-            keys[:] = kind << 28
-            for value in values:
-                keys += value
-                keys *= GOLDEN
-                keys ^= keys >> 15
-        return features
+        return np.stack([_hash(kind, values) for kind, values in enumerate(parts, 1)])
+
+
+def _hash(kind: int, values: list[np.ndarray]) -> np.ndarray:
+    keys = np.full(len(values[0]), kind << 56, np.uint64)
+    for value in values:
+        keys += value.astype(np.uint64)
+        keys *= GOLDEN
+        keys ^= keys >> 29
+    return keys
 
 
 def _odds(weights: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 import math
 import random
 import zlib
+from itertools import cycle
 
 import pyarrow as pa
 import pytest
@@ -69,6 +70,21 @@ def test_word_order_and_skipped_words_matter(spark, model):
     assert [row[-2] for row in rows] == pytest.approx([rows[0][-2]] * 3)
 
 
+def preferences(spark, phrases: list[str], rivals: list[str], **settings) -> list[float]:
+    """How far each learnt phrase outscores its rival, beside 5,000 made-up, more frequent words."""
+    filler = [f"w{n}" for n in range(5000)]
+    texts = [" ".join(random.Random(n).sample(filler, len(filler))) for n in range(90)]
+    texts = [f"{text} {phrase}" for text, phrase in zip(texts, cycle(phrases))]
+    learnt = fit_language_model(documents(spark, list(enumerate(texts))), **settings)
+    asked = documents(spark, list(enumerate([*phrases, *rivals])))
+    gains = [score - base for *_, base, score in tuples(score_texts(asked, learnt))]
+    return [right - wrong for right, wrong in zip(gains, gains[len(phrases) :])]
+
+
+def test_a_context_tells_infrequent_words_with_one_ending_apart(spark):
+    assert min(preferences(spark, ["w1 baker", "w2 maker"], ["w1 maker", "w2 baker"])) > 0.02
+
+
 def test_odd_rows(spark):
     training = [(1, "A b"), (1, "A b"), (None, " a\t\vÉ\u00a0x\n"), (2, None), (3, "")]
     learnt = fit_language_model(with_clashing_columns(documents(spark, training)))
