@@ -12,7 +12,6 @@ models" (2011).
 """
 
 import math
-import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,10 +24,9 @@ from coachyard.llm.batches import offsets_of
 # No word is empty, so that spelling is free to stand for the end of a text.
 END_WORD = ""
 END, RARE, FIRST_WORD = 0, 1, 2
-# The n-gram features: the last word and the last two, each with the number of words that it tells
-# apart. Rarer ones would only add noise to the table, and are known by their cell.
-NGRAM_HISTORIES = {1: 4096, 2: 256}
-# The skip features: the cells of the words two and three back.
+# The n-gram features: the last word and the last two.
+NGRAM_HISTORIES = (1, 2)
+# The skip features: the words two and three back.
 SKIPS = (2, 3)
 # Features are hashed a block at a time. A batch is small enough for its weights to stay in cache.
 BLOCK_TOKENS, BATCH_TOKENS = 131_072, 2048
@@ -42,12 +40,11 @@ class Lexicon(NamedTuple):
 
     Ids 0 and 1 are the end of a text and any other word. A class is a range of ids between two
     ``bounds``, and the last one is that of the other words. ``masses`` sums the add-one counts of
-    all ids below each of the ``knots``. ``cells`` groups the words of a history.
+    all ids below each of the ``knots``.
     """
 
     words: pa.Array
     counts: np.ndarray
-    cells: np.ndarray
     bounds: np.ndarray
     knots: np.ndarray
     masses: np.ndarray
@@ -87,14 +84,13 @@ def build_lexicon(frequent: pa.Table, total_mass: int, width: int) -> Lexicon:
     counts = np.concatenate([[ends, 0], others["count"].to_numpy()]).astype(np.int64)
     below = offsets_of(counts + 1)
     bounds = np.searchsorted(below, np.linspace(0, below[-1], width))
-    cells = below[:-1] * width**2 // below[-1]
 
     masses = counts + 1
     masses[RARE] = 0
     masses = offsets_of(np.append(masses, max(total_mass - masses.sum(), 1)))
     knots = np.arange(len(masses))
     bounds = np.append(bounds, knots[-1])
-    return Lexicon(words, counts, cells, bounds, knots.astype(float), masses.astype(float))
+    return Lexicon(words, counts, bounds, knots.astype(float), masses.astype(float))
 
 
 def split_tokens(texts: pa.Array) -> pa.ListArray:
@@ -156,9 +152,11 @@ class Softmax:
         padded = np.concatenate([np.full(reach, END, ids.dtype), ids])
         words, word_at = np.unique(padded, return_inverse=True)
         levels = list(self._levels(words))
+        subclasses = sum(level.parts.clip(0) * self.width**n for n, level in enumerate(levels[:2]))
         for start in range(0, len(ids), BLOCK_TOKENS):
             block = slice(start, start + reach + BLOCK_TOKENS)
-            features, wanted = self._features(padded[block], reach), word_at[block][reach:]
+            features = self._features(padded[block], subclasses.take(word_at[block]), reach)
+            wanted = word_at[block][reach:]
             count, in_block = math.ceil(len(wanted) / BATCH_TOKENS), np.arange(len(wanted))
             for n in range(count):
                 together = slice(n * BATCH_TOKENS, (n + 1) * BATCH_TOKENS)
@@ -194,18 +192,16 @@ class Softmax:
             edges = (low + step * np.arange(self.width + 1)[:, None]).clip(max=high).T
             parts = (ids[left] - low[classes]) // step[classes]
 
-    def _features(self, ids: np.ndarray, reach: int) -> np.ndarray:
+    def _features(self, ids: np.ndarray, subclasses: np.ndarray, reach: int) -> np.ndarray:
         """One row of hash keys per feature, for all but the first ``reach`` tokens."""
         # Every text closes with an end, which also pads the history of the next one.
         back = {1: ids[reach - 1 : -1]}
         for n in range(2, reach + 1):
             back[n] = np.where(back[n - 1] == END, END, ids[reach - n : -n])
-        cells = {n: self.lexicon.cells.take(words) for n, words in back.items()}
-        parts = [
-            [np.where(back[n] < known, back[n], known + cells[n]) for n in range(1, length + 1)]
-            for length, known in NGRAM_HISTORIES.items()
-        ]
-        parts += [[cells[n]] for n in SKIPS]
+        parts = [[back[n] for n in range(1, length + 1)] for length in NGRAM_HISTORIES]
+        parts += [[back[n]] for n in SKIPS]
+        # A word that was seldom seen can fall back on what follows its subclass.
+        parts += [[np.where(back[n] == END, END, subclasses[reach - n : -n])] for n in back]
         return np.stack([_hash(kind, values) for kind, values in enumerate(parts, 1)])
 
 

@@ -3,6 +3,7 @@ import random
 import zlib
 from itertools import cycle
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -85,6 +86,19 @@ def test_a_context_tells_infrequent_words_with_one_ending_apart(spark):
     assert min(preferences(spark, ["w1 baker", "w2 maker"], ["w1 maker", "w2 baker"])) > 0.02
 
 
+def test_infrequent_words_with_one_ending_are_different_histories():
+    filler = pa.table({"word": [f"w{n}er" for n in range(6000)], "count": range(6000, 0, -1)})
+    lexicon = maxent.build_lexicon(filler, 0, width=24)
+    softmax = maxent.Softmax(lexicon, np.zeros((2**15, 24), np.float32))
+    right, wrong = (
+        maxent.tokenize(pa.array([f"w4999er {a}", f"w5999er {b}"]), lexicon).ids
+        for a, b in [("w1er", "w2er"), ("w2er", "w1er")]
+    )
+    for _ in range(100):
+        softmax.learn(right, 0.1)
+    assert all((softmax.log_gains(right) > softmax.log_gains(wrong) + 1)[1::3])
+
+
 def test_odd_rows(spark):
     training = [(1, "A b"), (1, "A b"), (None, " a\t\vÉ\u00a0x\n"), (2, None), (3, "")]
     learnt = fit_language_model(with_clashing_columns(documents(spark, training)))
