@@ -129,11 +129,12 @@ class Softmax:
     def learn(self, ids: np.ndarray, learning_rate: float) -> None:
         """One pass of stochastic gradient ascent on the log-likelihood.
 
-        A batch takes tokens from many texts. Where several of them share a row, one update
-        overwrites the others, as in lock-free SGD. So the most frequent features learn from a part
-        of their examples, and can't overshoot.
+        A batch takes tokens from many texts, and the gradients of all that share a row are summed.
+        They don't see each other's effect, so the step shrinks with their number, lest it
+        overshoot.
         """
         whole_rows = self.weights.view(np.dtype((np.void, self.weights.strides[0])))
+        writers = np.zeros(len(self.weights), np.int32)
         for _, rows, base, outcomes in self._batches(ids, interleaved=True):
             weights = self.weights.take(rows, axis=0)
             ascent = _odds(weights)
@@ -143,6 +144,17 @@ class Softmax:
             weights += ascent
             whole_rows.put(rows, weights.view(whole_rows.dtype))
 
+            # That wrote one step per row, which is all that most rows have. Now add the others.
+            turns = np.arange(rows.size, dtype=np.int32)
+            writers.put(rows, turns)
+            writer = writers.take(rows.ravel())
+            sharers = np.bincount(writer).take(writer)
+            shared = np.flatnonzero(sharers > 1)
+            share = 1 / (1 + learning_rate * (sharers[shared] - 1)) - (writer[shared] == shared)
+            steps = ascent.take(shared, axis=0, mode="wrap") * share.astype(np.float32)[:, None]
+            places = rows.take(shared)[:, None] * self.width + np.arange(self.width)
+            np.add.at(self.weights.ravel(), places.ravel(), steps.ravel())
+
     def _batches(self, ids: np.ndarray, interleaved: bool) -> Iterator[tuple]:
         """For one factor of some tokens: their places, weight rows, base measure and outcomes.
 

@@ -99,6 +99,19 @@ def test_infrequent_words_with_one_ending_are_different_histories():
     assert all((softmax.log_gains(right) > softmax.log_gains(wrong) + 1)[1::3])
 
 
+@pytest.mark.parametrize("width", [7, 8])
+def test_every_token_of_a_batch_counts_whatever_its_place(width):
+    lexicon = maxent.build_lexicon(pa.table({"word": list("abc"), "count": [5] * 3}), 0, width)
+
+    def learnt(*texts: str) -> np.ndarray:
+        softmax = maxent.Softmax(lexicon, np.zeros((2**15, width), np.float32))
+        softmax.learn(maxent.tokenize(pa.array(texts), lexicon).ids, 0.1)
+        return softmax.weights
+
+    assert learnt("a b", "a c").any()
+    assert np.allclose(learnt("a b", "a c"), learnt("a c", "a b"), atol=1e-6)
+
+
 def test_odd_rows(spark):
     training = [(1, "A b"), (1, "A b"), (None, " a\t\vÉ\u00a0x\n"), (2, None), (3, "")]
     learnt = fit_language_model(with_clashing_columns(documents(spark, training)))
