@@ -1,7 +1,8 @@
 """Training the maximum-entropy language model on a corpus, and scoring texts with it.
 
 The vocabulary is counted exactly and stays a table. Only its most frequent words and the weights,
-both of bounded size, are broadcast; the counts of all other words reach the texts by a join.
+both of bounded size, are broadcast; the ids of all other words reach the texts by a join. Either
+way a word is predicted itself, and has features of its own as part of a history.
 
 Training is iterative parameter mixing (McDonald, Hall and Mann, 2010). The texts are dealt into a
 few lots. For each lot, tasks start from the current weights and descend the gradient on their own
@@ -12,17 +13,20 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coachyard.llm import maxent
 from coachyard.llm.batches import as_lists, offsets_of, text_chunks
+from coachyard.llm.prefix_sums import with_prefix_sums
 from coachyard.llm.tables import spread, text_or_empty
-from coachyard.sources.scratch import materialize, materialized
+from coachyard.sources.scratch import materialize, materialized, scratch_scope
 
 FREQUENT_WORDS = 300_000
 SOFTMAX_WIDTH = 24
@@ -38,12 +42,16 @@ CHUNK_BYTES = 8 << 20
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` has the ``count`` of every ``word``: ``types`` rows that sum to ``tokens``."""
+    """``vocabulary`` has the ``count`` of every ``word``: ``types`` rows that sum to ``tokens``.
+
+    ``rare_ids`` has the ``token`` id of every ``word`` that is not in the lexicon.
+    """
 
     vocabulary: DataFrame
     tokens: int
     types: int
     lexicon: maxent.Lexicon
+    rare_ids: DataFrame
     weights: np.ndarray
 
 
@@ -76,8 +84,11 @@ def fit_language_model(
         if types > frequent_words:
             cutoff = max(cutoff, highest)
     is_frequent = (F.col("count") > cutoff) & (F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES)
-    frequent = vocabulary.filter(is_frequent | (F.col("word") == maxent.END_WORD))
-    lexicon = maxent.build_lexicon(frequent.toArrow(), tokens + types + 1, width)
+    is_frequent |= F.col("word") == maxent.END_WORD
+    frequent, rare = vocabulary.filter(is_frequent), vocabulary.filter(~is_frequent)
+    rare_counts = rare.groupBy("count").agg(F.count("*")).collect()
+    lexicon = maxent.build_lexicon(frequent.toArrow(), rare_counts, width)
+    rare_ids = _numbered(rare, lexicon.unknown + 1)
 
     bits = min(max((tokens // TOKENS_PER_ROW).bit_length() - 1, MIN_TABLE_BITS), max_table_bits)
     weights = np.zeros((2**bits, width), np.float32)
@@ -85,8 +96,10 @@ def fit_language_model(
     tasks = max(cores, math.ceil(tokens / lots / TOKENS_PER_TASK))
     for lot in range(lots):
         some = texts.filter(F.pmod(F.xxhash64("text"), F.lit(lots)) == lot)
-        _train_on(some.coalesce(tasks), lexicon, weights, lot * tokens // (lots * tasks))
-    return LanguageModel(vocabulary, tokens, types, lexicon, weights)
+        with scratch_scope():
+            encoded = _encoded(some, lexicon, rare_ids)
+            _train_on(encoded.coalesce(tasks), lexicon, weights, lot * tokens // (lots * tasks))
+    return LanguageModel(vocabulary, tokens, types, lexicon, rare_ids, weights)
 
 
 @materialized
@@ -104,44 +117,82 @@ def score_texts(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = maxent.Lexicon(*shared.value[0])
-        softmax, log_counts = maxent.Softmax(lexicon, shared.value[1]), np.log10(lexicon.counts + 1)
-        for chunk in text_chunks(batches, CHUNK_BYTES):
-            tokens = maxent.tokenize(chunk["text"], lexicon)
-            starts = offsets_of(tokens.counts)[:-1]
-            rare_counts = np.add.reduceat(tokens.ids == maxent.RARE, starts)
+        softmax = maxent.Softmax(lexicon, shared.value[1])
+        for chunk in text_chunks(batches, CHUNK_BYTES // 2):
+            ids, lengths = _token_ids(chunk, lexicon)
+            starts, counts = offsets_of(lengths)[:-1], lexicon.counts_of(ids)
             yield pa.record_batch(
                 {
                     "id": chunk["id"],
-                    "n_tokens": tokens.counts,
-                    "known": np.add.reduceat(lexicon.counts[tokens.ids] > 0, starts),
-                    "log_counts": np.add.reduceat(log_counts[tokens.ids], starts),
-                    "gain": np.add.reduceat(softmax.log_gains(tokens.ids), starts) / math.log(10),
-                    "rare_words": as_lists(tokens.rare_words, rare_counts),
+                    "n_tokens": lengths,
+                    "n_known": np.add.reduceat(counts > 0, starts),
+                    "log_counts": np.add.reduceat(np.log10(counts + 1), starts),
+                    "gain": np.add.reduceat(softmax.log_gains(ids), starts) / math.log(10),
                 }
             )
 
     texts = spread(docs.select(id_column, text_or_empty(text_column)).toDF("id", "text"))
-    scored = texts.mapInArrow(
+    scored = _encoded(texts, model.lexicon, model.rare_ids).mapInArrow(
         score,
-        f"id {texts.schema['id'].dataType.simpleString()}, n_tokens bigint, known bigint,"
-        " log_counts double, gain double, rare_words array<string>",
+        f"id {texts.schema['id'].dataType.simpleString()}, n_tokens bigint, n_known bigint,"
+        " log_counts double, gain double",
     )
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-    rare = scored.select("row", F.explode("rare_words").alias("word"))
-    rare = rare.join(model.vocabulary, "word").groupBy("row")
-    rare = rare.agg(F.expr("count(*) AS rare_known"), F.expr("sum(log10(count + 1)) AS rare_logs"))
-
     log_mass = math.log10(model.tokens + model.types + 1)
-    base_score = F.expr("log_counts + zeroifnull(rare_logs)") - F.col("n_tokens") * log_mass
-    return scored.join(rare, "row", "left").select(
+    base_score = F.col("log_counts") - F.col("n_tokens") * log_mass
+    return scored.select(
         F.col("id").alias(id_column),
         "n_tokens",
-        F.expr("known + zeroifnull(rare_known) AS n_known"),
+        "n_known",
         base_score.alias("base_score"),
         (base_score + F.col("gain")).alias("score"),
     )
 
 
+@materialized
+def _numbered(rare: DataFrame, first_id: int) -> DataFrame:
+    """A ``token`` id for each ``word``, in the order of their counts and then of their endings."""
+    sized = rare.withColumnRenamed("count", "size")
+    placed, _ = with_prefix_sums(sized, ["size", F.reverse("word")])
+    return placed.select("word", (F.col("position") + first_id).alias("token"))
+
+
+def _encoded(texts: DataFrame, lexicon: maxent.Lexicon, rare_ids: DataFrame) -> DataFrame:
+    """Pack ``text`` as lexicon ids, and add the places and ids of its ``rare`` words."""
+    shared = texts.sparkSession.sparkContext.broadcast(tuple(lexicon))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, CHUNK_BYTES):
+            ids, lengths, rare_words = maxent.tokenize(chunk["text"], maxent.Lexicon(*shared.value))
+            starts, rare = offsets_of(lengths), np.flatnonzero(ids == maxent.RARE)
+            rare_counts = np.diff(np.searchsorted(rare, starts))
+            places = rare - np.repeat(starts[:-1], rare_counts)
+            added = {
+                "text": pa.array([ids[a:b].tobytes() for a, b in pairwise(starts)], pa.binary()),
+                "place": as_lists(places.astype(np.int32), rare_counts),
+                "word": as_lists(rare_words, rare_counts),
+            }
+            yield pa.record_batch(dict(zip(chunk.column_names, chunk.columns)) | added)
+
+    schema = texts.drop("text").schema.fields
+    schema += StructType.fromDDL("text binary, place array<int>, word array<string>").fields
+    rows = texts.mapInArrow(encode, StructType(schema))
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    found = rows.select("row", F.inline(F.arrays_zip("place", "word"))).join(rare_ids, "word")
+    found = found.groupBy("row").agg(F.collect_list(F.struct("place", "token")).alias("rare"))
+    return rows.drop("place", "word").join(found, "row", "left").drop("row")
+
+
+def _token_ids(encoded: pa.RecordBatch, lexicon: maxent.Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all tokens of some encoded texts in a row, and their number per text."""
+    texts = [np.frombuffer(packed, np.uint32) for packed in encoded["text"].to_pylist()]
+    ids, lengths = np.concatenate(texts, dtype=np.int64), np.array([len(text) for text in texts])
+    ids[ids == maxent.RARE] = lexicon.unknown
+    places, tokens = (field.to_numpy() for field in encoded["rare"].flatten().flatten())
+    rare_counts = pc.list_value_length(encoded["rare"]).fill_null(0).to_numpy()
+    ids[np.repeat(offsets_of(lengths)[:-1], rare_counts) + places] = tokens
+    return ids, lengths
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, CHUNK_BYTES * 3 // 2):
         counted = pc.value_counts(maxent.split_tokens(chunk["text"]).flatten())
@@ -157,8 +208,8 @@ def _train_on(
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, start = maxent.Lexicon(*shared.value[0]), shared.value[1]
         softmax, learnt = maxent.Softmax(words, start.copy()), 0
-        for chunk in text_chunks(batches, CHUNK_BYTES):
-            ids = maxent.tokenize(chunk["text"], words).ids
+        for chunk in text_chunks(batches, CHUNK_BYTES // 2):
+            ids, _ = _token_ids(chunk, words)
             decay = math.sqrt(1 + (tokens_before + learnt) / DECAY_TOKENS)
             softmax.learn(ids, LEARNING_RATE / decay)
             learnt += len(ids)

@@ -12,7 +12,7 @@ models" (2011).
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -39,8 +39,9 @@ class Lexicon(NamedTuple):
     """The frequent words, their training counts by token id, and the layout of the classes.
 
     Ids 0 and 1 are the end of a text and any other word. A class is a range of ids between two
-    ``bounds``, and the last one is that of the other words. ``masses`` sums the add-one counts of
-    all ids below each of the ``knots``.
+    ``bounds``. The last one is that of the other words, whose own ids follow the frequent ones: the
+    unknown word, then the rare words by rising count. ``masses`` sums the add-one counts of all ids
+    below each of the ``knots``, between which the count does not change.
     """
 
     words: pa.Array
@@ -49,6 +50,15 @@ class Lexicon(NamedTuple):
     knots: np.ndarray
     masses: np.ndarray
 
+    @property
+    def unknown(self) -> int:
+        return len(self.counts)
+
+    def counts_of(self, ids: np.ndarray) -> np.ndarray:
+        counts, rare = self.counts.take(ids, mode="clip"), ids >= self.unknown
+        counts[rare] = np.rint(self.mass_below(ids[rare] + 1) - self.mass_below(ids[rare])) - 1
+        return counts
+
     def mass_below(self, ids: np.ndarray) -> np.ndarray:
         return np.interp(ids, self.knots, self.masses)
 
@@ -70,10 +80,10 @@ class _Level(NamedTuple):
     base: np.ndarray
 
 
-def build_lexicon(frequent: pa.Table, total_mass: int, width: int) -> Lexicon:
+def build_lexicon(frequent: pa.Table, rare: Sequence[tuple[int, int]], width: int) -> Lexicon:
     """Lay ``(word, count)`` rows out in classes of about equal mass, ``width`` with the last.
 
-    ``total_mass`` is the sum of the add-one counts of all words, the unknown one included.
+    ``rare`` lists the counts that the other words have, each with the number of such words.
     """
     is_end = pc.equal(frequent["word"], END_WORD)
     ends = sum(frequent.filter(is_end)["count"].to_pylist())
@@ -87,8 +97,9 @@ def build_lexicon(frequent: pa.Table, total_mass: int, width: int) -> Lexicon:
 
     masses = counts + 1
     masses[RARE] = 0
-    masses = offsets_of(np.append(masses, max(total_mass - masses.sum(), 1)))
-    knots = np.arange(len(masses))
+    rare_counts, rare_words = np.array([(0, 1), *sorted(rare)]).T
+    masses = offsets_of(np.append(masses, (rare_counts + 1) * rare_words))
+    knots = offsets_of(np.append(np.ones_like(counts), rare_words))
     bounds = np.append(bounds, knots[-1])
     return Lexicon(words, counts, bounds, knots.astype(float), masses.astype(float))
 
@@ -184,7 +195,7 @@ class Softmax:
 
     def _levels(self, words: np.ndarray) -> Iterator[_Level]:
         """Divide the range of all ids again and again, until each of some ids stands alone."""
-        ids = np.where(words == RARE, len(self.lexicon.counts), words).astype(np.int64)
+        ids = np.where(words == RARE, self.lexicon.unknown, words).astype(np.int64)
         edges, classes = self.lexicon.bounds[None], np.zeros(len(ids), np.intp)
         parts = np.searchsorted(self.lexicon.bounds, ids, side="right") - 1
         left = np.arange(len(ids))

@@ -88,7 +88,7 @@ def test_a_context_tells_infrequent_words_with_one_ending_apart(spark):
 
 def test_infrequent_words_with_one_ending_are_different_histories():
     filler = pa.table({"word": [f"w{n}er" for n in range(6000)], "count": range(6000, 0, -1)})
-    lexicon = maxent.build_lexicon(filler, 0, width=24)
+    lexicon = maxent.build_lexicon(filler, [], width=24)
     softmax = maxent.Softmax(lexicon, np.zeros((2**15, 24), np.float32))
     right, wrong = (
         maxent.tokenize(pa.array([f"w4999er {a}", f"w5999er {b}"]), lexicon).ids
@@ -101,7 +101,7 @@ def test_infrequent_words_with_one_ending_are_different_histories():
 
 @pytest.mark.parametrize("width", [7, 8])
 def test_every_token_of_a_batch_counts_whatever_its_place(width):
-    lexicon = maxent.build_lexicon(pa.table({"word": list("abc"), "count": [5] * 3}), 0, width)
+    lexicon = maxent.build_lexicon(pa.table({"word": list("abc"), "count": [5] * 3}), [], width)
 
     def learnt(*texts: str) -> np.ndarray:
         softmax = maxent.Softmax(lexicon, np.zeros((2**15, width), np.float32))
@@ -112,6 +112,23 @@ def test_every_token_of_a_batch_counts_whatever_its_place(width):
     assert np.allclose(learnt("a b", "a c"), learnt("a c", "a b"), atol=1e-6)
 
 
+def test_words_outside_the_lexicon_are_told_apart_as_outcomes_and_histories(spark):
+    phrases, rivals = ["baker taker", "maker waker"], ["baker waker", "maker taker"]
+    assert min(preferences(spark, phrases, rivals, frequent_words=5001)) > 0.02
+
+
+def test_the_probabilities_sum_to_one_with_each_rare_word_on_its_own(model):
+    lexicon, rare = model.lexicon, dict(tuples(model.rare_ids))
+    counts = dict(tuples(model.vocabulary))
+    assert lexicon.counts_of(np.array([*rare.values()])).tolist() == [counts[w] for w in rare]
+    ids = np.array([maxent.END, *range(maxent.FIRST_WORD, lexicon.unknown + 1), *rare.values()])
+    either, end = maxent.tokenize(pa.array(["either"]), lexicon).ids
+    texts = np.array([(either, token, end) for token in ids]).ravel()
+    gains = maxent.Softmax(lexicon, model.weights).log_gains(texts)[1::3]
+    total = (lexicon.counts_of(ids) + 1) @ np.exp(gains)
+    assert total / (model.tokens + model.types + 1) == pytest.approx(1, abs=1e-5)
+
+
 def test_odd_rows(spark):
     training = [(1, "A b"), (1, "A b"), (None, " a\t\vÉ\u00a0x\n"), (2, None), (3, "")]
     learnt = fit_language_model(with_clashing_columns(documents(spark, training)))
