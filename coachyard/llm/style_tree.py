@@ -36,7 +36,7 @@ ATTENUATION = 0.9
 LEAST_IMPORTANCE = 0.02
 # A branch is noise below this share of the importance of the page's main content.
 NOISE_THRESHOLD = 0.3
-# Around the main branch, one with less than this share of its important text is page frame.
+# Outside the story, a branch with less than this share of the main one's weight is page frame.
 FRAME_SHARE = 0.5
 
 
@@ -90,14 +90,21 @@ def kept_nodes(nodes: Sequence[Node]) -> list[bool]:
     """Whether each node's own text belongs to the main content. Parents come before children."""
     tree = _Branches(nodes)
     *frame, body = tree.way_to_body()
-    frame = set(frame)
     noise_level = NOISE_THRESHOLD * tree.content[tree.heaviest_text(body)]
+    # The story reaches from the body up to the nearest container that holds a headline.
+    headed = [index for index in (*frame, body) if tree.headline[index] > noise_level]
+    story = {index for index in frame if index >= max(headed, default=body)}
+    parts = {child for index in story for child in tree.children[index]}
+    if frame and nodes[body].role != ARTICLE:
+        parts.update(filter(tree.is_prose, tree.children[frame[-1]]))
+    frame = set(frame)
+    silent = frame - {index for index in story if tree.own_importance(index) >= noise_level}
 
     alive, sidelined = [True], [False]
     for index, node in enumerate(nodes[1:], 1):
         in_frame = node.parent in frame
         outweighed = tree.weight[index] < FRAME_SHARE * tree.weight[tree.main[node.parent]]
-        sidelined.append(sidelined[node.parent] or (in_frame and outweighed))
+        sidelined.append(sidelined[node.parent] or (in_frame and outweighed and index not in parts))
         if sidelined[index]:
             # A light branch beside the body may still hold the headline that the body lacks.
             matters = tree.headline[index] > noise_level and not tree.headline[body]
@@ -107,7 +114,7 @@ def kept_nodes(nodes: Sequence[Node]) -> list[bool]:
             matters = is_running_text or tree.peak[index] >= noise_level
         alive.append(alive[node.parent] and matters)
     return [
-        alive[index] and index not in frame and (node.role == HEADLINE or not sidelined[index])
+        alive[index] and index not in silent and (node.role == HEADLINE or not sidelined[index])
         for index, node in enumerate(nodes)
     ]
 
@@ -159,6 +166,16 @@ class _Branches:
             way.append(main)
         return way
 
+    def is_prose(self, branch: int) -> bool:
+        """Whether the branch, or its heaviest child, is a paragraph, a list or the like."""
+        both = (index for index in (branch, self.main[branch]) if index is not None)
+        return any(self.nodes[index].role in (TEXT, NAMED_TEXT) for index in both)
+
+    def own_importance(self, index: int) -> float:
+        """The importance of the text that stands directly in a node."""
+        node = self.nodes[index]
+        return self.content[index] * (1 - node.link_chars / node.chars) if node.chars else 0.0
+
     def heaviest_text(self, branch: int) -> int:
         """The node that is reached by always following the most important text."""
         while (main := self.main[branch]) is not None:

@@ -56,6 +56,24 @@ def test_only_the_article_is_left(spark, name):
     assert extracted(spark, rows) == articles
 
 
+def test_short_parts_of_a_story_stay(spark):
+    stories = [
+        "<h1>{0}</h1><p>{1}</p><div class=story-body><p>{2}</div><p>{3}</p>",
+        "<h1>{0}</h1>{1}<div itemprop=articleBody><p>{2}<p>{3}</div>",
+        "<h1>{0}</h1><div class=one><p>{1}</div><div class=two><p>{2}<p>{3}</div>",
+        "<div class=one><h1>{0}</h1><p>{1}</div><div class=two><p>{2}<p>{3}</div>",
+        "<div class=one><h1>{0}</h1><p>{1}<p>{2}</div><div class=two><p>{3}</div>",
+        "<div class=one><p>{0}<p>{1}</div><div class=two><p>{2}<p>{3}</div>",
+    ]
+    rows, articles = [], []
+    for n, story in enumerate(stories * 3):
+        texts = [prose(10 * n + k, words) for k, words in enumerate((5, 8, 200, 8))]
+        page = f"<div class=story>{story.format(*texts)}<p class=legal>{prose(9999, 20)}</div>"
+        rows.append((n, f"https://site{n % len(stories)}.example/{n}", page))
+        articles.append((n, "\n".join(texts)))
+    assert extracted(spark, rows) == articles
+
+
 def test_layouts_too_many_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 0)
     rows, articles = site("opaque", pages=3)
