@@ -5,6 +5,7 @@ transition weight for every two toxic neighbours. Many texts are handled as one
 transition weight is 0 at their seams, so inference runs on whole arrays whatever their lengths.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -113,11 +114,14 @@ def _iterate(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
 def train(
     slots: Sequence[np.ndarray],
     tags: Sequence[np.ndarray],
-    steps: int = 150,
+    min_steps: int = 150,
     texts_per_step: int = 32,
     learning_rate: float = 0.5,
 ) -> np.ndarray:
-    """Weights that make the texts' tags likely, by AdaGrad on the conditional log-likelihood."""
+    """Weights that make the texts' tags likely, by AdaGrad on the conditional log-likelihood.
+
+    Every text is seen at least once, and a small sample as often as fills ``min_steps``.
+    """
     weights = np.zeros(TRANSITION + 1, np.float32)
     gradient, squares = np.zeros_like(weights), np.ones_like(weights)
     toxic_tokens, tokens = sum(map(np.count_nonzero, tags)), sum(map(len, tags))
@@ -126,6 +130,7 @@ def train(
         return weights
     weights[BIAS] = np.log(toxic_tokens / (tokens - toxic_tokens + 1))
 
+    steps = max(min_steps, math.ceil(len(tags) / texts_per_step))
     order = np.random.default_rng(0).permutation(len(tags))
     for batch in np.resize(order, (steps, min(texts_per_step, len(tags)))):
         features = np.hstack([slots[text] for text in batch]).astype(np.intp)

@@ -139,3 +139,10 @@ def test_held_out_accuracy_with_the_held_out_labels_falsified(spark, tmp_path):
     caught = sum(truth[doc_id] for doc_id, predicted in judged.items() if predicted)
     assert caught / sum(judged.values()) > 0.9
     assert caught / sum(truth[doc_id] for doc_id in judged) > 0.9
+
+
+def test_every_text_of_a_large_sample_is_learnt_from():
+    texts = 5_333
+    slots = [np.full((crf.OWN_FEATURES + 2, 1), n) for n in range(texts)]
+    tags = [np.array([n % 2 == 0]) for n in range(texts)]
+    assert np.count_nonzero(crf.train(slots, tags)[:texts]) == texts
