@@ -1,8 +1,8 @@
 """Mixing sources that may overlap to target weights.
 
 1. Documents are summed by membership pattern, the set of sources that they belong to.
-2. A min-cost flow over those totals routes each pattern's words to the sources' quotas, and repeats
-   as little as it can (``quotas.py``).
+2. A source that shares no document takes its quota from its own pattern. For the others, a min-cost
+   flow routes each pattern's words to the quotas, and repeats as little as it can (``quotas.py``).
 3. Each pattern's documents are laid end to end in the order of a seeded draw, and every flow takes
    the next stretch of that line, starting over at its end. Global prefix sums turn the stretches
    into ranges of draws, so a document can tell by itself how often it is taken. No text is
@@ -10,8 +10,7 @@
 """
 
 import json
-from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,11 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from coachyard.llm.prefix_sums import with_prefix_sums
-from coachyard.llm.quotas import Pattern, Source, route_words, source_targets
+from coachyard.llm.quotas import Pattern, Source, route_words
 from coachyard.llm.tables import WORD, broadcast_if_small, unpack, word_count
 from coachyard.sources.scratch import discard, materialize, materialized
 
-MAX_PATTERNS = 200_000
 STRETCHES = pa.schema(
     {
         "pattern": pa.string(),
@@ -33,24 +31,26 @@ STRETCHES = pa.schema(
         "end": pa.int64(),
     }
 )
-SOURCES = pa.schema({"source": pa.string(), "source_size": pa.int64(), "target": pa.float64()})
+WEIGHTS = pa.schema({"name": pa.string(), "weight": pa.float64()})
 
-type Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
+type NamedWeights = Mapping[Source, float]
+type Weights = NamedWeights | Sequence[float] | Callable[[list[Source]], NamedWeights]
 
 
 class Mixture:
     """A plan that says how often each document is taken, and for which of its sources.
 
     ``source_column`` holds one source or an array of them. Null is a source like any other; a null
-    or empty array belongs to none. ``weights`` is a mapping, or a function that makes one from the
-    sources in code-point order, null last. The sources share ``share`` times all words, and no
-    document is taken more than ``max_repeats`` times.
+    or empty array belongs to none. ``weights`` is a mapping, a sequence that repeats along the
+    sources in code-point order, null last, or a function that makes a mapping from the list of all
+    sources in that order. The sources share ``share`` times all words, and no document is taken
+    more than ``max_repeats`` times.
 
     A flow is met to within one document, so a very long one may make a small source miss by that
     much. Null and empty texts have no words and are never taken. Rows with the same id and text,
     null ids included, are counted each and taken together. The result depends on the seed, not on
-    the partitioning. An empty table gives no rows. The plan is made on one machine from one total
-    per pattern, and refuses more than ``max_patterns`` of them.
+    the partitioning. An empty table gives no rows. Only the totals of sources that overlap are
+    gathered on one machine. Any number of patterns is accepted, unless ``max_patterns`` is given.
     """
 
     def __init__(
@@ -63,7 +63,7 @@ class Mixture:
         id_column: str = "doc_id",
         text_column: str = "text",
         source_column: str = "source",
-        max_patterns: int = MAX_PATTERNS,
+        max_patterns: int | None = None,
     ) -> None:
         self._rows = docs.select(
             F.struct("*").alias("row"),
@@ -73,34 +73,23 @@ class Mixture:
             F.col(text_column).rlike(WORD).alias("has_words"),
         )
         draws = materialize(self._rows.select("pattern", "draw", "size"))
-        totals = draws.groupBy("pattern").agg(F.sum("size")).limit(max_patterns + 1).collect()
-        if len(totals) > max_patterns:
+        totals = materialize(draws.groupBy("pattern").agg(F.sum("size").alias("size")))
+        if max_patterns is not None and totals.count() > max_patterns:
             raise ValueError(f"over {max_patterns} combinations of sources; raise max_patterns")
-        names = {tuple(json.loads(name)): name for name, _ in totals}
-        sizes = {tuple(json.loads(name)): size for name, size in sorted(totals)}
-
-        self.source_sizes: Counter[Source] = Counter()
-        for pattern, size in sizes.items():
-            self.source_sizes.update(dict.fromkeys(pattern, size))
-        sources = sorted(self.source_sizes, key=lambda source: (source is None, source))
-        self.targets = source_targets(
-            {source: max_repeats * self.source_sizes[source] for source in sources},
-            weights(sources) if callable(weights) else weights,
-            share * sum(sizes.values()),
-        )
-        quotas = {source: round(target) for source, target in self.targets.items()}
-        self.flow = route_words(sizes, quotas, max_repeats)
-        stretches = pa.Table.from_pylist(list(_stretches(self.flow, sizes, names)), STRETCHES)
-        self._ranges = _ranges_of_draws(draws, docs.sparkSession.createDataFrame(stretches))
-        discard(draws)
+        self._sources = _with_targets(totals, weights, share, max_repeats)
+        quotas = self._sources.withColumn("quota", F.bround("target").cast("long"))
+        stretches = _lone_stretches(quotas).union(_shared_stretches(totals, quotas, max_repeats))
+        self._ranges = _ranges_of_draws(draws, stretches)
+        discard(draws, totals)
+
+    @property
+    def targets(self) -> dict[Source, float]:
+        """Each source's target, gathered on one machine."""
+        return dict(self._sources.select("source", "target").collect())
 
     def sources(self) -> DataFrame:
         """Each ``source`` with its ``source_size`` and ``target``, in words."""
-        rows = [
-            {"source": source, "source_size": self.source_sizes[source], "target": target}
-            for source, target in self.targets.items()
-        ]
-        return self._rows.sparkSession.createDataFrame(pa.Table.from_pylist(rows, SOURCES))
+        return self._sources.selectExpr("source", "size AS source_size", "target")
 
     def decisions(self) -> DataFrame:
         """Every row with its ``size`` and ``taken_for``, the source of each copy that is taken.
@@ -127,23 +116,89 @@ def _pattern(docs: DataFrame, source_column: str) -> Column:
     return F.to_json(F.sort_array(F.array_distinct(members)))
 
 
+def _members(totals: DataFrame) -> DataFrame:
+    """Each pattern once per ``source``, and whether it is ``shared`` by several."""
+    sources = F.from_json("pattern", "array<string>")
+    shared = (F.size(sources) > 1).alias("shared")
+    return totals.select("pattern", "size", shared, F.explode(sources).alias("source"))
+
+
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
+    in_order = F.asc_nulls_last("source")
+    if isinstance(weights, Sequence):
+        ranked, _ = with_prefix_sums(sources, [in_order])
+        in_turn = F.lit([float(weight) for weight in weights])
+        return ranked.withColumn("weight", in_turn[(F.col("position") % len(weights)).cast("int")])
+    if callable(weights):
+        weights = weights([name for (name,) in sources.select("source").sort(in_order).collect()])
+    named = pa.table([list(weights), list(map(float, weights.values()))], schema=WEIGHTS)
+    named = sources.sparkSession.createDataFrame(named)
+    weighted = sources.join(named, F.col("source").eqNullSafe(F.col("name")), "left")
+    return weighted.withColumn("weight", F.expr("greatest(nanvl(weight, 0D), 0D)"))
+
+
+@materialized
+def _with_targets(totals: DataFrame, weights: Weights, share: float, max_repeats: int) -> DataFrame:
+    """Share the words by weight. What a source's limit cuts off is shared among the others."""
+    sources = _members(totals).groupBy("source")
+    sources = sources.agg(
+        F.sum("size").alias("size"),
+        F.max("shared").alias("shared"),
+        F.min("pattern").alias("pattern"),
+    )
+    sources = _with_weights(sources, weights)
+    total = float(share * (totals.agg(F.sum("size")).first()[0] or 0))
+    weight, limit = F.col("weight"), max_repeats * F.col("size")
+
+    # Newton's method for the words per unit of weight: each pass caps all sources that it can.
+    level = 0.0
+    while True:
+        capped = F.try_divide(limit, weight) <= level
+        sums = sources.agg(F.sum(F.when(capped, limit)), F.sum(F.when(~capped, weight))).first()
+        left, weight_left = total - (sums[0] or 0), sums[1]
+        if not weight_left or left / weight_left <= level:
+            break
+        level = left / weight_left
+    target = F.least(limit, weight * left / weight_left) if weight_left else limit
+    target = F.when(weight > 0, target).otherwise(0.0)
+    return sources.select("source", "size", "shared", "pattern", target.alias("target"))
+
+
+def _lone_stretches(quotas: DataFrame) -> DataFrame:
+    """A source that shares no document goes round its own pattern until its quota is met."""
+    lone = quotas.filter("NOT shared AND quota > 0")
+    laps = lone.withColumn("lap", F.expr("explode(sequence(0L, (quota - 1) div size))"))
+    end = "least(size, quota - lap * size) AS `end`"
+    return laps.selectExpr("pattern", "source", "lap", "0L AS `begin`", end)
+
+
+def _shared_stretches(totals: DataFrame, quotas: DataFrame, max_repeats: int) -> DataFrame:
+    """Solve the flow between the sources that overlap and all of their patterns."""
+    shared = quotas.filter("shared").selectExpr("source AS name", "quota")
+    rows = _members(totals).join(shared, F.col("source").eqNullSafe(F.col("name")))
+    rows = sorted(rows.select("pattern", "size").distinct().collect())
+    names = {tuple(json.loads(name)): name for name, _ in rows}
+    sizes = {tuple(json.loads(name)): size for name, size in rows}
+    wanted = dict(sorted(shared.collect(), key=lambda row: (row.name is None, row.name)))
+    stretches = _stretches(route_words(sizes, wanted, max_repeats), sizes, names)
+    return totals.sparkSession.createDataFrame(pa.Table.from_pylist(list(stretches), STRETCHES))
+
+
 def _stretches(
     flow: Mapping[Pattern, Mapping[Source, int]],
     sizes: Mapping[Pattern, int],
     names: Mapping[Pattern, str],
 ) -> Iterator[dict]:
-    """The stretches that the flows take from the line of all words, where patterns lie in turn."""
-    base = 0
+    """The stretches that the flows take from the line of each pattern's words."""
     for pattern, size in sizes.items():
         used = 0
         for source, words in flow[pattern].items():
             while words:
                 lap, begin = divmod(used, size)
                 length = min(words, size - begin)
-                stretch = (names[pattern], source, lap, base + begin, base + begin + length)
+                stretch = (names[pattern], source, lap, begin, begin + length)
                 yield dict(zip(STRETCHES.names, stretch))
                 words, used = words - length, used + length
-        base += size
 
 
 @materialized
@@ -151,8 +206,10 @@ def _ranges_of_draws(draws: DataFrame, stretches: DataFrame) -> DataFrame:
     """Per pattern, the lowest and highest draw of the documents whose middle is in each stretch."""
     units = draws.filter("size > 0").groupBy("pattern", "draw").agg(F.sum("size").alias("size"))
     placed, _ = with_prefix_sums(units, ["pattern", "draw"])
+    bases = placed.groupBy("pattern").agg(F.min("start").alias("base"))
+    stretches = materialize(stretches.join(bases, "pattern"))
     stretches = broadcast_if_small(stretches, 2 * F.octet_length("pattern") + 48)
-    middle = F.expr("start + size div 2")
+    middle = F.expr("start - base + size div 2")
     taken = placed.join(stretches, "pattern").filter(
         (middle >= F.col("begin")) & (middle < F.col("end"))
     )

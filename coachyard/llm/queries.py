@@ -5,7 +5,6 @@ The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic
 """
 
 import os
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,7 +141,7 @@ def standard_tokenizer(spark: SparkSession, tokenizer_folder: str | None = None)
 
 def standard_mixture(docs: DataFrame) -> Mixture:
     """As many words as there are, shared by weights that repeat along the sources' names."""
-    return Mixture(docs, lambda sources: dict(zip(sources, cycle(SOURCE_WEIGHTS))))
+    return Mixture(docs, SOURCE_WEIGHTS)
 
 
 def _toxicity_held_out() -> Column:

@@ -94,6 +94,21 @@ def test_an_empty_table(spark):
     assert mixture.documents().isEmpty() and mixture.sources().isEmpty()
 
 
+def test_a_source_for_each_of_very_many_hosts(spark):
+    hosts = 200_001
+    docs = spark.range(hosts).selectExpr(
+        "id AS doc_id", "repeat('w ', 1 + id % 7) AS text", "format_string('h%06d', id) AS source"
+    )
+    sizes = {f"h{n:06d}": 1 + n % 7 for n in range(hosts)}
+    weights = {host: (5, 2, 1)[n % 3] for n, host in enumerate(sizes)}
+    limits = {host: 3 * size for host, size in sizes.items()}
+    targets = source_targets(limits, weights, sum(sizes.values()))
+    mixture = queries.standard_mixture(docs)
+    assert mixture.targets == targets
+    copies = Counter(mixture.documents().toArrow()["source"].to_pylist())
+    assert all(abs(copies[h] * size - targets[h]) <= size / 2 + 1 for h, size in sizes.items())
+
+
 def test_too_many_patterns_are_refused(spark):
     with pytest.raises(ValueError, match="max_patterns"):
         Mixture(documents(spark, [(1, "x", "a"), (2, "y", "b")]), {}, max_patterns=1)
