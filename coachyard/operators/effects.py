@@ -13,6 +13,7 @@ from coachyard.functions.money import as_total, total
 from coachyard.functions.times import Moment, moment
 from coachyard.operators.audit import audit_rows
 from coachyard.operators.integrity import is_misfit
+from coachyard.operators.joins import sparse_left_join
 from coachyard.operators.numbering import assign_ids
 from coachyard.operators.rules import CANCEL, STATUS, TICKETS
 from coachyard.operators.sales import net_revenue_by_trip, only_trips
@@ -50,7 +51,21 @@ def lines_after_refunds(lines: DataFrame, refunds: DataFrame) -> DataFrame:
         "status": F.expr("if(new_refund_id IS NULL, status, 'Refunded')"),
         "refund_id": F.expr("coalesce(new_refund_id, refund_id)"),
     }
-    return lines.join(links, LINE_KEY, "left").withColumns(changed).drop("new_refund_id")
+    return sparse_left_join(lines, links, LINE_KEY).withColumns(changed).drop("new_refund_id")
+
+
+def flag_refunded(lines: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Add ``newly_refunded`` to the lines that ``lines_after_refunds`` gave for these refunds.
+
+    Only lines that point into the range of the new ids are joined. The id alone does not decide,
+    as a line may have pointed there before the refund existed.
+    """
+    first, last = refunds.agg(F.min("refund_id"), F.max("refund_id")).first()
+    in_range = F.col("refund_id").between(first, last)
+    flags = refunds.selectExpr(*LINE_KEY, "true AS newly_refunded")
+    linked = lines.filter(in_range).join(flags, LINE_KEY, "left")
+    others = lines.filter(~in_range.eqNullSafe(True))
+    return linked.unionByName(others, allowMissingColumns=True).fillna(False, ["newly_refunded"])
 
 
 def new_tickets(verdicts: DataFrame, first_id: int) -> DataFrame:

@@ -1,10 +1,16 @@
-"""Two nudges that keep joins safe on large or skewed tables."""
+"""Nudges that keep joins safe on large or skewed tables."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
 
+# Fewer keys than this are broadcast as they are, and need no Bloom filter.
+MIN_SIFTED_KEYS = 100_000
+# A Bloom filter is a table of 64-bit words, in one of which each key sets three bits.
+KEYS_PER_WORD, MAX_FILTER_WORDS = 6, 2**20
+
 
 def never_broadcast(station: Station, name: str) -> DataFrame:
     """A table that grows with sales, to be joined by sort and merge.
@@ -23,3 +29,23 @@ def splittable(rows: DataFrame, *keys: str) -> DataFrame:
     on the result of such a join if it is grouped by that key next.
     """
     return rows.withColumns({key: F.greatest(key, key) for key in keys})
+
+
+def sparse_left_join(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """Left-join a stored table that matches a small share of the rows, on keys of the same types.
+
+    Only the rows that pass a Bloom filter of its keys are shuffled. The others have no match, and
+    stay where they are. The filter's size is bounded; a crowded one just lets more rows through.
+    """
+    count = stored.count()
+    if count < MIN_SIFTED_KEYS:
+        return rows.join(stored, keys, "left")
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({hashed} >> 18, {min(count // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {n}) & 63))" for n in (0, 6, 12)))
+    words = materialize(stored.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_match = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    joined = probed.filter(may_match).select(*rows.columns).join(stored, keys, "left")
+    others = probed.filter(~may_match).select(*rows.columns)
+    return joined.unionByName(others, allowMissingColumns=True)

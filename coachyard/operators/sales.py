@@ -4,6 +4,8 @@ One trip may hold a large share of all tickets. Lines are therefore summed per t
 aggregation before the shuffle, and only then joined to the trip, one row against one row.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
 
 LINE_NET = "price + zeroifnull(extension_fees) - zeroifnull(refund_amount)"
+TICKETS_PER_TASK = 500_000
 
 
 def for_trips(station: Station, trips: DataFrame) -> Station:
@@ -72,9 +75,17 @@ def with_sales(trips: DataFrame, station: Station) -> DataFrame:
 
 
 def ticket_uptake(station: Station) -> DataFrame:
-    """All tickets, each with its number of active lines as ``passengers``; null for a free one."""
-    tickets = never_broadcast(station, "tickets")
-    return tickets.join(_passengers_by_ticket(station), "ticket_id", "left")
+    """All tickets, each with its number of active lines as ``passengers``; null for a free one.
+
+    Spark sizes tasks by compressed bytes, so one would sort millions of these narrow rows and hold
+    whatever is summed from them too. The tasks of a large table are therefore sized by its rows.
+    """
+    tickets, passengers = never_broadcast(station, "tickets"), _passengers_by_ticket(station)
+    tasks = math.ceil(station["tickets"].count() / TICKETS_PER_TASK)
+    if tasks > station.spark.sparkContext.defaultParallelism:
+        tickets = tickets.repartition(tasks, "ticket_id")
+        passengers = passengers.repartition(tasks, "ticket_id")
+    return tickets.join(passengers, "ticket_id", "left")
 
 
 def _passengers_by_ticket(station: Station) -> DataFrame:

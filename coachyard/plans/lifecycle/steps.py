@@ -61,9 +61,7 @@ def mark_refunded(
 
     published = Output(station, output, "mark_refunded", run_time=run_time).publish(write)
     refunded = published.written(effects.ISSUED_REFUNDS)
-    flags = refunded.selectExpr(*effects.LINE_KEY, "true AS newly_refunded")
-    lines = published["booking_details"].join(flags, effects.LINE_KEY, "left")
-    return lines.fillna(False, ["newly_refunded"])
+    return effects.flag_refunded(published["booking_details"], refunded)
 
 
 def expand_tickets(spark: SparkSession, source: str) -> DataFrame:
