@@ -27,6 +27,7 @@ ISSUED_REFUNDS = "issued_refunds"
 BUS_ACCRUALS = "bus_accruals"
 COMPANY_ACCRUALS = "company_accruals"
 LINE_KEY = ["booking_id", "ticket_id"]
+REFUND_BUCKETS = 4096
 
 
 def new_refunds(owed: DataFrame, first_id: int, run_time: Moment) -> DataFrame:
@@ -57,15 +58,21 @@ def lines_after_refunds(lines: DataFrame, refunds: DataFrame) -> DataFrame:
 def flag_refunded(lines: DataFrame, refunds: DataFrame) -> DataFrame:
     """Add ``newly_refunded`` to the lines that ``lines_after_refunds`` gave for these refunds.
 
-    Only lines that point into the range of the new ids are joined. The id alone does not decide,
-    as a line may have pointed there before the refund existed.
+    Every refund must be for one of the lines. The id alone does not decide, as a line may have
+    pointed to it before the refund existed. So lines and refunds are counted in buckets of the new
+    ids, and only the buckets with a line too many are joined.
     """
     first, last = refunds.agg(F.min("refund_id"), F.max("refund_id")).first()
     in_range = F.col("refund_id").between(first, last)
-    flags = refunds.selectExpr(*LINE_KEY, "true AS newly_refunded")
-    linked = lines.filter(in_range).join(flags, LINE_KEY, "left")
-    others = lines.filter(~in_range.eqNullSafe(True))
-    return linked.unionByName(others, allowMissingColumns=True).fillna(False, ["newly_refunded"])
+    bucket = F.col("refund_id") % REFUND_BUCKETS
+    pointing, issued = (rows.filter(in_range).groupBy(bucket).count() for rows in (lines, refunds))
+    crowded = [number for number, _ in pointing.subtract(issued).collect()]
+    in_doubt = in_range & bucket.isin(crowded) if crowded else F.lit(False)
+
+    flags = refunds.filter(in_doubt).selectExpr(*LINE_KEY, "true AS newly_refunded")
+    linked = lines.filter(in_doubt).join(flags, LINE_KEY, "left")
+    others = lines.filter(~in_doubt.eqNullSafe(True)).withColumn("newly_refunded", in_range)
+    return linked.unionByName(others).fillna(False, ["newly_refunded"])
 
 
 def new_tickets(verdicts: DataFrame, first_id: int) -> DataFrame:

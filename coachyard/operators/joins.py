@@ -40,12 +40,41 @@ def sparse_left_join(rows: DataFrame, stored: DataFrame, keys: list[str]) -> Dat
     count = stored.count()
     if count < MIN_SIFTED_KEYS:
         return rows.join(stored, keys, "left")
+    candidates, others = _sift(rows, stored, keys, count)
+    return candidates.join(stored, keys, "left").unionByName(others, allowMissingColumns=True)
+
+
+def sparse_join(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner-join a stored table that matches a small share of the rows, shuffling only those."""
+    candidates, stored = sparse_sides(rows, stored, keys)
+    return stored.join(candidates, keys)
+
+
+def sparse_sides(
+    rows: DataFrame, stored: DataFrame, keys: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a ``sparse_join``, for a caller that joins them later.
+
+    A stored table of many rows is not broadcast, however well it compresses. A Bloom filter of its
+    keys goes instead, and drops most of the rows without a match before they are shuffled.
+    """
+    count = stored.count()
+    # Equal values of different types have different hashes.
+    if count < MIN_SIFTED_KEYS or rows.select(keys).dtypes != stored.select(keys).dtypes:
+        return rows, stored
+    candidates, _ = _sift(rows, stored, keys, count)
+    return candidates, stored.hint("merge")
+
+
+def _sift(
+    rows: DataFrame, stored: DataFrame, keys: list[str], count: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match one of the ``count`` stored ones, and those that surely don't."""
     hashed = f"xxhash64({', '.join(keys)})"
     word = F.expr(f"pmod({hashed} >> 18, {min(count // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {n}) & 63))" for n in (0, 6, 12)))
     words = materialize(stored.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
     may_match = F.zeroifnull("_bits").bitwiseAND(bits) == bits
-    joined = probed.filter(may_match).select(*rows.columns).join(stored, keys, "left")
-    others = probed.filter(~may_match).select(*rows.columns)
-    return joined.unionByName(others, allowMissingColumns=True)
+    candidates, others = probed.filter(may_match), probed.filter(~may_match)
+    return candidates.select(*rows.columns), others.select(*rows.columns)

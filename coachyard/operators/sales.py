@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coachyard.functions.money import as_total, total
 from coachyard.functions.statuses import line_is_active
-from coachyard.operators.joins import never_broadcast, splittable
+from coachyard.operators.joins import never_broadcast, sparse_join, sparse_sides, splittable
 from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
 
@@ -32,10 +32,12 @@ def only_trips(station: Station, trips: DataFrame) -> Station:
     """Narrow the tickets to a few distinct trips, whose other columns come along.
 
     The tickets are written out so that their size is known in advance. If they are few, Spark
-    broadcasts them and the booking lines are not shuffled at all.
+    broadcasts them and the booking lines are not shuffled at all. If they are many, the lines are
+    narrowed too, to those that may be on one of them.
     """
     tickets = station["tickets"].drop("seat_no").join(splittable(trips, "trip_id"), "trip_id")
-    return station.with_tables(tickets=materialize(tickets))
+    lines, tickets = sparse_sides(station["booking_details"], materialize(tickets), ["ticket_id"])
+    return station.with_tables(tickets=tickets, booking_details=lines)
 
 
 def sold_lines(station: Station) -> DataFrame:
@@ -145,12 +147,13 @@ def refundable_lines(station: Station, lines: DataFrame) -> DataFrame:
     """What cancelling stored ``passenger_lines`` pays back: the fares of paid, unextended ones.
 
     Each step is written out before it meets the next large table, so that for a batch of ordinary
-    size all of them are scanned and none is shuffled.
+    size all of them are scanned and none is shuffled. A larger batch shuffles only the bookings and
+    payments that it may need.
     """
     line = [name for name in lines.columns if name not in ("price", "extension_id")]
-    booked = lines.filter("extension_id IS NULL").join(station["bookings"], "booking_id")
+    booked = sparse_join(station["bookings"], lines.filter("extension_id IS NULL"), ["booking_id"])
     paid = materialize(booked.select(*line, "price", "payment_id"))
-    return paid.join(station["payments"], "payment_id").selectExpr(
+    return sparse_join(station["payments"], paid, ["payment_id"]).selectExpr(
         *line, "cast(price AS decimal(10,2)) AS refund_amount", "payment_method AS refund_method"
     )
 

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from coachyard.catalog import jobs
+from coachyard.catalog import jobs, sql_for
+from coachyard.operators import joins
+from coachyard.operators.effects import flag_refunded
 from coachyard.operators.joins import splittable
-from tests.support import sample_folder, staged
+from tests.support import assert_same_rows, frame, run_sql, sample_folder, staged, tuples
 
 
 def plan_of(rows: DataFrame, capsys, mode: str = "simple") -> str:
@@ -138,3 +140,74 @@ def test_hot_keys_are_split_without_being_forced(executed_plans, make_station, c
     key, tables = HOT_KEYS[name]
     source = make_station(companies=[{}], buses=[{"bus_capacity": 40}], **tables())
     assert re.search(rf"Join\(skew=true\) \[{key}#", executed_plans(name, source))
+
+
+def shuffles_of(rows: DataFrame) -> list[tuple[int, int]]:
+    """Compute the rows, and give the number of rows and of partitions of each shuffle."""
+
+    def below(step) -> list[tuple[int, int]]:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        inputs = step.children()
+        found = [shuffle for n in range(inputs.size()) for shuffle in below(inputs.apply(n))]
+        if step.nodeName() == "Exchange":
+            written = step.metrics().apply("shuffleRecordsWritten").value()
+            found.append((written, step.numPartitions()))
+        return found
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+@pytest.fixture
+def shuffles(monkeypatch) -> list[tuple[int, int]]:
+    """The ``shuffles_of`` everything that is written during a test."""
+    create_writer, found = DataFrameWriter.__init__, []
+
+    def noting_writer(writer: DataFrameWriter, rows: DataFrame) -> None:
+        found.extend(shuffles_of(rows))
+        create_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting_writer)
+    return found
+
+
+def test_a_large_cancellation_shuffles_only_the_sales_of_its_trips(
+    spark, make_station, configure, monkeypatch, shuffles
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "MIN_SIFTED_KEYS", 10)
+    sold = range(5000)
+    source = make_station(
+        buses=[{}],
+        trips=[{"trip_id": n} for n in range(50)],
+        trip_requests=[{"request_kind": "CANCEL", "trip_id": 7}],
+        tickets=[{"ticket_id": n, "trip_id": n % 50} for n in sold],
+        booking_details=[{"booking_id": n, "ticket_id": n} for n in sold],
+        bookings=[{"booking_id": n, "payment_id": n} for n in sold],
+        payments=[{"payment_id": n} for n in sold],
+    )
+    lines = jobs()["mark_refunded"](spark, source)
+    assert tuples(lines, "ticket_id", "newly_refunded") == [(n, n % 50 == 7) for n in sold]
+    # With broadcasts off, the tickets alone are shuffled whole, to meet the cancelled trip.
+    assert [rows for rows, _ in shuffles if rows > 500] == [len(sold)]
+
+
+def test_a_stray_refund_id_is_not_flagged_and_few_lines_are_joined_for_it(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    names, refunded = "booking_id ticket_id refund_id", [(1, n, 100 + n) for n in range(40_000)]
+    others = [(2, 0, None), (2, 1, 99), (2, 2, 105)]
+    flagged = flag_refunded(frame(spark, names, refunded + others), frame(spark, names, refunded))
+    assert tuples(flagged) == [(*line, line[0] == 1) for line in refunded + others]
+    assert max(rows for rows, _ in shuffles_of(flagged)) < 100
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["mark_refunded", "validate_cancellations", "close_departed_trips", "stranded_passengers"],
+)
+def test_sifting_the_sales_changes_no_row(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(joins, "MIN_SIFTED_KEYS", 1)
+    assert_same_rows(jobs()[name](spark, awkward), run_sql(awkward, sql_for(name)))
