@@ -82,17 +82,36 @@ def ticket_uptake(station: Station) -> DataFrame:
     Spark sizes tasks by compressed bytes, so one would sort millions of these narrow rows and hold
     whatever is summed from them too. The tasks of a large table are therefore sized by its rows.
     """
-    tickets, passengers = never_broadcast(station, "tickets"), _passengers_by_ticket(station)
-    tasks = math.ceil(station["tickets"].count() / TICKETS_PER_TASK)
-    if tasks > station.spark.sparkContext.defaultParallelism:
+    tickets, tasks = never_broadcast(station, "tickets"), ticket_tasks(station)
+    if tasks:
         tickets = tickets.repartition(tasks, "ticket_id")
-        passengers = passengers.repartition(tasks, "ticket_id")
-    return tickets.join(passengers, "ticket_id", "left")
+    return tickets.join(_passengers_by_ticket(station, tasks), "ticket_id", "left")
+
+
+def ticket_tasks(station: Station) -> int | None:
+    """How many tasks it takes to hold a row per ticket; None if one for each core is enough."""
+    tasks = math.ceil(station["tickets"].count() / TICKETS_PER_TASK)
+    return tasks if tasks > station.spark.sparkContext.defaultParallelism else None
+
+
+def sums_by(rows: DataFrame, keys: list[str], tasks: int | None) -> DataFrame:
+    """Sum all other columns by keys that seldom repeat, in that many ``tasks`` if given.
+
+    A plain grouping holds all keys of a file split or of a merged partition in one hash table. Here
+    each task holds an even share. Rows are first summed apart by the partition that they come from,
+    so those of a hot key don't meet in one task.
+    """
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+    if tasks:
+        apart = rows.withColumn("_origin", F.spark_partition_id())
+        apart = apart.repartition(tasks, *keys, "_origin").groupBy(*keys, "_origin").agg(*sums)
+        rows = apart.drop("_origin").repartition(tasks, *keys)
+    return rows.groupBy(*keys).agg(*sums)
 
 
-def _passengers_by_ticket(station: Station) -> DataFrame:
+def _passengers_by_ticket(station: Station, tasks: int | None = None) -> DataFrame:
     lines = station["booking_details"].filter(line_is_active())
-    return lines.groupBy("ticket_id").agg(F.count("*").alias("passengers"))
+    return sums_by(lines.selectExpr("ticket_id", "1 AS passengers"), ["ticket_id"], tasks)
 
 
 def trip_offers(station: Station) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachyard.operators.sales import active_lines, ticket_uptake
+from coachyard.operators.sales import active_lines, sums_by, ticket_tasks, ticket_uptake
 from coachyard.sources.scratch import materialize
 from coachyard.sources.station import Station
 
@@ -46,13 +46,12 @@ def double_sold_seats(spark: SparkSession, source: str) -> DataFrame:
     Plain sums find the few such seats, and only their bookings need a distinct count.
     """
     station = Station.open(spark, source)
-    contested = materialize(
+    held = (
         ticket_uptake(station)
         .filter(f"passengers > 0 AND seat_no != '{OPEN_SEAT}'")
-        .groupBy(*SEAT)
-        .agg(F.sum("passengers").alias("line_count"), F.count("*").alias("ticket_count"))
-        .filter("line_count > 1")
+        .selectExpr(*SEAT, "passengers AS line_count", "1 AS ticket_count")
     )
+    contested = materialize(sums_by(held, SEAT, ticket_tasks(station)).filter("line_count > 1"))
     tickets = materialize(station["tickets"].join(contested, SEAT))
     return (
         active_lines(station.with_tables(tickets=tickets))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from coachyard.catalog import jobs, sql_for
-from coachyard.operators import joins
+from coachyard.operators import joins, sales
 from coachyard.operators.effects import flag_refunded
 from coachyard.operators.joins import splittable
 from tests.support import assert_same_rows, frame, run_sql, sample_folder, staged, tuples
@@ -211,3 +211,17 @@ def test_a_stray_refund_id_is_not_flagged_and_few_lines_are_joined_for_it(spark,
 def test_sifting_the_sales_changes_no_row(spark, awkward, monkeypatch, name):
     monkeypatch.setattr(joins, "MIN_SIFTED_KEYS", 1)
     assert_same_rows(jobs()[name](spark, awkward), run_sql(awkward, sql_for(name)))
+
+
+def test_seats_are_summed_in_tasks_of_bounded_size(spark, make_station, monkeypatch, shuffles):
+    monkeypatch.setattr(sales, "TICKETS_PER_TASK", 100)
+    sold = range(100 * (spark.sparkContext.defaultParallelism + 12))
+    source = make_station(
+        tickets=[{"ticket_id": n, "seat_no": f"S{max(n, 1)}"} for n in sold],
+        booking_details=[{"booking_id": n, "ticket_id": t} for n, t in enumerate([*sold, 5, 5])],
+    )
+    assert tuples(jobs()["double_sold_seats"](spark, source)) == [
+        (1, "S1", 2, 2, 2, 0),
+        (1, "S5", 3, 1, 3, 5),
+    ]
+    assert max(rows // partitions for rows, partitions in shuffles) == 100
