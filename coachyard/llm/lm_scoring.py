@@ -117,7 +117,7 @@ def score_texts(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = maxent.Lexicon(*shared.value[0])
-        softmax = maxent.Softmax(lexicon, shared.value[1])
+        softmax = maxent.Softmax(lexicon, maxent.aligned_copy(shared.value[1]))
         for chunk in text_chunks(batches, CHUNK_BYTES // 2):
             ids, lengths = _token_ids(chunk, lexicon)
             starts, counts = offsets_of(lengths)[:-1], lexicon.counts_of(ids)
@@ -207,7 +207,7 @@ def _train_on(
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, start = maxent.Lexicon(*shared.value[0]), shared.value[1]
-        softmax, learnt = maxent.Softmax(words, start.copy()), 0
+        softmax, learnt = maxent.Softmax(words, maxent.aligned_copy(start)), 0
         for chunk in text_chunks(batches, CHUNK_BYTES // 2):
             ids, _ = _token_ids(chunk, words)
             decay = math.sqrt(1 + (tokens_before + learnt) / DECAY_TOKENS)

@@ -33,6 +33,7 @@ BLOCK_TOKENS, BATCH_TOKENS = 131_072, 2048
 # 2**64 divided by the golden ratio, the usual multiplier of Fibonacci hashing.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MAX_LOGIT = 30.0
+CACHE_LINE_BYTES = 64
 
 
 class Lexicon(NamedTuple):
@@ -122,6 +123,14 @@ def tokenize(texts: pa.Array, lexicon: Lexicon) -> Tokens:
     return Tokens(ids, counts, words.filter(ids == RARE))
 
 
+def aligned_copy(weights: np.ndarray) -> np.ndarray:
+    """A copy that starts on a cache line, so that reading a row touches as few as it can."""
+    memory = np.empty(weights.nbytes + CACHE_LINE_BYTES, np.uint8)
+    copy = np.ndarray(weights.shape, weights.dtype, memory, -memory.ctypes.data % CACHE_LINE_BYTES)
+    copy[:] = weights
+    return copy
+
+
 class Softmax:
     """All factors over one table of weights, which ``learn`` changes in place."""
 
@@ -133,7 +142,10 @@ class Softmax:
         """For each token, the natural log of its probability over its unigram probability."""
         gains = np.ones(len(ids))
         for places, rows, base, outcomes in self._batches(ids, interleaved=False):
-            odds = _odds(self.weights.take(rows, axis=0))
+            logits = _pick(self.weights, rows[0])
+            for feature_rows in rows[1:]:
+                logits += _pick(self.weights, feature_rows)
+            odds = _odds(logits)
             gains[places] *= odds.take(outcomes) / np.einsum("ij,ij->i", odds, base).astype(float)
         return np.log(gains)
 
@@ -144,27 +156,25 @@ class Softmax:
         They don't see each other's effect, so the step shrinks with their number, lest it
         overshoot.
         """
-        whole_rows = self.weights.view(np.dtype((np.void, self.weights.strides[0])))
-        writers = np.zeros(len(self.weights), np.int32)
+        whole_rows = _whole_rows(self.weights)
         for _, rows, base, outcomes in self._batches(ids, interleaved=True):
-            weights = self.weights.take(rows, axis=0)
-            ascent = _odds(weights)
+            weights = _pick(self.weights, rows)
+            ascent = _odds(weights.sum(axis=0))
             ascent *= base
             ascent *= -learning_rate / np.einsum("ij->i", ascent)[:, None]
             ascent.put(outcomes, ascent.take(outcomes) + learning_rate)
             weights += ascent
-            whole_rows.put(rows, weights.view(whole_rows.dtype))
-
-            # That wrote one step per row, which is all that most rows have. Now add the others.
-            turns = np.arange(rows.size, dtype=np.int32)
-            writers.put(rows, turns)
-            writer = writers.take(rows.ravel())
-            sharers = np.bincount(writer).take(writer)
-            shared = np.flatnonzero(sharers > 1)
-            share = 1 / (1 + learning_rate * (sharers[shared] - 1)) - (writer[shared] == shared)
-            steps = ascent.take(shared, axis=0, mode="wrap") * share.astype(np.float32)[:, None]
-            places = rows.take(shared)[:, None] * self.width + np.arange(self.width)
-            np.add.at(self.weights.ravel(), places.ravel(), steps.ravel())
+            whole_rows.put(rows, _whole_rows(weights))
+
+            # That wrote each row's last step, which is all that most rows have. Now add the others.
+            shared, sharers, users = _shared_rows(rows, self.bits)
+            share = np.repeat(1 / (1 + learning_rate * (sharers - 1)), sharers)
+            share[np.cumsum(sharers) - 1] -= 1
+            steps = _pick(ascent, (users % len(ascent)).astype(np.intp))
+            steps *= share.astype(np.float32)[:, None]
+            weights = _pick(self.weights, shared)
+            _add_runs(weights, steps, sharers)
+            whole_rows.put(shared, _whole_rows(weights))
 
     def _batches(self, ids: np.ndarray, interleaved: bool) -> Iterator[tuple]:
         """For one factor of some tokens: their places, weight rows, base measure and outcomes.
@@ -173,25 +183,36 @@ class Softmax:
         """
         reach = max(*SKIPS, *NGRAM_HISTORIES)
         padded = np.concatenate([np.full(reach, END, ids.dtype), ids])
-        words, word_at = np.unique(padded, return_inverse=True)
+        words, word_at = _distinct(padded)
         levels = list(self._levels(words))
         subclasses = sum(level.parts.clip(0) * self.width**n for n, level in enumerate(levels[:2]))
+        subclasses, firsts = _pick(subclasses, word_at), np.arange(BATCH_TOKENS) * self.width
         for start in range(0, len(ids), BLOCK_TOKENS):
-            block = slice(start, start + reach + BLOCK_TOKENS)
-            features = self._features(padded[block], subclasses.take(word_at[block]), reach)
-            wanted = word_at[block][reach:]
-            count, in_block = math.ceil(len(wanted) / BATCH_TOKENS), np.arange(len(wanted))
+            in_block = np.arange(start, min(start + BLOCK_TOKENS, len(ids)))
+            count = math.ceil(len(in_block) / BATCH_TOKENS)
+            if interleaved:
+                batches = [in_block[n::count] for n in range(count)]
+            else:
+                batches = np.split(in_block, np.arange(1, count) * BATCH_TOKENS)
+            places, bounds = np.concatenate(batches), offsets_of([*map(len, batches)])
+            features = self._features(padded, subclasses, places + reach, reach) * GOLDEN
+
+            # Looking words up for a whole block keeps their tables in cache, ahead of the weights.
+            wanted, factors = _pick(word_at, places + reach), []
+            for level in levels:
+                left = np.flatnonzero(_pick(level.classes, wanted) >= 0)
+                classes, parts = (_pick(of, wanted[left]) for of in (level.classes, level.parts))
+                columns = left, classes, parts, _pick(level.keys, classes) * GOLDEN
+                factors.append((level.base, np.searchsorted(left, bounds), columns))
             for n in range(count):
-                together = slice(n * BATCH_TOKENS, (n + 1) * BATCH_TOKENS)
-                places = in_block[slice(n, None, count) if interleaved else together]
-                for level in levels:
-                    classes = level.classes.take(wanted.take(places))
-                    places, classes = places[classes >= 0], classes[classes >= 0]
-                    keys = features.take(places, axis=1) + level.keys.take(classes)
-                    rows = ((keys * GOLDEN) >> (64 - self.bits)).view(np.int64)
-                    firsts = np.arange(len(places)) * self.width
-                    outcomes = firsts + level.parts.take(wanted.take(places))
-                    yield start + places, rows, level.base.take(classes, axis=0), outcomes
+                for base, cuts, columns in factors:
+                    left, classes, parts, keys = (of[cuts[n] : cuts[n + 1]] for of in columns)
+                    if len(left):
+                        rows = _pick(features, left, axis=1)
+                        rows += keys
+                        rows >>= 64 - self.bits
+                        outcomes = firsts[: len(left)] + parts
+                        yield places[left], rows.view(np.int64), _pick(base, classes), outcomes
 
     def _levels(self, words: np.ndarray) -> Iterator[_Level]:
         """Divide the range of all ids again and again, until each of some ids stands alone."""
@@ -215,16 +236,18 @@ class Softmax:
             edges = (low + step * np.arange(self.width + 1)[:, None]).clip(max=high).T
             parts = (ids[left] - low[classes]) // step[classes]
 
-    def _features(self, ids: np.ndarray, subclasses: np.ndarray, reach: int) -> np.ndarray:
-        """One row of hash keys per feature, for all but the first ``reach`` tokens."""
+    def _features(
+        self, ids: np.ndarray, subclasses: np.ndarray, places: np.ndarray, reach: int
+    ) -> np.ndarray:
+        """One row of hash keys per feature, for some ``places`` after the first ``reach``."""
         # Every text closes with an end, which also pads the history of the next one.
-        back = {1: ids[reach - 1 : -1]}
+        back = {1: _pick(ids, places - 1)}
         for n in range(2, reach + 1):
-            back[n] = np.where(back[n - 1] == END, END, ids[reach - n : -n])
+            back[n] = np.where(back[n - 1] == END, END, _pick(ids, places - n))
         parts = [[back[n] for n in range(1, length + 1)] for length in NGRAM_HISTORIES]
         parts += [[back[n]] for n in SKIPS]
         # A word that was seldom seen can fall back on what follows its subclass.
-        parts += [[np.where(back[n] == END, END, subclasses[reach - n : -n])] for n in back]
+        parts += [[np.where(back[n] == END, END, _pick(subclasses, places - n))] for n in back]
         return np.stack([_hash(kind, values) for kind, values in enumerate(parts, 1)])
 
 
@@ -237,7 +260,55 @@ def _hash(kind: int, values: list[np.ndarray]) -> np.ndarray:
     return keys
 
 
-def _odds(weights: np.ndarray) -> np.ndarray:
-    """The exponential of the sum of all features' weights."""
-    logits = weights.sum(axis=0)
+def _distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in order, and the place of each id among them. Only those are sorted."""
+    encoded = pc.dictionary_encode(pa.array(ids))
+    words, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return words, _pick(ranks, encoded.indices.to_numpy())
+
+
+def _odds(logits: np.ndarray) -> np.ndarray:
+    """The exponential of the sums of all features' weights, in their place."""
     return np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
+
+
+def _shared_rows(rows: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows that occur more than once, how often, and row by row their flat places."""
+    place_bits = (rows.size - 1).bit_length()
+    uses = rows.ravel().astype(np.uint32 if bits + place_bits <= 32 else np.uint64)
+    uses <<= place_bits
+    uses |= np.arange(rows.size, dtype=uses.dtype)
+    uses.sort()
+    ordered, repeats = uses >> place_bits, np.zeros(rows.size + 1, bool)
+    repeats[1:-1] = ordered[1:] == ordered[:-1]
+    firsts, lasts = np.flatnonzero(repeats[1:] != repeats[:-1]).reshape(-1, 2).T
+    places = _pick(uses, np.flatnonzero(repeats[1:] | repeats[:-1])) & (2**place_bits - 1)
+    return ordered[firsts].astype(np.intp), lasts - firsts + 1, places
+
+
+def _add_runs(totals: np.ndarray, steps: np.ndarray, sizes: np.ndarray) -> None:
+    """Add to each row of ``totals``, in order, its run of two or more consecutive ``steps``.
+
+    Runs of about the same size are padded with zeros and summed together.
+    """
+    starts = offsets_of(sizes)[:-1]
+    totals += _pick(steps, starts)
+    totals += _pick(steps, starts + 1)
+    done, runs = 2, np.flatnonzero(sizes > 2)
+    padded = np.concatenate([steps, np.zeros_like(steps[:1])])
+    while len(runs):
+        turns = np.arange(done, min(3 * done, sizes[runs].max()))[:, None]
+        terms = _pick(padded, np.where(turns < sizes[runs], starts[runs] + turns, len(steps)))
+        terms[0] += _pick(totals, runs)
+        _whole_rows(totals).put(runs, _whole_rows(terms.sum(axis=0)))
+        done, runs = 3 * done, runs[sizes[runs] > 3 * done]
+
+
+def _whole_rows(matrix: np.ndarray) -> np.ndarray:
+    """A flat view in which each row is one element, and so is copied at once."""
+    return matrix.view(f"V{matrix.shape[-1] * matrix.itemsize}").reshape(-1)
+
+
+def _pick(values: np.ndarray, places: np.ndarray, axis: int = 0) -> np.ndarray:
+    """The values at places known to exist. NumPy copies them faster if it need not raise errors."""
+    return values.take(places, axis, mode="clip")

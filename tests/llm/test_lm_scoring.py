@@ -112,6 +112,18 @@ def test_every_token_of_a_batch_counts_whatever_its_place(width):
     assert np.allclose(learnt("a b", "a c"), learnt("a c", "a b"), atol=1e-6)
 
 
+@pytest.mark.parametrize("bits", [1, 12, 18, 40])
+def test_gradients_are_summed_once_for_each_shared_row(bits):
+    draw = np.random.default_rng(bits)
+    rows, ascent = -draw.zipf(1.3, (7, 2048)) % 2**bits, draw.normal(size=(2048, 5))
+    shared, sharers, users = maxent._shared_rows(rows, bits)
+    distinct, counts = np.unique(rows, return_counts=True)
+    assert [*zip(shared, sharers)] == [*zip(distinct[counts > 1], counts[counts > 1])]
+    totals = np.ones((len(shared), 5))
+    maxent._add_runs(totals, ascent[users % len(ascent)], sharers)
+    assert np.allclose(totals, [1 + (rows == row).sum(axis=0) @ ascent for row in shared])
+
+
 def test_words_outside_the_lexicon_are_told_apart_as_outcomes_and_histories(spark):
     phrases, rivals = ["baker taker", "maker waker"], ["baker waker", "maker taker"]
     assert min(preferences(spark, phrases, rivals, frequent_words=5001)) > 0.02
