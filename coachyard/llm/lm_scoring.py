@@ -151,8 +151,9 @@ def score_texts(
 @materialized
 def _numbered(rare: DataFrame, first_id: int) -> DataFrame:
     """A ``token`` id for each ``word``, in the order of their counts and then of their endings."""
-    sized = rare.withColumnRenamed("count", "size")
-    placed, _ = with_prefix_sums(sized, ["size", F.reverse("word")])
+    # A sort key that is no column would be computed anew for each comparison.
+    sized = rare.withColumnRenamed("count", "size").withColumn("ending", F.reverse("word"))
+    placed, _ = with_prefix_sums(sized, ["size", "ending"])
     return placed.select("word", (F.col("position") + first_id).alias("token"))
 
 

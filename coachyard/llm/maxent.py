@@ -13,6 +13,7 @@ models" (2011).
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -28,8 +29,12 @@ END, RARE, FIRST_WORD = 0, 1, 2
 NGRAM_HISTORIES = (1, 2)
 # The skip features: the words two and three back.
 SKIPS = (2, 3)
-# Features are hashed a block at a time. A batch is small enough for its weights to stay in cache.
+REACH = max(*SKIPS, *NGRAM_HISTORIES)
+FEATURES = len(NGRAM_HISTORIES) + len(SKIPS) + REACH
+# Features are hashed a block at a time. A batch is small enough for its sums to stay in cache.
 BLOCK_TOKENS, BATCH_TOKENS = 131_072, 2048
+# The histories of so many tokens stay in cache while they are hashed.
+HASHED_TOKENS = 8192
 # 2**64 divided by the golden ratio, the usual multiplier of Fibonacci hashing.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MAX_LOGIT = 30.0
@@ -137,17 +142,28 @@ class Softmax:
     def __init__(self, lexicon: Lexicon, weights: np.ndarray) -> None:
         self.lexicon, self.weights = lexicon, weights
         self.bits, self.width = len(weights).bit_length() - 1, weights.shape[1]
+        # Weights are read one feature at a time, always into the same two small matrices.
+        blank = np.zeros((BATCH_TOKENS, self.width), weights.dtype)
+        self._logits, self._picked = aligned_copy(blank), aligned_copy(blank)
 
     def log_gains(self, ids: np.ndarray) -> np.ndarray:
-        """For each token, the natural log of its probability over its unigram probability."""
-        gains = np.ones(len(ids))
-        for places, rows, base, outcomes in self._batches(ids, interleaved=False):
-            logits = _pick(self.weights, rows[0])
-            for feature_rows in rows[1:]:
-                logits += _pick(self.weights, feature_rows)
-            odds = _odds(logits)
-            gains[places] *= odds.take(outcomes) / np.einsum("ij,ij->i", odds, base).astype(float)
-        return np.log(gains)
+        """For each token, the natural log of its probability over its unigram probability.
+
+        Tokens are taken class by class, so that the rows they share are still in cache.
+        """
+        words, word_at, by_word = _distinct(ids)
+        levels = list(self._levels(words))
+        histories, gains = self._histories(ids, word_at, levels), np.empty(len(ids))
+        for start in range(0, len(ids), BLOCK_TOKENS):
+            places = by_word[start : start + BLOCK_TOKENS]
+            features, wanted = _features(histories, places), _pick(word_at, places)
+            cuts, products = range(0, len(places), BATCH_TOKENS), np.ones(len(places))
+            for left, rows, base, outcomes in self._batches(levels, features, wanted, cuts):
+                odds = self._odds(rows)
+                totals = np.einsum("ij,ij->i", odds, self._rows_of(*base)).astype(float)
+                products[left] *= odds.take(outcomes) / totals
+            gains[places] = products
+        return np.log(gains, out=gains)
 
     def learn(self, ids: np.ndarray, learning_rate: float) -> None:
         """One pass of stochastic gradient ascent on the log-likelihood.
@@ -156,63 +172,76 @@ class Softmax:
         They don't see each other's effect, so the step shrinks with their number, lest it
         overshoot.
         """
-        whole_rows = _whole_rows(self.weights)
-        for _, rows, base, outcomes in self._batches(ids, interleaved=True):
-            weights = _pick(self.weights, rows)
-            ascent = _odds(weights.sum(axis=0))
-            ascent *= base
-            ascent *= -learning_rate / np.einsum("ij->i", ascent)[:, None]
-            ascent.put(outcomes, ascent.take(outcomes) + learning_rate)
-            weights += ascent
-            whole_rows.put(rows, _whole_rows(weights))
-
-            # That wrote each row's last step, which is all that most rows have. Now add the others.
-            shared, sharers, users = _shared_rows(rows, self.bits)
-            share = np.repeat(1 / (1 + learning_rate * (sharers - 1)), sharers)
-            share[np.cumsum(sharers) - 1] -= 1
-            steps = _pick(ascent, (users % len(ascent)).astype(np.intp))
-            steps *= share.astype(np.float32)[:, None]
-            weights = _pick(self.weights, shared)
-            _add_runs(weights, steps, sharers)
-            whole_rows.put(shared, _whole_rows(weights))
-
-    def _batches(self, ids: np.ndarray, interleaved: bool) -> Iterator[tuple]:
-        """For one factor of some tokens: their places, weight rows, base measure and outcomes.
-
-        An outcome is given by its place in the batch's flattened matrix of probabilities.
-        """
-        reach = max(*SKIPS, *NGRAM_HISTORIES)
-        padded = np.concatenate([np.full(reach, END, ids.dtype), ids])
-        words, word_at = _distinct(padded)
+        share = 1 / (1 + learning_rate * np.arange(FEATURES * BATCH_TOKENS))
+        shares = [_columns(of.astype(np.float32), self.width) for of in (share, share - 1)]
+        words, word_at = _distinct(ids)[:2]
         levels = list(self._levels(words))
-        subclasses = sum(level.parts.clip(0) * self.width**n for n, level in enumerate(levels[:2]))
-        subclasses, firsts = _pick(subclasses, word_at), np.arange(BATCH_TOKENS) * self.width
+        histories, whole_rows = self._histories(ids, word_at, levels), _whole_rows(self.weights)
         for start in range(0, len(ids), BLOCK_TOKENS):
             in_block = np.arange(start, min(start + BLOCK_TOKENS, len(ids)))
             count = math.ceil(len(in_block) / BATCH_TOKENS)
-            if interleaved:
-                batches = [in_block[n::count] for n in range(count)]
-            else:
-                batches = np.split(in_block, np.arange(1, count) * BATCH_TOKENS)
-            places, bounds = np.concatenate(batches), offsets_of([*map(len, batches)])
-            features = self._features(padded, subclasses, places + reach, reach) * GOLDEN
-
-            # Looking words up for a whole block keeps their tables in cache, ahead of the weights.
-            wanted, factors = _pick(word_at, places + reach), []
-            for level in levels:
-                left = np.flatnonzero(_pick(level.classes, wanted) >= 0)
-                classes, parts = (_pick(of, wanted[left]) for of in (level.classes, level.parts))
-                columns = left, classes, parts, _pick(level.keys, classes) * GOLDEN
-                factors.append((level.base, np.searchsorted(left, bounds), columns))
-            for n in range(count):
-                for base, cuts, columns in factors:
-                    left, classes, parts, keys = (of[cuts[n] : cuts[n + 1]] for of in columns)
-                    if len(left):
-                        rows = _pick(features, left, axis=1)
-                        rows += keys
-                        rows >>= 64 - self.bits
-                        outcomes = firsts[: len(left)] + parts
-                        yield places[left], rows.view(np.int64), _pick(base, classes), outcomes
+            batches = [in_block[n::count] for n in range(count)]
+            places, cuts = np.concatenate(batches), offsets_of([*map(len, batches)])[:-1].tolist()
+            features, wanted = _features(histories, places), _pick(word_at, places)
+            for _, rows, base, outcomes in self._batches(levels, features, wanted, cuts):
+                shared, sharers, users = _shared_rows(rows, self.bits)
+                ascent = self._odds(rows)
+                ascent *= self._rows_of(*base)
+                ascent *= _columns(-learning_rate / np.einsum("ij->i", ascent), self.width)
+                ascent.reshape(-1)[outcomes] += learning_rate
+
+                # Most rows have one step. Those with more are read first, and overwritten last.
+                totals, stepped = _pick(self.weights, shared), self._picked.view(whole_rows.dtype)
+                for feature in reversed(range(FEATURES)):
+                    weights = self._rows_of(self.weights, rows[feature])
+                    weights += ascent
+                    whole_rows.put(rows[feature], stepped)
+                if len(shared):
+                    _add_shares(totals, ascent, sharers, users, *shares)
+                    whole_rows.put(shared, totals.view(whole_rows.dtype))
+
+    def _rows_of(self, table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """One row of a table for each token of a batch. The next call overwrites them."""
+        return table.take(rows, 0, self._picked[: len(rows)], "clip")
+
+    def _odds(self, rows: np.ndarray) -> np.ndarray:
+        """The exponential of the sums of all features' weights. The next call overwrites it."""
+        logits = self.weights.take(rows[0], 0, self._logits[: rows.shape[1]], "clip")
+        for feature in range(1, FEATURES):
+            logits += self._rows_of(self.weights, rows[feature])
+        return np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
+
+    def _batches(
+        self, levels: list[_Level], features: np.ndarray, wanted: np.ndarray, cuts: Sequence[int]
+    ) -> Iterator[tuple]:
+        """For one factor of the tokens from a cut on: places, weight rows, base measure, outcomes.
+
+        The base measure is a table and the tokens' rows in it. An outcome is given by its place in
+        the batch's flattened matrix of probabilities.
+        """
+        # Looking words up for a whole block keeps their tables in cache, ahead of the weights.
+        bounds, left, factors = [*cuts, len(wanted)], np.arange(len(wanted)), []
+        for level in levels:
+            classes = _pick(level.classes, wanted)
+            if classes.min(initial=0) < 0:
+                kept = np.flatnonzero(classes >= 0)
+                left, wanted, classes = (_pick(of, kept) for of in (left, wanted, classes))
+            columns = left, classes, _pick(level.parts, wanted), _pick(level.keys, classes)
+            spans = [slice(*span) for span in pairwise(np.searchsorted(left, bounds).tolist())]
+            factors.append((level.base, spans, columns))
+
+        firsts, shift = np.arange(BATCH_TOKENS) * self.width, np.uint64(64 - self.bits)
+        for n, (start, end) in enumerate(pairwise(bounds)):
+            for base, spans, columns in factors:
+                left, classes, parts, keys = [of[spans[n]] for of in columns]
+                if len(left) == end - start:
+                    left, rows = slice(start, end), features[:, start:end] + keys
+                elif len(left):
+                    rows = _pick(features, left, axis=1) + keys
+                else:
+                    break
+                rows >>= shift
+                yield left, rows.view(np.int64), (base, classes), firsts[: len(parts)] + parts
 
     def _levels(self, words: np.ndarray) -> Iterator[_Level]:
         """Divide the range of all ids again and again, until each of some ids stands alone."""
@@ -225,7 +254,7 @@ class Softmax:
             base = (masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
             by_word = np.full((2, len(ids)), -1, np.int32)
             by_word[:, left] = classes, parts
-            yield _Level(*by_word, _hash(0, [edges[:, 0], edges[:, -1]]), base)
+            yield _Level(*by_word, _hash(0, [edges[:, 0], edges[:, -1]]) * GOLDEN, base)
 
             low, high = edges[classes, parts], edges[classes, parts + 1]
             # RARE stands for its class as a whole.
@@ -236,72 +265,117 @@ class Softmax:
             edges = (low + step * np.arange(self.width + 1)[:, None]).clip(max=high).T
             parts = (ids[left] - low[classes]) // step[classes]
 
-    def _features(
-        self, ids: np.ndarray, subclasses: np.ndarray, places: np.ndarray, reach: int
-    ) -> np.ndarray:
-        """One row of hash keys per feature, for some ``places`` after the first ``reach``."""
-        # Every text closes with an end, which also pads the history of the next one.
-        back = {1: _pick(ids, places - 1)}
-        for n in range(2, reach + 1):
-            back[n] = np.where(back[n - 1] == END, END, _pick(ids, places - n))
+    def _histories(self, ids: np.ndarray, word_at: np.ndarray, levels: list[_Level]) -> np.ndarray:
+        """The id and the subclass of every token, after ``REACH`` ends."""
+        subclasses = sum(level.parts.clip(0) * self.width**n for n, level in enumerate(levels[:2]))
+        histories = np.full((REACH + len(ids), 2), END, np.uint64)
+        histories[REACH:, 0], histories[REACH:, 1] = ids, np.take(subclasses, word_at)
+        return histories
+
+
+def _features(histories: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """One row of hash keys per feature, for the tokens at some ``places``."""
+    features = np.empty((FEATURES, len(places)), np.uint64)
+    for start in range(0, len(places), HASHED_TOKENS):
+        some, back, subclasses, ended = slice(start, start + HASHED_TOKENS), {}, {}, False
+        for n in range(1, REACH + 1):
+            earlier = _pick(histories[REACH - n :], places[some])
+            # Every text closes with an end, which also pads the history of the next one.
+            ended = ended | (earlier[:, 0] == END)
+            earlier[np.flatnonzero(ended)] = END
+            back[n], subclasses[n] = earlier.T
         parts = [[back[n] for n in range(1, length + 1)] for length in NGRAM_HISTORIES]
         parts += [[back[n]] for n in SKIPS]
         # A word that was seldom seen can fall back on what follows its subclass.
-        parts += [[np.where(back[n] == END, END, _pick(subclasses, places - n))] for n in back]
-        return np.stack([_hash(kind, values) for kind, values in enumerate(parts, 1)])
+        parts += [[subclasses[n]] for n in back]
+        for kind, values in enumerate(parts, 1):
+            np.multiply(_hash(kind, values), GOLDEN, out=features[kind - 1, some])
+    return features
 
 
 def _hash(kind: int, values: list[np.ndarray]) -> np.ndarray:
-    keys = np.full(len(values[0]), kind << 56, np.uint64)
+    keys = np.uint64(kind << 56)
     for value in values:
-        keys += value.astype(np.uint64)
+        keys = keys + value.astype(np.uint64, copy=False)
         keys *= GOLDEN
         keys ^= keys >> 29
     return keys
 
 
-def _distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in order, and the place of each id among them. Only those are sorted."""
-    encoded = pc.dictionary_encode(pa.array(ids))
-    words, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    return words, _pick(ranks, encoded.indices.to_numpy())
+def _sorted(values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Values below ``2**bits`` in order, and their flat places. Packed together, they sort fast."""
+    place_bits = (values.size - 1).bit_length()
+    packed = values.ravel().astype(np.uint32 if bits + place_bits <= 32 else np.uint64)
+    packed <<= place_bits
+    packed |= np.arange(values.size, dtype=packed.dtype)
+    packed.sort()
+    places = packed & (2**place_bits - 1)
+    packed >>= place_bits
+    return packed, places
 
 
-def _odds(logits: np.ndarray) -> np.ndarray:
-    """The exponential of the sums of all features' weights, in their place."""
-    return np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
+def _distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids in order, the place of each id among them, and the order that sorts all."""
+    ordered, places = _sorted(ids, int(ids.max(initial=0)).bit_length())
+    opens, ranks = np.ones(len(ids), bool), np.empty(len(ids), np.intp)
+    opens[1:], places = ordered[1:] != ordered[:-1], places.astype(np.intp)
+    firsts = np.flatnonzero(opens)
+    ranks[places] = np.arange(len(firsts)).repeat(np.diff(firsts, append=len(ids)))
+    return ordered[firsts].astype(np.int64), ranks, places
 
 
 def _shared_rows(rows: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows that occur more than once, how often, and row by row their flat places."""
-    place_bits = (rows.size - 1).bit_length()
-    uses = rows.ravel().astype(np.uint32 if bits + place_bits <= 32 else np.uint64)
-    uses <<= place_bits
-    uses |= np.arange(rows.size, dtype=uses.dtype)
-    uses.sort()
-    ordered, repeats = uses >> place_bits, np.zeros(rows.size + 1, bool)
-    repeats[1:-1] = ordered[1:] == ordered[:-1]
-    firsts, lasts = np.flatnonzero(repeats[1:] != repeats[:-1]).reshape(-1, 2).T
-    places = _pick(uses, np.flatnonzero(repeats[1:] | repeats[:-1])) & (2**place_bits - 1)
-    return ordered[firsts].astype(np.intp), lasts - firsts + 1, places
+    """The rows that occur more than once, how often, and row by row the tokens that use them."""
+    (ordered, places), repeats = _sorted(rows, bits), np.zeros(rows.size + 1, bool)
+    np.equal(ordered[1:], ordered[:-1], out=repeats[1:-1])
+    edges, tokens = (repeats[1:] != repeats[:-1]).nonzero()[0], rows.shape[1]
+    firsts, lasts = edges[::2], edges[1::2]
+    users = _pick(places, (repeats[1:] | repeats[:-1]).nonzero()[0])
+    users -= users // tokens * tokens
+    return ordered[firsts].astype(np.intp), lasts - firsts + 1, users.astype(np.intp)
+
+
+def _add_shares(
+    totals: np.ndarray,
+    steps: np.ndarray,
+    sharers: np.ndarray,
+    users: np.ndarray,
+    shares: np.ndarray,
+    refunds: np.ndarray,
+) -> None:
+    """Add to each row of ``totals`` a share of the step of each of its two or more ``users``.
+
+    The last step is taken whole, like that of a row with one user, and the excess refunded after
+    the others. ``shares`` and ``refunds`` have a row for each number of other users.
+    """
+    others, lasts = sharers - 1, sharers.cumsum() - 1
+    first, last = _pick(steps, users[lasts - others]), _pick(steps, users[lasts])
+    share = _pick(shares, others)
+    first *= share
+    totals += last
+    totals += first
+    if len(users) > 2 * len(totals):
+        runs = np.arange(len(totals)).repeat(sharers - 2)
+        between = _pick(steps, users[2 * runs + np.arange(1, len(runs) + 1)])
+        between *= _pick(share, runs)
+        _add_runs(totals, between, sharers - 2)
+    last *= _pick(refunds, others)
+    totals += last
 
 
 def _add_runs(totals: np.ndarray, steps: np.ndarray, sizes: np.ndarray) -> None:
-    """Add to each row of ``totals``, in order, its run of two or more consecutive ``steps``.
-
-    Runs of about the same size are padded with zeros and summed together.
-    """
-    starts = offsets_of(sizes)[:-1]
-    totals += _pick(steps, starts)
-    totals += _pick(steps, starts + 1)
-    done, runs = 2, np.flatnonzero(sizes > 2)
-    padded = np.concatenate([steps, np.zeros_like(steps[:1])])
-    while len(runs):
-        turns = np.arange(done, min(3 * done, sizes[runs].max()))[:, None]
-        terms = _pick(padded, np.where(turns < sizes[runs], starts[runs] + turns, len(steps)))
-        terms[0] += _pick(totals, runs)
-        _whole_rows(totals).put(runs, _whole_rows(terms.sum(axis=0)))
-        done, runs = 3 * done, runs[sizes[runs] > 3 * done]
+    """Add to each row of ``totals``, in order, its run of consecutive ``steps``."""
+    if totals.shape[1] % 2 == 0:
+        # As complex numbers, two columns are added at a time.
+        pairs = np.promote_types(totals.dtype, np.complex64)
+        totals, steps = totals.view(pairs), steps.view(pairs)
+    cells = np.arange(totals.size).reshape(totals.shape).repeat(sizes, axis=0)
+    np.add.at(totals.reshape(-1), cells.ravel(), steps.ravel())
+
+
+def _columns(values: np.ndarray, width: int) -> np.ndarray:
+    """Equal columns. NumPy multiplies by them faster than it broadcasts along narrow rows."""
+    return values.repeat(width).reshape(-1, width)
 
 
 def _whole_rows(matrix: np.ndarray) -> np.ndarray:

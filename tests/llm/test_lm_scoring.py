@@ -124,6 +124,64 @@ def test_gradients_are_summed_once_for_each_shared_row(bits):
     assert np.allclose(totals, [1 + (rows == row).sum(axis=0) @ ascent for row in shared])
 
 
+def even_lexicon(words: int, width: int) -> maxent.Lexicon:
+    counts = pa.table({"word": [f"w{n}" for n in range(words)], "count": [5] * words})
+    return maxent.build_lexicon(counts, [], width)
+
+
+def watched_softmax(words: int, reads: list[np.ndarray]) -> maxent.Softmax:
+    """A blank model that notes the rows of every read of its weights."""
+
+    class Watched(np.ndarray):
+        def take(self, rows, *args, **kwargs):
+            reads.append(rows.copy())
+            return np.asarray(self).take(rows, *args, **kwargs)
+
+    return maxent.Softmax(even_lexicon(words, 8), np.zeros((2**15, 8), np.float32).view(Watched))
+
+
+def test_training_reads_the_weights_of_one_feature_at_a_time():
+    reads, ids = [], np.random.default_rng(1).integers(2, 10, 3 * maxent.BATCH_TOKENS)
+    watched_softmax(8, reads).learn(ids, 0.1)
+    assert max(rows.size for rows in reads) == maxent.BATCH_TOKENS
+
+
+def test_scoring_reads_the_rows_of_one_class_together():
+    reads, ids = [], np.random.default_rng(1).integers(2, 10, 64 * maxent.BATCH_TOKENS)
+    watched_softmax(8, reads).log_gains(ids)
+    # The first class holds all words, so every batch needs its rows. Later ones hold a few words.
+    _, fetches = np.unique(np.concatenate([np.unique(rows) for rows in reads]), return_counts=True)
+    assert np.quantile(fetches, 0.25) <= 32
+
+
+@pytest.mark.parametrize("width", [7, 8])
+def test_a_step_adds_the_damped_sum_of_all_gradients_to_each_row(width):
+    lexicon, draw = even_lexicon(500, width), np.random.default_rng(width)
+    ids = draw.zipf(1.2, maxent.BATCH_TOKENS) % lexicon.unknown
+    expected = draw.normal(0, 0.1, (2**15, width))
+    softmax = maxent.Softmax(lexicon, expected.astype(np.float32))
+    words, word_at = np.unique(ids, return_inverse=True)
+    levels = list(softmax._levels(words))
+    features = maxent._features(softmax._histories(ids, word_at, levels), np.arange(len(ids)))
+    for _, rows, (base, classes), outcomes in softmax._batches(levels, features, word_at, [0]):
+        odds = np.exp(expected[rows].sum(axis=0)) * base[classes]
+        gradients = -odds / odds.sum(axis=1, keepdims=True)
+        gradients.flat[outcomes] += 1
+        rates = 0.1 / (1 + 0.1 * (np.bincount(rows.ravel())[rows] - 1))
+        np.add.at(expected, rows, rates[..., None] * gradients)
+    softmax.learn(ids, 0.1)
+    assert np.allclose(softmax.weights, expected, atol=1e-5)
+
+
+def test_a_text_scores_the_same_alone_and_among_several_blocks_of_others():
+    lexicon, draw = even_lexicon(500, 8), np.random.default_rng(1)
+    softmax = maxent.Softmax(lexicon, draw.normal(size=(2**15, 8)).astype(np.float32))
+    sizes = [0, 1, 2, maxent.BLOCK_TOKENS, 0, 3, 5000]
+    texts = [np.append(draw.integers(2, lexicon.unknown, size), maxent.END) for size in sizes]
+    alone = np.concatenate([softmax.log_gains(text) for text in texts])
+    assert np.allclose(softmax.log_gains(np.concatenate(texts)), alone)
+
+
 def test_words_outside_the_lexicon_are_told_apart_as_outcomes_and_histories(spark):
     phrases, rivals = ["baker taker", "maker waker"], ["baker waker", "maker taker"]
     assert min(preferences(spark, phrases, rivals, frequent_words=5001)) > 0.02
