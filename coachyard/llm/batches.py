@@ -28,3 +28,14 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
 def as_lists(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     """Cut values into consecutive lists of these sizes."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
+
+
+def pack_runs(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bytes of consecutive runs of these sizes. Spark moves them much faster than lists."""
+    offsets = pa.array(offsets_of(sizes) * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(values)])
+
+
+def unpack_runs(packed: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The values of all packed runs in a row. Null counts as an empty run."""
+    return np.frombuffer(b"".join(packed.drop_null().to_numpy(zero_copy_only=False)), dtype)

@@ -13,7 +13,6 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coachyard.llm import maxent
-from coachyard.llm.batches import as_lists, offsets_of, text_chunks
+from coachyard.llm.batches import offsets_of, pack_runs, text_chunks, unpack_runs
 from coachyard.llm.prefix_sums import with_prefix_sums
 from coachyard.llm.tables import spread, text_or_empty
+from coachyard.llm.word_lookup import join_words, look_up_words
 from coachyard.sources.scratch import materialize, materialized, scratch_scope
 
 FREQUENT_WORDS = 300_000
@@ -119,7 +119,7 @@ def score_texts(
         lexicon = maxent.Lexicon(*shared.value[0])
         softmax = maxent.Softmax(lexicon, maxent.aligned_copy(shared.value[1]))
         for chunk in text_chunks(batches, CHUNK_BYTES // 2):
-            ids, lengths = _token_ids(chunk, lexicon)
+            ids, lengths = _token_ids(chunk)
             starts, counts = offsets_of(lengths)[:-1], lexicon.counts_of(ids)
             yield pa.record_batch(
                 {
@@ -158,40 +158,34 @@ def _numbered(rare: DataFrame, first_id: int) -> DataFrame:
 
 
 def _encoded(texts: DataFrame, lexicon: maxent.Lexicon, rare_ids: DataFrame) -> DataFrame:
-    """Pack ``text`` as lexicon ids, and add the places and ids of its ``rare`` words."""
+    """Pack ``text`` as lexicon ids, and add the ``tokens`` of its rare words."""
     shared = texts.sparkSession.sparkContext.broadcast(tuple(lexicon))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, CHUNK_BYTES):
             ids, lengths, rare_words = maxent.tokenize(chunk["text"], maxent.Lexicon(*shared.value))
-            starts, rare = offsets_of(lengths), np.flatnonzero(ids == maxent.RARE)
-            rare_counts = np.diff(np.searchsorted(rare, starts))
-            places = rare - np.repeat(starts[:-1], rare_counts)
+            rare_before = np.searchsorted(np.flatnonzero(ids == maxent.RARE), offsets_of(lengths))
             added = {
-                "text": pa.array([ids[a:b].tobytes() for a, b in pairwise(starts)], pa.binary()),
-                "place": as_lists(places.astype(np.int32), rare_counts),
-                "word": as_lists(rare_words, rare_counts),
+                "text": pack_runs(ids, lengths),
+                "rare": join_words(rare_words, np.diff(rare_before)),
             }
             yield pa.record_batch(dict(zip(chunk.column_names, chunk.columns)) | added)
 
     schema = texts.drop("text").schema.fields
-    schema += StructType.fromDDL("text binary, place array<int>, word array<string>").fields
+    schema += StructType.fromDDL("text binary, rare binary").fields
     rows = texts.mapInArrow(encode, StructType(schema))
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-    found = rows.select("row", F.inline(F.arrays_zip("place", "word"))).join(rare_ids, "word")
-    found = found.groupBy("row").agg(F.collect_list(F.struct("place", "token")).alias("rare"))
-    return rows.drop("place", "word").join(found, "row", "left").drop("row")
+    rare = rows.select("row", F.col("rare").alias("text"))
+    found = look_up_words(rare, rare_ids, lexicon.unknown)
+    return rows.drop("rare").join(found, "row", "left").drop("row")
 
 
-def _token_ids(encoded: pa.RecordBatch, lexicon: maxent.Lexicon) -> tuple[np.ndarray, np.ndarray]:
+def _token_ids(encoded: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all tokens of some encoded texts in a row, and their number per text."""
-    texts = [np.frombuffer(packed, np.uint32) for packed in encoded["text"].to_pylist()]
-    ids, lengths = np.concatenate(texts, dtype=np.int64), np.array([len(text) for text in texts])
-    ids[ids == maxent.RARE] = lexicon.unknown
-    places, tokens = (field.to_numpy() for field in encoded["rare"].flatten().flatten())
-    rare_counts = pc.list_value_length(encoded["rare"]).fill_null(0).to_numpy()
-    ids[np.repeat(offsets_of(lengths)[:-1], rare_counts) + places] = tokens
-    return ids, lengths
+    packed = unpack_runs(encoded["text"], np.uint32)
+    ids = packed.astype(np.int64)
+    ids[np.flatnonzero(packed == maxent.RARE)] = unpack_runs(encoded["tokens"], np.int64)
+    return ids, pc.binary_length(encoded["text"]).to_numpy().astype(np.int64) // packed.itemsize
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,7 +204,7 @@ def _train_on(
         words, start = maxent.Lexicon(*shared.value[0]), shared.value[1]
         softmax, learnt = maxent.Softmax(words, maxent.aligned_copy(start)), 0
         for chunk in text_chunks(batches, CHUNK_BYTES // 2):
-            ids, _ = _token_ids(chunk, words)
+            ids, _ = _token_ids(chunk)
             decay = math.sqrt(1 + (tokens_before + learnt) / DECAY_TOKENS)
             softmax.learn(ids, LEARNING_RATE / decay)
             learnt += len(ids)

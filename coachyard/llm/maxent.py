@@ -13,7 +13,8 @@ models" (2011).
 
 import math
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, product
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +36,8 @@ FEATURES = len(NGRAM_HISTORIES) + len(SKIPS) + REACH
 BLOCK_TOKENS, BATCH_TOKENS = 131_072, 2048
 # The histories of so many tokens stay in cache while they are hashed.
 HASHED_TOKENS = 8192
+# So many rows of weights stay in cache from being read until they are written back.
+STEPPED_ROWS = 1024
 # 2**64 divided by the golden ratio, the usual multiplier of Fibonacci hashing.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MAX_LOGIT = 30.0
@@ -145,11 +148,12 @@ class Softmax:
         # Weights are read one feature at a time, always into the same two small matrices.
         blank = np.zeros((BATCH_TOKENS, self.width), weights.dtype)
         self._logits, self._picked = aligned_copy(blank), aligned_copy(blank)
+        self._whole_rows, self._whole_picked = _whole_rows(weights), _whole_rows(self._picked)
 
     def log_gains(self, ids: np.ndarray) -> np.ndarray:
         """For each token, the natural log of its probability over its unigram probability.
 
-        Tokens are taken class by class, so that the rows they share are still in cache.
+        Tokens are taken class by class and level by level, so the rows they share stay in cache.
         """
         words, word_at, by_word = _distinct(ids)
         levels = list(self._levels(words))
@@ -158,9 +162,12 @@ class Softmax:
             places = by_word[start : start + BLOCK_TOKENS]
             features, wanted = _features(histories, places), _pick(word_at, places)
             cuts, products = range(0, len(places), BATCH_TOKENS), np.ones(len(places))
-            for left, rows, base, outcomes in self._batches(levels, features, wanted, cuts):
+            batches = self._batches(levels, features, wanted, cuts, level_by_level=True)
+            for left, rows, (base, classes), outcomes in batches:
                 odds = self._odds(rows)
-                totals = np.einsum("ij,ij->i", odds, self._rows_of(*base)).astype(float)
+                # The classes are in order, and often one row serves a whole batch.
+                base = self._rows_of(base, classes[:1] if classes[0] == classes[-1] else classes)
+                totals = np.einsum("ij,ij->i", odds, base).astype(float)
                 products[left] *= odds.take(outcomes) / totals
             gains[places] = products
         return np.log(gains, out=gains)
@@ -176,7 +183,7 @@ class Softmax:
         shares = [_columns(of.astype(np.float32), self.width) for of in (share, share - 1)]
         words, word_at = _distinct(ids)[:2]
         levels = list(self._levels(words))
-        histories, whole_rows = self._histories(ids, word_at, levels), _whole_rows(self.weights)
+        histories = self._histories(ids, word_at, levels)
         for start in range(0, len(ids), BLOCK_TOKENS):
             in_block = np.arange(start, min(start + BLOCK_TOKENS, len(ids)))
             count = math.ceil(len(in_block) / BATCH_TOKENS)
@@ -184,21 +191,25 @@ class Softmax:
             places, cuts = np.concatenate(batches), offsets_of([*map(len, batches)])[:-1].tolist()
             features, wanted = _features(histories, places), _pick(word_at, places)
             for _, rows, base, outcomes in self._batches(levels, features, wanted, cuts):
-                shared, sharers, users = _shared_rows(rows, self.bits)
+                shared, sharers, users, *sole = _shared_rows(rows, self.bits, return_sole=True)
                 ascent = self._odds(rows)
                 ascent *= self._rows_of(*base)
                 ascent *= _columns(-learning_rate / np.einsum("ij->i", ascent), self.width)
                 ascent.reshape(-1)[outcomes] += learning_rate
 
-                # Most rows have one step. Those with more are read first, and overwritten last.
-                totals, stepped = _pick(self.weights, shared), self._picked.view(whole_rows.dtype)
-                for feature in reversed(range(FEATURES)):
-                    weights = self._rows_of(self.weights, rows[feature])
-                    weights += ascent
-                    whole_rows.put(rows[feature], stepped)
+                self._add_steps(ascent, *sole)
                 if len(shared):
+                    totals = _pick(self.weights, shared)
                     _add_shares(totals, ascent, sharers, users, *shares)
-                    whole_rows.put(shared, totals.view(whole_rows.dtype))
+                    self._whole_rows.put(shared, totals.view(self._whole_rows.dtype))
+
+    def _add_steps(self, steps: np.ndarray, rows: np.ndarray, users: np.ndarray) -> None:
+        """Add to each of some rows the step of its only user. In order, they are reached faster."""
+        for start in range(0, len(rows), STEPPED_ROWS):
+            some = rows[start : start + STEPPED_ROWS]
+            weights = self._rows_of(self.weights, some)
+            weights += _pick(steps, users[start : start + STEPPED_ROWS])
+            self._whole_rows.put(some, self._whole_picked)
 
     def _rows_of(self, table: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """One row of a table for each token of a batch. The next call overwrites them."""
@@ -212,7 +223,12 @@ class Softmax:
         return np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
 
     def _batches(
-        self, levels: list[_Level], features: np.ndarray, wanted: np.ndarray, cuts: Sequence[int]
+        self,
+        levels: list[_Level],
+        features: np.ndarray,
+        wanted: np.ndarray,
+        cuts: Sequence[int],
+        level_by_level: bool = False,
     ) -> Iterator[tuple]:
         """For one factor of the tokens from a cut on: places, weight rows, base measure, outcomes.
 
@@ -231,39 +247,55 @@ class Softmax:
             factors.append((level.base, spans, columns))
 
         firsts, shift = np.arange(BATCH_TOKENS) * self.width, np.uint64(64 - self.bits)
-        for n, (start, end) in enumerate(pairwise(bounds)):
-            for base, spans, columns in factors:
-                left, classes, parts, keys = [of[spans[n]] for of in columns]
-                if len(left) == end - start:
-                    left, rows = slice(start, end), features[:, start:end] + keys
-                elif len(left):
-                    rows = _pick(features, left, axis=1) + keys
-                else:
-                    break
-                rows >>= shift
-                yield left, rows.view(np.int64), (base, classes), firsts[: len(parts)] + parts
+        order = product(range(len(cuts)), range(len(factors)))
+        for n, depth in sorted(order, key=itemgetter(1)) if level_by_level else order:
+            (start, end), (base, spans, columns) = bounds[n : n + 2], factors[depth]
+            if spans[n].start == spans[n].stop:
+                continue
+            left, classes, parts, keys = [of[spans[n]] for of in columns]
+            if len(left) == end - start:
+                left, rows = slice(start, end), features[:, start:end] + keys
+            else:
+                rows = _pick(features, left, axis=1) + keys
+            rows >>= shift
+            yield left, rows.view(np.int64), (base, classes), firsts[: len(parts)] + parts
 
     def _levels(self, words: np.ndarray) -> Iterator[_Level]:
         """Divide the range of all ids again and again, until each of some ids stands alone."""
         ids = np.where(words == RARE, self.lexicon.unknown, words).astype(np.int64)
-        edges, classes = self.lexicon.bounds[None], np.zeros(len(ids), np.intp)
-        parts = np.searchsorted(self.lexicon.bounds, ids, side="right") - 1
-        left = np.arange(len(ids))
+        bounds, left = self.lexicon.bounds, np.arange(len(ids))
+        classes, parts = np.zeros(len(ids), np.intp), np.searchsorted(bounds, ids, side="right") - 1
+        starts, ends, base = bounds[:1], bounds[-1:], self._shares(bounds[None])
+        low, high = bounds[parts], bounds[parts + 1]
         while len(left):
-            masses = np.diff(self.lexicon.mass_below(edges))
-            base = (masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
             by_word = np.full((2, len(ids)), -1, np.int32)
-            by_word[:, left] = classes, parts
-            yield _Level(*by_word, _hash(0, [edges[:, 0], edges[:, -1]]) * GOLDEN, base)
+            by_word[0][left], by_word[1][left] = classes, parts
+            yield _Level(*by_word, _hash(0, [starts, ends]) * GOLDEN, base)
 
-            low, high = edges[classes, parts], edges[classes, parts + 1]
             # RARE stands for its class as a whole.
             shared = (high - low > 1) & (words[left] != RARE)
-            low, first, classes = np.unique(low[shared], return_index=True, return_inverse=True)
-            left, high = left[shared], high[shared][first]
-            step = -((low - high) // self.width)
-            edges = (low + step * np.arange(self.width + 1)[:, None]).clip(max=high).T
-            parts = (ids[left] - low[classes]) // step[classes]
+            starts, first, classes = np.unique(low[shared], return_index=True, return_inverse=True)
+            left, ends = left[shared], high[shared][first]
+            steps = -((starts - ends) // self.width)
+            base, low, step = self._base(starts, ends, steps), starts[classes], steps[classes]
+            parts = (ids[left] - low) // step
+            low += parts * step
+            high = np.minimum(low + step, ends[classes])
+
+    def _base(self, starts: np.ndarray, ends: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        """The base measure of classes in order. Those of one size and one count have the same."""
+        knots, sizes = self.lexicon.knots, ends - starts
+        next_knots = knots[np.searchsorted(knots, starts[:-1], side="right")]
+        differs = np.ones(len(starts), bool)
+        differs[1:] = (sizes[1:] != sizes[:-1]) | (ends[1:] > next_knots)
+        starts, ends, steps = (of[differs, None] for of in (starts, ends, steps))
+        edges = np.minimum(starts + steps * np.arange(self.width + 1), ends)
+        return _pick(self._shares(edges), differs.cumsum() - 1)
+
+    def _shares(self, edges: np.ndarray) -> np.ndarray:
+        """Row by row, the share of the mass that lies between each edge and the next."""
+        below = self.lexicon.mass_below(edges)
+        return (np.diff(below) / (below[:, -1:] - below[:, :1])).astype(np.float32)
 
     def _histories(self, ids: np.ndarray, word_at: np.ndarray, levels: list[_Level]) -> np.ndarray:
         """The id and the subclass of every token, after ``REACH`` ends."""
@@ -324,15 +356,21 @@ def _distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ordered[firsts].astype(np.int64), ranks, places
 
 
-def _shared_rows(rows: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows that occur more than once, how often, and row by row the tokens that use them."""
-    (ordered, places), repeats = _sorted(rows, bits), np.zeros(rows.size + 1, bool)
+def _shared_rows(rows: np.ndarray, bits: int, return_sole: bool = False) -> tuple[np.ndarray, ...]:
+    """The rows that occur more than once, how often, and row by row the tokens that use them.
+
+    With ``return_sole``, the rows that occur once and their tokens follow. All rows are in order.
+    """
+    (ordered, users), repeats = _sorted(rows, bits), np.zeros(rows.size + 1, bool)
     np.equal(ordered[1:], ordered[:-1], out=repeats[1:-1])
-    edges, tokens = (repeats[1:] != repeats[:-1]).nonzero()[0], rows.shape[1]
-    firsts, lasts = edges[::2], edges[1::2]
-    users = _pick(places, (repeats[1:] | repeats[:-1]).nonzero()[0])
+    edges, is_shared = (repeats[1:] != repeats[:-1]).nonzero()[0], repeats[1:] | repeats[:-1]
+    firsts, lasts, tokens = edges[::2], edges[1::2], rows.shape[1]
     users -= users // tokens * tokens
-    return ordered[firsts].astype(np.intp), lasts - firsts + 1, users.astype(np.intp)
+    found = [_pick(ordered, firsts), lasts - firsts + 1, _pick(users, is_shared.nonzero()[0])]
+    if return_sole:
+        sole = (~is_shared).nonzero()[0]
+        found += [_pick(ordered, sole), _pick(users, sole)]
+    return tuple(of.astype(np.intp, copy=False) for of in found)
 
 
 def _add_shares(

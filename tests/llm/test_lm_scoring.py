@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from coachyard.catalog import sql_for
-from coachyard.llm import maxent, queries
+from coachyard.llm import lm_scoring, maxent, queries
 from coachyard.llm.lm_scoring import fit_language_model, score_texts
 from tests.llm.support import documents, prose, query_tables, sample_table, with_clashing_columns
 from tests.support import assert_same_rows, sample_folder, tuples
@@ -146,6 +146,24 @@ def test_training_reads_the_weights_of_one_feature_at_a_time():
     assert max(rows.size for rows in reads) == maxent.BATCH_TOKENS
 
 
+def test_a_step_reads_each_row_once_however_many_tokens_share_it():
+    reads, ids = [], np.full(maxent.BATCH_TOKENS, maxent.FIRST_WORD)
+    softmax = watched_softmax(8, reads)
+    softmax.learn(ids, 0.1)
+    for_odds = len([*softmax._levels(ids[:1])]) * maxent.FEATURES * len(ids)
+    assert sum(rows.size for rows in reads) - for_odds == softmax.weights.any(axis=1).sum()
+
+
+def test_rare_words_of_any_count_get_their_own_share_of_the_base_measure():
+    frequent = pa.table({"word": list("abc"), "count": [90, 70, 50]})
+    lexicon = maxent.build_lexicon(frequent, [(1, 1003), (2, 301), (3, 2), (7, 95)], width=4)
+    ids = np.array([maxent.END, *range(maxent.FIRST_WORD, lexicon.bounds[-1])])
+    shares, masses = np.ones(len(ids)), lexicon.counts_of(ids) + 1
+    for level in maxent.Softmax(lexicon, np.zeros((2, 4), np.float32))._levels(ids):
+        shares *= np.where(level.classes < 0, 1, level.base[level.classes, level.parts])
+    assert shares == pytest.approx(masses / masses.sum(), rel=1e-6)
+
+
 def test_scoring_reads_the_rows_of_one_class_together():
     reads, ids = [], np.random.default_rng(1).integers(2, 10, 64 * maxent.BATCH_TOKENS)
     watched_softmax(8, reads).log_gains(ids)
@@ -199,6 +217,15 @@ def test_the_probabilities_sum_to_one_with_each_rare_word_on_its_own(model):
     assert total / (model.tokens + model.types + 1) == pytest.approx(1, abs=1e-5)
 
 
+def test_rare_words_reach_their_texts_without_a_row_for_each(spark, model):
+    rare = dict(tuples(model.rare_ids))
+    texts = documents(spark, [(1, " ".join([*rare, "unseen", *rare]))]).select("text")
+    encoded = lm_scoring._encoded(texts, model.lexicon, model.rare_ids)
+    assert "Generate" not in encoded._jdf.queryExecution().executedPlan().toString()
+    ids, _ = lm_scoring._token_ids(*encoded.toArrow().combine_chunks().to_batches())
+    assert ids.tolist() == [*rare.values(), model.lexicon.unknown, *rare.values(), maxent.END]
+
+
 def test_odd_rows(spark):
     training = [(1, "A b"), (1, "A b"), (None, " a\t\vÉ\u00a0x\n"), (2, None), (3, "")]
     learnt = fit_language_model(with_clashing_columns(documents(spark, training)))
